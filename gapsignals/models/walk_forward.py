@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,7 @@ def _trainable_months(examples: DataFrame) -> DataFrame:
 
 
 def _monthly_models(examples: DataFrame) -> DataFrame:
+    @inheritable_thread_target(examples.sparkSession)
     def fit_before(month_start: dt.date) -> linear.Coefficients:
         earlier = examples.where(F.col("month_start") < month_start)
         return linear.fit_logistic(earlier, FEATURES, "gap_filled_flag", PENALTY)

@@ -35,7 +35,7 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
     segments = series.segments(lookback=block, counted=f"{price} IS NOT NULL")
     so_far, in_block = segments.so_far(), segments.so_far("_block")
     term = f"IF(_seen = 1, 1, {alpha}D) * {price} * _scale"
-    average = f"_sum / _scale + coalesce(_carried, 0) * pow({decay}, _step)"
+    average = f"_sum / _scale + coalesce(_inherited, 0) * pow({decay}, _step)"
     return (
         segments.with_columns(
             _seen=F.count(price).over(so_far), _first=F.first(price, ignorenulls=True).over(so_far)
@@ -46,7 +46,7 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
         .with_columns(_scale=F.expr(f"pow({decay}, {block} - _step)"))
         .with_columns(_sum=F.expr(f"sum({term})").over(in_block))
         .with_columns(_sum_before=F.lag("_sum").over(segments.window("_block")))
-        .with_columns(_carried=F.first("_sum_before").over(in_block))
+        .with_columns(_inherited=F.first("_sum_before").over(in_block))
         .with_columns(ema=F.expr(f"IF(_seen = 1, _first, {average})"))
     )
 
