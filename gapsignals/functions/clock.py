@@ -25,6 +25,9 @@ REGULAR_CLOSE = 16 * HOUR
 IN_PREMARKET = f"(clock >= {PREMARKET_OPEN} AND clock < {REGULAR_OPEN})"
 IN_REGULAR_HOURS = f"(clock >= {REGULAR_OPEN} AND clock <= {REGULAR_CLOSE})"
 
+# Whole-number division rounds toward zero, so times before 1970 are first moved this far ahead.
+_DAYS_AHEAD = 1_000_000
+
 
 def _wall_micros(instant: str, zone: str) -> str:
     if zone == "UTC":
@@ -34,8 +37,8 @@ def _wall_micros(instant: str, zone: str) -> str:
 
 def date_in(instant: str, zone: str = MARKET_ZONE) -> Column:
     """The calendar date of an instant in a time zone."""
-    micros = _wall_micros(instant, zone)
-    return F.expr(f"date_from_unix_date(int(({micros} - pmod({micros}, {DAY})) div {DAY}))")
+    days = f"({_wall_micros(instant, zone)} + {_DAYS_AHEAD * DAY}) div {DAY} - {_DAYS_AHEAD}"
+    return F.expr(f"date_from_unix_date(int({days}))")
 
 
 def wall_time(instant: str, zone: str = MARKET_ZONE) -> Column:

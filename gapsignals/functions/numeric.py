@@ -15,8 +15,16 @@ def pct_change(value: str, base: str) -> Column:
 
 
 def rounded(value: str, scale: int = 2, precision: int = 18) -> Column:
-    """A number rounded once to a decimal, halves away from zero."""
-    return F.expr(f"try_cast({value} AS DECIMAL({precision}, {scale}))")
+    """A number rounded once to a decimal, halves away from zero.
+
+    Spark casts a double by way of its text, which costs more than a whole window function. Only
+    very large numbers and those close to a half need that; the others are rounded arithmetically.
+    """
+    kind = f"DECIMAL({precision}, {scale})"
+    units = f"(({value}) * 1e{scale}D)"
+    is_clear = f"abs({units}) < 1e9D AND abs({units} - rint({units})) < 0.4999D"
+    quick = f"int(rint({units})) * 1e-{scale}BD"
+    return F.expr(f"IF({is_clear}, try_cast({quick} AS {kind}), try_cast({value} AS {kind}))")
 
 
 def share_pct(part: str, whole: str) -> Column:

@@ -9,7 +9,7 @@ from gapsignals.operators import ingest
 from gapsignals.operators.skew import lookup_join
 from gapsignals.sources import vendor_csv
 from gapsignals.sources.inputs import TimeSpan
-from gapsignals.sources.schemas import BAR_KEY, BRONZE, FEED, FETCH_KEY
+from gapsignals.sources.schemas import BRONZE, FEED, FETCH_KEY
 from gapsignals.sources.scratch import checkpoint
 from gapsignals.sources.table import Table
 
@@ -39,11 +39,8 @@ def pending_changes(feed: DataFrame, bronze: Table) -> DataFrame:
 
 
 def upsert_feed(feed: DataFrame, bronze: Table) -> DataFrame:
-    """Merge new, late and corrected bars into bronze. Return it with each bar's `change_kind`."""
-    changes = pending_changes(feed, bronze)
-    bronze.merge(changes)
-    merged = bronze.read().join(changes.select(*BAR_KEY, "change_kind"), list(BAR_KEY), "left")
-    return merged.fillna("UNCHANGED", "change_kind")
+    """Merge new, late and corrected bars into bronze, and return these bars as read back."""
+    return bronze.merge(pending_changes(feed, bronze))
 
 
 def catch_up(feed: DataFrame, bronze: Table, log: Table) -> DataFrame:
@@ -63,7 +60,7 @@ def catch_up(feed: DataFrame, bronze: Table, log: Table) -> DataFrame:
 def _log_new_fetches(feed: DataFrame, stored_marks: DataFrame, log: Table) -> None:
     logged = log.read()
     known = logged.select("symbol", "mark_after").union(stored_marks).toDF("symbol", "bar_time")
-    waiting = lookup_join(feed, logged.select(*FETCH_KEY), FETCH_KEY, "left_anti")
+    waiting = lookup_join(feed, logged.select(*FETCH_KEY), FETCH_KEY, "anti")
     fetches = checkpoint(ingest.moving_marks(waiting, ingest.high_water_marks(known)))
     added = ingest.bars_of_fetches(feed, fetches).groupBy(*FETCH_KEY)
     entries = fetches.join(added.agg(F.count("*").alias("appended_bars")), list(FETCH_KEY), "left")

@@ -49,11 +49,12 @@ class DailyRun:
         return _summary(appended, silver, gold, calls)
 
     def _stage(self, name: str, work: Callable[[], DataFrame]) -> DataFrame:
+        logger.info("run %s: stage %s", self.run_id, name)
         for _ in range(self.retries):
             try:
                 return work()
             except Exception:
-                logger.exception("stage %s failed; retrying in %s s", name, self.retry_delay_seconds)
+                logger.exception("stage %s failed; retry in %s s", name, self.retry_delay_seconds)
                 time.sleep(self.retry_delay_seconds)
         try:
             return work()
@@ -61,7 +62,9 @@ class DailyRun:
             raise StageError(f"stage {name} of run {self.run_id} failed") from error
 
 
-def _summary(appended: DataFrame, silver: DataFrame, gold: DataFrame, calls: DataFrame) -> DataFrame:
+def _summary(
+    appended: DataFrame, silver: DataFrame, gold: DataFrame, calls: DataFrame
+) -> DataFrame:
     def row_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("symbol").agg(F.count("*").alias(name))
 

@@ -7,6 +7,7 @@ after a failure the same changes are found again and no layer is left behind.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -15,14 +16,15 @@ from gapsignals.jobs.bronze import pending_changes, stamped
 from gapsignals.operators import refresh
 from gapsignals.operators.bars import latest_bars
 from gapsignals.operators.daily import daily_summary
+from gapsignals.operators.day_index import day_index, days_around, on_days
 from gapsignals.operators.gold import HAS_GAP, opening_gaps
-from gapsignals.operators.indicators import silver_indicators
+from gapsignals.operators.indicators import FRAME_BARS, silver_indicators
 from gapsignals.operators.skew import lookup_join
 from gapsignals.operators.trades import resample
 from gapsignals.sources.inputs import TimeSpan
-from gapsignals.sources.schemas import BRONZE, DAY_KEY, SILVER
+from gapsignals.sources.schemas import BARS, BRONZE, DAILY, DAY_INDEX, DAY_KEY, GOLD, SILVER
 from gapsignals.sources.scratch import checkpoint
-from gapsignals.sources.table import Table
+from gapsignals.sources.table import Table, Tables
 
 # Trade prices are full doubles, so their means carry rounding noise of up to this relative size.
 TRADE_PRICE_TOLERANCE = 1e-12
@@ -44,31 +46,61 @@ def rebuild_gold_from_trades(ticks: DataFrame, bronze: Table, gold: Table) -> Da
     return gold.replace(opening_gaps(daily_summary(bars), TRADE_PRICE_TOLERANCE))
 
 
-def refresh_silver(changed: DataFrame, silver: Table, label: str = "") -> DataFrame:
-    """Merge into silver the rows that the changed bars influence, and return these rows."""
-    if not silver.exists():
-        return silver.replace(silver_indicators(BRONZE.conform(changed)), label)
-    days = checkpoint(refresh.silver_context(silver.read_with_superseded(), changed))
-    stored = silver.read(TimeSpan.of(days, midnight("day", "UTC"), margin=DAY))
-    return silver.merge(refresh.affected_silver(refresh.on_days(stored, days), changed), label)
+@dataclass(frozen=True)
+class IncrementalSilver:
+    """Silver with an index of its days, so that a refresh reads only the days around its changes.
+
+    The two tables belong together: write to silver only through this class.
+    """
+
+    silver: Table
+    index: Table
+
+    @classmethod
+    def stored_in(cls, folder: Tables) -> Self:
+        """The two tables in one folder."""
+        return cls(folder.table(SILVER), folder.table(DAY_INDEX))
+
+    def rebuild(self, bronze: DataFrame) -> DataFrame:
+        """Replace silver and its index from all of bronze."""
+        rows = rebuild_silver(bronze, self.silver)
+        self.index.replace(day_index(rows))
+        return rows
 
+    def refresh(self, changed: DataFrame, label: str = "") -> DataFrame:
+        """Merge into silver the rows that the changed bars influence, and return these rows."""
+        changed_days = checkpoint(day_index(changed))
+        if self.silver.exists():
+            days = checkpoint(days_around(self.index.read(), changed_days, FRAME_BARS - 1))
+            stored = self.silver.read(TimeSpan.of(days, midnight("day", "UTC"), margin=DAY))
+            context = checkpoint(on_days(BARS.conform(stored), days))
+            affected = self.silver.merge(refresh.affected_silver(context, changed), label)
+        else:
+            affected = self.silver.replace(silver_indicators(BRONZE.conform(changed)), label)
+        self.index.append(changed_days, label)
+        return affected
 
-def merge_feed_into_silver(feed: DataFrame, bronze: Table, silver: Table) -> DataFrame:
-    """Merge a feed into bronze and refresh silver. Return the affected silver rows."""
-    changes = pending_changes(feed, bronze)
-    affected = refresh_silver(changes, silver)
-    bronze.merge(changes)
-    return affected
+    def merge_feed(self, feed: DataFrame, bronze: Table) -> DataFrame:
+        """Merge a feed into bronze and refresh silver. Return the affected silver rows."""
+        changes = pending_changes(feed, bronze)
+        affected = self.refresh(changes)
+        bronze.merge(changes)
+        return affected
 
 
 @dataclass(frozen=True)
 class IncrementalGold:
-    """Gold with the daily summaries beneath it, so that a refresh reads only changed days' bars."""
+    """Gold with the daily summaries beneath it, so a refresh reads only the changed days' bars."""
 
     bronze: Table
     daily: Table
     gold: Table
 
+    @classmethod
+    def stored_in(cls, folder: Tables, base: DataFrame | None = None) -> Self:
+        """The three tables in one folder. `base` holds the rows that bronze starts with."""
+        return cls(folder.table(BRONZE, base), folder.table(DAILY), folder.table(GOLD))
+
     def rebuild(self) -> DataFrame:
         """Replace the summaries and gold from all of bronze."""
         days = self.daily.replace(daily_summary(latest_bars(self.bronze.read())))
@@ -82,7 +114,7 @@ class IncrementalGold:
         stored = self.bronze.read(TimeSpan.of(changed, "bar_time", margin=DAY + HOUR))
         dates = changed.select("symbol", date_in("bar_time").alias("trading_date")).distinct()
         dated = stored.withColumn("trading_date", date_in("bar_time"))
-        bars = refresh.overlay(lookup_join(dated, dates, DAY_KEY, "left_semi"), changed).unique()
+        bars = refresh.overlay(lookup_join(dated, dates, DAY_KEY, "semi"), changed).unique()
         changed_days = self.daily.merge(daily_summary(bars), label)
         affected = refresh.affected_gold(self.daily.read(), changed_days)
         return self.gold.merge(affected, label, delete_if=f"NOT ({HAS_GAP})")

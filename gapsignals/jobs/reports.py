@@ -32,6 +32,5 @@ def export_recent_bars(bronze: DataFrame, export: CsvTable, period: int = 60 * D
     """Replace the export with the bars within `period` of the newest, numbered newest first."""
     newest = TimeSpan.of(bronze, "bar_time").last
     bars = latest_bars(bronze.where(TimeSpan(newest - period, newest).contains("bar_time")))
-    lines = number_rows(bars.drop("load_time"), [F.desc("bar_time"), F.asc("symbol")], "line_number")
-    # CSV reads an empty text as null, but no symbol is null.
-    return export.replace(lines).fillna("", "symbol")
+    order = [F.desc("bar_time"), F.asc("symbol")]
+    return export.replace(number_rows(bars.drop("load_time"), order, "line_number"))

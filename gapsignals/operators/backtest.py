@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import HOUR, PREMARKET_OPEN, REGULAR_CLOSE, with_market_clock
+from gapsignals.functions.clock import HOUR, REGULAR_CLOSE
 from gapsignals.functions.gaps import reaches
-from gapsignals.functions.numeric import earliest, latest, pct_change, rounded
-from gapsignals.operators.bars import HAS_POSITIVE_PRICES
-from gapsignals.operators.daily import daily_summary
-from gapsignals.operators.gold import opening_gaps
+from gapsignals.functions.numeric import latest, pct_change, rounded
+from gapsignals.operators.bars import HAS_POSITIVE_PRICES, bars_by_day
+from gapsignals.operators.daily import daily_prices
+from gapsignals.operators.gold import gap_sizes
 from gapsignals.operators.ranking import summarize_with_median
 from gapsignals.operators.signals import signal_days
 from gapsignals.sources.schemas import DAY_KEY
@@ -38,28 +38,27 @@ def _exit(rule: str, target: str = "double(NULL)", usable: str = "true") -> Colu
     )
 
 
-def reversion_exits(bars: DataFrame, time_limit: int = HOUR) -> DataFrame:
-    """Each signal's return when entered at the open and left on full or half reversion, or on time.
+def reversion_exits(bronze: DataFrame, time_limit: int = HOUR) -> DataFrame:
+    """Each signal's return from the open to full reversion, to half reversion, or to a time limit.
 
     A position whose target is not reached is closed with the last bar of regular hours.
     """
-    days = daily_summary(bars, opened_at=earliest("bar_time", f"clock >= {PREMARKET_OPEN}"))
     position = [*DAY_KEY, "signal", "gap_value", "pre_market_open", "prev_regular_close"]
-    signals = signal_days(opening_gaps(days).where(_IS_TRADABLE)).select(*position, "opened_at")
+    signals = signal_days(gap_sizes(daily_prices(bronze)).where(_IS_TRADABLE))
     in_time = f"unix_micros(bar_time) - unix_micros(opened_at) <= {time_limit}"
-    exits = [*(_exit(rule, target) for rule, target in TARGETS.items()), _exit("TIME", usable=in_time)]
+    exits = [_exit(rule, target) for rule, target in TARGETS.items()]
     change = pct_change("exit_price", "pre_market_open")
+    gain = F.when(F.col("signal") == "SHORT", 0 - change).otherwise(change).alias("return_pct")
     return (
-        with_market_clock(bars)
+        bars_by_day(bronze)
         .where(f"{HAS_POSITIVE_PRICES} AND clock <= {REGULAR_CLOSE}")
         .join(signals, list(DAY_KEY))
         .where("bar_time > opened_at")
         .groupBy(*position)
-        .agg(F.array(*exits).alias("exits"))
+        .agg(F.array(*exits, _exit("TIME", usable=in_time)).alias("exits"))
         .selectExpr(*position, "inline(exits)")
         .where("exit_time IS NOT NULL")
-        .withColumn("return_pct", F.when(F.col("signal") == "SHORT", 0 - change).otherwise(change))
-        .select(*DAY_KEY, "exit_rule", "signal", "exit_time", "exit_price", "target_hit", "return_pct")
+        .select(*DAY_KEY, "exit_rule", "signal", "exit_time", "exit_price", "target_hit", gain)
     )
 
 

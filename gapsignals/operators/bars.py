@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import HOUR, MINUTE, date_in, floor_time, midnight
+from gapsignals.functions.clock import HOUR, MINUTE, date_in, floor_time, market_clock, midnight
 from gapsignals.functions.numeric import earliest, latest
 from gapsignals.operators.series import Series
 from gapsignals.sources.schemas import PRICES
@@ -15,7 +15,9 @@ HAS_POSITIVE_PRICES = f"({' AND '.join(f'{price} > 0' for price in PRICES)})"
 
 def bar_series(bronze: DataFrame) -> Series:
     """Bars in time order, where the newest load wins. Without `load_time` they must be unique."""
-    return Series(bronze, ["bar_time"], ["load_time"] if "load_time" in bronze.columns else None)
+    # Joins add this filter to one side. Stated for all readers, it lets them share one shuffle.
+    named = bronze.where("symbol IS NOT NULL")
+    return Series(named, ["bar_time"], ["load_time"] if "load_time" in bronze.columns else None)
 
 
 def latest_bars(bronze: DataFrame) -> DataFrame:
@@ -23,6 +25,12 @@ def latest_bars(bronze: DataFrame) -> DataFrame:
     return bar_series(bronze).unique()
 
 
+def bars_by_day(bronze: DataFrame) -> DataFrame:
+    """`latest_bars` with their `trading_date` and `clock`, laid out for joins with daily rows."""
+    bars = bar_series(bronze).unique(trading_date=date_in("bar_time"))
+    return bars.withColumn("clock", market_clock("bar_time"))
+
+
 def _combine(parts: DataFrame, *key: str) -> DataFrame:
     return parts.groupBy("symbol", *key).agg(
         earliest("open_price", "open_price IS NOT NULL").alias("open_price"),
@@ -39,9 +47,8 @@ def roll_up(bars: DataFrame) -> DataFrame:
     parts = bars.withColumns({"start": floor_time("bar_time", 30 * MINUTE), "bar_count": F.lit(1)})
     half_hours = _combine(parts, "start").withColumnRenamed("start", "bar_time")
     starts = {"30m": F.col("bar_time"), "1h": floor_time("bar_time", HOUR), "1d": midnight("date")}
-    periods = (
-        half_hours.withColumn("date", date_in("bar_time"))
-        .withColumns(starts)
-        .unpivot(half_hours.columns, list(starts), "timeframe", "period_start")
+    each_period = F.explode(F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values())))
+    periods = half_hours.withColumn("date", date_in("bar_time")).select(
+        "*", each_period.alias("timeframe", "period_start")
     )
     return _combine(periods, "timeframe", "period_start")

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from gapsignals.functions.clock import PREMARKET_OPEN, date_in, market_clock, wall_time
 from gapsignals.functions.numeric import holds, pct_change, rounded
 from gapsignals.operators.bar_gaps import with_previous_close
-from gapsignals.operators.daily import with_daily_averages
-from gapsignals.sources.schemas import BAR_KEY, PRICES
+from gapsignals.operators.daily import chosen_with_averages
+from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 
 def gap_candidates(bronze: DataFrame, min_pct: float = 1.0, max_pct: float = 10.0) -> DataFrame:
     """The candidate bars, unrounded, with `gap_pct` and the averages of the days before."""
-    bars = with_previous_close(bronze)
-    gaps = bars.withColumn("gap_pct", pct_change("open_price", "prev_close"))
-    in_range = gaps.where(F.col("gap_pct").between(min_pct, max_pct))
-    return with_daily_averages(in_range, bars).where("close_price > sma_20_daily")
+    gaps = with_previous_close(bronze).withColumn("gap_pct", pct_change("open_price", "prev_close"))
+    in_range = F.col("gap_pct").between(min_pct, max_pct)
+    rising = chosen_with_averages(gaps, in_range, ["bar_time", *BAR_VALUES, "gap_pct"])
+    return rising.where("close_price > sma_20_daily")
 
 
 def candidate_report(candidates: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ The calendar bounds a symbol's daily rows, so windows over them are partitioned
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from gapsignals.functions.clock import (
 )
 from gapsignals.functions.numeric import earliest, latest, pct_change, weighted_mean
 from gapsignals.sources.schemas import DAY_KEY
+from gapsignals.sources.scratch import checkpoint
 
 AVERAGE_DAYS = 20
 
@@ -60,35 +63,85 @@ def daily_summary(bars: DataFrame, last_bar: int = REGULAR_CLOSE, **extra: Colum
     return days.agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
-def with_previous_day(days: DataFrame) -> DataFrame:
-    """Add the previous row's close and its 20-day means: features free of look-ahead."""
+def prices_by_load(bronze: DataFrame) -> DataFrame:
+    """What each load says about the open and the close of each date that it touches."""
+    can_open, can_close = f"clock >= {PREMARKET_OPEN}", f"clock <= {REGULAR_CLOSE}"
+    return (
+        with_market_clock(bronze)
+        .groupBy(*DAY_KEY, "load_time")
+        .agg(
+            earliest("bar_time", can_open).alias("opened_at"),
+            earliest("open_price", can_open).alias("pre_market_open"),
+            latest("bar_time", can_close).alias("closed_at"),
+            latest("close_price", can_close).alias("regular_close"),
+        )
+    )
+
+
+def daily_prices(bronze: DataFrame) -> DataFrame:
+    """The open and the close of `daily_summary`, and `opened_at`, the time of the opening bar.
+
+    Unlike sums and extremes, these can be picked without removing repeated bars first. So only a
+    row per load and day is shuffled, which makes this the better start where they are enough.
+    """
+    opening = "opened_at IS NOT NULL", "struct(-unix_micros(opened_at), load_time)"
+    closing = "closed_at IS NOT NULL", "struct(closed_at, load_time)"
+    return (
+        prices_by_load(bronze)
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.min("opened_at").alias("opened_at"),
+            latest("pre_market_open", *opening).alias("pre_market_open"),
+            latest("regular_close", *closing).alias("regular_close"),
+        )
+    )
+
+
+def previous_close() -> Column:
+    """The close of the symbol's previous daily row, however far back."""
+    return F.lag("regular_close").over(by_date())
+
+
+def with_previous_means(days: DataFrame) -> DataFrame:
+    """Add the previous row's 20-day means: features free of look-ahead."""
     before = previous_days()
     return days.withColumns(
-        {
-            "prev_regular_close": F.lag("regular_close").over(by_date()),
-            **{f"prev_{mean}": F.avg(column).over(before) for mean, column in AVERAGED.items()},
-        }
+        {f"prev_{mean}": F.avg(column).over(before) for mean, column in AVERAGED.items()}
     )
 
 
 def moving_averages(days: DataFrame) -> DataFrame:
     """20-day means of close, volume and weighted price, through this day and the one before."""
     frame = by_date().rowsBetween(1 - AVERAGE_DAYS, 0)
-    return with_previous_day(days).select(
+    return with_previous_means(days).select(
         *DAY_KEY,
         *(F.avg(column).over(frame).alias(mean) for mean, column in AVERAGED.items()),
-        "prev_regular_close",
+        previous_close().alias("prev_regular_close"),
         *(f"prev_{mean}" for mean in AVERAGED),
     )
 
 
-def with_daily_averages(rows: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add to bar-level `rows` the mean close and volume of the 20 days of `bars` before theirs."""
-    averages = with_previous_day(daily_summary(bars)).selectExpr(
-        *DAY_KEY, "prev_daily_sma_20 AS sma_20_daily", "prev_daily_vol_ma_20 AS vol_ma_20_daily"
+def chosen_with_averages(bars: DataFrame, is_chosen: Column, columns: Sequence[str]) -> DataFrame:
+    """Some `columns` of the chosen bars, with the mean close and volume of the 20 days before.
+
+    The bars are read once: that pass keeps the chosen ones and condenses the rest of each day.
+    """
+    can_close = f"clock <= {REGULAR_CLOSE}"
+    parts = checkpoint(
+        with_market_clock(bars)
+        .groupBy(*DAY_KEY, F.when(is_chosen, F.struct(*columns)).alias("chosen"))
+        .agg(
+            latest("bar_time", can_close).alias("bar_time"),
+            latest("close_price", can_close).alias("close_price"),
+            F.sum("volume").alias("volume"),
+        )
+    )
+    averages = parts.groupBy(*DAY_KEY).agg(
+        F.avg(latest("close_price")).over(previous_days()).alias("sma_20_daily"),
+        F.avg(F.sum("volume")).over(previous_days()).alias("vol_ma_20_daily"),
     )
-    dated = rows.withColumn("trading_date", date_in("bar_time"))
-    return dated.join(averages, list(DAY_KEY), "left")
+    chosen = parts.where("chosen IS NOT NULL").select(*DAY_KEY, "chosen.*")
+    return chosen.join(averages, list(DAY_KEY), "left")
 
 
 def daily_vwap(bars: DataFrame) -> DataFrame:
@@ -100,11 +153,12 @@ def daily_vwap(bars: DataFrame) -> DataFrame:
 
 
 def daily_volatility(days: DataFrame) -> DataFrame:
-    """True range and return of each day, their usual level before it, and the gap in those terms."""
-    true_range = "greatest(rth_high - rth_low, abs(rth_high - prev_close), abs(rth_low - prev_close))"
+    """Each day's true range and return, their usual level before it, and the gap in those terms."""
+    true_range = """greatest(
+        rth_high - rth_low, abs(rth_high - prev_close), abs(rth_low - prev_close))"""
     before = previous_days()
     return (
-        days.withColumn("prev_close", F.lag("regular_close").over(by_date()))
+        days.withColumn("prev_close", previous_close())
         .withColumns(
             {
                 "true_range": F.expr(true_range),

@@ -15,13 +15,15 @@ from gapsignals.functions.clock import (
     IN_REGULAR_HOURS,
     MINUTE,
     PREMARKET_OPEN,
+    wall_time,
     with_market_clock,
 )
 from gapsignals.functions.gaps import BAR_GAP_THRESHOLD_PCT, fill_outcome, fill_ratio
 from gapsignals.functions.numeric import share_pct
 from gapsignals.operators.bar_gaps import gap_direction, is_large_gap
-from gapsignals.operators.daily import with_daily_averages
-from gapsignals.sources.schemas import BAR_KEY, OUTCOME_REPORT
+from gapsignals.operators.daily import chosen_with_averages
+from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, OUTCOME_REPORT
+from gapsignals.sources.scratch import checkpoint
 
 SWEEP_THRESHOLDS_PCT = (0.5, 1.0, 2.0, 5.0)
 SWEEP_HOLD_MINUTES = (15, 30, 60, 120)
@@ -49,12 +51,15 @@ def with_fill(exits: DataFrame) -> DataFrame:
     )
 
 
+def _with_exit(gaps: DataFrame, hold: int) -> DataFrame:
+    return gaps.withColumn("exit", _exit_bar(hold, hold)).select(*gaps.columns, "exit.*")
+
+
 def fill_outcomes(
     gaps: DataFrame, threshold_pct: float = BAR_GAP_THRESHOLD_PCT, hold: int = HOUR
 ) -> DataFrame:
     """The large gaps that have a bar exactly `hold` later, with their fill at that bar's close."""
-    exits = gaps.withColumn("exit", _exit_bar(hold, hold)).selectExpr("*", "exit.*").drop("exit")
-    return with_fill(exits.where(F.col("has_exit") & is_large_gap(threshold_pct)))
+    return with_fill(_with_exit(gaps, hold).where(F.col("has_exit") & is_large_gap(threshold_pct)))
 
 
 def _with_category_percentage(outcomes: DataFrame) -> DataFrame:
@@ -71,21 +76,20 @@ def fill_results(
     gaps: DataFrame, threshold_pct: float = BAR_GAP_THRESHOLD_PCT, hold: int = HOUR
 ) -> DataFrame:
     """Each gap's outcome, and the share of the symbol's gaps that ended the same way."""
-    return _with_category_percentage(fill_outcomes(gaps, threshold_pct, hold)).selectExpr(
-        *BAR_KEY,
-        "ny_time AS gap_time",
-        "gap_pct",
-        "exit_price",
-        "pct_of_gap_filled",
-        "result",
-        "category_percentage",
-    )
+    columns = [*BAR_KEY, "gap_time", "gap_pct", "exit_price", "pct_of_gap_filled", "result"]
+    outcomes = fill_outcomes(gaps, threshold_pct, hold).withColumn("gap_time", wall_time("bar_time"))
+    shared = _with_category_percentage(checkpoint(outcomes.select(*columns)))
+    return shared.select(*columns, "category_percentage")
 
 
 def outcome_report(gaps: DataFrame) -> DataFrame:
     """Outcomes with their bars and daily averages, each number rounded to its reporting type."""
-    report = with_daily_averages(_with_category_percentage(fill_outcomes(gaps)), gaps)
-    return report.selectExpr(
+    outcomes = chosen_with_averages(
+        _with_exit(gaps, HOUR),
+        F.col("has_exit") & is_large_gap(),
+        ["bar_time", *BAR_VALUES, "gap_pct", "prev_candle_close", "exit_price"],
+    )
+    return _with_category_percentage(with_fill(outcomes)).selectExpr(
         *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in OUTCOME_REPORT.types.items())
     )
 

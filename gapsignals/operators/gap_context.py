@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
 from gapsignals.functions.numeric import flag, holds, pct_change
 from gapsignals.operators.daily import by_date
-from gapsignals.operators.gold import opening_gaps
+from gapsignals.operators.gold import gap_sizes
 from gapsignals.operators.ranking import summarize_with_median
 from gapsignals.operators.skew import newest
 from gapsignals.sources.schemas import DAY_KEY
@@ -31,7 +31,7 @@ def adjusted_gaps(
             'cash', coalesce(dividend, 0D),
             'ratio', IF(split_ratio > 0, split_ratio, 1D)) AS action""",
     )
-    gold = opening_gaps(days.withColumn("prev_date", F.lag("trading_date").over(by_date())))
+    gold = gap_sizes(days.withColumn("prev_date", F.lag("trading_date").over(by_date())))
     kept = [*DAY_KEY, "gap_percentage", "pre_market_open", "prev_regular_close"]
     # The dates that a symbol's gaps bridge do not overlap, so this is one row per calendar day.
     bridged = gold.selectExpr(*kept, "explode(sequence(1, datediff(trading_date, prev_date))) AS n")

@@ -8,13 +8,28 @@ from pyspark.sql import functions as F
 from gapsignals.functions.clock import IN_PREMARKET
 from gapsignals.functions.gaps import reaches
 from gapsignals.functions.numeric import flag, pct_change, rounded
-from gapsignals.operators.daily import daily_summary, with_previous_day
+from gapsignals.operators.daily import daily_summary, previous_close, with_previous_means
 from gapsignals.sources.schemas import DAY_KEY
 
 HAS_GAP = "pre_market_open IS NOT NULL AND prev_regular_close IS NOT NULL"
 
 
-def with_gap_columns(days: DataFrame, tolerance: float = 0.0) -> DataFrame:
+def with_gap(days: DataFrame) -> DataFrame:
+    """Add the previous close and the gap to it. This needs no more than `daily_prices`."""
+    return days.withColumn("prev_regular_close", previous_close()).withColumns(
+        {
+            "gap_value": F.expr("pre_market_open - prev_regular_close"),
+            "gap_percentage": pct_change("pre_market_open", "prev_regular_close"),
+        }
+    )
+
+
+def gap_sizes(days: DataFrame) -> DataFrame:
+    """The gold rows with just the columns of `with_gap`."""
+    return with_gap(days).where(HAS_GAP)
+
+
+def with_gold_columns(days: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Add the gold columns to every daily row, also to those without an open or previous close.
 
     A price within relative `tolerance` of the 20-day mean does not count as above it. That
@@ -24,17 +39,14 @@ def with_gap_columns(days: DataFrame, tolerance: float = 0.0) -> DataFrame:
     def above_mean(price: str) -> str:
         return f"{price} - sma_20_daily > {tolerance}D * abs(sma_20_daily)"
 
+    trend = f"IF({above_mean('prev_regular_close')}, 'UPWARD', 'DOWNWARD')"
     return (
-        with_previous_day(days)
+        with_gap(with_previous_means(days))
         .withColumnRenamed("prev_daily_sma_20", "sma_20_daily")
-        .withColumn("gap_value", F.expr("pre_market_open - prev_regular_close"))
         .withColumns(
             {
-                "gap_percentage": pct_change("pre_market_open", "prev_regular_close"),
                 "is_above_ma_20": flag(above_mean("pre_market_open")),
-                "daily_trend": F.expr(
-                    f"IF({above_mean('prev_regular_close')}, 'UPWARD', 'DOWNWARD')"
-                ),
+                "daily_trend": F.expr(trend),
                 "gap_filled_flag": flag(reaches("rth_low", "rth_high")),
             }
         )
@@ -43,7 +55,7 @@ def with_gap_columns(days: DataFrame, tolerance: float = 0.0) -> DataFrame:
 
 def opening_gaps(days: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """The gold rows: days with both an open and a previous close. The daily columns are kept."""
-    return with_gap_columns(days, tolerance).where(HAS_GAP)
+    return with_gold_columns(days, tolerance).where(HAS_GAP)
 
 
 def gold_report(gold: DataFrame) -> DataFrame:
@@ -53,7 +65,9 @@ def gold_report(gold: DataFrame) -> DataFrame:
         *DAY_KEY,
         F.row_number().over(newest_first).alias("recency"),
         "pre_market_open",
-        *(rounded(name).alias(name) for name in ("prev_regular_close", "gap_value", "gap_percentage")),
+        rounded("prev_regular_close").alias("prev_regular_close"),
+        rounded("gap_value").alias("gap_value"),
+        rounded("gap_percentage").alias("gap_percentage"),
         "is_above_ma_20",
         "daily_trend",
         "gap_filled_flag",

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsignals.functions.clock import date_in
-from gapsignals.functions.numeric import pct_change
 from gapsignals.operators.bars import bar_series
-from gapsignals.operators.daily import AVERAGE_DAYS, previous_days, with_daily_averages
+from gapsignals.operators.daily import AVERAGE_DAYS, previous_days
 from gapsignals.operators.series import Segments, Series
 from gapsignals.sources.schemas import BAR_KEY, DAY_KEY, SILVER
 
@@ -21,9 +20,13 @@ LONG_FRAME_BARS = 1560
 _TRADED_VOLUME = "IF(close_price IS NOT NULL AND volume > 0, volume, NULL)"
 
 
-def with_silver_columns(series: Series, day_zone: str = "UTC") -> Segments:
-    """Arrange bars for windows and add the silver columns, leaving room for further windows."""
+def with_silver_columns(series: Series, day_zone: str = "UTC", **day_sums: Column) -> Segments:
+    """Arrange bars for windows and add the silver columns, leaving room for further frames.
+
+    `day_sums` are further terms to add up from the start of the day in the same pass.
+    """
     segments = series.segments(FRAME_BARS - 1, period={"day": date_in("bar_time", day_zone)})
+    segments = segments.with_running_sums(daily_cumulative_vol=F.col("volume"), **day_sums)
     frame = segments.trailing(FRAME_BARS)
     turnover = F.expr("sum(close_price * volume)").over(frame)
     return segments.with_columns(
@@ -31,7 +34,7 @@ def with_silver_columns(series: Series, day_zone: str = "UTC") -> Segments:
         vol_ma_20=F.avg("volume").over(frame),
         vwap_20=F.try_divide(turnover, F.sum("volume").over(frame)),
         ema_20=F.col("close_price"),
-    ).with_running_sums(daily_cumulative_vol=F.col("volume"))
+    )
 
 
 def silver_indicators(bronze: DataFrame, day_zone: str = "UTC") -> DataFrame:
@@ -130,17 +133,3 @@ def session_running_vwap(bronze: DataFrame) -> DataFrame:
             "try_divide(close_price, running_vwap) AS close_to_vwap",
         )
     )
-
-
-def sma_deviation(bars: DataFrame, count: int = 100) -> DataFrame:
-    """How far each symbol's newest bars closed from the mean close of the 20 days before theirs."""
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("bar_time"))
-    recent = bars.withColumn("recency", F.row_number().over(newest_first))
-    return with_daily_averages(recent.where(F.col("recency") <= count), bars).select(
-        *BAR_KEY,
-        "recency",
-        "close_price",
-        "sma_20_daily",
-        F.expr("close_price - sma_20_daily").alias("deviation_value"),
-        pct_change("close_price", "sma_20_daily").alias("deviation_pct"),
-    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gapsignals.functions.clock import DAY, HOUR, date_in, elapsed_between, shift_time
 from gapsignals.functions.numeric import earliest, latest, pct_change
+from gapsignals.operators.day_index import on_days_of
 from gapsignals.operators.skew import lookup_join, newest
 from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, BARS, FEED, FETCH_KEY, PRICES
 
@@ -57,7 +58,7 @@ def feed_changes(feed: DataFrame, bronze: DataFrame) -> DataFrame:
     The `stored` column has the values and load time of the bar that is being corrected.
     """
     values = ", ".join(BAR_VALUES)
-    stored = newest(bronze, ["bar_time", "symbol"], ["load_time"]).selectExpr(
+    stored = newest(on_days_of(bronze, feed), ["bar_time", "symbol"], ["load_time"]).selectExpr(
         *BAR_KEY, f"struct({values}, load_time) AS stored"
     )
     unchanged = " AND ".join(f"{value} <=> stored.{value}" for value in BAR_VALUES)

@@ -1,95 +1,40 @@
-"""Computing only those silver and gold rows that some bars can influence."""
+"""Computing only those silver and gold rows that some changed bars can influence."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import BAR, date_in
 from gapsignals.operators.daily import AVERAGE_DAYS, by_date
-from gapsignals.operators.gold import with_gap_columns
-from gapsignals.operators.indicators import FRAME_BARS, silver_indicators, with_silver_columns
+from gapsignals.operators.gold import with_gold_columns
+from gapsignals.operators.indicators import FRAME_BARS, with_silver_columns
 from gapsignals.operators.series import Series
-from gapsignals.operators.skew import lookup_join, newest
 from gapsignals.sources.schemas import BRONZE, DAY_KEY, SILVER
 
 
-def _utc_day() -> Column:
-    return date_in("bar_time", "UTC").alias("day")
-
-
-def _fewest_bars() -> Column:
-    """Aggregate: a lower bound on the distinct bars, which repeated rows cannot inflate.
-
-    Each bar sets one of 64 bits by its five-minute slot. Counting too few only widens a context.
-    """
-    slot = f"int(pmod(unix_micros(bar_time) div {BAR}, 64))"
-    return F.expr(f"bit_count(bit_or(shiftleft(1L, {slot})))").alias("bars")
-
-
 def overlay(stored: DataFrame, changed: DataFrame) -> Series:
     """Stored bars with changed ones laid over them. Within either, the newest load wins."""
-    rows = BRONZE.conform(changed).withColumn("changed", F.lit(1))
+    rows = BRONZE.conform(changed).withColumn("changed", F.lit(True))
     kept = [column for column in BRONZE.columns if column in stored.columns]
-    rows = rows.unionByName(stored.selectExpr(*kept, "0 AS changed"), allowMissingColumns=True)
+    rows = rows.unionByName(stored.selectExpr(*kept, "false AS changed"), allowMissingColumns=True)
     return Series(rows, ["bar_time"], ["changed", "load_time"])
 
 
-def on_days(bars: DataFrame, days: DataFrame) -> DataFrame:
-    """The bars of the given symbols and UTC days."""
-    dated = bars.select("*", _utc_day())
-    return lookup_join(dated, days, ["symbol", "day"], "left_semi").drop("day")
-
-
-def silver_context(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """The symbols and UTC days that hold the changed bars and a whole frame on either side of them.
-
-    Only the keys of `stored` are scanned, and only a row per symbol and day is shuffled.
-    """
-    days = overlay(stored, changed).stored.groupBy("symbol", _utc_day())
-    days = days.agg(_fewest_bars(), F.expr("max(changed) = 1").alias("changed"))
-    for side, order in (("since_change", F.asc("day")), ("until_change", F.desc("day"))):
-        walk = Window.partitionBy("symbol").orderBy(order)
-        at_last_change = F.expr("max(IF(changed, passed, NULL))").over(walk)
-        days = days.withColumn("passed", F.sum("bars").over(walk))
-        days = days.withColumn(side, F.expr("passed - bars") - at_last_change)
-    return days.where(f"least(since_change, until_change) < {FRAME_BARS - 1}").select("symbol", "day")
-
-
 def affected_silver(context: DataFrame, changed: DataFrame) -> DataFrame:
     """The silver rows whose frame or running daily volume holds a changed bar.
 
-    `context` holds the stored bars of the days that `silver_context` names.
+    `context` holds the stored bars of whole UTC days: those with changes, and enough days on either
+    side for a frame.
     """
-    segments = with_silver_columns(overlay(context, changed))
-    rows = (
-        segments.with_columns(changes_in_frame=F.sum("changed").over(segments.trailing(FRAME_BARS)))
-        .with_running_sums(changes_in_day=F.col("changed"))
-        .result()
-    )
-    return SILVER.conform(rows.where("changes_in_frame > 0 OR changes_in_day > 0"))
+    segments = with_silver_columns(overlay(context, changed), changes_in_day=F.expr("int(changed)"))
+    in_frame = F.max("changed").over(segments.trailing(FRAME_BARS))
+    rows = segments.with_columns(change_in_frame=in_frame).result()
+    return SILVER.conform(rows.where("change_in_frame OR changes_in_day > 0"))
 
 
 def affected_gold(days: DataFrame, changed_days: DataFrame) -> DataFrame:
     """The changed days and the 20 after each, with gold columns, whether or not they have a gap."""
     changes = changed_days.selectExpr(*DAY_KEY, "true AS changed")
-    flagged = days.join(changes.select("symbol"), "symbol", "left_semi").join(
-        changes, list(DAY_KEY), "left"
-    )
+    flagged = days.join(changes, "symbol", "semi").join(changes, list(DAY_KEY), "left")
     affected = F.max("changed").over(by_date().rowsBetween(-AVERAGE_DAYS, 0))
-    return with_gap_columns(flagged.withColumn("affected", affected)).where("affected")
-
-
-def newest_silver_rows(bronze: DataFrame) -> DataFrame:
-    """Each symbol's last silver row, computed from just the days that its frame reaches."""
-    later_days = (
-        Window.partitionBy("symbol").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    last_days = (
-        bronze.groupBy("symbol", _utc_day())
-        .agg(_fewest_bars())
-        .withColumn("later_bars", F.sum("bars").over(later_days))
-        .where(f"coalesce(later_bars, 0) < {FRAME_BARS}")
-        .select("symbol", "day")
-    )
-    return newest(silver_indicators(on_days(bronze, last_days)), ["symbol"], ["bar_time"])
+    return with_gold_columns(flagged.withColumn("affected", affected)).where("affected")

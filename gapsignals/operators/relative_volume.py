@@ -14,8 +14,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import HOUR, with_market_clock
+from gapsignals.functions.clock import HOUR
 from gapsignals.functions.numeric import holds
+from gapsignals.operators.bars import bars_by_day
 from gapsignals.operators.daily import AVERAGE_DAYS, by_date, previous_days
 from gapsignals.sources.schemas import BAR_KEY, DAY_KEY
 
@@ -52,13 +53,13 @@ def _with_earlier_days_in_hour(bars: DataFrame, days: int) -> DataFrame:
 
 
 def relative_volume(
-    bars: DataFrame, days: int = AVERAGE_DAYS, high_ratio: Fraction = HIGH_VOLUME_RATIO
+    bronze: DataFrame, days: int = AVERAGE_DAYS, high_ratio: Fraction = HIGH_VOLUME_RATIO
 ) -> DataFrame:
     """For each bar, the day's volume by its clock time and the mean of that over earlier days.
 
     Null and negative volumes count as 0. The `high_volume` test is made in whole numbers.
     """
-    timed = with_market_clock(bars).selectExpr(
+    timed = bars_by_day(bronze).selectExpr(
         *BAR_KEY,
         "trading_date",
         "clock",

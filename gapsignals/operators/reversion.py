@@ -9,14 +9,16 @@ from gapsignals.functions.clock import (
     IN_PREMARKET,
     IN_REGULAR_HOURS,
     MINUTE,
+    REGULAR_CLOSE,
     REGULAR_OPEN,
+    market_clock,
     with_market_clock,
 )
 from gapsignals.functions.gaps import is_signal, reaches
 from gapsignals.functions.numeric import earliest, latest, pct_change, weighted_mean
-from gapsignals.operators.bars import HAS_POSITIVE_PRICES
-from gapsignals.operators.daily import daily_summary
-from gapsignals.operators.gold import opening_gaps, with_gap_columns
+from gapsignals.operators.bars import HAS_POSITIVE_PRICES, bars_by_day
+from gapsignals.operators.daily import daily_prices, daily_summary
+from gapsignals.operators.gold import opening_gaps, with_gap
 from gapsignals.operators.skew import lookup_join
 from gapsignals.operators.trades import TRADE_ORDER, usable_trades
 from gapsignals.sources.schemas import DAY_KEY
@@ -76,7 +78,7 @@ def _fill_dates(days: DataFrame) -> DataFrame:
     gap = "named_struct('date', trading_date, 'size', gap_value, 'target', prev_regular_close)"
     day = "named_struct('date', trading_date, 'low', rth_low, 'high', rth_high)"
     months = (
-        with_gap_columns(days)
+        with_gap(days)
         .groupBy("symbol", F.trunc("trading_date", "month"))
         .agg(
             F.max("trading_date").alias("date"),
@@ -101,18 +103,17 @@ def _fill_dates(days: DataFrame) -> DataFrame:
     )
 
 
-def time_to_fill(bars: DataFrame) -> DataFrame:
-    """The regular-hours bar that first fills each gap, however much later; null while it is open."""
-    regular = (
-        with_market_clock(bars)
-        .where(IN_REGULAR_HOURS)
-        .selectExpr("symbol", "trading_date AS fill_date", "bar_time", "low_price", "high_price")
+def time_to_fill(bronze: DataFrame) -> DataFrame:
+    """The regular-hours bar that first fills each gap, however much later; null if none does."""
+    bars = bars_by_day(bronze.where(market_clock("bar_time").between(REGULAR_OPEN, REGULAR_CLOSE)))
+    ranges = bars.groupBy(*DAY_KEY).agg(
+        F.min("low_price").alias("rth_low"), F.max("high_price").alias("rth_high")
     )
     gap = [*DAY_KEY, "gap_value", "prev_regular_close"]
     first_fill = f"min(IF({reaches('low_price', 'high_price')}, bar_time, NULL))"
     return (
-        _fill_dates(daily_summary(bars))
-        .join(regular, ["symbol", "fill_date"], "left")
+        _fill_dates(daily_prices(bronze).join(ranges, list(DAY_KEY), "left"))
+        .join(bars.withColumnRenamed("trading_date", "fill_date"), ["symbol", "fill_date"], "left")
         .groupBy(*gap, "fill_date")
         .agg(F.expr(first_fill).alias("fill_time"))
         .selectExpr(*gap, "fill_time", "datediff(fill_date, trading_date) AS days_to_fill")

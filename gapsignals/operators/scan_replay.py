@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import PREMARKET_OPEN, REGULAR_CLOSE, date_in, with_market_clock
+from gapsignals.functions.clock import date_in
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
-from gapsignals.functions.numeric import earliest, latest, pct_change
+from gapsignals.functions.numeric import pct_change
+from gapsignals.operators.daily import prices_by_load
 from gapsignals.operators.signals import scan_call
 
 _BATCH_ROWS = 10_000
@@ -31,21 +32,15 @@ _GAP_SCHEMA = pa.schema(
 
 
 def _load_summaries(bronze: DataFrame) -> DataFrame:
-    """What each load says about the open and the close of each date that it touches."""
-    can_open, can_close = f"clock >= {PREMARKET_OPEN}", f"clock <= {REGULAR_CLOSE}"
-    return (
-        with_market_clock(bronze)
-        .groupBy(
-            "symbol",
-            F.unix_micros("load_time").alias("load"),
-            F.unix_date("trading_date").alias("date"),
-        )
-        .agg(
-            earliest("unix_micros(bar_time)", can_open).alias("open_at"),
-            earliest("open_price", can_open).alias("open"),
-            latest("unix_micros(bar_time)", can_close).alias("close_at"),
-            latest("close_price", can_close).alias("close"),
-        )
+    """`prices_by_load` with times and dates as plain numbers, which Python compares quickly."""
+    return prices_by_load(bronze).selectExpr(
+        "symbol",
+        "unix_micros(load_time) AS load",
+        "unix_date(trading_date) AS date",
+        "unix_micros(opened_at) AS open_at",
+        "pre_market_open AS open",
+        "unix_micros(closed_at) AS close_at",
+        "regular_close AS close",
     )
 
 

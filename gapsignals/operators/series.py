@@ -100,21 +100,25 @@ class Series:
     """Stored rows of many symbols, identified and ordered within a symbol by the `order` columns.
 
     Among rows with one identity the greatest `version` wins. An empty `version` says that such
-    rows are exact copies, and None that there are none.
+    rows are exact copies, and None that there are none. Hot symbols are looked for in `source`, the
+    rows from which the stored ones were picked, if these are cheaper to count.
     """
 
     stored: DataFrame
     order: Sequence[str]
     version: Sequence[str] | None = None
+    source: DataFrame | None = None
 
-    def unique(self) -> DataFrame:
-        """The winning row of each identity."""
-        if self.version is None:
-            return self.stored
-        if not self._hot.row_counts:
-            return self._last_versions(self.stored, ["symbol"])
-        usual = self._last_versions(self.stored.where(~self._is_hot), ["symbol"])
-        return usual.unionByName(self._combined(self.stored.where(self._is_hot)))
+    def unique(self, **period: Column) -> DataFrame:
+        """The winning row of each identity, with the `period` columns added.
+
+        Grouping or joining the result by symbol and period reuses the shuffle that this takes.
+        """
+        stored = self.stored.withColumns(period) if period else self.stored
+        if self.version is None or not self._hot.row_counts:
+            return self._last_versions(stored, ["symbol", *period])
+        usual = self._last_versions(stored.where(~self._is_hot), ["symbol", *period])
+        return usual.unionByName(self._combined(stored.where(self._is_hot)))
 
     def segments(
         self, lookback: int = 0, counted: str = "true", period: Mapping[str, Column] | None = None
@@ -127,6 +131,8 @@ class Series:
         stored = self.stored.withColumns(period) if period else self.stored
         leading = list(period or ())
         if not self._hot.row_counts:
+            if lookback == 0:
+                return Segments(self.unique(**period or {}), self.order, leading)
             return Segments(self._last_versions(stored, ["symbol"], leading), self.order, leading)
         hot = self._placed(stored.where(self._is_hot), lookback, counted)
         copies = hot.withColumn("_segment", F.expr("explode(sequence(_home, _reach))"))
@@ -137,7 +143,7 @@ class Series:
 
     @cached_property
     def _hot(self) -> HotSymbols:
-        return hot_symbols(self.stored)
+        return hot_symbols(self.stored if self.source is None else self.source)
 
     @cached_property
     def _is_hot(self) -> Column:

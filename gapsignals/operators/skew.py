@@ -33,7 +33,7 @@ def task_slots(spark: SparkSession) -> int:
 def hot_symbols(rows: DataFrame) -> HotSymbols:
     """Find the hot symbols by counting one column. There are fewer of them than task slots."""
     slots = task_slots(rows.sparkSession)
-    counts = rows.groupBy("symbol").count().where(f"count > {MIN_HOT_ROWS}")
+    counts = rows.groupBy("symbol").count().where(f"symbol IS NOT NULL AND count > {MIN_HOT_ROWS}")
     largest = counts.orderBy(F.desc("count")).take(slots)
     fair_share = max(MIN_HOT_ROWS, rows.count() // slots) if largest else MIN_HOT_ROWS
     return HotSymbols({symbol: n for symbol, n in largest if n > fair_share}, fair_share)
@@ -57,7 +57,7 @@ def lookup_join(
 
     The lookup is computed and counted first, and broadcast if it is small. Otherwise only its rows
     for the heaviest keys are broadcast, one per task slot, and the rest is joined by shuffle.
-    `how` is inner, left, left_semi or left_anti.
+    `how` is inner, left, semi or anti.
     """
     key = list(key)
     lookup = checkpoint(lookup)
@@ -65,6 +65,6 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), key, how)
     by_weight = rows.groupBy(*key).count().orderBy(F.desc("count"))
     heaviest = F.broadcast(checkpoint(by_weight.limit(task_slots(rows.sparkSession))))
-    heavy_lookup = F.broadcast(lookup.join(heaviest, key, "left_semi"))
-    heavy = rows.join(heaviest, key, "left_semi").join(heavy_lookup, key, how)
-    return rows.join(heaviest, key, "left_anti").join(lookup, key, how).unionByName(heavy)
+    heavy_lookup = F.broadcast(lookup.join(heaviest, key, "semi"))
+    heavy = rows.join(heaviest, key, "semi").join(heavy_lookup, key, how)
+    return rows.join(heaviest, key, "anti").join(lookup, key, how).unionByName(heavy)

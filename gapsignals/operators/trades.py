@@ -16,7 +16,7 @@ from gapsignals.functions.clock import (
 from gapsignals.functions.gaps import BAR_GAP_THRESHOLD_PCT
 from gapsignals.functions.numeric import earliest, latest, pct_change, weighted_mean
 from gapsignals.operators.series import Series
-from gapsignals.sources.schemas import DAY_KEY
+from gapsignals.sources.schemas import BAR_KEY, DAY_KEY
 
 IS_USABLE = "symbol IS NOT NULL AND trade_time IS NOT NULL AND price > 0 AND shares > 0"
 TRADE_COLUMNS = ("trade_id", "symbol", "trade_time", "price", "shares")
@@ -38,7 +38,7 @@ def usable_trades(ticks: DataFrame) -> DataFrame:
 
 def trade_series(ticks: DataFrame) -> Series:
     """Usable trades in time order, with ties settled by their id."""
-    return Series(usable_trades(ticks), ["trade_time", "trade_id"], version=[])
+    return Series(usable_trades(ticks), ["trade_time", "trade_id"], version=[], source=ticks)
 
 
 def unique_trades(ticks: DataFrame) -> DataFrame:
@@ -61,8 +61,8 @@ def bar_measures() -> list[Column]:
 
 def resample(ticks: DataFrame, width: int = BAR) -> DataFrame:
     """One bar per symbol and interval with trades."""
-    interval = floor_time("trade_time", width).alias("bar_time")
-    return unique_trades(ticks).groupBy("symbol", interval).agg(*bar_measures())
+    trades = trade_series(ticks).unique(bar_time=floor_time("trade_time", width))
+    return trades.groupBy(*BAR_KEY).agg(*bar_measures())
 
 
 def rolling_trade_indicators(ticks: DataFrame) -> DataFrame:

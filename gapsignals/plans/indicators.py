@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapsignals.operators import bars, daily, ema, indicators, refresh, trades
+from gapsignals.operators import bars, daily, ema, indicators, snapshots, trades
 from gapsignals.operators import relative_volume as volume
 from gapsignals.plans.layers import read_bars, read_bronze, read_days
 from gapsignals.sources.inputs import read_input
@@ -38,12 +38,12 @@ def bar_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest silver row."""
-    return refresh.newest_silver_rows(read_bronze(spark, data_dir))
+    return snapshots.newest_silver_rows(read_bronze(spark, data_dir))
 
 
 def sma_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each symbol's 100 newest bars closed from its 20-day average."""
-    return indicators.sma_deviation(read_bars(spark, data_dir))
+    return snapshots.sma_deviation(read_bronze(spark, data_dir))
 
 
 def rolling_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def session_running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every bar, the day's volume against what is usual by that clock time."""
-    return volume.relative_volume(read_bars(spark, data_dir))
+    return volume.relative_volume(read_bronze(spark, data_dir))
 
 
 def ema_20_true(spark: SparkSession, data_dir: str) -> DataFrame:

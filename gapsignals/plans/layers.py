@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapsignals.operators.bar_gaps import bar_gaps
 from gapsignals.operators.bars import latest_bars
-from gapsignals.operators.daily import daily_summary
-from gapsignals.operators.gold import opening_gaps
+from gapsignals.operators.daily import daily_prices, daily_summary
+from gapsignals.operators.gold import gap_sizes, opening_gaps
 from gapsignals.sources.inputs import read_input
 from gapsignals.sources.schemas import BRONZE
 from gapsignals.sources.table import Table
@@ -33,6 +33,16 @@ def read_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_gaps(read_bronze(spark, data_dir))
 
 
+def read_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's open and close."""
+    return daily_prices(read_bronze(spark, data_dir))
+
+
+def read_gap_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold rows without trend and fill, which are far cheaper than those of `read_gold`."""
+    return gap_sizes(read_daily_prices(spark, data_dir))
+
+
 def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summaries."""
     return daily_summary(read_bars(spark, data_dir))

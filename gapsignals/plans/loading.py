@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapsignals.jobs import bronze as jobs
 from gapsignals.operators import ingest, trades
-from gapsignals.plans.layers import read_bars, read_bronze, working_bronze
+from gapsignals.operators.skew import newest
+from gapsignals.plans.layers import read_bronze, working_bronze
 from gapsignals.sources import schemas, vendor_csv
 from gapsignals.sources.inputs import TimeSpan, read_input
 from gapsignals.sources.table import Table
@@ -56,9 +58,11 @@ def skipped_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into bronze, and return every bar with what the merge did to it."""
-    bronze = Table.scratch(spark, schemas.BRONZE)
-    bronze.replace(read_bars(spark, data_dir))
-    return jobs.upsert_feed(read_input(spark, data_dir, schemas.FEED), bronze).drop("load_time")
+    stored = newest(read_bronze(spark, data_dir), schemas.BAR_KEY, ["load_time"])
+    unchanged = stored.withColumn("change_kind", F.lit("UNCHANGED"))
+    bronze = Table.scratch(spark, schemas.MERGED_BRONZE, base=unchanged)
+    jobs.upsert_feed(read_input(spark, data_dir, schemas.FEED), bronze)
+    return bronze.read().drop("load_time")
 
 
 def catch_up_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapsignals.operators import backtest, gap_context, gold, reversion, screens, sessions, signals
 from gapsignals.operators.scan_replay import replay_scans
-from gapsignals.plans.layers import read_bars, read_bronze, read_days, read_gold
+from gapsignals.plans.layers import (
+    read_bars,
+    read_bronze,
+    read_daily_prices,
+    read_gap_sizes,
+    read_gold,
+)
 from gapsignals.sources import schemas
 from gapsignals.sources.inputs import read_input
 from gapsignals.sources.table import Table
@@ -14,7 +20,7 @@ from gapsignals.sources.table import Table
 
 def scan_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """SHORT, LONG or NO TRADE for each symbol's latest opening gap."""
-    return signals.scan_signals(read_gold(spark, data_dir))
+    return signals.scan_signals(read_gap_sizes(spark, data_dir))
 
 
 def scan_replay_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +73,13 @@ def fill_rate_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening gaps restated for dividends and splits, and the false signals that these cause."""
     notices = read_input(spark, data_dir, schemas.CORPORATE_ACTIONS)
-    return gap_context.adjusted_gaps(read_days(spark, data_dir), notices)
+    return gap_context.adjusted_gaps(read_daily_prices(spark, data_dir), notices)
 
 
 def sector_relative_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opening gap against that day's market and sector."""
     watchlist = read_input(spark, data_dir, schemas.WATCHLIST)
-    return gap_context.sector_relative_gaps(read_gold(spark, data_dir), watchlist)
+    return gap_context.sector_relative_gaps(read_gap_sizes(spark, data_dir), watchlist)
 
 
 def calendar_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,18 +95,18 @@ def opening_30m_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_time_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each opening gap finally filled, and which are still open."""
-    return reversion.time_to_fill(read_bars(spark, data_dir))
+    return reversion.time_to_fill(read_bronze(spark, data_dir))
 
 
 def tick_fill_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade that filled each signal, and how far the price first ran against it."""
     ticks = read_input(spark, data_dir, schemas.TICKS)
-    return reversion.filling_trades(read_gold(spark, data_dir), ticks)
+    return reversion.filling_trades(read_gap_sizes(spark, data_dir), ticks)
 
 
 def reversion_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signal's return with an exit on full reversion, on half reversion, or after an hour."""
-    return backtest.reversion_exits(read_bars(spark, data_dir))
+    return backtest.reversion_exits(read_bronze(spark, data_dir))
 
 
 def exit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +116,4 @@ def exit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's best threshold from earlier months, and how it did in the next."""
-    return backtest.threshold_walk_forward(read_gold(spark, data_dir))
+    return backtest.threshold_walk_forward(read_gap_sizes(spark, data_dir))

@@ -5,82 +5,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapsignals.jobs.layers import IncrementalGold
-from gapsignals.plans.layers import read_bronze, read_days
-from gapsignals.sources import schemas
+from gapsignals.plans.layers import read_bronze, read_daily_prices
 from gapsignals.sources.inputs import read_input
-from gapsignals.sources.scratch import checkpoint
-from gapsignals.sources.table import Table
+from gapsignals.sources.schemas import BRONZE, DAILY_CLOSES, FEED, GAP_ALERTS, TICKS
+from gapsignals.sources.table import Tables
 from gapsignals.streaming.bars import GapExits, RunningEma
 from gapsignals.streaming.layers import BronzeIngest, GoldRefresh, SilverRefresh
-from gapsignals.streaming.runner import Job, replay
+from gapsignals.streaming.runner import StreamJob, replay
 from gapsignals.streaming.trades import GapAlerts, SessionBoard, TradeBars
 
 
-def _replay_trades(spark: SparkSession, data_dir: str, job: Job) -> None:
-    replay(read_input(spark, data_dir, schemas.TICKS), schemas.TICKS, "reported_at", job)
+def _replay_trades(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
+    replay(job, read_input(spark, data_dir, TICKS), TICKS, "reported_at")
 
 
-def _replay_loads(spark: SparkSession, data_dir: str, job: Job) -> None:
-    replay(read_bronze(spark, data_dir), schemas.BRONZE, "load_time", job)
+def _replay_loads(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
+    replay(job, read_bronze(spark, data_dir), BRONZE, "load_time")
 
 
 def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute bars closed from the trade stream, where trades get ten minutes to arrive."""
-    job = TradeBars(Table.scratch(spark, schemas.TICK_BARS), Table.scratch(spark, schemas.TICKS))
-    _replay_trades(spark, data_dir, job.start)
+    job = TradeBars.stored_in(Tables.scratch(spark))
+    _replay_trades(job, spark, data_dir)
     return job.bars.read()
 
 
 def stream_session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of volume, weighted price, range and last price per trading session."""
-    job = SessionBoard(Table.scratch(spark, schemas.SESSION_BOARD))
-    _replay_trades(spark, data_dir, job.start)
+    job = SessionBoard.stored_in(Tables.scratch(spark))
+    _replay_trades(job, spark, data_dir)
     return job.board.read()
 
 
 def stream_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by first trades that lie more than one percent from the last close."""
-    closes = checkpoint(read_days(spark, data_dir).select(*schemas.DAY_KEY, "regular_close"))
-    job = GapAlerts(closes, Table.scratch(spark, schemas.GAP_ALERTS))
-    _replay_trades(spark, data_dir, job.start)
+    folder = Tables.scratch(spark)
+    job = GapAlerts(folder.table(DAILY_CLOSES), folder.table(GAP_ALERTS))
+    job.days.replace(read_daily_prices(spark, data_dir))
+    _replay_trades(job, spark, data_dir)
     return job.alerts.read()
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the streamed feed adds to bronze, with the fetch that brought each first."""
     stored = read_bronze(spark, data_dir).withColumn("fetched_at", F.lit(None).cast("timestamp"))
-    bronze = Table.scratch(spark, schemas.STREAMED_BRONZE, base=stored)
-    job = BronzeIngest(bronze, Table.scratch(spark, schemas.FEED))
-    replay(read_input(spark, data_dir, schemas.FEED), schemas.FEED, "fetched_at", job.start)
-    return bronze.read().where("fetched_at IS NOT NULL").drop("load_time")
+    job = BronzeIngest.stored_in(Tables.scratch(spark), base=stored)
+    replay(job, read_input(spark, data_dir, FEED), FEED, "fetched_at")
+    return job.bronze.read().where("fetched_at IS NOT NULL").drop("load_time")
 
 
 def stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept current while the bronze loads stream in."""
-    job = SilverRefresh(Table.scratch(spark, schemas.SILVER))
-    _replay_loads(spark, data_dir, job.start)
+    job = SilverRefresh.stored_in(Tables.scratch(spark))
+    _replay_loads(job, spark, data_dir)
     return job.silver.read()
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, kept current while the bronze loads stream in."""
-    layouts = (schemas.BRONZE, schemas.DAILY, schemas.GOLD)
-    tables = IncrementalGold(*(Table.scratch(spark, layout) for layout in layouts))
-    _replay_loads(spark, data_dir, GoldRefresh(tables).start)
-    return tables.gold.read()
+    job = GoldRefresh.stored_in(Tables.scratch(spark))
+    _replay_loads(job, spark, data_dir)
+    return job.gold.read()
 
 
 def stream_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential average, carried forward as bars stream in."""
-    job = RunningEma(Table.scratch(spark, schemas.BAR_EMA), Table.scratch(spark, schemas.BAR_EMA))
-    _replay_loads(spark, data_dir, job.start)
+    job = RunningEma.stored_in(Tables.scratch(spark))
+    _replay_loads(job, spark, data_dir)
     return job.averages.read()
 
 
 def stream_gap_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each bar gap, emitted when the bar one hour later streams in."""
-    outcomes = Table.scratch(spark, schemas.GAP_EXITS)
-    job = GapExits(outcomes, Table.scratch(spark, schemas.RECENT_BARS))
-    _replay_loads(spark, data_dir, job.start)
-    return outcomes.read()
+    job = GapExits.stored_in(Tables.scratch(spark))
+    _replay_loads(job, spark, data_dir)
+    return job.outcomes.read()

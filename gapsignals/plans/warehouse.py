@@ -11,8 +11,8 @@ from gapsignals.operators import indicators
 from gapsignals.plans.layers import read_bronze, working_bronze
 from gapsignals.sources.csv_export import CsvTable
 from gapsignals.sources.inputs import publish_view, read_input, read_named
-from gapsignals.sources.schemas import BAR_EXPORT, BRONZE, DAILY, FEED, GOLD, SILVER, TICKS
-from gapsignals.sources.table import Table
+from gapsignals.sources.schemas import BAR_EXPORT, BRONZE, FEED, GOLD, SILVER, TICKS
+from gapsignals.sources.table import Table, Tables
 
 
 def silver_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +43,15 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, merge the feed, and return the silver rows that had to be written again."""
-    bronze, silver = working_bronze(spark, data_dir), Table.scratch(spark, SILVER)
-    jobs.rebuild_silver(bronze.read(), silver)
-    return jobs.merge_feed_into_silver(read_input(spark, data_dir, FEED), bronze, silver)
+    bronze = working_bronze(spark, data_dir)
+    tables = jobs.IncrementalSilver.stored_in(Tables.scratch(spark))
+    tables.rebuild(bronze.read())
+    return tables.merge_feed(read_input(spark, data_dir, FEED), bronze)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, merge the feed, and return the gold rows that had to be written again."""
-    tables = jobs.IncrementalGold(
-        working_bronze(spark, data_dir), Table.scratch(spark, DAILY), Table.scratch(spark, GOLD)
-    )
+    tables = jobs.IncrementalGold.stored_in(Tables.scratch(spark), read_bronze(spark, data_dir))
     tables.rebuild()
     return tables.merge_feed(read_input(spark, data_dir, FEED))
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default, 100, is too few for one streaming batch, so every batch would be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,3 +27,8 @@ def build_session(
     """Get or create a session. The settings affect speed only; any session gives the same rows."""
     builder = SparkSession.builder.appName("gapsignals").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def current_session() -> SparkSession:
+    """The active session as it is, or else a new one."""
+    return SparkSession.getActiveSession() or build_session()

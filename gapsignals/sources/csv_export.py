@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from gapsignals.sources.table import Table
 
 
@@ -21,3 +23,7 @@ class CsvTable(Table):
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        # Spark reads an empty text as null, but no key is null.
+        return super()._kept(rows).fillna("", list(self.layout.key))

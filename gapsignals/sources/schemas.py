@@ -31,7 +31,7 @@ class Layout:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
     def extended(self, name: str, **types: str) -> Layout:
-        """The same layout with more columns."""
+        """The same layout under another name, with any further columns."""
         return replace(self, name=name, types={**self.types, **types})
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -123,11 +123,14 @@ GAP_RULES = Layout(
 FILE_BRONZE = BRONZE.extended("file_bars", file_id="bigint")
 STREAMED_BRONZE = BRONZE.extended("streamed_bars", fetched_at="timestamp")
 REPAIRED_BRONZE = BRONZE.extended("repaired_bars", removed_rows="bigint")
+MERGED_BRONZE = BRONZE.extended("merged_bars", change_kind="string")
 MIGRATED_BRONZE = BRONZE.extended("migrated_bars", origin="string")
 
 # Logs and rows that were set aside.
 
 QUARANTINED_BARS = BRONZE.extended("quarantined_bars", broken_rules="array<string>")
+QUARANTINED_FEED = FEED.extended("quarantined_feed")
+LATE_TRADES = TICKS.extended("late_trades")
 QUARANTINED_LINES = Layout(
     "quarantined_lines", {"file_id": "bigint", "line_number": "int", "line": "string"}
 )
@@ -154,6 +157,8 @@ SILVER = BARS.extended(
     daily_cumulative_vol="bigint",
     ema_20="double",
 )
+DAY_INDEX = Layout("day_index", {"symbol": "string", "day": "date", "slots": "bigint"})
+DAILY_CLOSES = Layout("daily_closes", {**_DAY_ID, "regular_close": "double"}, DAY_KEY)
 DAILY = Layout(
     "daily_summary",
     {
@@ -228,6 +233,7 @@ BAR_EMA = Layout(
     {**_BAR_ID, "bar_number": "bigint", "close_price": "double", "ema_20": "double"},
     BAR_KEY,
 )
+LAST_EMA = BAR_EMA.extended("last_ema")
 GAP_EXITS = Layout(
     "gap_exits",
     {

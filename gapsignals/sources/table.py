@@ -1,9 +1,9 @@
-"""Stored tables whose writes take effect completely or not at all.
+"""Parquet tables whose writes take effect completely or not at all.
 
-Plain Parquet folders have no transactions: an overwrite that fails has already removed the old
-rows, and an append that is retried doubles the new ones. So every write goes to a folder of its
-own, `version=N`, and counts only once a marker file stands in it. Nothing is changed in place or
-deleted. A table takes one writer at a time.
+In a plain Parquet folder, an overwrite that fails has already removed the old rows, and an append
+that is retried doubles the new ones. So every write goes to a folder of its own, `version=N`, and
+counts only once a marker file stands in it. Nothing is changed in place or deleted. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsignals.functions.clock import date_in
-from gapsignals.operators.skew import newest
 from gapsignals.sources.files import Folder
 from gapsignals.sources.inputs import TimeSpan
 from gapsignals.sources.schemas import Layout
@@ -25,9 +24,6 @@ from gapsignals.sources.scratch import scratch_folder
 
 Check = Callable[[DataFrame], None]
 
-# Readers combine merges with the rows beneath them, so this many are folded into a fresh copy.
-MERGES_PER_COMPACTION = 32
-
 _MARKER = re.compile(r"version=(\d+)/_DONE\.(replace|append|merge)\.([^/]*)$")
 
 
@@ -67,26 +63,26 @@ class Table:
         return cls(spark, scratch_folder(spark, layout.name), layout, base)
 
     def exists(self) -> bool:
+        """Whether the table has a base or a completed write, even one without rows."""
         return self._base is not None or bool(self._writes())
 
     def has_write(self, label: str) -> bool:
+        """Whether a write with this label has been completed."""
         return bool(self._labelled(label))
 
     def read(self, span: TimeSpan | None = None) -> DataFrame:
         """The current rows, or those within `span`. A table that does not exist has none."""
         live = self._live()
-        split = next((at for at, write in enumerate(live) if write.kind == "merge"), len(live))
-        rows = self._stored(live[:split], span)
-        if split == len(live):
-            return rows
-        key = list(self.layout.key)
-        changes = self._scan(live[split:], span)
-        current = self._without_deleted(newest(changes, key, ["version"]))
-        return self.layout.conform(rows.join(changes, key, "left_anti")).unionByName(current)
-
-    def read_with_superseded(self) -> DataFrame:
-        """The current rows plus those that merges replaced. Unlike `read`, it is a plain scan."""
-        return self._stored(self._live(), None)
+        rows = self._scan(live, span)
+        if self._base is not None and all(write.kind != "replace" for write in live):
+            base = self._base.where(span.contains(self.layout.time_column)) if span else self._base
+            rows = rows.unionByName(base.selectExpr("*", "false AS deleted", "0 AS version"))
+        if merges := [write for write in live if write.kind == "merge"]:
+            same_key = " AND ".join(f"old.{column} = new.{column}" for column in self.layout.key)
+            is_replaced = F.expr(f"{same_key} AND old.version < new.version")
+            changes = self._scan(merges, span).alias("new")
+            rows = rows.alias("old").join(changes, is_replaced, "anti")
+        return self._kept(rows)
 
     def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
         """Replace all rows and return them as read back. If `check` raises, the old rows stay."""
@@ -100,13 +96,10 @@ class Table:
         """Insert, replace or delete one row per key. Return the kept ones as read back."""
         marked = rows.withColumn("deleted", F.expr(delete_if))
         changes = self.layout.extended(self.layout.name, deleted="boolean").conform(marked)
-        written = self._write("merge", changes, label)
-        if sum(write.kind == "merge" for write in self._live()) >= MERGES_PER_COMPACTION:
-            self.compact()
-        return written
+        return self._write("merge", changes, label)
 
     def compact(self) -> None:
-        """Rewrite the current rows as a single version."""
+        """Rewrite the current rows as one version, so that readers have no merges to apply."""
         self.replace(self.read())
 
     def truncate(self) -> None:
@@ -139,41 +132,34 @@ class Table:
         return writes[start:]
 
     def _scan(self, writes: list[_Write], span: TimeSpan | None = None) -> DataFrame:
-        schema = f"{self.layout.ddl}, version int"
-        if self.layout.time_column:
-            schema += ", month date"
-        if any(write.kind == "merge" for write in writes):
-            schema += ", deleted boolean"
+        """The rows of some writes, with their `version` and whether they mark a `deleted` key."""
+        stored = self.layout.extended(self.layout.name, deleted="boolean", version="int")
+        if not writes:
+            return stored.empty(self.spark)
+        has_merge = any(write.kind == "merge" for write in writes)
+        schema = stored.ddl if has_merge else f"{self.layout.ddl}, version int"
         rows = self.spark.read.load(
             [self._path(write) for write in writes],
             self.file_format,
-            schema,
+            f"{schema}, month date" if self.layout.time_column else schema,
             basePath=self._folder.path,
             **self.file_options,
         )
-        if span is None:
-            return rows
-        months = (_month(f"timestamp_micros({bound})") for bound in (span.first, span.last))
-        return rows.where(F.col("month").between(*months) & span.contains(self.layout.time_column))
-
-    def _stored(self, writes: list[_Write], span: TimeSpan | None) -> DataFrame:
-        if writes:
-            rows = self._without_deleted(self._scan(writes, span))
-        else:
-            rows = self.layout.empty(self.spark)
-        if self._base is None or (writes and writes[0].kind == "replace"):
-            return rows
-        base = self._base.where(span.contains(self.layout.time_column)) if span else self._base
-        return base.unionByName(rows)
-
-    def _without_deleted(self, rows: DataFrame) -> DataFrame:
-        kept = rows.where("deleted IS NOT TRUE") if "deleted" in rows.columns else rows
-        return self.layout.conform(kept)
-
-    def _write(self, kind: str, rows: DataFrame, label: str, check: Check | None = None) -> DataFrame:
-        earlier = self._labelled(label)
-        if earlier:
-            return self._without_deleted(self._scan(earlier))
+        if span:
+            months = (_month(f"timestamp_micros({bound})") for bound in (span.first, span.last))
+            rows = rows.where(F.col("month").between(*months))
+            rows = rows.where(span.contains(self.layout.time_column))
+        deleted = "deleted IS TRUE" if has_merge else "false"
+        return rows.selectExpr(*self.layout.columns, f"{deleted} AS deleted", "version")
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT deleted").drop("deleted", "version")
+
+    def _write(
+        self, kind: str, rows: DataFrame, label: str, check: Check | None = None
+    ) -> DataFrame:
+        if earlier := self._labelled(label):
+            return self._kept(self._scan(earlier))
         # Folders of failed attempts count too, so that no write lands in a used folder.
         taken = [int(path.rpartition("=")[2]) for path in self._folder.find("version=*")]
         write = _Write(max(taken, default=0) + 1, kind, label)
@@ -183,8 +169,24 @@ class Table:
         else:
             writer = rows.write
         writer.format(self.file_format).options(**self.file_options).save(self._path(write))
-        written = self._without_deleted(self._scan([write]))
+        written = self._kept(self._scan([write]))
         if check:
             check(written)
         self._folder.touch(f"version={write.version}/_DONE.{kind}.{quote(label, safe='')}")
         return written
+
+
+class Tables(NamedTuple):
+    """A folder that holds the tables of one job, each under its layout's name."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Tables:
+        """A new folder that lasts until the application ends."""
+        return cls(spark, scratch_folder(spark, "tables"))
+
+    def table(self, layout: Layout, base: DataFrame | None = None) -> Table:
+        """The folder's table with this layout, whether or not it has been written yet."""
+        return Table(self.spark, f"{self.path}/{layout.name}", layout, base)

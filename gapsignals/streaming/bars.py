@@ -22,9 +22,9 @@ from gapsignals.operators.fills import fill_outcomes
 from gapsignals.operators.ingest import high_water_marks
 from gapsignals.operators.series import Series
 from gapsignals.operators.skew import lookup_join, newest
-from gapsignals.sources.schemas import BAR_KEY
+from gapsignals.sources.schemas import BAR_EMA, BAR_KEY, GAP_EXITS, LAST_EMA, RECENT_BARS
 from gapsignals.sources.scratch import checkpoint
-from gapsignals.sources.table import Table
+from gapsignals.sources.table import Table, Tables
 from gapsignals.streaming.runner import Runner
 
 
@@ -54,10 +54,15 @@ class RunningEma:
     averages: Table
     last_rows: Table
 
+    @classmethod
+    def stored_in(cls, folder: Tables) -> RunningEma:
+        """The job with its tables in one folder."""
+        return cls(folder.table(BAR_EMA), folder.table(LAST_EMA))
+
     def start(self, bronze: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        return [runner.start("ema", bronze.where("close_price IS NOT NULL"), self.handle)]
+        return [runner.start("ema", bronze.where("close_price IS NOT NULL"), self._advance)]
 
-    def handle(self, bronze: DataFrame, label: str) -> None:
+    def _advance(self, bronze: DataFrame, label: str) -> None:
         last = self.last_rows.read()
         # An average starts at its first price, so the last average goes first, as if it were one.
         seeds = last.selectExpr(
@@ -66,7 +71,8 @@ class RunningEma:
         new = advancing_rows(bronze, last).selectExpr(
             *BAR_KEY, "close_price", "1L AS bars", "true AS is_new"
         )
-        segments = with_ema(Series(seeds.unionByName(new), ["bar_time"], version=[]), "close_price")
+        series = Series(seeds.unionByName(new), ["bar_time"], version=[], source=bronze)
+        segments = with_ema(series, "close_price")
         rows = segments.with_running_sums(bar_number=F.col("bars")).result().where("is_new")
         emitted = self.averages.append(rows.withColumnRenamed("ema", "ema_20"), label)
         self.last_rows.replace(newest(last.unionByName(emitted), ["symbol"], ["bar_time"]), label)
@@ -84,16 +90,21 @@ class GapExits:
     threshold_pct: float = BAR_GAP_THRESHOLD_PCT
     hold: int = HOUR
 
+    @classmethod
+    def stored_in(cls, folder: Tables) -> GapExits:
+        """The job with its tables in one folder."""
+        return cls(folder.table(GAP_EXITS), folder.table(RECENT_BARS))
+
     def start(self, bronze: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        return [runner.start("gap_exits", bronze, self.handle)]
+        return [runner.start("gap_exits", bronze, self._advance)]
 
-    def handle(self, bronze: DataFrame, label: str) -> None:
+    def _advance(self, bronze: DataFrame, label: str) -> None:
         waiting = self.recent_bars.read()
         new = advancing_rows(bronze, waiting).selectExpr(
             *BAR_KEY, "open_price", "close_price", "true AS is_new"
         )
         rows = waiting.unionByName(new, allowMissingColumns=True)
-        segments = Series(rows, ["bar_time"], version=[]).segments(lookback=1)
+        segments = Series(rows, ["bar_time"], version=[], source=bronze).segments(lookback=1)
         close_before = F.lag("close_price").over(segments.window())
         prev_close = F.when(F.col("is_new"), close_before).otherwise(F.col("prev_close"))
         bars = checkpoint(segments.with_columns(prev_close=prev_close).result())

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapsignals.jobs.bronze import stamped
-from gapsignals.jobs.layers import IncrementalGold, refresh_silver
+from gapsignals.jobs.layers import IncrementalGold, IncrementalSilver
+from gapsignals.operators.day_index import on_days_of
 from gapsignals.operators.ingest import clean_feed
 from gapsignals.sources.inputs import TimeSpan
-from gapsignals.sources.table import Table
+from gapsignals.sources.schemas import QUARANTINED_FEED, STREAMED_BRONZE
+from gapsignals.sources.table import Table, Tables
 from gapsignals.streaming.runner import Runner
 
 
@@ -27,40 +29,37 @@ class BronzeIngest:
     bronze: Table
     quarantine: Table
 
+    @classmethod
+    def stored_in(cls, folder: Tables, base: DataFrame | None = None) -> BronzeIngest:
+        """The job with its tables in one folder. `base` holds the bars that bronze starts with."""
+        return cls(folder.table(STREAMED_BRONZE, base), folder.table(QUARANTINED_FEED))
+
     def start(self, feed: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        return [runner.start("bronze", feed, self.handle)]
+        return [runner.start("bronze", feed, self._append)]
 
-    def handle(self, feed: DataFrame, label: str) -> None:
+    def _append(self, feed: DataFrame, label: str) -> None:
         self.quarantine.append(feed.where("bar_time IS NULL"), label)
         key = ["bar_time", "symbol"]
         arrival = F.row_number().over(Window.partitionBy(*key).orderBy("fetched_at", "row_id"))
         first_arrivals = clean_feed(feed).withColumn("arrival", arrival).where("arrival = 1")
-        stored = self.bronze.read(TimeSpan.of(feed, "bar_time")).select(*key).distinct()
-        self.bronze.append(stamped(first_arrivals.join(stored, key, "left_anti")), label)
+        stored = on_days_of(self.bronze.read(TimeSpan.of(feed, "bar_time")), feed)
+        new_bars = first_arrivals.join(stored.select(*key).distinct(), key, "anti")
+        self.bronze.append(stamped(new_bars), label)
 
 
-@dataclass(frozen=True)
-class SilverRefresh:
+class SilverRefresh(IncrementalSilver):
     """Keeps silver equal to a rebuild over all bronze rows so far, which come in load order."""
 
-    silver: Table
-
     def start(self, bronze: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        return [runner.start("silver", bronze, self.handle)]
+        return [runner.start("silver", bronze, self.refresh)]
 
-    def handle(self, bronze: DataFrame, label: str) -> None:
-        refresh_silver(bronze, self.silver, label)
 
-
-@dataclass(frozen=True)
-class GoldRefresh:
+class GoldRefresh(IncrementalGold):
     """Keeps gold equal to a rebuild over all bronze rows so far, which come in load order."""
 
-    tables: IncrementalGold
-
     def start(self, bronze: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        return [runner.start("gold", bronze, self.handle)]
+        return [runner.start("gold", bronze, self._store_and_refresh)]
 
-    def handle(self, bronze: DataFrame, label: str) -> None:
-        self.tables.refresh(bronze, label)
-        self.tables.bronze.append(bronze, label)
+    def _store_and_refresh(self, bronze: DataFrame, label: str) -> None:
+        self.refresh(bronze, label)
+        self.bronze.append(bronze, label)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gapsignals.operators.skew import task_slots
 from gapsignals.sources.files import Folder
 from gapsignals.sources.schemas import Layout
 from gapsignals.sources.scratch import checkpoint, scratch_folder
 
-REPLAY_DELIVERIES = 3
+# A replay comes in at least this many deliveries, and in more where a task's state would otherwise
+# have to hold more rows than this.
+MIN_DELIVERIES = 3
+MAX_DELIVERY_ROWS_PER_TASK = 1_000_000
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -34,7 +40,9 @@ class Runner:
     progress_dir: str
     interval: str | None = None
 
-    def start(self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def start(
+        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
         """Pass each batch to `handle`, with a label that is the same if the batch is repeated."""
 
         def handle_labelled(batch: DataFrame, batch_id: int) -> None:
@@ -53,40 +61,50 @@ class Runner:
     def start_stateful(
         self, name: str, stream: DataFrame, handle: BatchHandler, mode: str
     ) -> StreamingQuery:
-        """Like `start`, but every batch is computed exactly once, since that is what saves its state."""
+        """Like `start`, but each batch is computed exactly once, since that saves its state."""
         return self.start(name, stream, lambda batch, label: handle(checkpoint(batch), label), mode)
 
 
-Job = Callable[[DataFrame, Runner], Sequence[StreamingQuery]]
+class StreamJob(Protocol):
+    """What all streaming jobs have in common."""
+
+    def start(self, stream: DataFrame, runner: Runner, /) -> Sequence[StreamingQuery]:
+        """Start the job's queries on a stream."""
 
 
-def run_to_end(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries. If one fails, the others are stopped."""
+def run(job: StreamJob, stream: DataFrame, runner: Runner) -> None:
+    """Start a job and wait for its queries to end. If one fails, the others are stopped."""
+    queries = job.start(stream, runner)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
     finally:
         for query in queries:
             query.stop()
 
 
-def replay(
-    rows: DataFrame, layout: Layout, arrival: str, job: Job, deliveries: int = REPLAY_DELIVERIES
-) -> None:
+def _delivery_ends(rows: DataFrame, arrival: str, deliveries: int) -> list[int]:
+    """The arrival times, in epoch microseconds, that cut rows into parts of similar size."""
+    fractions = [part / deliveries for part in range(1, deliveries + 1)]
+    ends = F.percentile_approx(F.unix_micros(arrival), fractions, 20 * deliveries)
+    return (rows.agg(ends).first()[0] or [])[:-1]
+
+
+def replay(job: StreamJob, rows: DataFrame, layout: Layout, arrival: str) -> None:
     """Feed stored rows to a streaming job in the order of their `arrival` time, as for a backfill.
 
     The rows come in deliveries of similar size, and the job resumes from its checkpoint for each.
     """
     spark = rows.sparkSession
+    most_rows = MAX_DELIVERY_ROWS_PER_TASK * task_slots(spark)
+    deliveries = max(MIN_DELIVERIES, math.ceil(rows.count() / most_rows))
+    ends = _delivery_ends(rows, arrival, deliveries)
+    delivery = " + ".join(f"int(unix_micros({arrival}) > {end})" for end in ends) or "0"
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    fractions = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(F.unix_micros(arrival), fractions, 100)).first()[0] or [0]
-    delivery = " + ".join(f"int(unix_micros({arrival}) > {end})" for end in ends[:-1]) or "0"
     numbered = layout.conform(rows).withColumn("delivery", F.expr(delivery))
     numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
     stream = read_stream(spark, folder.create("inbox"), layout)
-    runner = Runner(f"{folder.path}/progress")
     for number in range(deliveries):
         if folder.find(f"waiting/delivery={number}"):
             folder.rename(f"waiting/delivery={number}", f"inbox/{number}")
-            run_to_end(job(stream, runner))
+            run(job, stream, Runner(f"{folder.path}/progress"))

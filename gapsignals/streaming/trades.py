@@ -22,8 +22,9 @@ from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
 from gapsignals.functions.numeric import pct_change
 from gapsignals.operators.signals import signal_days
 from gapsignals.operators.trades import IS_USABLE, bar_measures
+from gapsignals.sources import schemas
 from gapsignals.sources.schemas import BAR_KEY, DAY_KEY
-from gapsignals.sources.table import Table
+from gapsignals.sources.table import Table, Tables
 from gapsignals.streaming.runner import Runner
 
 
@@ -38,6 +39,11 @@ class TradeBars:
     late_trades: Table
     grace_bars: int = 2
 
+    @classmethod
+    def stored_in(cls, folder: Tables) -> TradeBars:
+        """The job with its tables in one folder."""
+        return cls(folder.table(schemas.TICK_BARS), folder.table(schemas.LATE_TRADES))
+
     def start(self, ticks: DataFrame, runner: Runner) -> list[StreamingQuery]:
         grace = self.grace_bars * BAR
         trades = ticks.where(IS_USABLE)
@@ -59,7 +65,7 @@ class TradeBars:
         ]
 
     def _keep_late(self, trades: DataFrame, label: str) -> None:
-        unseen = trades.distinct().join(self.late_trades.read(), "trade_id", "left_anti")
+        unseen = trades.distinct().join(self.late_trades.read(), "trade_id", "anti")
         self.late_trades.append(unseen, label)
 
 
@@ -74,6 +80,11 @@ class SessionBoard:
     board: Table
     redelivery: str = "10 minutes"
 
+    @classmethod
+    def stored_in(cls, folder: Tables) -> SessionBoard:
+        """The job with its table in a folder."""
+        return cls(folder.table(schemas.SESSION_BOARD))
+
     def start(self, ticks: DataFrame, runner: Runner) -> list[StreamingQuery]:
         phase = f"""CASE
             WHEN clock < {REGULAR_OPEN} THEN 'PRE'
@@ -99,14 +110,22 @@ class SessionBoard:
 class GapAlerts:
     """Raises an alert when the first trade to arrive from 04:00 shows a gap to the last close.
 
-    `days` are the daily summaries that supply the closes.
+    `days` has each day's `regular_close`. It is read anew for every batch, so another job can keep
+    it current.
     """
 
-    days: DataFrame
+    days: Table
     alerts: Table
     threshold_pct: float = SIGNAL_THRESHOLD_PCT
 
+    @classmethod
+    def stored_in(cls, folder: Tables) -> GapAlerts:
+        """The job in the folder in which the gold refresh keeps its daily summaries."""
+        return cls(folder.table(schemas.DAILY), folder.table(schemas.GAP_ALERTS))
+
     def start(self, ticks: DataFrame, runner: Runner) -> list[StreamingQuery]:
+        if not self.days.exists():
+            raise FileNotFoundError(f"no {self.days.layout.name} table to take the closes from")
         first_arrivals = (
             with_market_clock(ticks.where(IS_USABLE), "trade_time")
             .where(f"clock >= {PREMARKET_OPEN}")
@@ -117,7 +136,7 @@ class GapAlerts:
         return [runner.start_stateful("alerts", first_arrivals, self._raise_alerts, "update")]
 
     def _raise_alerts(self, trades: DataFrame, label: str) -> None:
-        closes = self.days.selectExpr(*DAY_KEY, "struct(regular_close) AS day")
+        closes = self.days.read().selectExpr(*DAY_KEY, "struct(regular_close) AS day")
         # A trade sorts ahead of its own date's summary, so it sees only earlier dates.
         in_order = Window.partitionBy("symbol").orderBy("trading_date", F.isnotnull("day"))
         last_close = F.last("day", ignorenulls=True).over(in_order)["regular_close"]
@@ -132,4 +151,4 @@ class GapAlerts:
             )
         )
         due = signal_days(gaps, self.threshold_pct)
-        self.alerts.append(due.join(self.alerts.read(), list(DAY_KEY), "left_anti"), label)
+        self.alerts.append(due.join(self.alerts.read(), list(DAY_KEY), "anti"), label)
