@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with each other, with DuckDB's and with literal values."""
 
 from __future__ import annotations
 
@@ -59,3 +59,10 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
                 f"{name} differs in {differs.sum()} rows, first in\n"
                 f"{got.slice(at, 1).to_pylist()}, expected\n{wanted.slice(at, 1).to_pylist()}"
             )
+
+
+def values(rows: DataFrame, *columns: str, by: str | None = None) -> list:
+    """Some columns in the order of `by`, or of the leading columns: tuples, or values if one."""
+    table = rows.orderBy(by or rows.columns[:2]).select(*columns).toArrow()
+    lists = [column.to_pylist() for column in table.columns]
+    return lists[0] if len(lists) == 1 else list(zip(*lists))

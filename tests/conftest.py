@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
     """A session in a time zone that no query uses, so that any reliance on it shows."""
     settings = {
         "spark.driver.memory": "4g",
+        # On small tables, compiling takes longer than running. These two settings shorten it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -41,6 +44,6 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def large_scale(monkeypatch):
-    """Make small tables take the ways of large ones: split hot symbols, broadcast next to nothing."""
+    """Treat small tables like large ones: split hot symbols and broadcast next to nothing."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 50)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)

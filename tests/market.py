@@ -12,6 +12,7 @@ from zoneinfo import ZoneInfo
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from gapsignals.sources import schemas
 from gapsignals.sources.schemas import Layout
@@ -21,8 +22,8 @@ FIVE_MINUTES = dt.timedelta(minutes=5)
 
 INPUTS = (
     schemas.BRONZE,
-    schemas.LEGACY_BRONZE,
-    schemas.FEED,
+    schemas.LEGACY_BRONZE.extended("legacy_bars", dividends="double"),
+    schemas.FEED.extended("feed_bars", dividends="double", stock_splits="double"),
     schemas.FEED_FILES,
     schemas.TICKS,
     schemas.CORPORATE_ACTIONS,
@@ -61,7 +62,7 @@ _FILES = (
     "\n\n",
     "Too many requests\nTry again later",
     f"{_HEADER},Stock Splits\r\n2025-11-03 09:30:00-05:00,1,2,0.5,1.5,100,0\r\n\r\n{_HEADER}\r\n",
-    "close,DATETIME,close,Adj Close\n2.5,2025-11-03 14:30:00+00:00,x,y\nNaN,2025-11-03 09:35:00-05:00,,",
+    "close,DATETIME,close\n2.5,2025-11-03 14:30:00+00:00,x\nNaN,2025-11-03 09:35:00-05:00,",
     "Open,Close\n1,2\n",
     "\n".join(
         [
@@ -96,12 +97,27 @@ def bar(time, close, *, symbol="A", volume=100, loaded="2026-06-01", **prices) -
     return (symbol, instant, *(v if v is None else float(v) for v in values), volume, ny(loaded))
 
 
+def arrow_table(layout: Layout, rows: Sequence[tuple]) -> pa.Table:
+    """Rows as an Arrow table. Columns beyond the end of a row are null."""
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in layout.types.items()})
+    return pa.Table.from_pylist([dict(zip(layout.columns, row)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, layout: Layout, rows: Sequence[tuple]) -> DataFrame:
+    """Rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(layout, rows))
+
+
+def bronze_of(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """A bronze DataFrame from rows made by `bar`."""
+    return frame(spark, schemas.BRONZE, rows)
+
+
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write a data folder. Tables that are not named have no rows."""
     for layout in INPUTS:
-        schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in layout.types.items()})
-        rows = [dict(zip(layout.columns, row)) for row in tables.get(layout.name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{layout.name}.parquet")
+        rows = arrow_table(layout, tables.get(layout.name, ()))
+        pq.write_table(rows, folder / f"{layout.name}.parquet")
     return str(folder)
 
 
