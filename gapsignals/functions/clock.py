@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 MARKET_ZONE = "America/New_York"
 
-MINUTE = 60_000_000
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 BAR = 5 * MINUTE

@@ -14,6 +14,11 @@ def pct_change(value: str, base: str) -> Column:
     return F.expr(f"try_divide(({value}) - ({base}), {base}) * 100")
 
 
+def add_known(left: str, right: str) -> Column:
+    """Two partial sums added as `sum` would add them: null only if both are."""
+    return F.expr(f"coalesce({left} + {right}, {left}, {right})")
+
+
 def rounded(value: str, scale: int = 2, precision: int = 18) -> Column:
     """A number rounded once to a decimal, halves away from zero.
 

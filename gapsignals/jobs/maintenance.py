@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gapsignals.operators import quality
 from gapsignals.operators.bars import latest_bars
 from gapsignals.operators.series import Series
-from gapsignals.sources.schemas import BAR_KEY, BRONZE, LEGACY_BRONZE
+from gapsignals.sources import catalog
+from gapsignals.sources.schemas import BAR_KEY, BRONZE, LEGACY_BRONZE, MIGRATED_BRONZE
 from gapsignals.sources.scratch import checkpoint
-from gapsignals.sources.table import Table
+from gapsignals.sources.table import Table, Tables
 
 
 def repair_duplicates(bronze: DataFrame, repaired: Table) -> DataFrame:
@@ -26,12 +27,16 @@ def validate_bars(bronze: DataFrame, clean: Table, quarantine: Table) -> DataFra
     return flawed.selectExpr(*BAR_KEY, "explode(broken_rules) AS broken_rule", "load_time")
 
 
-def migrate_legacy(legacy: DataFrame, bronze: DataFrame, target: Table) -> DataFrame:
-    """Combine an older bronze table with the current one, replacing whatever `target` held.
+def migrate_legacy(
+    legacy: DataFrame, bronze: DataFrame, folder: Tables, namespace: str
+) -> DataFrame:
+    """Combine an older bronze table with the current one as `bronze_bars` in a catalog namespace.
 
-    The newest load of a bar wins, and on equal stamps the current table. The result is published
-    only if it holds every bar of both sources exactly once.
+    The newest load of a bar wins, and on equal stamps the current table. What an earlier attempt
+    published is dropped. The result is published only if it has each bar of both sources once.
     """
+    catalog.create_namespace(folder.spark, namespace, folder.path)
+    catalog.unregister(folder.spark, namespace, BRONZE.name)
     old = LEGACY_BRONZE.conform(legacy).withColumnRenamed("extracted_at", "load_time")
     sources = old.withColumn("is_current", F.lit(False)).unionByName(
         BRONZE.conform(bronze).withColumn("is_current", F.lit(True))
@@ -44,4 +49,6 @@ def migrate_legacy(legacy: DataFrame, bronze: DataFrame, target: Table) -> DataF
 
     winners = Series(sources, ["bar_time"], ["load_time", "is_current"]).unique()
     migrated = winners.withColumn("origin", F.expr("IF(is_current, 'CURRENT', 'LEGACY')"))
-    return target.replace(migrated, check=has_every_bar_once)
+    target = folder.table(MIGRATED_BRONZE)
+    target.replace(migrated, check=has_every_bar_once)
+    return catalog.register(target, namespace, BRONZE.name)

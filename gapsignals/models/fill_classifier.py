@@ -53,11 +53,12 @@ def fill_probability(model: linear.Coefficients) -> Column:
 
 def with_features(gold: DataFrame) -> DataFrame:
     """Add the feature columns, none of them null."""
-    return gold.withColumns({name: linear.clipped(sql, FEATURE_LIMIT) for name, sql in FEATURES.items()})
+    features = {name: linear.clipped(sql, FEATURE_LIMIT) for name, sql in FEATURES.items()}
+    return gold.withColumns(features)
 
 
 def train_and_score(gold: DataFrame, model_table: Table, test_from: dt.date) -> DataFrame:
-    """Train on the gaps before `test_from`, store the model, and score all gaps with it as stored."""
+    """Train on the gaps before `test_from`, store the model, load it and score all gaps."""
     kept = [*DAY_KEY, "data_split", "gap_filled_flag"]
     gaps = gold.where("gap_percentage <> 0").withColumn("data_split", linear.data_split(test_from))
     examples = checkpoint(with_features(gaps).select(*kept, *FEATURES))

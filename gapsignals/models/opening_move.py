@@ -50,7 +50,7 @@ def train(examples: DataFrame) -> linear.Coefficients:
 
 
 def train_and_predict(bars: DataFrame, model_table: Table, test_from: dt.date) -> DataFrame:
-    """Train on the days before `test_from`, store the model, and predict all days with it as stored."""
+    """Train on the days before `test_from`, store the model, load it and predict all days."""
     days = opening_moves(bars).where("premarket_vwap IS NOT NULL")
     examples = checkpoint(
         days.select(

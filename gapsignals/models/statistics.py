@@ -1,10 +1,13 @@
-"""Closed-form and resampled statistics of the gold rows."""
+"""Closed-form and resampled statistics of the opening gaps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapsignals.functions.clock import date_in
+from gapsignals.operators.ingest import high_water_marks
+from gapsignals.operators.reversion import time_to_fill
 from gapsignals.operators.signals import signal_days
 
 MAX_FITTED_GAP_PCT = 10
@@ -15,7 +18,7 @@ RESAMPLES = 4_000
 
 
 def reversion_slope(gold: DataFrame) -> DataFrame:
-    """Per symbol, the least-squares line of the open-to-close move on the gap; −1 is full reversion."""
+    """Per symbol, the least-squares line of the day's move on the gap. Slope −1 reverts fully."""
     points = gold.where(
         f"abs(gap_percentage) <= {MAX_FITTED_GAP_PCT} AND pre_market_open > 0 AND regular_close > 0"
     ).selectExpr(
@@ -54,10 +57,11 @@ def win_rate_interval(
     )
     side = ["signal", "signal_count", "date_count", "win_rate"]
     tail = (1 - confidence) / 2
+    drawn = f"dates[int(pmod(xxhash64({seed}, resample, draw), date_count))]"
     return (
         sides.withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
         .withColumn("draw", F.expr("explode(sequence(1, size(dates)))"))
-        .withColumn("drawn", F.expr(f"dates[int(pmod(xxhash64({seed}, resample, draw), date_count))]"))
+        .withColumn("drawn", F.expr(drawn))
         .groupBy(*side, "resample")
         .agg(F.expr("sum(drawn.wins) / sum(drawn.signals)").alias("rate"))
         .groupBy(*side)
@@ -66,3 +70,29 @@ def win_rate_interval(
             F.percentile("rate", 1 - tail).alias("rate_high"),
         )
     )
+
+
+def fill_curve(bronze: DataFrame) -> DataFrame:
+    """Per side, the share of signals whose gap has filled within each number of calendar days.
+
+    This is the Kaplan-Meier estimate: a gap that is still open counts only for the days that its
+    symbol has been seen since, so recent gaps and delisted symbols do not pull the curve down.
+    """
+    age = F.datediff(date_in("high_water_mark"), "trading_date")
+    gaps = time_to_fill(bronze).withColumn(
+        "gap_percentage", F.expr("try_divide(gap_value, prev_regular_close) * 100")
+    )
+    steps = (
+        signal_days(gaps)
+        .join(high_water_marks(bronze), "symbol")
+        .groupBy("signal", F.coalesce("days_to_fill", age).alias("days"))
+        .agg(F.count("*").alias("ended"), F.count("days_to_fill").alias("filled_gaps"))
+    )
+    side = Window.partitionBy("signal")
+    still_open = F.product(F.expr("1 - filled_gaps / open_gaps")).over(side.orderBy("days"))
+    return (
+        steps.withColumn("open_gaps", F.sum("ended").over(side.orderBy(F.desc("days"))))
+        .where("filled_gaps > 0")
+        .withColumn("filled_share", 1 - still_open)
+        .select("signal", "days", "open_gaps", "filled_gaps", "filled_share")
+    )

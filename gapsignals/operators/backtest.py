@@ -78,6 +78,7 @@ def exit_performance(exits: DataFrame) -> DataFrame:
     """Profit and risk per exit rule and side. The drawdown weighs each day's signals equally."""
     key = ["exit_rule", "signal"]
     returns = checkpoint(exits.select(*key, "trading_date", "return_pct"))
+    gains, losses = F.expr("sum(greatest(return_pct, 0))"), F.expr("-sum(least(return_pct, 0))")
     summary = summarize_with_median(
         returns,
         key,
@@ -85,7 +86,7 @@ def exit_performance(exits: DataFrame) -> DataFrame:
         win_rate=F.expr("avg(int(return_pct > 0))"),
         mean_return_pct=F.avg("return_pct"),
         stddev_return_pct=F.stddev_samp("return_pct"),
-        profit_factor=F.expr("try_divide(sum(greatest(return_pct, 0)), -sum(least(return_pct, 0)))"),
+        profit_factor=F.try_divide(gains, losses),
     )
     return summary.join(_max_drawdown(returns, key), key).selectExpr(
         *key,

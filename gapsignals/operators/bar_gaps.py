@@ -79,14 +79,12 @@ def gaps_at(gaps: DataFrame, clock: int = PREMARKET_OPEN) -> DataFrame:
 def gap_size_quantiles(bronze: DataFrame) -> DataFrame:
     """Approximate quantiles of the absolute gap in percent, by New York hour, from sketches."""
     size = F.abs(pct_change("open_price", "prev_close"))
+    sizes = F.percentile_approx(size, list(GAP_QUANTILES.values()), QUANTILE_ACCURACY)
     hours = (
         with_previous_close(bronze)
         .where("open_price > 0 AND prev_close > 0")
         .groupBy(F.floor(market_clock("bar_time") / HOUR).cast("int").alias("ny_hour"))
-        .agg(
-            F.count("*").alias("gap_count"),
-            F.percentile_approx(size, list(GAP_QUANTILES.values()), QUANTILE_ACCURACY).alias("sizes"),
-        )
+        .agg(F.count("*").alias("gap_count"), sizes.alias("sizes"))
     )
     quantiles = (f"sizes[{place}] AS {name}" for place, name in enumerate(GAP_QUANTILES))
     return hours.selectExpr("ny_hour", "gap_count", *quantiles)

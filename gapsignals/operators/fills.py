@@ -77,7 +77,8 @@ def fill_results(
 ) -> DataFrame:
     """Each gap's outcome, and the share of the symbol's gaps that ended the same way."""
     columns = [*BAR_KEY, "gap_time", "gap_pct", "exit_price", "pct_of_gap_filled", "result"]
-    outcomes = fill_outcomes(gaps, threshold_pct, hold).withColumn("gap_time", wall_time("bar_time"))
+    outcomes = fill_outcomes(gaps, threshold_pct, hold)
+    outcomes = outcomes.withColumn("gap_time", wall_time("bar_time"))
     shared = _with_category_percentage(checkpoint(outcomes.select(*columns)))
     return shared.select(*columns, "category_percentage")
 
@@ -196,6 +197,5 @@ def nearest_exit_outcomes(
     outcome = F.when(F.isnull("exit_time"), "NO_EXIT").otherwise(
         fill_outcome(("FULL", "PARTIAL", "FAILED"))
     )
-    return with_fill(exits).select(
-        *BAR_KEY, "gap_pct", "exit_time", "exit_price", "pct_of_gap_filled", outcome.alias("outcome")
-    )
+    columns = [*BAR_KEY, "gap_pct", "exit_time", "exit_price", "pct_of_gap_filled"]
+    return with_fill(exits).select(*columns, outcome.alias("outcome"))

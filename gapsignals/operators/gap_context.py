@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
 from gapsignals.functions.numeric import flag, holds, pct_change
-from gapsignals.operators.daily import by_date
+from gapsignals.operators.daily import AVERAGE_DAYS, by_date
 from gapsignals.operators.gold import gap_sizes
 from gapsignals.operators.ranking import summarize_with_median
 from gapsignals.operators.skew import newest
@@ -15,22 +15,43 @@ from gapsignals.sources.schemas import DAY_KEY
 from gapsignals.sources.scratch import checkpoint
 
 
+def _actions(notices: DataFrame) -> DataFrame:
+    """Per symbol and ex-date, the `cash` and split `ratio` of the notice published last."""
+    return newest(notices, ["symbol", "ex_date"], ["published_at", "action_id"]).selectExpr(
+        "symbol",
+        "ex_date",
+        "coalesce(dividend, 0D) AS cash",
+        "IF(split_ratio > 0, split_ratio, 1D) AS ratio",
+    )
+
+
+def split_adjusted_closes(days: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each close per share as it is after all announced splits, and the 20-day mean of that.
+
+    The plain mean mixes old and new shares for 20 days after a split, and so shows a false trend.
+    """
+    splits = _actions(notices).selectExpr("symbol", "date_sub(ex_date, 1) AS trading_date", "ratio")
+    from_date_on = Window.partitionBy("symbol").orderBy(F.desc("trading_date"))
+    frame = by_date().rowsBetween(1 - AVERAGE_DAYS, 0)
+    return (
+        days.select(*DAY_KEY, "regular_close")
+        .unionByName(splits, allowMissingColumns=True)
+        .withColumn("split_factor", F.product(F.expr("coalesce(ratio, 1)")).over(from_date_on))
+        .where("ratio IS NULL")
+        .withColumn("adjusted_close", F.try_divide("regular_close", "split_factor"))
+        .withColumn("adjusted_sma_20", F.avg("adjusted_close").over(frame))
+        .drop("ratio")
+    )
+
+
 def adjusted_gaps(
     days: DataFrame, notices: DataFrame, threshold_pct: float = SIGNAL_THRESHOLD_PCT
 ) -> DataFrame:
     """Restate each gap after the dividends and splits since the previous day with bars.
 
-    A signal is false if the restated gap no longer passes the threshold. Of several notices for
-    one ex-date, the last published counts.
+    A signal is false if the restated gap no longer passes the threshold.
     """
-    actions = newest(notices, ["symbol", "ex_date"], ["published_at", "action_id"]).selectExpr(
-        "symbol",
-        "ex_date",
-        """named_struct(
-            'ex_date', ex_date,
-            'cash', coalesce(dividend, 0D),
-            'ratio', IF(split_ratio > 0, split_ratio, 1D)) AS action""",
-    )
+    actions = _actions(notices).withColumn("action", F.struct("ex_date", "cash", "ratio"))
     gold = gap_sizes(days.withColumn("prev_date", F.lag("trading_date").over(by_date())))
     kept = [*DAY_KEY, "gap_percentage", "pre_market_open", "prev_regular_close"]
     # The dates that a symbol's gaps bridge do not overlap, so this is one row per calendar day.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsignals.functions.clock import date_in
+from gapsignals.functions.numeric import add_known
 from gapsignals.operators.bars import bar_series
 from gapsignals.operators.daily import AVERAGE_DAYS, previous_days
 from gapsignals.operators.series import Segments, Series
@@ -71,7 +72,7 @@ def long_rolling_sums(bronze: DataFrame, length: int = LONG_FRAME_BARS) -> DataF
             **{f"head_{name}": total.over(head) for name, total in sums.items()},
             **{f"tail_{name}": F.lag(f"after_{name}", length).over(in_order) for name in sums},
         )
-        .with_columns(**{n: F.expr(f"coalesce(tail_{n} + head_{n}, tail_{n}, head_{n})") for n in sums})
+        .with_columns(**{name: add_known(f"tail_{name}", f"head_{name}") for name in sums})
         .with_columns(sma_long=F.try_divide("close_sum", "closes"))
     )
     return segments.result().selectExpr(
@@ -116,7 +117,7 @@ def rolling_days(bronze: DataFrame, days: int = AVERAGE_DAYS) -> DataFrame:
 
 
 def session_running_vwap(bronze: DataFrame) -> DataFrame:
-    """Volume and weighted price since New York's midnight, and each close relative to that price."""
+    """Volume and weighted price since New York's midnight, and each close against that price."""
     return (
         bar_series(bronze)
         .segments(period={"trading_date": date_in("bar_time")})

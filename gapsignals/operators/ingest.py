@@ -13,7 +13,7 @@ from gapsignals.functions.clock import DAY, HOUR, date_in, elapsed_between, shif
 from gapsignals.functions.numeric import earliest, latest, pct_change
 from gapsignals.operators.day_index import on_days_of
 from gapsignals.operators.skew import lookup_join, newest
-from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, BARS, FEED, FETCH_KEY, PRICES
+from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, BARS, FEED, FETCH_KEY, LOAD_KEY, PRICES
 
 # How far back the vendor serves five-minute bars.
 VENDOR_HISTORY = 60 * DAY
@@ -35,8 +35,17 @@ def high_water_marks(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("symbol").agg(F.max("bar_time").alias("high_water_mark"))
 
 
-def bars_beyond_marks(feed: DataFrame, marks: DataFrame, history: int = VENDOR_HISTORY) -> DataFrame:
-    """The bars to append: those after the mark or, without one, within `history` of the first fetch."""
+def marks_before_loads(bronze: DataFrame) -> DataFrame:
+    """Per symbol and past load, `mark_before`: the newest bar time of all earlier loads."""
+    in_order = Window.partitionBy("symbol").orderBy("load_time")
+    mark = F.max(F.max("bar_time")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return bronze.groupBy(*LOAD_KEY).agg(mark.alias("mark_before"))
+
+
+def bars_beyond_marks(
+    feed: DataFrame, marks: DataFrame, history: int = VENDOR_HISTORY
+) -> DataFrame:
+    """The bars after the mark or, without a mark, within `history` of the symbol's first fetch."""
     starts = (
         FEED.conform(feed)
         .groupBy("symbol")
@@ -71,7 +80,7 @@ def feed_changes(feed: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def skipped_bars(changes: DataFrame, marks: DataFrame) -> DataFrame:
-    """Among `feed_changes`, the late and corrected bars that a load by high-water mark passes over."""
+    """Among `feed_changes`, the late and corrected bars that a load by high-water mark skips."""
     return (
         lookup_join(changes, marks, ["symbol"])
         .where("bar_time <= high_water_mark")
@@ -154,17 +163,21 @@ def moving_marks(feed: DataFrame, marks: DataFrame, history: int = VENDOR_HISTOR
         F.col("last_bar") >= shift_time("fetched_at", -history)
     )
     delivered = F.max(F.when(can_start, F.col("last_bar"))).over(in_order)
+    mark_before = F.coalesce(F.lag("mark_after").over(in_order), "high_water_mark")
     return (
         feed.groupBy(*FETCH_KEY)
         .agg(F.count_distinct("row_id").alias("received_rows"), F.max("bar_time").alias("last_bar"))
         .join(marks, "symbol", "left")
         .withColumn("mark_after", F.greatest("high_water_mark", delivered))
-        .withColumn("mark_before", F.coalesce(F.lag("mark_after").over(in_order), "high_water_mark"))
+        .withColumn("mark_before", mark_before)
         .select(*FETCH_KEY, "received_rows", "mark_before", "mark_after")
     )
 
 
-def bars_of_fetches(feed: DataFrame, fetches: DataFrame, history: int = VENDOR_HISTORY) -> DataFrame:
+def bars_of_fetches(
+    feed: DataFrame, fetches: DataFrame, history: int = VENDOR_HISTORY
+) -> DataFrame:
     """The bars that each fetch adds, given its `mark_before`."""
     starts = fetches.select(*FETCH_KEY, _first_admitted("mark_before", history).alias("start"))
-    return latest_feed_bars(lookup_join(clean_feed(feed), starts, FETCH_KEY).where("bar_time >= start"))
+    admitted = lookup_join(clean_feed(feed), starts, FETCH_KEY).where("bar_time >= start")
+    return latest_feed_bars(admitted)

@@ -31,7 +31,8 @@ def summarize_with_median(
     summary = [*key, "size", *measures]
     clamped = F.expr(f"least(greatest({value}, bracket[0]), bracket[1])").alias("level")
     levels = lookup_join(rows.select(*key, value), groups, key).groupBy(*summary, clamped).count()
-    ranked = levels.withColumn("rank", F.sum("count").over(Window.partitionBy(*key).orderBy("level")))
+    upwards = Window.partitionBy(*key).orderBy("level")
+    ranked = levels.withColumn("rank", F.sum("count").over(upwards))
     lower, upper = "min(IF(2 * rank >= size, level, NULL))", "min(IF(2 * rank > size, level, NULL))"
     return ranked.groupBy(*summary).agg(F.expr(f"({lower} + {upper}) / 2").alias("median"))
 

@@ -40,7 +40,7 @@ def _whole_hours(bars: DataFrame, days: int) -> DataFrame:
 
 
 def _with_earlier_days_in_hour(bars: DataFrame, days: int) -> DataFrame:
-    """Add `earlier_in_hour`: what the previous days traded in the bar's hour up to its clock time."""
+    """Add `earlier_in_hour`: what previous days traded in the bar's hour up to its clock time."""
     own_block = f"day_number div {days}"
     copies = bars.withColumn("block", F.expr(f"explode(array({own_block}, {own_block} + 1))"))
     copies = copies.withColumn("place", F.expr(f"int(day_number - block * {days})"))

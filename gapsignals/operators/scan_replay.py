@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from gapsignals.functions.clock import date_in
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
 from gapsignals.functions.numeric import pct_change
-from gapsignals.operators.daily import prices_by_load
-from gapsignals.operators.signals import scan_call
+from gapsignals.operators.daily import daily_prices, prices_by_load
+from gapsignals.operators.gold import gap_sizes
+from gapsignals.operators.signals import NO_TRADE, scan_call
+from gapsignals.sources.schemas import DAY_KEY, LOAD_KEY
 
 _BATCH_ROWS = 10_000
 _GAP_DDL = "symbol string, load bigint, date int, open double, prev_close double"
@@ -101,3 +103,30 @@ def replay_scans(bronze: DataFrame, threshold_pct: float = SIGNAL_THRESHOLD_PCT)
     age = F.datediff(date_in("load_time"), "trading_date")
     call = F.when(F.isnotnull("trading_date"), scan_call(threshold_pct))
     return gaps.withColumns({"signal": call, "days_behind": age}).drop("gap_value")
+
+
+def revised_scans(bronze: DataFrame, threshold_pct: float = SIGNAL_THRESHOLD_PCT) -> DataFrame:
+    """The past scans whose gap was later changed or removed by late and corrected bars.
+
+    A backtest on today's tables assumes `final_signal`, while the desk was told `signal`.
+    """
+    final = gap_sizes(daily_prices(bronze)).select(
+        *DAY_KEY,
+        F.col("gap_percentage").alias("final_gap_percentage"),
+        scan_call(threshold_pct).alias("final_signal"),
+    )
+    return (
+        replay_scans(bronze, threshold_pct)
+        .join(final, list(DAY_KEY), "left")
+        .where("gap_percentage IS DISTINCT FROM final_gap_percentage")
+        .fillna(NO_TRADE, "final_signal")
+        .selectExpr(
+            *LOAD_KEY,
+            "trading_date",
+            "gap_percentage",
+            "signal",
+            "final_gap_percentage",
+            "final_signal",
+            "signal <> final_signal AS overturned",
+        )
+    )

@@ -68,15 +68,13 @@ class Segments:
         so_far = self.so_far(*self.period)
         if self.hot_rows is None:
             return self.with_columns(**{n: F.sum(term).over(so_far) for n, term in terms.items()})
-        sums = {}
-        for name, term in terms.items():
-            local = F.sum(F.when(F.expr("_segment = _home"), term)).over(so_far)
-            carried = F.col(f"_carried.{name}")
-            sums[name] = F.coalesce(local + carried, local, carried)
+        is_home = F.expr("_segment = _home")
+        local = {name: F.sum(F.when(is_home, term)).over(so_far) for name, term in terms.items()}
+        totals = {name: add_known(name, f"_carried.{name}") for name in terms}
         # At most one row per segment: only a segment's first period can have begun earlier.
         carries = F.broadcast(self._sums_before_segment(terms))
         rows = self.rows.join(carries, [*self._partition, *self.period], "left")
-        return replace(self, rows=rows.withColumns(sums).drop("_carried"))
+        return replace(self, rows=rows.withColumns(local).withColumns(totals).drop("_carried"))
 
     def result(self) -> DataFrame:
         """Each row once, with the added columns."""
@@ -85,9 +83,8 @@ class Segments:
         return self.rows.where("_segment = _home").drop("_segment", "_home")
 
     def _sums_before_segment(self, terms: Mapping[str, Column]) -> DataFrame:
-        totals = self.hot_rows.groupBy("symbol", *self.period, F.col("_home").alias("_segment")).agg(
-            *(F.sum(term).alias(name) for name, term in terms.items())
-        )
+        parts = self.hot_rows.groupBy("symbol", *self.period, F.col("_home").alias("_segment"))
+        totals = parts.agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         in_order = Window.partitionBy("symbol", *self.period).orderBy("_segment")
         before = in_order.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(F.sum(name).over(before).alias(name) for name in terms))
@@ -134,7 +131,8 @@ class Series:
             if lookback == 0:
                 return Segments(self.unique(**period or {}), self.order, leading)
             return Segments(self._last_versions(stored, ["symbol"], leading), self.order, leading)
-        hot = self._placed(stored.where(self._is_hot), lookback, counted)
+        hot = self._placed(self.stored.where(self._is_hot), lookback, counted)
+        hot = hot.withColumns(period) if period else hot
         copies = hot.withColumn("_segment", F.expr("explode(sequence(_home, _reach))"))
         usual = stored.where(~self._is_hot).selectExpr("*", "0 AS _home", "0 AS _segment")
         rows = usual.unionByName(copies.drop("_reach"))
@@ -170,23 +168,19 @@ class Series:
         return rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
 
     def _placed(self, hot: DataFrame, lookback: int, counted: str) -> DataFrame:
-        """Give each hot row its `_home` segment and the last one that looks back at it, `_reach`."""
+        """Give each hot row its `_home` segment, and as `_reach` the last one that looks at it."""
         segment_rows = max(1, self._hot.fair_share // SEGMENTS_PER_TASK)
         # A few cuts per task slot in all, whatever the size of the data.
         cuts = F.broadcast(self._cuts(hot, segment_rows, lookback, counted))
         rows = self._combined(hot).join(cuts, "symbol", "left")
-        rows = rows.selectExpr("*", "0 AS _home", "0 AS _reach")
-        position = f"struct({', '.join(self.order)})"
+        rows = rows.selectExpr("*", f"struct({', '.join(self.order)}) AS _position", "0 AS _home")
         most_cuts = 2 * max(self._hot.row_counts.values()) // segment_rows
-        # A binary search in both sorted arrays, unrolled so that it stays in generated code.
+        # A binary search among the starts, unrolled so that it stays in generated code.
         for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-            rows = rows.withColumns(
-                {
-                    n: F.expr(f"{n} + IF(get({bounds}, {n} + {step - 1}) <= {position}, {step}, 0)")
-                    for n, bounds in (("_home", "_starts"), ("_reach", "_lead_ins"))
-                }
-            )
-        return rows.drop("_starts", "_lead_ins")
+            is_beyond = f"get(_starts, _home + {step - 1}) <= _position"
+            rows = rows.withColumn("_home", F.expr(f"_home | IF({is_beyond}, {step}, 0)"))
+        reach = F.expr("_home + IF(get(_lead_ins, _home) <= _position, 1, 0)")
+        return rows.withColumn("_reach", reach).drop("_starts", "_lead_ins", "_position")
 
     def _cuts(self, hot: DataFrame, segment_rows: int, lookback: int, counted: str) -> DataFrame:
         """Per hot symbol, where its segments start and where the rows they look back at start.

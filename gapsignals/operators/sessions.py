@@ -35,7 +35,8 @@ def _numbered_sessions(calendar: DataFrame) -> DataFrame:
 def _each_date_until_next() -> str:
     """SQL generator: a row's date and those after it that come before `next_date`."""
     last = "coalesce(unix_date(next_date) - 1, unix_date(trading_date))"
-    return f"explode(transform(sequence(unix_date(trading_date), {last}), d -> date_from_unix_date(d)))"
+    days = f"sequence(unix_date(trading_date), {last})"
+    return f"explode(transform({days}, day -> date_from_unix_date(day)))"
 
 
 def session_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -87,8 +88,8 @@ def session_coverage(bars: DataFrame, calendar: DataFrame) -> DataFrame:
             "IF(date = trading_date, sort_array(covered), array()) AS covered",
         )
     )
-    holes = f"""zip_with(
-        array_append(covered, {_SLOTS}), array_prepend(covered, -1), (to, since) -> to - since - 1)"""
+    ends, starts = f"array_append(covered, {_SLOTS})", "array_prepend(covered, -1)"
+    holes = f"zip_with({ends}, {starts}, (to, since) -> to - since - 1)"
     return all_dates.join(F.broadcast(calendar), "trading_date").selectExpr(
         *DAY_KEY,
         f"{_SLOTS} AS expected_bars",

@@ -19,7 +19,7 @@ from gapsignals.operators.bar_gaps import is_large_gap
 
 
 def _days_with_routes(gaps: DataFrame, hold: int) -> DataFrame:
-    """Per symbol and day: `routes`, the gaps taken from each possible entry, earliest entry first."""
+    """Per symbol and day: `routes`, the gaps taken from each possible entry, in time order."""
     width = max(DAY, hold)
     timed = gaps.selectExpr("symbol", "gap_pct", "unix_micros(bar_time) AS micros")
     timed = timed.withColumn("day", F.expr(f"floor(micros / {width})"))
@@ -52,16 +52,15 @@ def _days_with_routes(gaps: DataFrame, hold: int) -> DataFrame:
 def non_overlapping_gaps(
     gaps: DataFrame, threshold_pct: float = BAR_GAP_THRESHOLD_PCT, hold: int = HOUR
 ) -> DataFrame:
-    """Take each symbol's first large gap, then always the first one at least `hold` after the last."""
+    """Take each symbol's first large gap, then always the first one `hold` or more later."""
     days = _days_with_routes(gaps.where(is_large_gap(threshold_pct)), hold)
     by_day = Window.partitionBy("symbol").orderBy("day")
     ends = f"""transform(routes, route -> named_struct(
         'entered', route[0].micros, 'free', element_at(route, -1).micros + {hold}))"""
     # Linking starts afresh on every day that no position can reach into.
     is_reached = F.lag(F.array_max("ends.free")).over(by_day) > F.expr("ends[0].entered")
-    earlier_in_run = (
-        Window.partitionBy("symbol", "run").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_run = Window.partitionBy("symbol", "run").orderBy("day")
+    earlier_in_run = in_run.rowsBetween(Window.unboundedPreceding, -1)
     free = """aggregate(earlier_ends, CAST(NULL AS BIGINT), (free, ends) ->
         get(filter(ends, way -> free IS NULL OR way.entered >= free), 0).free)"""
     chosen = "get(filter(routes, route -> free IS NULL OR route[0].micros >= free), 0)"

@@ -15,7 +15,7 @@ from gapsignals.sources.table import Table
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the view `bar_gaps`: every bar's rounded gap to the one before, upward as negative."""
+    """Publish the view `bar_gaps`: each bar's rounded gap to the last, upward as negative."""
     return publish_view(read_bar_gaps(spark, data_dir).select(*gaps.VIEW_COLUMNS), "bar_gaps")
 
 
@@ -36,7 +36,8 @@ def gap_fill_30m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the outcomes with their bars and daily averages in the declared reporting types."""
-    return publish_outcome_report(read_bronze(spark, data_dir), Table.scratch(spark, OUTCOME_REPORT))
+    report = Table.scratch(spark, OUTCOME_REPORT)
+    return publish_outcome_report(read_bronze(spark, data_dir), report)
 
 
 def fill_category_share(spark: SparkSession, data_dir: str) -> DataFrame:

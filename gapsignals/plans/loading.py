@@ -20,7 +20,7 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each symbol's next vendor request starts, and which symbols have fallen too far behind."""
+    """Where each symbol's next vendor request starts, and which symbols are too far behind."""
     watchlist = read_input(spark, data_dir, schemas.WATCHLIST)
     return ingest.fetch_plan(read_bronze(spark, data_dir), watchlist)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapsignals.operators import backtest, gap_context, gold, reversion, screens, sessions, signals
-from gapsignals.operators.scan_replay import replay_scans
+from gapsignals.operators.scan_replay import replay_scans, revised_scans
 from gapsignals.plans.layers import (
     read_bars,
     read_bronze,
@@ -28,6 +28,11 @@ def scan_replay_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_scans(read_bronze(spark, data_dir))
 
 
+def signal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past scans whose gap later loads revised, and whether that overturned the call."""
+    return revised_scans(read_bronze(spark, data_dir))
+
+
 def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows rounded for reading, numbered from each symbol's newest day."""
     return gold.gold_report(read_gold(spark, data_dir))
@@ -45,7 +50,7 @@ def gap_up_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premarket_gap_up_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap-up screen as it can be run at 09:30, on pre-market volume instead of the whole day's."""
+    """The gap-up screen as it can be run at 09:30, on the volume of the pre-market."""
     return screens.screen_before_open(read_bars(spark, data_dir))
 
 
@@ -76,6 +81,12 @@ def adjusted_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_context.adjusted_gaps(read_daily_prices(spark, data_dir), notices)
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes and their 20-day mean, restated so that a split does not look like a trend."""
+    notices = read_input(spark, data_dir, schemas.CORPORATE_ACTIONS)
+    return gap_context.split_adjusted_closes(read_daily_prices(spark, data_dir), notices)
+
+
 def sector_relative_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opening gap against that day's market and sector."""
     watchlist = read_input(spark, data_dir, schemas.WATCHLIST)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapsignals.jobs import maintenance
-from gapsignals.operators import quality, sessions
+from gapsignals.operators import audits, quality, sessions
 from gapsignals.plans.layers import read_bars, read_bronze
-from gapsignals.sources import catalog, schemas
+from gapsignals.sources import schemas
 from gapsignals.sources.inputs import read_input
-from gapsignals.sources.scratch import scratch_folder
-from gapsignals.sources.table import Table
+from gapsignals.sources.table import Table, Tables
 
 MIGRATION_NAMESPACE = "gapsignals_migration"
 
@@ -27,20 +26,17 @@ def bronze_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the bars with missing or impossible values, and return the rules that they break."""
+    """Quarantine the bars with missing or impossible values, and return the broken rules."""
     clean = Table.scratch(spark, schemas.BRONZE)
     quarantine = Table.scratch(spark, schemas.QUARANTINED_BARS)
     return maintenance.validate_bars(read_bronze(spark, data_dir), clean, quarantine)
 
 
 def legacy_bronze_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the older bronze table with the current one, under a catalog name of its own."""
-    folder = scratch_folder(spark, MIGRATION_NAMESPACE)
-    catalog.create_namespace(spark, MIGRATION_NAMESPACE, folder)
-    target = Table(spark, f"{folder}/{schemas.BRONZE.name}", schemas.MIGRATED_BRONZE)
+    """Combine the older bronze table with the current one, in a namespace of its own."""
     legacy = read_input(spark, data_dir, schemas.LEGACY_BRONZE)
-    maintenance.migrate_legacy(legacy, read_bronze(spark, data_dir), target)
-    return catalog.register(target, MIGRATION_NAMESPACE, schemas.BRONZE.name)
+    bronze = read_bronze(spark, data_dir)
+    return maintenance.migrate_legacy(legacy, bronze, Tables.scratch(spark), MIGRATION_NAMESPACE)
 
 
 def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +54,19 @@ def missing_bar_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the vendor's bars agree with the trade feed, per symbol and day."""
     ticks = read_input(spark, data_dir, schemas.TICKS)
-    return quality.reconcile_with_trades(read_bronze(spark, data_dir), ticks)
+    return audits.reconcile_with_trades(read_bronze(spark, data_dir), ticks)
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single closes more than 10 percent beyond both neighbours, which are likely bad prints."""
+    return audits.price_spikes(read_bronze(spark, data_dir))
+
+
+def bronze_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new, late, corrected and unchanged bars each past load brought."""
+    return audits.load_history(read_bronze(spark, data_dir))
+
+
+def trade_report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each venue reports its trades, for choosing how long a stream should wait."""
+    return audits.report_delays(read_input(spark, data_dir, schemas.TICKS))

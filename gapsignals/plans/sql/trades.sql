@@ -1,5 +1,5 @@
 -- Each usable trade once, with its New York date, clock time and five-minute interval.
-SELECT DISTINCT trade_id, symbol, trade_time, price, shares, reported_at,
+SELECT DISTINCT trade_id, symbol, trade_time, price, shares, venue, reported_at,
     timezone('America/New_York', trade_time)::DATE AS trading_date,
     timezone('America/New_York', trade_time)::TIME AS clock,
     time_bucket(INTERVAL 5 MINUTE, trade_time) AS bar_time

@@ -34,7 +34,7 @@ def stream_session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of volume, weighted price, range and last price per trading session."""
     job = SessionBoard.stored_in(Tables.scratch(spark))
     _replay_trades(job, spark, data_dir)
-    return job.board.read()
+    return job.board.read().drop("last_trade")
 
 
 def stream_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,11 @@ def register(table: Table, namespace: str, name: str) -> DataFrame:
     """
     qualified = f"{_identifier(namespace)}.{_identifier(name)}"
     files = f"{table.file_format}.{_identifier(table.snapshot_folder())}"
-    columns = ", ".join(table.layout.columns)
-    table.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT {columns} FROM {files}")
+    query = f"SELECT {', '.join(table.layout.columns)} FROM {files}"
+    if table.read().isEmpty():
+        # There may be no file from which Spark could learn the columns.
+        query = table.layout.empty_query
+    table.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
     return table.spark.table(qualified)
 
 

@@ -52,10 +52,14 @@ class Layout:
             return self.empty(spark)
         return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), self.columns), self.ddl)
 
+    @property
+    def empty_query(self) -> str:
+        nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.types.items()]
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins and unions with it."""
-        nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.types.items()]
-        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return spark.sql(self.empty_query)
 
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -63,6 +67,7 @@ BAR_VALUES = (*PRICES, "volume")
 BAR_KEY = ("symbol", "bar_time")
 DAY_KEY = ("symbol", "trading_date")
 FETCH_KEY = ("symbol", "fetched_at")
+LOAD_KEY = ("symbol", "load_time")
 
 _BAR_ID = {"symbol": "string", "bar_time": "timestamp"}
 _DAY_ID = {"symbol": "string", "trading_date": "date"}
@@ -274,9 +279,11 @@ SESSION_BOARD = Layout(
         "high_price": "double",
         "low_price": "double",
         "last_price": "double",
+        "last_trade": "struct<trade_time:timestamp,trade_id:bigint>",
     },
     (*DAY_KEY, "day_phase"),
 )
+RECENT_TRADES = Layout("recent_trades", {"trade_id": "bigint", "reported_at": "timestamp"})
 
 # Trained models.
 

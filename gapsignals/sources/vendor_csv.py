@@ -39,12 +39,12 @@ def normalize_name(name: str) -> str:
 
 
 def bars_from_vendor_frame(frame: DataFrame, symbol: str) -> DataFrame:
-    """Bars from one symbol's already parsed vendor table. Extra columns go, missing ones are null."""
+    """Bars from one symbol's parsed vendor table. Extra columns go, and missing ones are null."""
     named = frame.toDF(*map(normalize_name, frame.columns))
     if "DATETIME" not in named.columns:
         raise SchemaError(f"vendor table of {symbol}: no DATETIME among {named.columns}")
     values = (
-        (named[name] if name in named.columns else F.lit(None)).cast(BARS.types[column]).alias(column)
+        F.expr(name if name in named.columns else "NULL").cast(BARS.types[column]).alias(column)
         for name, column in VENDOR_COLUMNS.items()
     )
     bars = named.select(F.lit(symbol).alias("symbol"), *values)
@@ -77,6 +77,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     A file without text gives one row without a line, so that it can still be reported.
     """
     expected = f"array({', '.join(map(repr, VENDOR_COLUMNS))})"
+    extra = f"filter(names, name -> NOT array_contains({expected}, name))"
     lines = _split_files(files).selectExpr(
         "file_id",
         "symbol",
@@ -85,7 +86,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         "size(names) AS width",
         f"transform({expected}, name -> int(array_position(names, name)) - 1) AS places",
         f"array_join(array_except({expected}, names), ',') AS missing_columns",
-        f"array_join(filter(names, name -> NOT array_contains({expected}, name)), ',') AS extra_columns",
+        f"array_join({extra}, ',') AS extra_columns",
     )
     texts = ", ".join(
         f"get(fields, places[{place}]) AS {column}"

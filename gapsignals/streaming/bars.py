@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from gapsignals.operators.fills import fill_outcomes
 from gapsignals.operators.ingest import high_water_marks
 from gapsignals.operators.series import Series
 from gapsignals.operators.skew import lookup_join, newest
-from gapsignals.sources.schemas import BAR_EMA, BAR_KEY, GAP_EXITS, LAST_EMA, RECENT_BARS
+from gapsignals.sources.schemas import BAR_EMA, BAR_KEY, GAP_EXITS, LAST_EMA, LOAD_KEY, RECENT_BARS
 from gapsignals.sources.scratch import checkpoint
 from gapsignals.sources.table import Table, Tables
 from gapsignals.streaming.runner import Runner
@@ -33,18 +33,12 @@ def advancing_rows(bronze: DataFrame, accepted: DataFrame) -> DataFrame:
 
     Corrections and late bars are left out. Exact copies within one load are still there.
     """
-    earlier_loads = (
-        Window.partitionBy("symbol").orderBy("load_time").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    reached = F.greatest("high_water_mark", F.max("last_bar").over(earlier_loads))
     loads = (
-        bronze.groupBy("symbol", "load_time")
-        .agg(F.max("bar_time").alias("last_bar"))
+        marks_before_loads(bronze)
         .join(high_water_marks(accepted), "symbol", "left")
-        .select("symbol", "load_time", reached.alias("reached"))
+        .selectExpr(*LOAD_KEY, "greatest(high_water_mark, mark_before) AS reached")
     )
-    rows = lookup_join(bronze, loads, ["symbol", "load_time"])
-    return rows.where("reached IS NULL OR bar_time > reached")
+    return lookup_join(bronze, loads, LOAD_KEY).where("reached IS NULL OR bar_time > reached")
 
 
 @dataclass(frozen=True)

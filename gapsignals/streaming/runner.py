@@ -58,11 +58,10 @@ class Runner:
             .start()
         )
 
-    def start_stateful(
-        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str
-    ) -> StreamingQuery:
-        """Like `start`, but each batch is computed exactly once, since that saves its state."""
-        return self.start(name, stream, lambda batch, label: handle(checkpoint(batch), label), mode)
+
+def consumed(batch: DataFrame) -> DataFrame:
+    """Compute a batch of a stateful stream once. That saves its state, even if no write follows."""
+    return checkpoint(batch)
 
 
 class StreamJob(Protocol):

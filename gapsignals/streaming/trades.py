@@ -19,20 +19,23 @@ from gapsignals.functions.clock import (
     with_market_clock,
 )
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
-from gapsignals.functions.numeric import pct_change
+from gapsignals.functions.numeric import pct_change, weighted_mean
 from gapsignals.operators.signals import signal_days
-from gapsignals.operators.trades import IS_USABLE, bar_measures
+from gapsignals.operators.trades import IS_USABLE, TRADE_COLUMNS, TRADE_ORDER, bar_measures
 from gapsignals.sources import schemas
+from gapsignals.sources.inputs import TimeSpan
 from gapsignals.sources.schemas import BAR_KEY, DAY_KEY
+from gapsignals.sources.scratch import checkpoint
 from gapsignals.sources.table import Table, Tables
-from gapsignals.streaming.runner import Runner
+from gapsignals.streaming.runner import Runner, consumed
 
 
 @dataclass(frozen=True)
 class TradeBars:
     """Builds five-minute bars, and appends each once its trades have had time to arrive.
 
-    A trade reported more than `grace_bars` intervals after it took place goes to `late_trades`.
+    A trade reported more than `grace_bars` intervals after it took place goes to `late_trades`. So
+    does one dated that far after its report, which would close every bar up to its false time.
     """
 
     bars: Table
@@ -47,63 +50,89 @@ class TradeBars:
     def start(self, ticks: DataFrame, runner: Runner) -> list[StreamingQuery]:
         grace = self.grace_bars * BAR
         trades = ticks.where(IS_USABLE)
-        is_late = elapsed_between("trade_time", "reported_at") > grace
-        # The watermark follows the intervals' starts, so it trails by one interval more than the
-        # grace. Ids are then forgotten at the very moment at which their bar is closed.
-        closed_bars = (
-            trades.where(~is_late)
-            .select("trade_id", "symbol", "trade_time", "price", "shares")
+        is_on_time = F.abs(elapsed_between("trade_time", "reported_at")) <= grace
+        closed_trades = (
+            trades.where(is_on_time)
             .withColumn("bar_time", floor_time("trade_time"))
+            # The watermark follows the intervals' starts, so it trails by one more than the grace.
             .withWatermark("bar_time", f"{(grace + BAR) // MINUTE} minutes")
-            .dropDuplicates(["trade_id", "bar_time"])
-            .groupBy(*BAR_KEY)
-            .agg(*bar_measures())
+            # Unlike dropDuplicates, grouping combines a trade's copies before they are shuffled.
+            .groupBy("bar_time", *TRADE_COLUMNS)
+            .count()
         )
         return [
-            runner.start_stateful("bars", closed_bars, self.bars.append, "append"),
-            runner.start("late_trades", trades.where(is_late), self._keep_late),
+            runner.start("bars", closed_trades, self._append_bars),
+            runner.start("late_trades", trades.where(~is_on_time), self._keep_late),
         ]
 
+    def _append_bars(self, trades: DataFrame, label: str) -> None:
+        self.bars.append(consumed(trades.groupBy(*BAR_KEY).agg(*bar_measures())), label)
+
     def _keep_late(self, trades: DataFrame, label: str) -> None:
         unseen = trades.distinct().join(self.late_trades.read(), "trade_id", "anti")
         self.late_trades.append(unseen, label)
 
 
+def _one_trade_sessions(trades: DataFrame) -> DataFrame:
+    """Each trade as a row of the board, as if it were alone in its session."""
+    phase = f"""CASE
+        WHEN clock < {REGULAR_OPEN} THEN 'PRE'
+        WHEN clock <= {REGULAR_CLOSE} THEN 'REGULAR'
+        ELSE 'POST'
+    END"""
+    return with_market_clock(trades, "trade_time").selectExpr(
+        *DAY_KEY,
+        f"{phase} AS day_phase",
+        "1L AS trade_count",
+        "shares AS volume",
+        *(f"price AS {name}" for name in ("vwap", "high_price", "low_price", "last_price")),
+        f"{TRADE_ORDER} AS last_trade",
+    )
+
+
+def _combined_sessions(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*schemas.SESSION_BOARD.key).agg(
+        F.sum("trade_count").alias("trade_count"),
+        F.sum("volume").alias("volume"),
+        weighted_mean("vwap", "volume").alias("vwap"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("last_price", "last_trade").alias("last_price"),
+        F.max("last_trade").alias("last_trade"),
+    )
+
+
 @dataclass(frozen=True)
 class SessionBoard:
     """Keeps volume, weighted price, range and last price per symbol, day and trading session.
 
-    A trade counts however late it is reported. Its copies share its `reported_at`, so its id is
-    remembered only until the stream has moved on by `redelivery`.
+    A trade counts however late it is reported, so no session could ever leave Spark's state store.
+    The stored board is therefore the state. Copies of a trade share its `reported_at`, and
+    `recent_trades` remembers an id until the stream has moved on by `redelivery`.
     """
 
     board: Table
-    redelivery: str = "10 minutes"
+    recent_trades: Table
+    redelivery: int = 10 * MINUTE
 
     @classmethod
     def stored_in(cls, folder: Tables) -> SessionBoard:
-        """The job with its table in a folder."""
-        return cls(folder.table(schemas.SESSION_BOARD))
+        """The job with its tables in one folder."""
+        return cls(folder.table(schemas.SESSION_BOARD), folder.table(schemas.RECENT_TRADES))
 
     def start(self, ticks: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        phase = f"""CASE
-            WHEN clock < {REGULAR_OPEN} THEN 'PRE'
-            WHEN clock <= {REGULAR_CLOSE} THEN 'REGULAR'
-            ELSE 'POST'
-        END"""
-        trades = (
-            ticks.where(IS_USABLE)
-            .drop("venue")
-            .withWatermark("reported_at", self.redelivery)
-            .dropDuplicates(["trade_id", "reported_at"])
-        )
-        sessions = (
-            with_market_clock(trades, "trade_time")
-            .groupBy(*DAY_KEY, F.expr(phase).alias("day_phase"))
-            .agg(*bar_measures())
-            .withColumnRenamed("close_price", "last_price")
-        )
-        return [runner.start_stateful("board", sessions, self.board.merge, "update")]
+        return [runner.start("board", ticks.where(IS_USABLE), self._update)]
+
+    def _update(self, ticks: DataFrame, label: str) -> None:
+        seen = self.recent_trades.read()
+        trades = ticks.select(*TRADE_COLUMNS).distinct().join(seen, "trade_id", "anti")
+        added = checkpoint(_combined_sessions(_one_trade_sessions(trades)))
+        stored = self.board.read().join(added, list(self.board.layout.key), "semi")
+        self.board.merge(_combined_sessions(added.unionByName(stored)), label)
+        ids = seen.union(ticks.select(*seen.columns))
+        newest = TimeSpan.of(ids, "reported_at").last
+        is_recent = TimeSpan(newest - self.redelivery, newest).contains("reported_at")
+        self.recent_trades.replace(ids.where(is_recent).distinct(), label)
 
 
 @dataclass(frozen=True)
@@ -133,7 +162,7 @@ class GapAlerts:
             .agg(F.expr("min(struct(reported_at, trade_id, trade_time, price))").alias("trade"))
             .select(*DAY_KEY, "trade.trade_id", "trade.trade_time", "trade.price")
         )
-        return [runner.start_stateful("alerts", first_arrivals, self._raise_alerts, "update")]
+        return [runner.start("alerts", first_arrivals, self._raise_alerts, "update")]
 
     def _raise_alerts(self, trades: DataFrame, label: str) -> None:
         closes = self.days.read().selectExpr(*DAY_KEY, "struct(regular_close) AS day")
@@ -141,7 +170,8 @@ class GapAlerts:
         in_order = Window.partitionBy("symbol").orderBy("trading_date", F.isnotnull("day"))
         last_close = F.last("day", ignorenulls=True).over(in_order)["regular_close"]
         gaps = (
-            trades.unionByName(closes, allowMissingColumns=True)
+            consumed(trades)
+            .unionByName(closes, allowMissingColumns=True)
             .withColumn("prev_regular_close", last_close)
             .withColumns(
                 {

@@ -38,7 +38,7 @@ def test_a_stream_handles_its_inbox_and_stops(spark, odd_dir, tmp_path):
     spark.read.parquet(f"{odd_dir}/trade_ticks.parquet").write.parquet(f"{tmp_path}/inbox")
     main(["stream", "session-board", tables, f"--inbox={tmp_path}/inbox"])
     main(["read", "session_board", tables, f"--output={tmp_path}/board"])
-    board = spark.read.parquet(f"{tmp_path}/board")
+    board = spark.read.parquet(f"{tmp_path}/board").drop("last_trade")
     assert_same_rows(board, defined_rows("stream_session_vwap", odd_dir))
 
 

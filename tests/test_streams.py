@@ -17,8 +17,9 @@ from gapsignals.streaming import runner
 from gapsignals.streaming.bars import GapExits, RunningEma
 from gapsignals.streaming.layers import BronzeIngest, GoldRefresh, SilverRefresh
 from gapsignals.streaming.trades import GapAlerts, SessionBoard, TradeBars
-from tests.compare import assert_same_rows, defined_rows, run_sql
+from tests.compare import assert_same_rows, defined_rows, run_sql, values
 from tests.faults import crashing
+from tests.market import frame, ny
 
 ARRIVAL = {
     BRONZE.name: ("load_time", "bar_time"),
@@ -63,10 +64,21 @@ def test_trade_bars(odd_dir, folder, deliver):
     assert_same_rows(job.late_trades.read(), run_sql(late, odd_dir))
 
 
+def test_a_trade_dated_in_the_future_closes_no_bars(spark, folder):
+    times = [ny(f"2026-01-05 {hour}:00") for hour in range(10, 16)]
+    rows = [(n, "A", time, 1.0, 1, "X", time) for n, time in enumerate(times)]
+    misdated = (9, "A", ny("2062-01-05 10:00"), 1.0, 1, "X", times[0])
+    job = TradeBars.stored_in(folder)
+    runner.replay(job, frame(spark, TICKS, [misdated, *rows]), TICKS, "reported_at")
+    assert values(job.bars.read(), "bar_time") == times[:-1]
+    assert values(job.late_trades.read(), "trade_id") == [9]
+
+
 def test_session_board(odd_dir, folder, deliver):
     job = SessionBoard.stored_in(folder)
-    deliver(job, TICKS, job.board, job.board)
-    assert_same_rows(job.board.read(), defined_rows("stream_session_vwap", odd_dir))
+    deliver(job, TICKS, job.recent_trades, job.board)
+    board = job.board.read().drop("last_trade")
+    assert_same_rows(board, defined_rows("stream_session_vwap", odd_dir))
 
 
 def test_gap_alerts(spark, odd_dir, folder, deliver):
