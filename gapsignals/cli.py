@@ -10,10 +10,12 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
 from gapsignals.jobs.daily_run import DailyRun
+from gapsignals.jobs.layers import IncrementalGold, IncrementalSilver, merge_feed
 from gapsignals.jobs.warehouse_sync import sync_silver
 from gapsignals.operators.signals import scan_signals
 from gapsignals.plans.registry import QUERIES
@@ -42,10 +44,15 @@ LAYOUTS = {v.name: v for v in vars(schemas).values() if isinstance(v, schemas.La
 def _existing(folder: Tables, layout: schemas.Layout) -> Table:
     table = folder.table(layout)
     if not table.exists():
-        raise SystemExit(f"{folder.path} holds no table {layout.name}")
+        raise FileNotFoundError(f"{folder.path} holds no table {layout.name}")
     return table
 
 
+def _take_over(history: str | None, bronze: Table) -> None:
+    if history:
+        bronze.append(read_files(bronze.spark, history, schemas.BRONZE), "history")
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -65,11 +72,12 @@ def query(options: argparse.Namespace) -> None:
 
 
 def daily_run(options: argparse.Namespace) -> None:
-    """Load a vendor feed, rebuild silver and gold, and scan for signals."""
+    """Append a feed's new bars to bronze, rebuild silver and gold, and scan for signals."""
     folder = Tables(current_session(), options.tables)
+    if any(folder.table(layout).exists() for layout in (schemas.DAY_INDEX, schemas.DAILY)):
+        raise SystemExit(f"{folder.path} is kept by refreshes; use refresh or another folder")
     bronze, silver, gold = map(folder.table, (schemas.BRONZE, schemas.SILVER, schemas.GOLD))
-    if options.history:
-        bronze.append(read_files(folder.spark, options.history, schemas.BRONZE), "history")
+    _take_over(options.history, bronze)
     run = DailyRun(
         options.run_id,
         bronze,
@@ -81,6 +89,19 @@ def daily_run(options: argparse.Namespace) -> None:
     _deliver(run.run(read_files(folder.spark, options.feed, schemas.FEED)), options)
 
 
+def refresh(options: argparse.Namespace) -> None:
+    """Merge a feed into bronze, rewrite only what that changes in silver and gold, and scan."""
+    folder = Tables(current_session(), options.tables)
+    feed = read_files(folder.spark, options.feed, schemas.FEED)
+    silver, gold = IncrementalSilver.stored_in(folder), IncrementalGold.stored_in(folder)
+    if not all(table.exists() for table in (silver.index, gold.daily, gold.gold)):
+        _take_over(options.history, gold.bronze)
+        silver.rebuild(gold.bronze.read())
+        gold.rebuild()
+    merge_feed(feed, gold.bronze, silver, gold)
+    _deliver(scan_signals(gold.gold.read(), options.threshold), options)
+
+
 def scan(options: argparse.Namespace) -> None:
     """Call SHORT, LONG or NO TRADE from a stored gold table."""
     gold = _existing(Tables(current_session(), options.tables), schemas.GOLD)
@@ -115,10 +136,12 @@ def sync_warehouse(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    delivers, stores, calls = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    delivers, stores, loads, calls = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     delivers.add_argument("--output", help="write all rows to this new Parquet folder")
     delivers.add_argument("--rows", type=int, default=20, help="without --output: rows to show")
     stores.add_argument("--tables", required=True, help="the folder that holds the stored tables")
+    loads.add_argument("--feed", required=True, help="Parquet files with the vendor's bars")
+    loads.add_argument("--history", help="earlier bronze rows for the first run to take over")
     calls.add_argument(
         "--threshold", type=float, default=SIGNAL_THRESHOLD_PCT, help="signal above this gap in %%"
     )
@@ -137,12 +160,12 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=QUERIES, metavar="NAME", help="a name that the list command shows")
     option("--data", required=True, help="the folder with the input tables")
 
-    option = command("daily-run", daily_run, stores, calls, delivers)
-    option("--feed", required=True, help="Parquet files with the vendor's bars")
+    option = command("daily-run", daily_run, stores, loads, calls, delivers)
     option("--run-id", required=True, help="the scheduled date; repeat it to restart a run")
-    option("--history", help="Parquet files with earlier bronze rows, which are taken over once")
     option("--retry-delay", type=float, default=DailyRun.retry_delay_seconds, help="in seconds")
 
+    command("refresh", refresh, stores, loads, calls, delivers)
+
     option = command("scan", scan, stores, calls, delivers)
     option("--as-of", type=dt.date.fromisoformat, help="leave out the days after this date")
 
@@ -164,8 +187,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. A wrong path or table ends it with a message, not with a trace."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.action(options)
+    try:
+        options.action(options)
+    except (AnalysisException, FileNotFoundError, schemas.SchemaError) as mistake:
+        raise SystemExit(f"gapsignals: {mistake}") from mistake

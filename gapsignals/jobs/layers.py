@@ -80,13 +80,6 @@ class IncrementalSilver:
         self.index.append(changed_days, label)
         return affected
 
-    def merge_feed(self, feed: DataFrame, bronze: Table) -> DataFrame:
-        """Merge a feed into bronze and refresh silver. Return the affected silver rows."""
-        changes = pending_changes(feed, bronze)
-        affected = self.refresh(changes)
-        bronze.merge(changes)
-        return affected
-
 
 @dataclass(frozen=True)
 class IncrementalGold:
@@ -119,9 +112,12 @@ class IncrementalGold:
         affected = refresh.affected_gold(self.daily.read(), changed_days)
         return self.gold.merge(affected, label, delete_if=f"NOT ({HAS_GAP})")
 
-    def merge_feed(self, feed: DataFrame) -> DataFrame:
-        """Merge a feed into bronze and refresh gold. Return the affected gold rows."""
-        changes = pending_changes(feed, self.bronze)
-        affected = self.refresh(changes)
-        self.bronze.merge(changes)
-        return affected
+
+def merge_feed(
+    feed: DataFrame, bronze: Table, *layers: IncrementalSilver | IncrementalGold
+) -> list[DataFrame]:
+    """Merge a feed into bronze and refresh the layers on it. Return each layer's affected rows."""
+    changes = pending_changes(feed, bronze)
+    affected = [layer.refresh(changes) for layer in layers]
+    bronze.merge(changes)
+    return affected

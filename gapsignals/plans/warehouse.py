@@ -46,14 +46,16 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = working_bronze(spark, data_dir)
     tables = jobs.IncrementalSilver.stored_in(Tables.scratch(spark))
     tables.rebuild(bronze.read())
-    return tables.merge_feed(read_input(spark, data_dir, FEED), bronze)
+    [affected] = jobs.merge_feed(read_input(spark, data_dir, FEED), bronze, tables)
+    return affected
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, merge the feed, and return the gold rows that had to be written again."""
     tables = jobs.IncrementalGold.stored_in(Tables.scratch(spark), read_bronze(spark, data_dir))
     tables.rebuild()
-    return tables.merge_feed(read_input(spark, data_dir, FEED))
+    [affected] = jobs.merge_feed(read_input(spark, data_dir, FEED), tables.bronze, tables)
+    return affected
 
 
 def ticks_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

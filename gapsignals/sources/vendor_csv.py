@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsignals.operators.skew import newest, task_slots
+from gapsignals.operators.skew import newest
 from gapsignals.sources.schemas import BAR_VALUES, BARS, SchemaError
 
 # The vendor's column names, after `normalize_name`, and the bar columns that they feed.
@@ -55,7 +55,7 @@ def _split_files(files: DataFrame) -> DataFrame:
     """Per file: its `lines` and the normalized `names` of its header."""
     return (
         # A row can be a megabyte of text, so spread the rows before the work multiplies.
-        files.repartition(task_slots(files.sparkSession), "file_id")
+        files.repartition("file_id")
         .withColumn("lines", F.split("csv_text", r"\r?\n"))
         .withColumn(
             "names",

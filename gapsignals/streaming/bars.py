@@ -19,7 +19,7 @@ from gapsignals.functions.gaps import BAR_GAP_THRESHOLD_PCT
 from gapsignals.operators.bar_gaps import with_rounded_gap
 from gapsignals.operators.ema import with_ema
 from gapsignals.operators.fills import fill_outcomes
-from gapsignals.operators.ingest import high_water_marks
+from gapsignals.operators.ingest import high_water_marks, marks_before_loads
 from gapsignals.operators.series import Series
 from gapsignals.operators.skew import lookup_join, newest
 from gapsignals.sources.schemas import BAR_EMA, BAR_KEY, GAP_EXITS, LAST_EMA, LOAD_KEY, RECENT_BARS

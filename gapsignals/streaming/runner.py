@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gapsignals.operators.skew import task_slots
 from gapsignals.sources.files import Folder
 from gapsignals.sources.schemas import Layout
 from gapsignals.sources.scratch import checkpoint, scratch_folder
 
-# A replay comes in at least this many deliveries, and in more where a task's state would otherwise
-# have to hold more rows than this.
+# A replay comes in at least this many deliveries. A job's state may have to hold a whole delivery
+# in memory, so a large replay comes in as many more as the cluster's size calls for.
 MIN_DELIVERIES = 3
-MAX_DELIVERY_ROWS_PER_TASK = 1_000_000
+DELIVERY_ROWS_PER_CORE = 1_000_000
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -30,15 +30,29 @@ def read_stream(spark: SparkSession, path: str, layout: Layout, **options: str)
     return reader.parquet(path)
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Set the number for the streams started within; each keeps a copy of the settings."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @dataclass(frozen=True)
 class Runner:
     """Where a job keeps its progress, and how often it looks for new rows.
 
-    Without an `interval`, such as "1 minute", a job handles what has arrived and stops.
+    Without an `interval`, such as "1 minute", a job handles what has arrived and stops. Spark never
+    coalesces the `partitions` of a stream's state; by default they are the session's.
     """
 
     progress_dir: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(
         self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
@@ -50,13 +64,14 @@ class Runner:
             handle(batch, f"{stream_id}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(handle_labelled)
-            .option("checkpointLocation", f"{self.progress_dir}/{name}")
-            .trigger(**trigger)
-            .start()
-        )
+        with _shuffle_partitions(stream.sparkSession, self.partitions):
+            return (
+                stream.writeStream.outputMode(mode)
+                .foreachBatch(handle_labelled)
+                .option("checkpointLocation", f"{self.progress_dir}/{name}")
+                .trigger(**trigger)
+                .start()
+            )
 
 
 def consumed(batch: DataFrame) -> DataFrame:
@@ -82,11 +97,12 @@ def run(job: StreamJob, stream: DataFrame, runner: Runner) -> None:
             query.stop()
 
 
-def _delivery_ends(rows: DataFrame, arrival: str, deliveries: int) -> list[int]:
-    """The arrival times, in epoch microseconds, that cut rows into parts of similar size."""
-    fractions = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = F.percentile_approx(F.unix_micros(arrival), fractions, 20 * deliveries)
-    return (rows.agg(ends).first()[0] or [])[:-1]
+def _delivery(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+    """A row's part, from 0, when the rows are cut by arrival time into parts of similar size."""
+    micros = F.unix_micros(arrival)
+    fractions = [part / deliveries for part in range(1, deliveries)]
+    ends = rows.agg(F.percentile_approx(micros, fractions, 20 * deliveries)).first()[0] or [0]
+    return F.size(F.filter(F.lit(ends), lambda end: end < micros))
 
 
 def replay(job: StreamJob, rows: DataFrame, layout: Layout, arrival: str) -> None:
@@ -95,15 +111,13 @@ def replay(job: StreamJob, rows: DataFrame, layout: Layout, arrival: str) -> Non
     The rows come in deliveries of similar size, and the job resumes from its checkpoint for each.
     """
     spark = rows.sparkSession
-    most_rows = MAX_DELIVERY_ROWS_PER_TASK * task_slots(spark)
-    deliveries = max(MIN_DELIVERIES, math.ceil(rows.count() / most_rows))
-    ends = _delivery_ends(rows, arrival, deliveries)
-    delivery = " + ".join(f"int(unix_micros({arrival}) > {end})" for end in ends) or "0"
+    cores = spark.sparkContext.defaultParallelism
+    deliveries = max(MIN_DELIVERIES, math.ceil(rows.count() / (DELIVERY_ROWS_PER_CORE * cores)))
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    numbered = layout.conform(rows).withColumn("delivery", F.expr(delivery))
+    numbered = layout.conform(rows).withColumn("delivery", _delivery(rows, arrival, deliveries))
     numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
     stream = read_stream(spark, folder.create("inbox"), layout)
     for number in range(deliveries):
         if folder.find(f"waiting/delivery={number}"):
             folder.rename(f"waiting/delivery={number}", f"inbox/{number}")
-            run(job, stream, Runner(f"{folder.path}/progress"))
+            run(job, stream, Runner(f"{folder.path}/progress", partitions=cores))

@@ -33,6 +33,16 @@ def test_the_daily_run_leaves_tables_to_scan_and_to_share(spark, odd_dir, tmp_pa
     assert shared.count() == defined_rows("loaded_bronze", odd_dir).num_rows
 
 
+def test_a_refresh_takes_in_corrections_and_keeps_its_folder_to_itself(spark, odd_dir, tmp_path):
+    tables = f"--tables={tmp_path}/tables"
+    inputs = f"--feed={odd_dir}/feed_bars.parquet", f"--history={odd_dir}/bronze_bars.parquet"
+    main(["refresh", tables, *inputs, f"--output={tmp_path}/calls"])
+    calls = defined_rows("scan_signals_over_merged_bronze", odd_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/calls"), calls)
+    with pytest.raises(SystemExit, match="kept by refreshes"):
+        main(["daily-run", tables, "--run-id=2025-11-26", *inputs])
+
+
 def test_a_stream_handles_its_inbox_and_stops(spark, odd_dir, tmp_path):
     tables = f"--tables={tmp_path}/tables"
     spark.read.parquet(f"{odd_dir}/trade_ticks.parquet").write.parquet(f"{tmp_path}/inbox")

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from gapsignals.jobs import bronze as loads
 from gapsignals.jobs import maintenance
 from gapsignals.jobs.daily_run import DailyRun, StageError
-from gapsignals.jobs.layers import IncrementalGold, IncrementalSilver
+from gapsignals.jobs.layers import IncrementalGold, IncrementalSilver, merge_feed
 from gapsignals.plans.layers import read_bars, read_bronze
 from gapsignals.sources import schemas
 from gapsignals.sources.inputs import read_input
@@ -120,9 +120,9 @@ class TestRefresh:
         tables = IncrementalSilver.stored_in(folder)
         tables.rebuild(bronze.read())
         with crashing(schemas.DAY_INDEX.name), pytest.raises(Crash):
-            tables.merge_feed(feed, bronze)
-        tables.merge_feed(feed, bronze)
-        assert tables.merge_feed(feed, bronze).isEmpty()
+            merge_feed(feed, bronze, tables)
+        merge_feed(feed, bronze, tables)
+        assert merge_feed(feed, bronze, tables).isEmpty()
         rebuilt = defined_rows("silver_indicators_over_merged_bronze", odd_dir)
         assert_same_rows(tables.silver.read(), rebuilt)
 
@@ -130,9 +130,9 @@ class TestRefresh:
         tables = IncrementalGold.stored_in(folder, read_bronze(spark, odd_dir))
         tables.rebuild()
         with crashing(GOLD.name), pytest.raises(Crash):
-            tables.merge_feed(feed)
-        tables.merge_feed(feed)
-        assert tables.merge_feed(feed).isEmpty()
+            merge_feed(feed, tables.bronze, tables)
+        merge_feed(feed, tables.bronze, tables)
+        assert merge_feed(feed, tables.bronze, tables).isEmpty()
         rebuilt = defined_rows("gold_gap_signals_over_merged_bronze", odd_dir)
         assert_same_rows(tables.gold.read(), rebuilt)
 
@@ -140,5 +140,5 @@ class TestRefresh:
         days = (bar(f"2026-01-0{day} 12:00", day) for day in (5, 6, 7))
         tables = IncrementalGold.stored_in(folder, bronze_of(spark, *days))
         tables.rebuild()
-        tables.merge_feed(feed_of(spark, bar("2026-01-05 12:00", None)))
+        merge_feed(feed_of(spark, bar("2026-01-05 12:00", None)), tables.bronze, tables)
         assert values(tables.gold.read(), "pre_market_open", "sma_20_daily") == [(7, 6)]

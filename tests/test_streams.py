@@ -129,8 +129,17 @@ def test_a_large_replay_comes_in_more_deliveries(spark, odd_dir, monkeypatch):
         def start(self, stream, progress):
             return [progress.start("count", stream, lambda batch, _: sizes.append(batch.count()))]
 
-    monkeypatch.setattr(runner, "task_slots", lambda _: 1)
-    monkeypatch.setattr(runner, "MAX_DELIVERY_ROWS_PER_TASK", ticks.count() // 5 + 1)
+    rows_per_core = ticks.count() / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(runner, "DELIVERY_ROWS_PER_CORE", rows_per_core / 4.5)
     runner.replay(Counter(), ticks, TICKS, "reported_at")
     assert len(sizes) == 5
     assert sum(sizes) == ticks.count()
+
+
+def test_a_stream_gets_its_own_partitions(spark, odd_dir, tmp_path):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    stream = runner.read_stream(spark, odd_dir, TICKS, pathGlobFilter="trade_ticks.parquet")
+    runner.Runner(str(tmp_path), partitions=3).start(
+        "look", stream, lambda batch, _: seen.append(batch.sparkSession.conf.get(setting))
+    ).awaitTermination()
+    assert (seen, spark.conf.get(setting)) == (["3"], "8")
