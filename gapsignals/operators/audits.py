@@ -12,7 +12,7 @@ from gapsignals.operators.ingest import marks_before_loads
 from gapsignals.operators.skew import lookup_join, newest
 from gapsignals.operators.trades import IS_USABLE, trade_series
 from gapsignals.sources.inputs import TimeSpan
-from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, BRONZE, LOAD_KEY
+from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, BRONZE, LOAD_KEY, PRICES
 
 # A trade is out of range beyond these multiples of its bar's low and high.
 RANGE_TOLERANCE = (0.999, 1.001)
@@ -31,25 +31,31 @@ _LONGEST_DAY = 25 * HOUR
 
 
 def price_spikes(bronze: DataFrame, min_pct: float = MIN_SPIKE_PCT) -> DataFrame:
-    """Closes that lie far above, or far below, both the close before and the close after them.
+    """Prices that lie far above, or far below, the closes of both the bar before and the one after.
 
-    Such a bar can pass every validation rule and still raise a false gap. `spike_pct` is the
-    distance from the nearer of the two.
+    Such a high or low passes every validation rule, yet makes a gap look filled. `spike_pct` is the
+    distance from the nearer of the two closes.
     """
     segments = bar_series(bronze).segments(lookback=2)
     in_order = segments.window()
+    each_price = ", ".join(f"'{price}', middle.{price}" for price in PRICES)
     lower, upper = "least(close_before, close_after)", "greatest(close_before, close_after)"
-    nearer = f"least(greatest(close_price, {lower}), {upper})"
     return (
         # Segments look only backwards, so each bar judges the one before it.
         segments.with_columns(
-            middle=F.lag(F.struct("bar_time", "close_price")).over(in_order),
+            middle=F.lag(F.struct("bar_time", *PRICES)).over(in_order),
             close_before=F.lag("close_price", 2).over(in_order),
         )
         .result()
-        .selectExpr("symbol", "middle.*", "close_before", "close_price AS close_after")
-        .where("close_before > 0 AND close_price > 0 AND close_after > 0")
-        .withColumn("spike_pct", pct_change("close_price", nearer))
+        .selectExpr(
+            "symbol",
+            "middle.bar_time",
+            f"stack({len(PRICES)}, {each_price}) AS (price_column, price)",
+            "close_before",
+            "close_price AS close_after",
+        )
+        .where("close_before > 0 AND price > 0 AND close_after > 0")
+        .withColumn("spike_pct", pct_change("price", f"least(greatest(price, {lower}), {upper})"))
         .where(F.abs("spike_pct") > min_pct)
     )
 

@@ -71,8 +71,8 @@ def is_large_gap(threshold_pct: float = BAR_GAP_THRESHOLD_PCT) -> Column:
     return F.expr(f"abs(gap_pct) > {threshold_pct}")
 
 
-def gaps_at(gaps: DataFrame, clock: int = PREMARKET_OPEN) -> DataFrame:
-    """The bars that start at exactly one New York clock time, in summer as in winter."""
+def gaps_at(gaps: DataFrame, clock: int | Column = PREMARKET_OPEN) -> DataFrame:
+    """The bars that start at exactly a New York clock time. A column lets it vary by date."""
     return gaps.where(market_clock("bar_time") == clock)
 
 

@@ -23,7 +23,6 @@ from gapsignals.functions.numeric import share_pct
 from gapsignals.operators.bar_gaps import gap_direction, is_large_gap
 from gapsignals.operators.daily import chosen_with_averages
 from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, OUTCOME_REPORT
-from gapsignals.sources.scratch import checkpoint
 
 SWEEP_THRESHOLDS_PCT = (0.5, 1.0, 2.0, 5.0)
 SWEEP_HOLD_MINUTES = (15, 30, 60, 120)
@@ -78,9 +77,11 @@ def fill_results(
     """Each gap's outcome, and the share of the symbol's gaps that ended the same way."""
     columns = [*BAR_KEY, "gap_time", "gap_pct", "exit_price", "pct_of_gap_filled", "result"]
     outcomes = fill_outcomes(gaps, threshold_pct, hold)
-    outcomes = outcomes.withColumn("gap_time", wall_time("bar_time"))
-    shared = _with_category_percentage(checkpoint(outcomes.select(*columns)))
-    return shared.select(*columns, "category_percentage")
+    outcomes = outcomes.withColumn("gap_time", wall_time("bar_time")).select(*columns)
+    # The rows are unique already. With `distinct`, counting them needs the same columns as listing
+    # them, so both read one shuffle and the windows run once, while the result can still be a view.
+    shared = outcomes.repartition(*BAR_KEY).distinct()
+    return _with_category_percentage(shared).select(*columns, "category_percentage")
 
 
 def outcome_report(gaps: DataFrame) -> DataFrame:

@@ -71,10 +71,11 @@ class Segments:
             return self.with_columns(**{n: F.sum(term).over(so_far) for n, term in terms.items()})
         is_home = F.expr("_segment = _home")
         local = {name: F.sum(F.when(is_home, term)).over(so_far) for name, term in terms.items()}
-        totals = {name: add_known(name, f"_carried.{name}") for name in terms}
+        continues = " AND ".join(f"_carried.{name} = {name}" for name in self.period) or "true"
+        totals = {n: add_known(n, f"IF({continues}, _carried.{n}, NULL)") for n in terms}
         # At most one row per segment: only a segment's first period can have begun earlier.
         carries = F.broadcast(self._sums_before_segment(terms))
-        rows = self.rows.join(carries, [*self._partition, *self.period], "left")
+        rows = self.rows.join(carries, self._partition, "left")
         return replace(self, rows=rows.withColumns(local).withColumns(totals).drop("_carried"))
 
     def result(self) -> DataFrame:
@@ -88,9 +89,9 @@ class Segments:
         totals = parts.agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         in_order = Window.partitionBy("symbol", *self.period).orderBy("_segment")
         before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*(F.sum(name).over(before).alias(name) for name in terms))
-        continued = F.when(F.row_number().over(in_order) > 1, carried)
-        return totals.withColumn("_carried", continued).drop(*terms).where("_carried IS NOT NULL")
+        carried = F.struct(*self.period, *(F.sum(name).over(before).alias(name) for name in terms))
+        continued = F.when(F.row_number().over(in_order) > 1, carried).alias("_carried")
+        return totals.select(*self._partition, continued).where("_carried IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -130,8 +131,10 @@ class Series:
         leading = list(period or ())
         if not self._hot.row_counts:
             if lookback == 0:
-                return Segments(self.unique(**period or {}), self.order, leading)
-            return Segments(self._last_versions(stored, ["symbol"], leading), self.order, leading)
+                rows = self._last_versions(stored, ["symbol", *leading])
+            else:
+                rows = self._last_versions(stored, ["symbol"], leading)
+            return Segments(rows, self.order, leading)
         hot = self._placed(self.stored.where(self._is_hot), lookback, counted)
         hot = hot.withColumns(period) if period else hot
         copies = hot.withColumn("_segment", F.expr("explode(sequence(_home, _reach))"))

@@ -58,7 +58,7 @@ def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single closes more than 10 percent beyond both neighbours, which are likely bad prints."""
+    """Prices more than 10 percent beyond both neighbouring closes, which are likely bad prints."""
     return audits.price_spikes(read_bronze(spark, data_dir))
 
 

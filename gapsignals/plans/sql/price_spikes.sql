@@ -1,12 +1,16 @@
 -- uses: bars
-SELECT symbol, bar_time, close_price,
-    lag(close_price) OVER in_order AS close_before, lead(close_price) OVER in_order AS close_after,
+WITH neighbours AS (
+    SELECT *, lag(close_price) OVER in_order AS close_before,
+        lead(close_price) OVER in_order AS close_after
+    FROM bars
+    WINDOW in_order AS (PARTITION BY symbol ORDER BY bar_time)
+)
+SELECT symbol, bar_time, price_column, price, close_before, close_after,
     CASE
-        WHEN close_price > close_before AND close_price > close_after THEN least(
-            (close_price - close_before) / close_before, (close_price - close_after) / close_after)
-        WHEN close_price < close_before AND close_price < close_after THEN greatest(
-            (close_price - close_before) / close_before, (close_price - close_after) / close_after)
+        WHEN price > close_before AND price > close_after THEN
+            least((price - close_before) / close_before, (price - close_after) / close_after)
+        WHEN price < close_before AND price < close_after THEN
+            greatest((price - close_before) / close_before, (price - close_after) / close_after)
     END * 100 AS spike_pct
-FROM bars
-WINDOW in_order AS (PARTITION BY symbol ORDER BY bar_time)
-QUALIFY close_before > 0 AND close_price > 0 AND close_after > 0 AND abs(spike_pct) > 10
+FROM neighbours UNPIVOT (price FOR price_column IN (open_price, high_price, low_price, close_price))
+WHERE close_before > 0 AND price > 0 AND close_after > 0 AND abs(spike_pct) > 10

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ DELIVERY_ROWS_PER_CORE = 1_000_000
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+_SETTING_LOCK = threading.Lock()
+
 
 def read_stream(spark: SparkSession, path: str, layout: Layout, **options: str) -> DataFrame:
     """The Parquet files that appear in or below a folder, as a stream with a declared schema."""
@@ -34,12 +37,13 @@ def read_stream(spark: SparkSession, path: str, layout: Layout, **options: str)
 def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """Set the number for the streams started within; each keeps a copy of the settings."""
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _SETTING_LOCK:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, count or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
 
 
 @dataclass(frozen=True)

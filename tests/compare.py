@@ -26,7 +26,8 @@ def defined_rows(name: str, data_dir: str) -> pa.Table:
     return run_sql(sql_definition(name), data_dir)
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
     return table.sort_by([(name, "ascending") for name in exact])
 
@@ -38,10 +39,9 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, plain(field.type)) for field in table.schema]
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order. Only doubles may differ, by rounding noise."""
-    got = _in_order(actual.toArrow())
-    wanted = _in_order(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    got, wanted = _in_order(actual), _in_order(expected)
     assert _types(got) == _types(wanted)
     assert got.num_rows == wanted.num_rows
     for name in got.column_names:

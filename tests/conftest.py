@@ -42,8 +42,10 @@ def odd_dir(tmp_path_factory):
     return write_odd_market(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture
-def large_scale(monkeypatch):
+@pytest.fixture(scope="class")
+def large_scale():
     """Treat small tables like large ones: split hot symbols and broadcast next to nothing."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 50)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    with pytest.MonkeyPatch.context() as limits:
+        limits.setattr(skew, "MIN_HOT_ROWS", 50)
+        limits.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+        yield

@@ -102,6 +102,15 @@ def test_gap_sizes_condense_the_bars_before_any_shuffle(spark, sample_dir, capsy
     assert "volume" not in first_stage
 
 
-@pytest.mark.parametrize("name", ["rolling_20_days", "relative_volume", "gap_time_to_fill"])
+def test_hot_trades_are_combined_once_for_frames_and_running_sums(
+    spark, odd_dir, capsys, large_scale
+):
+    plan = executed_plan(QUERIES["tick_rolling_indicators"](spark, odd_dir), capsys)
+    assert re.search(r"ReusedExchange .* hashpartitioning\(", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["rolling_20_days", "relative_volume", "gap_time_to_fill", "gap_fill_results"]
+)
 def test_bars_that_are_read_twice_are_shuffled_once(spark, sample_dir, capsys, name):
     assert "ReusedExchange" in executed_plan(QUERIES[name](spark, sample_dir), capsys)
