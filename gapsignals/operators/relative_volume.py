@@ -1,10 +1,8 @@
 """A day's volume so far against what the symbol usually has traded by that clock time.
 
-Looking up twenty earlier days for every bar would multiply the data by twenty. Instead the usual
-volume is put together from two parts. Whole hours before the bar's own come from one row per day.
-For the hour under way, the bars of a block of twenty days and of the block before are sorted
-together by clock time, with one running sum for each day of the block. So a bar is handled twice,
-and no task holds more than one clock hour of forty days.
+Looking up twenty earlier days for every bar would multiply the data by twenty. Instead the bars of
+a block of twenty days and of the block before are sorted together by clock time, with one running
+sum for each day of the block. So a bar is handled twice, and no window holds more than forty days.
 """
 
 from __future__ import annotations
@@ -14,42 +12,27 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import HOUR
+from gapsignals.functions.clock import with_market_clock
 from gapsignals.functions.numeric import holds
 from gapsignals.operators.bars import bars_by_day
-from gapsignals.operators.daily import AVERAGE_DAYS, by_date, previous_days
+from gapsignals.operators.daily import AVERAGE_DAYS, by_date
 from gapsignals.sources.schemas import BAR_KEY, DAY_KEY
 
 HIGH_VOLUME_RATIO = Fraction(6, 5)
 
 
-def _whole_hours(bars: DataFrame, days: int) -> DataFrame:
-    """Per day: its number, and the volume before each hour on that day and on those before it."""
-    hours = range(24)
-    hourly = bars.groupBy(*DAY_KEY, "hour").agg(F.sum("shares").alias("shares"))
-    daily = hourly.groupBy(*DAY_KEY).agg(
-        *(F.expr(f"sum(IF(hour < {hour}, shares, 0)) AS before_{hour}") for hour in hours)
-    )
-    earlier = previous_days(days)
-    return daily.select(
-        *DAY_KEY,
-        (F.row_number().over(by_date()) - 1).alias("day_number"),
-        F.expr(f"array({', '.join(f'before_{hour}' for hour in hours)})").alias("own_hours"),
-        F.array(*(F.expr(f"sum(before_{h})").over(earlier) for h in hours)).alias("earlier_hours"),
-    )
-
-
-def _with_earlier_days_in_hour(bars: DataFrame, days: int) -> DataFrame:
-    """Add `earlier_in_hour`: what previous days traded in the bar's hour up to its clock time."""
+def _with_earlier_total(bars: DataFrame, days: int) -> DataFrame:
+    """Add `earlier_total`: what the previous days together traded up to the bar's clock time."""
     own_block = f"day_number div {days}"
     copies = bars.withColumn("block", F.expr(f"explode(array({own_block}, {own_block} + 1))"))
+    copies = copies.where(f"block <= last_day_number div {days}")
     copies = copies.withColumn("place", F.expr(f"int(day_number - block * {days})"))
-    by_clock = Window.partitionBy("symbol", "block", "hour").orderBy("clock")
+    by_clock = Window.partitionBy("symbol", "block").orderBy("clock")
     sums = (
         F.expr(f"sum(IF(place >= {place - days} AND place < {place}, shares, 0))").over(by_clock)
         for place in range(days)
     )
-    return copies.withColumn("earlier_in_hour", F.get(F.array(*sums), "place")).where("place >= 0")
+    return copies.withColumn("earlier_total", F.get(F.array(*sums), "place")).where("place >= 0")
 
 
 def relative_volume(
@@ -59,33 +42,33 @@ def relative_volume(
 
     Null and negative volumes count as 0. The `high_volume` test is made in whole numbers.
     """
-    timed = bars_by_day(bronze).selectExpr(
-        *BAR_KEY,
-        "trading_date",
-        "clock",
-        f"int(clock div {HOUR}) AS hour",
-        "greatest(volume, 0) AS shares",
-    )
-    own_in_hour = F.sum("shares").over(Window.partitionBy(*DAY_KEY, "hour").orderBy("clock"))
-    placed = (
-        timed.join(_whole_hours(timed, days), list(DAY_KEY), "left")
-        .withColumns({name: F.expr(f"{name}[hour]") for name in ("own_hours", "earlier_hours")})
-        .withColumn("volume_so_far", F.col("own_hours") + own_in_hour)
+    dates = with_market_clock(bronze).select(*DAY_KEY).distinct()
+    numbered_dates = dates.withColumns(
+        {
+            "day_number": F.row_number().over(by_date()) - 1,
+            "last_day_number": F.count("*").over(Window.partitionBy("symbol")) - 1,
+        }
     )
-    totals = _with_earlier_days_in_hour(placed, days).selectExpr(
-        *BAR_KEY,
-        "volume_so_far",
-        "earlier_hours + earlier_in_hour AS earlier_total",
-        f"least(day_number, {days}) AS earlier_days",
+    so_far = Window.partitionBy(*DAY_KEY).orderBy("clock")
+    bars = (
+        bars_by_day(bronze)
+        .withColumn("shares", F.expr("greatest(volume, 0)"))
+        .withColumn("volume_so_far", F.sum("shares").over(so_far))
+        .join(numbered_dates, list(DAY_KEY), "left")
     )
     is_high = (
         f"volume_so_far * earlier_days * {high_ratio.denominator}"
         f" > earlier_total * {high_ratio.numerator}"
     )
-    return totals.withColumn("usual_volume", F.try_divide("earlier_total", "earlier_days")).select(
-        *BAR_KEY,
-        "volume_so_far",
-        "usual_volume",
-        F.try_divide("volume_so_far", "usual_volume").alias("volume_ratio"),
-        holds(is_high).alias("high_volume"),
+    return (
+        _with_earlier_total(bars, days)
+        .withColumn("earlier_days", F.expr(f"least(day_number, {days})"))
+        .withColumn("usual_volume", F.try_divide("earlier_total", "earlier_days"))
+        .select(
+            *BAR_KEY,
+            "volume_so_far",
+            "usual_volume",
+            F.try_divide("volume_so_far", "usual_volume").alias("volume_ratio"),
+            holds(is_high).alias("high_volume"),
+        )
     )

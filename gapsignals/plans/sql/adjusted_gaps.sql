@@ -4,7 +4,7 @@ WITH RECURSIVE actions AS (
     FROM corporate_actions
     QUALIFY row_number() OVER (
         PARTITION BY symbol, ex_date ORDER BY published_at DESC, action_id DESC) = 1
-), effective AS (
+), effective AS MATERIALIZED (
     SELECT a.*, trading_date,
         row_number() OVER (PARTITION BY a.symbol, trading_date ORDER BY ex_date) AS step
     FROM actions a ASOF JOIN daily_summary d ON a.symbol = d.symbol AND a.ex_date <= d.trading_date

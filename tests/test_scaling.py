@@ -109,8 +109,11 @@ def test_hot_trades_are_combined_once_for_frames_and_running_sums(
     assert re.search(r"ReusedExchange .* hashpartitioning\(", plan)
 
 
-@pytest.mark.parametrize(
-    "name", ["rolling_20_days", "relative_volume", "gap_time_to_fill", "gap_fill_results"]
-)
+def test_relative_volume_removes_repeated_bars_once(spark, sample_dir, capsys):
+    plan = executed_plan(QUERIES["relative_volume"](spark, sample_dir), capsys)
+    assert plan.count("Window [lead(bar_time") == 1
+
+
+@pytest.mark.parametrize("name", ["rolling_20_days", "gap_time_to_fill", "gap_fill_results"])
 def test_bars_that_are_read_twice_are_shuffled_once(spark, sample_dir, capsys, name):
     assert "ReusedExchange" in executed_plan(QUERIES[name](spark, sample_dir), capsys)
