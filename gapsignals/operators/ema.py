@@ -26,7 +26,10 @@ _DECAY_PER_BLOCK = 100
 
 
 def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments:
-    """Add `ema`, which starts at a symbol's first price and stands still over null prices."""
+    """Add `ema`, which starts at a symbol's first price and stands still over null prices.
+
+    The rows also get a `sequence` number that rises through each symbol's series.
+    """
     if periods < 2:
         raise ValueError("an exponential average needs at least two periods")
     alpha = 2 / (periods + 1)
@@ -35,18 +38,18 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
     segments = series.segments(lookback=block, counted=f"{price} IS NOT NULL")
     so_far, in_block = segments.so_far(), segments.so_far("_block")
     term = f"IF(_seen = 1, 1, {alpha}D) * {price} * _scale"
+    last_full_sum = F.last(F.expr(f"IF(_step = {block}, _sum, NULL)"), ignorenulls=True)
     average = f"_sum / _scale + coalesce(_inherited, 0) * pow({decay}, _step)"
     return (
         segments.with_columns(
-            _seen=F.count(price).over(so_far), _first=F.first(price, ignorenulls=True).over(so_far)
-        )
-        .with_columns(
-            _block=F.expr(f"_seen div {block}"), _step=F.expr(f"pmod(_seen, {block}) + 1")
+            sequence=segments.sequence(),
+            _seen=F.count(price).over(so_far),
+            _first=F.first(price, ignorenulls=True).over(so_far),
         )
+        .with_columns(_block=F.expr(f"_seen div {block}"), _step=F.expr(f"_seen % {block} + 1"))
         .with_columns(_scale=F.expr(f"pow({decay}, {block} - _step)"))
         .with_columns(_sum=F.expr(f"sum({term})").over(in_block))
-        .with_columns(_sum_before=F.lag("_sum").over(segments.window("_block")))
-        .with_columns(_inherited=F.first("_sum_before").over(in_block))
+        .with_columns(_inherited=last_full_sum.over(so_far))
         .with_columns(ema=F.expr(f"IF(_seen = 1, _first, {average})"))
     )
 
@@ -65,14 +68,10 @@ def trade_ema(ticks: DataFrame, periods: int = EMA_PERIODS) -> DataFrame:
         .groupBy("symbol", floor_time("trade_time").alias("bar_time"))
         .agg(
             F.count("*").alias("trades"),
-            F.expr("max(struct(trade_time, trade_id, price, ema))").alias("last"),
+            F.max_by("price", "sequence").alias("last_price"),
+            F.max_by("ema", "sequence").alias(f"ema_{periods}"),
         )
     )
     # The calendar bounds a symbol's intervals, however many trades they hold.
-    so_far = Window.partitionBy("symbol").orderBy("bar_time")
-    return intervals.select(
-        *BAR_KEY,
-        F.sum("trades").over(so_far).alias("trades_so_far"),
-        F.col("last.price").alias("last_price"),
-        F.col("last.ema").alias(f"ema_{periods}"),
-    )
+    so_far = F.sum("trades").over(Window.partitionBy("symbol").orderBy("bar_time"))
+    return intervals.select(*BAR_KEY, so_far.alias("trades_so_far"), "last_price", f"ema_{periods}")

@@ -4,7 +4,10 @@ A window partitioned by symbol puts a symbol's whole history into one task. That
 plan for ordinary symbols: one shuffle and one sort both remove repeats and feed every window.
 Hot symbols take another way. Their repeats are removed before any shuffle, and their series is cut
 into segments of similar size. Each segment also gets copies of the rows just before it, so that
-its trailing frames are complete; the copies are dropped afterwards.
+its trailing frames are complete; the copies are dropped afterwards. Callers need not care:
+
+    segments = Series(bronze, ["bar_time"], version=["load_time"]).segments(lookback=19)
+    means = segments.with_columns(mean=F.avg("close_price").over(segments.trailing(20))).result()
 """
 
 from __future__ import annotations
@@ -17,15 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapsignals.functions.numeric import add_known
+from gapsignals.operators.cuts import Cutter
 from gapsignals.operators.skew import HotSymbols, hot_symbols, newest
 
-# Segments are hashed to tasks, and several small ones per task even out better than one large one.
-SEGMENTS_PER_TASK = 4
-
-# Cuts are chosen among landmark rows. More landmarks give more even segments and fewer copies.
-MIN_LANDMARKS_PER_SEGMENT = 128
-LANDMARKS_PER_LOOKBACK_ROW = 8
-
 
 @dataclass(frozen=True)
 class Segments:
@@ -61,6 +58,11 @@ class Segments:
         window = Window.partitionBy(*self._partition, *within).orderBy(*map(F.desc, self.order))
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
+    def sequence(self) -> Column:
+        """A number that rises through a symbol's series, with leaps between segments."""
+        place = F.row_number().over(self.window()).cast("bigint")
+        return place if self.hot_rows is None else place + F.expr("shiftleft(bigint(_segment), 32)")
+
     def with_columns(self, **columns: Column) -> Segments:
         return replace(self, rows=self.rows.withColumns(columns))
 
@@ -94,6 +96,10 @@ class Segments:
         return totals.select(*self._partition, continued).where("_carried IS NOT NULL")
 
 
+def _with_period(rows: DataFrame, period: Mapping[str, Column] | None) -> DataFrame:
+    return rows.withColumns(period) if period else rows
+
+
 @dataclass(frozen=True)
 class Series:
     """Stored rows of many symbols, identified and ordered within a symbol by the `order` columns.
@@ -113,7 +119,7 @@ class Series:
 
         Grouping or joining the result by symbol and period reuses the shuffle that this takes.
         """
-        stored = self.stored.withColumns(period) if period else self.stored
+        stored = _with_period(self.stored, period)
         if self.version is None or not self._hot.row_counts:
             return self._last_versions(stored, ["symbol", *period])
         usual = self._last_versions(stored.where(~self._is_hot), ["symbol", *period])
@@ -127,7 +133,7 @@ class Series:
         Every row can see the `lookback` rows before it that meet the SQL condition `counted`.
         `period` names a column, such as the date, at whose changes running sums start again.
         """
-        stored = self.stored.withColumns(period) if period else self.stored
+        stored = _with_period(self.stored, period)
         leading = list(period or ())
         if not self._hot.row_counts:
             if lookback == 0:
@@ -135,8 +141,7 @@ class Series:
             else:
                 rows = self._last_versions(stored, ["symbol"], leading)
             return Segments(rows, self.order, leading)
-        hot = self._placed(self.stored.where(self._is_hot), lookback, counted)
-        hot = hot.withColumns(period) if period else hot
+        hot = _with_period(self._placed_hot_rows(lookback, counted), period)
         copies = hot.withColumn("_segment", F.expr("explode(sequence(_home, _reach))"))
         usual = stored.where(~self._is_hot).selectExpr("*", "0 AS _home", "0 AS _segment")
         rows = usual.unionByName(copies.drop("_reach"))
@@ -151,6 +156,11 @@ class Series:
     def _is_hot(self) -> Column:
         return F.col("symbol").isin(list(self._hot.row_counts))
 
+    def _placed_hot_rows(self, lookback: int, counted: str) -> DataFrame:
+        rows, cutter = self.stored.where(self._is_hot), Cutter(self._hot, self.order, lookback)
+        landmarks = self._combined(rows.where(cutter.is_landmark())).where(counted)
+        return cutter.place(self._combined(rows), landmarks)
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         """Remove repeats without gathering a symbol's rows."""
         if self.version is None:
@@ -170,43 +180,3 @@ class Series:
         for column in self.order:
             repeats &= F.lead(column).over(window).eqNullSafe(F.col(column))
         return rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
-
-    def _placed(self, hot: DataFrame, lookback: int, counted: str) -> DataFrame:
-        """Give each hot row its `_home` segment, and as `_reach` the last one that looks at it."""
-        segment_rows = max(1, self._hot.fair_share // SEGMENTS_PER_TASK)
-        # A few cuts per task slot in all, whatever the size of the data.
-        cuts = F.broadcast(self._cuts(hot, segment_rows, lookback, counted))
-        rows = self._combined(hot).join(cuts, "symbol", "left")
-        rows = rows.selectExpr("*", f"struct({', '.join(self.order)}) AS _position", "0 AS _home")
-        most_cuts = 2 * max(self._hot.row_counts.values()) // segment_rows
-        # A binary search among the starts, unrolled so that it stays in generated code.
-        for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-            is_beyond = f"get(_starts, _home + {step - 1}) <= _position"
-            rows = rows.withColumn("_home", F.expr(f"_home | IF({is_beyond}, {step}, 0)"))
-        reach = F.expr("_home + IF(get(_lead_ins, _home) <= _position, 1, 0)")
-        return rows.withColumn("_reach", reach).drop("_starts", "_lead_ins", "_position")
-
-    def _cuts(self, hot: DataFrame, segment_rows: int, lookback: int, counted: str) -> DataFrame:
-        """Per hot symbol, where its segments start and where the rows they look back at start.
-
-        Landmarks are picked by a hash of their position, so the cuts follow the density of the
-        rows and come out the same when a lost task is run again. Landmarks are rows themselves,
-        so going back `lookback` landmarks goes back at least that many rows.
-        """
-        per_segment = max(MIN_LANDMARKS_PER_SEGMENT, LANDMARKS_PER_LOOKBACK_ROW * lookback)
-        columns = ", ".join(self.order)
-        picked = f"xxhash64({columns}) / {2.0**64} + 0.5 <= {per_segment / segment_rows}D"
-        landmarks = self._combined(hot.where(picked)).where(counted)
-        numbered = landmarks.selectExpr(
-            "symbol",
-            f"struct({columns}) AS position",
-            f"row_number() OVER (PARTITION BY symbol ORDER BY {columns}) AS place",
-        )
-
-        def before_each_start(distance: int) -> Column:
-            chosen = f"IF(pmod(place + {distance}, {per_segment}) = 0, position, NULL)"
-            return F.expr(f"sort_array(collect_list({chosen}))")
-
-        return numbered.groupBy("symbol").agg(
-            before_each_start(0).alias("_starts"), before_each_start(lookback).alias("_lead_ins")
-        )

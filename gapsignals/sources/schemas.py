@@ -69,6 +69,9 @@ DAY_KEY = ("symbol", "trading_date")
 FETCH_KEY = ("symbol", "fetched_at")
 LOAD_KEY = ("symbol", "load_time")
 
+# Averages and running sums hardly ever repeat, so Parquet need not build dictionaries for them.
+RARELY_REPEATED = ("sma_20", "vol_ma_20", "vwap_20", "daily_cumulative_vol")
+
 _BAR_ID = {"symbol": "string", "bar_time": "timestamp"}
 _DAY_ID = {"symbol": "string", "trading_date": "date"}
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gapsignals.functions.clock import date_in
 from gapsignals.sources.files import Folder
 from gapsignals.sources.inputs import TimeSpan
-from gapsignals.sources.schemas import Layout
+from gapsignals.sources.schemas import RARELY_REPEATED, Layout
 from gapsignals.sources.scratch import scratch_folder
 
 Check = Callable[[DataFrame], None]
@@ -47,7 +47,9 @@ class Table:
     """
 
     file_format: ClassVar[str] = "parquet"
-    file_options: ClassVar[Mapping[str, str]] = {}
+    file_options: ClassVar[Mapping[str, str]] = {
+        f"parquet.enable.dictionary#{column}": "false" for column in RARELY_REPEATED
+    }
 
     def __init__(
         self, spark: SparkSession, path: str, layout: Layout, base: DataFrame | None = None

@@ -58,7 +58,7 @@ def test_the_exponential_average_starts_at_the_first_close(spark):
 @pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize("periods", [2, 20, 200])
 def test_the_exponential_average_equals_the_recursion(spark, periods):
-    closes = [5, *noisy_closes(10_000), *[None] * 3000, *noisy_closes(10_000)]
+    closes = [5, *noisy_closes(40_000), *[None] * 3000, *noisy_closes(40_000)]
     recursion = pd.Series(closes).ewm(span=periods, adjust=False, ignore_na=True).mean()
     averages = values(bar_ema(series_of(spark, closes), periods), f"ema_{periods}")
     assert averages == pytest.approx(recursion.tolist(), rel=1e-11)

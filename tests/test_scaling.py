@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gapsignals.operators.cuts import Cutter
 from gapsignals.operators.indicators import silver_indicators
 from gapsignals.operators.ranking import number_rows, summarize_with_median
 from gapsignals.operators.series import Series
@@ -51,6 +52,18 @@ class TestHotKeys:
         assert max(sizes) < ROWS / 16
         assert sum(sizes) < 1.1 * skewed.distinct().count()
 
+    def test_a_long_lookback_is_met_with_few_landmarks(self, skewed):
+        rows = Series(skewed, ["time"], version=[]).segments(200, "size IS NOT NULL").rows
+        segments = rows.groupBy("symbol", "_segment").agg(
+            F.expr("count_if(_home = _segment) AS own"),
+            F.expr("count_if(_home < _segment AND size IS NOT NULL) AS lent"),
+        )
+        lent = values(segments.where("_segment > 0 AND own > 0"), "lent")
+        assert len(lent) >= 2
+        assert min(lent) >= 200
+        landmarks = skewed.where(Cutter(hot_symbols(skewed), ["time"], 1559).is_landmark())
+        assert landmarks.distinct().count() < ROWS / 50
+
     def test_windows_over_segments_equal_plain_windows(self, skewed):
         era = F.expr("time div 1000000000")
         segments = Series(skewed, ["time"], version=[]).segments(19, period={"era": era})
