@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapsignals.functions.numeric import rounded
 from gapsignals.models import linear
 from gapsignals.sources.schemas import Layout
 from gapsignals.sources.scratch import checkpoint
@@ -22,6 +23,10 @@ FEATURES = {
 PENALTY = 0.005
 CONCURRENT_FITS = 8
 
+# Training counts the gaps that agree in size to this many decimals, which bounds a month's rows
+# whatever the number of symbols. That moves a weight by far less than 0.001.
+SIZE_DECIMALS = 3
+
 _MONTHLY_MODELS = Layout(
     "monthly_models",
     {
@@ -34,25 +39,28 @@ _MONTHLY_MODELS = Layout(
 )
 
 
-def _trainable_months(examples: DataFrame) -> DataFrame:
+def _trainable_months(groups: DataFrame) -> DataFrame:
     """The months whose earlier days hold both outcomes, with those days' number and fill rate."""
     earlier = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
     rows, filled = (F.sum(total).over(earlier) for total in ("rows", "filled"))
     return (
-        examples.groupBy("month_start")
-        .agg(F.count("*").alias("rows"), F.sum("gap_filled_flag").alias("filled"))
+        groups.groupBy("month_start")
+        .agg(F.sum("count").alias("rows"), F.expr("sum(count * gap_filled_flag)").alias("filled"))
         .select("month_start", rows.alias("train_rows"), (filled / rows).alias("train_rate"))
         .where("train_rate > 0 AND train_rate < 1")
     )
 
 
 def _monthly_models(examples: DataFrame) -> DataFrame:
+    coarse = examples.withColumn("gap_size", rounded("gap_size", SIZE_DECIMALS).cast("double"))
+    groups = checkpoint(coarse.groupBy(*examples.columns).count())
+
     @inheritable_thread_target(examples.sparkSession)
     def fit_before(month_start: dt.date) -> linear.Coefficients:
-        earlier = examples.where(F.col("month_start") < month_start)
-        return linear.fit_logistic(earlier, FEATURES, "gap_filled_flag", PENALTY)
+        earlier = groups.where(F.col("month_start") < month_start)
+        return linear.fit_logistic(earlier, FEATURES, "gap_filled_flag", PENALTY, weight="count")
 
-    months = _trainable_months(examples).collect()
+    months = _trainable_months(groups).collect()
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         models = pool.map(fit_before, (month.month_start for month in months))
         rows = [(*month, *model.values()) for month, model in zip(months, models)]

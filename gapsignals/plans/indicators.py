@@ -82,5 +82,8 @@ def tick_rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's volume-weighted median price and the band with the middle 70 percent of volume."""
+    """Each day's volume-weighted median price and the band with the middle 70 percent of volume.
+
+    `volume` is exact. The three prices are off by less than 0.5 percent of that volume.
+    """
     return trades.price_bands(read_input(spark, data_dir, TICKS))

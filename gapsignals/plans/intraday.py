@@ -78,12 +78,18 @@ def gap_candidate_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of gap sizes by hour of day, for choosing thresholds."""
+    """The distribution of gap sizes by hour of day, for choosing thresholds.
+
+    `gap_count` is exact. `p50`, `p90` and `p99` are off by at most 0.05 percent of the ranks.
+    """
     return gaps.gap_size_quantiles(read_bronze(spark, data_dir))
 
 
 def approx_gapping_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many symbols gapped up or down per day, week and month."""
+    """About how many symbols gapped up or down per day, week and month.
+
+    `gap_bars`, the bars that gap over 1 %, is exact. `symbol_count` is off by about 1 %.
+    """
     return gaps.market_breadth(read_bar_gaps(spark, data_dir))
 
 

@@ -65,5 +65,8 @@ def ticks_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_bars_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the last 60 days as CSV files, newest first, and return them as read back."""
+    """Export the last 60 days as CSV files, newest first, and return them as read back.
+
+    `line_number` orders the rows across all files. No digit, null or odd symbol is lost.
+    """
     return export_recent_bars(read_bronze(spark, data_dir), CsvTable.scratch(spark, BAR_EXPORT))

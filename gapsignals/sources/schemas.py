@@ -138,7 +138,7 @@ MIGRATED_BRONZE = BRONZE.extended("migrated_bars", origin="string")
 
 QUARANTINED_BARS = BRONZE.extended("quarantined_bars", broken_rules="array<string>")
 QUARANTINED_FEED = FEED.extended("quarantined_feed")
-LATE_TRADES = TICKS.extended("late_trades")
+LATE_TRADES = Layout("late_trades", TICKS.types, ("trade_id",), "reported_at")
 QUARANTINED_LINES = Layout(
     "quarantined_lines", {"file_id": "bigint", "line_number": "int", "line": "string"}
 )

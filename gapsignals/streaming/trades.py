@@ -69,8 +69,8 @@ class TradeBars:
         self.bars.append(consumed(trades.groupBy(*BAR_KEY).agg(*bar_measures())), label)
 
     def _keep_late(self, trades: DataFrame, label: str) -> None:
-        unseen = trades.distinct().join(self.late_trades.read(), "trade_id", "anti")
-        self.late_trades.append(unseen, label)
+        seen = self.late_trades.read(TimeSpan.of(trades, "reported_at"))
+        self.late_trades.append(trades.distinct().join(seen, "trade_id", "anti"), label)
 
 
 def _one_trade_sessions(trades: DataFrame) -> DataFrame:
@@ -127,7 +127,9 @@ class SessionBoard:
         seen = self.recent_trades.read()
         trades = ticks.select(*TRADE_COLUMNS).distinct().join(seen, "trade_id", "anti")
         added = checkpoint(_combined_sessions(_one_trade_sessions(trades)))
-        stored = self.board.read().join(added, list(self.board.layout.key), "semi")
+        first_date = added.agg(F.min("trading_date")).first()[0]
+        recent = self.board.read().where(F.col("trading_date") >= first_date)
+        stored = recent.join(added, list(self.board.layout.key), "semi")
         self.board.merge(_combined_sessions(added.unionByName(stored)), label)
         ids = seen.union(ticks.select(*seen.columns))
         newest = TimeSpan.of(ids, "reported_at").last
@@ -158,20 +160,28 @@ class GapAlerts:
         first_arrivals = (
             with_market_clock(ticks.where(IS_USABLE), "trade_time")
             .where(f"clock >= {PREMARKET_OPEN}")
+            # In a stream, the current time is that of the batch, also when it is repeated.
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(*DAY_KEY)
-            .agg(F.expr("min(struct(reported_at, trade_id, trade_time, price))").alias("trade"))
+            .agg(
+                F.expr("min(struct(reported_at, trade_id, trade_time, price))").alias("trade"),
+                F.expr("min(batch_time) = max(batch_time)").alias("is_new_day"),
+            )
+            .where("is_new_day")
             .select(*DAY_KEY, "trade.trade_id", "trade.trade_time", "trade.price")
         )
         return [runner.start("alerts", first_arrivals, self._raise_alerts, "update")]
 
-    def _raise_alerts(self, trades: DataFrame, label: str) -> None:
+    def _raise_alerts(self, batch: DataFrame, label: str) -> None:
+        trades = consumed(batch)
+        if trades.isEmpty():
+            return
         closes = self.days.read().selectExpr(*DAY_KEY, "struct(regular_close) AS day")
         # A trade sorts ahead of its own date's summary, so it sees only earlier dates.
         in_order = Window.partitionBy("symbol").orderBy("trading_date", F.isnotnull("day"))
         last_close = F.last("day", ignorenulls=True).over(in_order)["regular_close"]
         gaps = (
-            consumed(trades)
-            .unionByName(closes, allowMissingColumns=True)
+            trades.unionByName(closes, allowMissingColumns=True)
             .withColumn("prev_regular_close", last_close)
             .withColumns(
                 {

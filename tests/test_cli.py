@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from gapsignals.cli import main
@@ -15,6 +17,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert list(dict(lines)) == list(QUERIES)
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 def test_a_query_is_written_to_a_new_folder(spark, odd_dir, tmp_path):
     main(["query", "daily_vwap", f"--data={odd_dir}", f"--output={tmp_path}/out"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), defined_rows("daily_vwap", odd_dir))
