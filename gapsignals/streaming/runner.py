@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,9 @@ from gapsignals.sources.scratch import checkpoint, scratch_folder
 MIN_DELIVERIES = 3
 DELIVERY_ROWS_PER_CORE = 1_000_000
 
+# A delivery has a file for each core, unless the files would be smaller than this.
+MIN_FILE_ROWS = 30_000
+
 BatchHandler = Callable[[DataFrame, str], object]
 
 _SETTING_LOCK = threading.Lock()
@@ -101,12 +104,17 @@ def run(job: StreamJob, stream: DataFrame, runner: Runner) -> None:
             query.stop()
 
 
-def _delivery(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """A row's part, from 0, when the rows are cut by arrival time into parts of similar size."""
+def _write_deliveries(rows: DataFrame, arrival: str, path: str, cores: int) -> int:
+    """Cut rows by arrival time into folders of similar size, `delivery=N`. Return their number."""
+    total = rows.count()
+    deliveries = max(MIN_DELIVERIES, math.ceil(total / (DELIVERY_ROWS_PER_CORE * cores)))
     micros = F.unix_micros(arrival)
     fractions = [part / deliveries for part in range(1, deliveries)]
     ends = rows.agg(F.percentile_approx(micros, fractions, 20 * deliveries)).first()[0] or [0]
-    return F.size(F.filter(F.lit(ends), lambda end: end < micros))
+    numbered = rows.withColumn("delivery", F.size(F.filter(F.lit(ends), lambda end: end < micros)))
+    file_rows = max(MIN_FILE_ROWS, total // (deliveries * cores))
+    numbered.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(path)
+    return deliveries
 
 
 def replay(job: StreamJob, rows: DataFrame, layout: Layout, arrival: str) -> None:
@@ -116,10 +124,8 @@ def replay(job: StreamJob, rows: DataFrame, layout: Layout, arrival: str) -> Non
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    deliveries = max(MIN_DELIVERIES, math.ceil(rows.count() / (DELIVERY_ROWS_PER_CORE * cores)))
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    numbered = layout.conform(rows).withColumn("delivery", _delivery(rows, arrival, deliveries))
-    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    deliveries = _write_deliveries(layout.conform(rows), arrival, f"{folder.path}/waiting", cores)
     stream = read_stream(spark, folder.create("inbox"), layout)
     for number in range(deliveries):
         if folder.find(f"waiting/delivery={number}"):

@@ -98,6 +98,18 @@ def test_rows_are_numbered_without_holes(spark):
     assert numbered.where("line + id = 500000").count() == 500_000
 
 
+@pytest.mark.usefixtures("large_scale")
+@pytest.mark.parametrize("name", ["tick_rolling_indicators", "gap_candidates", "latest_bar"])
+def test_results_survive_the_loss_of_shuffle_files_and_cached_blocks(spark, odd_dir, name):
+    rows = QUERIES[name](spark, odd_dir)
+    before = rows.toArrow()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(rows, before)
+
+
 def test_silver_takes_one_shuffle_and_one_sort(spark, sample_dir, capsys):
     plan = executed_plan(silver_indicators(read_bronze(spark, sample_dir)), capsys)
     assert shuffles(plan) == ["hashpartitioning(symbol, 8)"]
