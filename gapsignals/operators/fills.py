@@ -22,12 +22,14 @@ from gapsignals.functions.gaps import BAR_GAP_THRESHOLD_PCT, fill_outcome, fill_
 from gapsignals.functions.numeric import share_pct
 from gapsignals.operators.bar_gaps import gap_direction, is_large_gap
 from gapsignals.operators.daily import chosen_with_averages
-from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, OUTCOME_REPORT
+from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, DAY_KEY, OUTCOME_REPORT
 
 SWEEP_THRESHOLDS_PCT = (0.5, 1.0, 2.0, 5.0)
 SWEEP_HOLD_MINUTES = (15, 30, 60, 120)
 CONSISTENT_RATE = Fraction(7, 10)
 
+_SHARE_KEY = (*DAY_KEY, "result")
+
 
 def _exit_bar(hold: int, step: int) -> Column:
     """Whether the symbol has a bar exactly `hold` later, and its close. `step` divides `hold`.
@@ -62,13 +64,16 @@ def fill_outcomes(
 
 
 def _with_category_percentage(outcomes: DataFrame) -> DataFrame:
+    """The shares are a symbol's, but they are joined day by day so that no key is hot."""
+    symbol, category = Window.partitionBy("symbol"), Window.partitionBy("symbol", "result")
     shares = (
-        outcomes.groupBy("symbol", "result")
+        outcomes.groupBy(*_SHARE_KEY)
         .count()
-        .withColumn("total", F.sum("count").over(Window.partitionBy("symbol")))
-        .select("symbol", "result", share_pct("count", "total").alias("category_percentage"))
+        .withColumn("total", F.sum("count").over(symbol))
+        .withColumn("alike", F.sum("count").over(category))
+        .select(*_SHARE_KEY, share_pct("alike", "total").alias("category_percentage"))
     )
-    return outcomes.join(shares, ["symbol", "result"], "left")
+    return outcomes.join(shares, list(_SHARE_KEY), "left")
 
 
 def fill_results(
@@ -76,12 +81,16 @@ def fill_results(
 ) -> DataFrame:
     """Each gap's outcome, and the share of the symbol's gaps that ended the same way."""
     columns = [*BAR_KEY, "gap_time", "gap_pct", "exit_price", "pct_of_gap_filled", "result"]
-    outcomes = fill_outcomes(gaps, threshold_pct, hold)
-    outcomes = outcomes.withColumn("gap_time", wall_time("bar_time")).select(*columns)
-    # The rows are unique already. With `distinct`, counting them needs the same columns as listing
-    # them, so both read one shuffle and the windows run once, while the result can still be a view.
-    shared = outcomes.repartition(*BAR_KEY).distinct()
-    return _with_category_percentage(shared).select(*columns, "category_percentage")
+    outcomes = (
+        fill_outcomes(gaps, threshold_pct, hold)
+        .withColumn("gap_time", wall_time("bar_time"))
+        .select(*columns, date_in("bar_time").alias("trading_date"))
+        # The rows are unique already. With `distinct`, counting them needs the same columns as
+        # listing them. So both read one shuffle, and the windows run only once.
+        .repartition(*_SHARE_KEY)
+        .distinct()
+    )
+    return _with_category_percentage(outcomes).select(*columns, "category_percentage")
 
 
 def outcome_report(gaps: DataFrame) -> DataFrame:
