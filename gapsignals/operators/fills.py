@@ -15,6 +15,7 @@ from gapsignals.functions.clock import (
     IN_REGULAR_HOURS,
     MINUTE,
     PREMARKET_OPEN,
+    date_in,
     wall_time,
     with_market_clock,
 )

@@ -122,7 +122,8 @@ class TestRefresh:
         with crashing(schemas.DAY_INDEX.name), pytest.raises(Crash):
             merge_feed(feed, bronze, tables)
         merge_feed(feed, bronze, tables)
-        assert merge_feed(feed, bronze, tables).isEmpty()
+        [affected_again] = merge_feed(feed, bronze, tables)
+        assert affected_again.isEmpty()
         rebuilt = defined_rows("silver_indicators_over_merged_bronze", odd_dir)
         assert_same_rows(tables.silver.read(), rebuilt)
 
@@ -132,7 +133,8 @@ class TestRefresh:
         with crashing(GOLD.name), pytest.raises(Crash):
             merge_feed(feed, tables.bronze, tables)
         merge_feed(feed, tables.bronze, tables)
-        assert merge_feed(feed, tables.bronze, tables).isEmpty()
+        [affected_again] = merge_feed(feed, tables.bronze, tables)
+        assert affected_again.isEmpty()
         rebuilt = defined_rows("gold_gap_signals_over_merged_bronze", odd_dir)
         assert_same_rows(tables.gold.read(), rebuilt)
 
