@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Bars compress so well that even a small shuffle holds enough window work for all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The default, 100, is too few for one streaming batch, so every batch would be compiled anew.
