@@ -47,9 +47,11 @@ class Ragged:
         return cls(pc.list_flatten(lists).to_numpy(), offsets_of(lengths))
 
     @classmethod
-    def of_bytes(cls, texts: pa.Array) -> Ragged:
+    def of_bytes(cls, texts: pa.Array | pa.ChunkedArray) -> Ragged:
         """The bytes of strings or binaries that are not null, without copying them."""
         texts = texts.cast(pa.large_binary())
+        if isinstance(texts, pa.ChunkedArray):
+            texts = texts.combine_chunks()
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
@@ -94,6 +96,13 @@ def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def scramble(hashes: np.ndarray) -> np.ndarray:
+    """Mix 64-bit values one to one, with the shifts and multipliers of SplitMix64."""
+    hashes = (hashes ^ hashes >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = (hashes ^ hashes >> 27) * np.uint64(0x94D049BB133111EB)
+    return hashes ^ hashes >> 31
+
+
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Split at ASCII white space. Return each text's word numbers, and the distinct words."""
     parts = pc.ascii_split_whitespace(texts)

@@ -72,6 +72,7 @@ class Codec:
         self.table = MergeTable(tokens, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         self.size = len(tokens)
         self._spellings = pa.array([*tokens, b""], pa.large_binary())
+        self._word_stops = bytes(set(b".,\n") - set("".join(self.special_ids).encode()))
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -83,11 +84,13 @@ class Codec:
         return [word for word, _ in _LIBRARY_WORDS.pre_tokenize_str(chunk)]
 
     def _words_and_special_tokens(self, chunk: str) -> list[str]:
-        parts = enumerate(self._special.split(chunk))
-        return [w for odd, part in parts for w in ([part] if odd % 2 else self._ordinary_words(part))]
+        words = []
+        for place, part in enumerate(self._special.split(chunk)):
+            words += [part] if place % 2 else self._ordinary_words(part)
+        return words
 
     def encode(self, texts: pa.Array, special_tokens: bool = True) -> Ragged:
-        numbers, chunks = split_chunks(texts)
+        numbers, chunks = split_chunks(texts, self._word_stops)
         names = self.special_ids if special_tokens else ()
         present = [name for name in names if pc.any(pc.match_substring(chunks, name)).as_py()]
         split = self._words_and_special_tokens if present else self._ordinary_words

@@ -26,6 +26,8 @@ from gapsignals.llm.batches import (
     Columns,
     Ragged,
     factorize,
+    offsets_of,
+    scramble,
     split_words,
     whole_text,
     with_computed_columns,
@@ -44,6 +46,9 @@ MEASURES = """
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
+# The tokeniser's regex stack overflows on a million blanks, so it takes such a run in parts.
+_WORDS = WORD_PATTERN.replace(r"\s+(?!\S)", r"\s{1,65536}(?!\S)")
+
 
 @dataclass(frozen=True)
 class Band:
@@ -86,7 +91,19 @@ class _Vocabularies:
     def byte_level(self) -> tiktoken.Encoding:
         lines = (line.rpartition(b" ") for line in self._ranks.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
-        return tiktoken.Encoding("", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        spellings = self.byte_level.decode_tokens_bytes(range(self.byte_level.n_vocab))
+        return np.fromiter(map(len, spellings), np.int64)
+
+    def tokens(self, chunks: pa.Array) -> Ragged:
+        """Tokenise chunks in one call. Each must start with a space and not end in white space."""
+        spelt = Ragged.of_bytes(chunks)
+        joined = spelt.values.tobytes().decode()
+        ids = np.array(self.byte_level.encode_ordinary(joined), np.int32)
+        return Ragged(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), spelt.offsets))
 
     @cached_property
     def pieces(self) -> sentencepiece.SentencePieceProcessor:
@@ -104,6 +121,12 @@ def _repeated_words(words: Ragged, n_distinct: int) -> np.ndarray:
     """Per text, the number of words inside three-word windows that occur in it more than once."""
     text = words.row_numbers()
     starts = np.flatnonzero(text[:-2] == text[2:])
+    # Most windows are alone in their hash slot. Only the others are compared word by word.
+    hashes = text[starts].astype(np.uint64)
+    for step in range(3):
+        hashes = scramble(hashes) + words.values[starts + step].astype(np.uint64)
+    slots = (hashes % np.uint64(4 * len(starts) + 1)).astype(np.int64)
+    starts = starts[np.bincount(slots)[slots] > 1]
     windows = text[starts]
     for step in range(3):
         windows, _ = factorize(windows.astype(np.int64) * n_distinct + words.values[starts + step])
@@ -132,18 +155,20 @@ def _word_measures(texts: pa.Array) -> Columns:
 
 def _main_scripts(texts: Ragged, chunks: pa.Array) -> np.ndarray:
     """The script whose words hold most of each text. A mixed word counts for the later script."""
-    script = np.full(len(chunks), -1)
-    for number, name in enumerate(_SCRIPTS):
-        script[np.asarray(pc.match_substring_regex(chunks, rf"\p{{{name}}}"))] = number
-    weights = (pc.utf8_length(chunks).to_numpy() * (script >= 0))[texts.values]
+
+    def holding(pattern: str, among: np.ndarray) -> np.ndarray:
+        return among[np.asarray(pc.match_substring_regex(chunks.take(among), pattern))]
+
     names = np.array(["Other", *_SCRIPTS])
-    cells = texts.row_numbers() * len(names) + script[texts.values] + 1
-    shares = np.bincount(cells, weights, len(texts) * len(names)).reshape(-1, len(names))
-    unlisted = np.flatnonzero(script < 0)
-    letters = np.zeros(len(chunks), np.int64)
-    letters[unlisted] = pc.count_substring_regex(chunks.take(unlisted), r"\pL").to_numpy()
-    shares[:, 0] = texts.sums(letters[texts.values])
-    return names[shares.argmax(axis=1)]
+    worded = holding(r"\pL", np.arange(len(chunks)))
+    foreign = holding(r"[^\PL\p{Latin}]", worded)
+    script, weights = np.full(len(chunks), 1 + _SCRIPTS.index("Latin")), np.zeros(len(chunks))
+    script[foreign], weights[worded] = 0, pc.utf8_length(chunks).to_numpy()[worded]
+    for number, name in enumerate(_SCRIPTS, start=1):
+        script[holding(rf"\p{{{name}}}", foreign)] = number
+    cells = texts.row_numbers() * len(names) + script[texts.values]
+    shares = np.bincount(cells, weights[texts.values], len(texts) * len(names))
+    return names[shares.reshape(-1, len(names)).argmax(axis=1)]
 
 
 def _ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
@@ -169,15 +194,14 @@ def _entropies(tokens: Ragged) -> Columns:
 
 def _token_measures(texts: pa.Array, vocabularies: _Vocabularies) -> Columns:
     # The piece vocabulary puts a space before whatever it encodes. So every chunk is made to
-    # start with one, which is taken off for it. Spaces at the very end of a text are not measured.
-    n_chars = pc.utf8_length(texts := pc.ascii_rtrim(texts, " ")).to_numpy()
-    numbers, chunks = split_chunks(pc.ascii_rtrim(pc.utf8_replace_slice(texts, 0, 0, " "), " "))
-    spaced = chunks.to_numpy(zero_copy_only=False)
-    chunk_tokens = Ragged.of_lists(list(map(vocabularies.byte_level.encode_ordinary, spaced)))
-    bare = [chunk[1:] for chunk in spaced]
+    # start with one, which is taken off for it. White space at a text's end is not measured.
+    texts = pc.utf8_rtrim_whitespace(texts)
+    n_chars = pc.utf8_length(texts).to_numpy()
+    numbers, chunks = split_chunks(pc.ascii_rtrim(pc.binary_replace_slice(texts, 0, 0, " "), " "))
+    bare = pc.utf8_slice_codeunits(chunks, 1).to_numpy(zero_copy_only=False).tolist()
     chunk_pieces = Ragged.of_lists(vocabularies.pieces.encode(bare, num_threads=1))
     chunk_fallbacks = chunk_pieces.sums(vocabularies.is_fallback[chunk_pieces.values])
-    tokens = assemble(numbers, chunk_tokens)
+    tokens = assemble(numbers, vocabularies.tokens(chunks))
     n_pieces = numbers.sums(chunk_pieces.lengths[numbers.values])
     return {
         "script": _main_scripts(numbers, chunks),

@@ -74,24 +74,28 @@ class MergeTable:
 
     def propose(self, words: Ragged) -> Ragged:
         """Cover each word from the left with the longest tokens that match."""
-        size = len(words.values)
-        word_ends = np.repeat(words.offsets[1:], words.lengths)
-        longest, match_ends = np.empty(size, np.int32), np.empty(size, np.int64)
-        starts, nodes, depth = np.arange(size), np.full(size, -1), 0
-        while len(starts):
-            nodes = self.edges.get_indexer(nodes * 256 + words.values[starts + depth])
-            depth += 1
-            starts, nodes = starts[nodes >= 0], nodes[nodes >= 0]
-            tokens = self.node_tokens[nodes]
-            matched = starts[tokens >= 0]
-            longest[matched], match_ends[matched] = tokens[tokens >= 0], matched + depth
-            goes_on = starts + depth < word_ends[starts]
-            starts, nodes = starts[goes_on], nodes[goes_on]
-
+        size, word_ends = len(words.values), np.repeat(words.offsets[1:], words.lengths)
+        longest, match_ends = np.full(size, -1, np.int32), np.empty(size, np.int64)
+
+        def match_at(starts: np.ndarray) -> None:
+            nodes, depth = np.full(len(starts), -1), 0
+            while len(starts):
+                nodes = self.edges.get_indexer(nodes * 256 + words.values[starts + depth])
+                depth += 1
+                starts, nodes = starts[nodes >= 0], nodes[nodes >= 0]
+                tokens = self.node_tokens[nodes]
+                matched = starts[tokens >= 0]
+                longest[matched], match_ends[matched] = tokens[tokens >= 0], matched + depth
+                goes_on = starts + depth < word_ends[starts]
+                starts, nodes = starts[goes_on], nodes[goes_on]
+
+        # A long word would need a search for each of its tokens, so all its places share one.
+        match_at(np.flatnonzero(np.repeat(words.lengths > LONG_WORD_BYTES, words.lengths)))
         is_start = np.zeros(size, bool)
         starts = words.offsets[:-1][words.lengths > 0]
         while len(starts):
             is_start[starts] = True
+            match_at(starts[longest[starts] < 0])
             starts = match_ends[starts][match_ends[starts] < word_ends[starts]]
         return Ragged(longest[is_start], offsets_of(is_start)[words.offsets])
 

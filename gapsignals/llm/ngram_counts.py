@@ -31,9 +31,11 @@ from gapsignals.llm.batches import (
     factorize,
     offsets_of,
     prepare_workers,
+    scramble,
     split_words,
 )
 from gapsignals.llm.tables import store
+from gapsignals.llm.varints import from_varints, to_varints
 from gapsignals.operators.skew import task_slots
 
 TOKENS_PER_SHARD = 1_000_000
@@ -56,39 +58,6 @@ _ANSWERS = pa.schema(
 )
 
 
-def to_varints(numbers: Ragged) -> pa.Array:
-    """Each row's non-negative numbers as bytes of seven bits. Most counts need a single one."""
-    values = numbers.values
-    longest = max(1, -(-int(values.max(initial=0)).bit_length() // 7))
-    sizes = sum((values >> 7 * place > 0 for place in range(1, longest)), np.ones_like(values))
-    starts = offsets_of(sizes)
-    data = np.empty(starts[-1], np.uint8)
-    for place in range(longest):
-        has_place = sizes > place
-        data[starts[:-1][has_place] + place] = values[has_place] >> 7 * place & 127
-    data[starts[:-1]] |= 128
-    return Ragged(data, starts[numbers.offsets]).to_binaries()
-
-
-def from_varints(packed: pa.ChunkedArray) -> np.ndarray:
-    """The numbers of all rows, end to end. A set high bit marks the first byte of each."""
-    data = Ragged.of_bytes(packed.combine_chunks()).values
-    starts = np.flatnonzero(data >= 128)
-    sizes = np.diff(starts, append=len(data))
-    values = (data[starts] & 127).astype(np.int64)
-    for place in range(1, sizes.max(initial=0)):
-        has_place = np.flatnonzero(sizes > place)
-        values[has_place] |= data[starts[has_place] + place].astype(np.int64) << 7 * place
-    return values
-
-
-def scramble(hashes: np.ndarray) -> np.ndarray:
-    """Mix 64-bit values one to one, with the shifts and multipliers of SplitMix64."""
-    hashes = (hashes ^ hashes >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes = (hashes ^ hashes >> 27) * np.uint64(0x94D049BB133111EB)
-    return hashes ^ hashes >> 31
-
-
 @dataclass(frozen=True)
 class Block:
     """Some documents, whether each is `counted`, and the hashes of their tokens."""
@@ -161,7 +130,7 @@ def _questions(row: pa.Table, order: int, n_shards: int) -> pa.RecordBatch:
 
 def _answers(questions: pa.Table) -> pa.Table:
     """One shard's totals for each block. The first row also tells its number of counted n-grams."""
-    asked = Ragged.of_bytes(questions["hashes"].combine_chunks())
+    asked = Ragged.of_bytes(questions["hashes"])
     which, _ = factorize(asked.values.view(np.uint64))
     totals = np.bincount(which, from_varints(questions["counts"])).astype(np.int64)
     n_distinct = np.zeros(len(questions), np.int64)

@@ -33,6 +33,20 @@ MAX_BIT_DISTANCE = 4
 # Each source's share of the mix follows the square root of its size.
 MIX_TEMPERATURE = 2.0
 
+# What `exact_copies` returns, in DuckDB's SQL and with no thought for scale.
+EXACT_COPIES_SQL = """
+WITH texts AS (
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS content
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(content) AS text_sha256
+FROM texts
+WINDOW copies AS (PARTITION BY content)
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `documents` table of a data folder."""

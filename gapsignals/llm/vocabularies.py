@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from gapsignals.llm.batches import Ragged, factorize
 # How byte-level BPE vocabularies split a text into the words inside which tokens are merged.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _WHITE_SPACE = filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1)))
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
 
@@ -25,15 +27,18 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def split_chunks(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+def split_chunks(texts: pa.Array, word_stops: bytes = b"") -> tuple[Ragged, pa.Array]:
     """Cut texts where no token can reach across. Return chunk numbers, and the distinct chunks.
 
-    That is before a space which follows anything but white space. Most chunks of a batch recur.
+    That is before a space which follows anything but white space, and between an ASCII letter and
+    one of the `word_stops`. Most chunks of a batch recur.
     """
     text = Ragged.of_bytes(texts)
     is_cut = np.zeros(len(text.values) + 1, bool)
-    spaces = np.flatnonzero(text.values[1:] == ord(" "))
-    is_cut[spaces[~_MAY_END_WHITE_SPACE[text.values[spaces]]] + 1] = True
+    rules = dict.fromkeys(word_stops, _IS_ASCII_LETTER) | {ord(" "): ~_MAY_END_WHITE_SPACE}
+    for stop, may_precede in rules.items():
+        before = np.flatnonzero(text.values[1:] == stop)
+        is_cut[before[may_precede[text.values[before]]] + 1] = True
     is_cut[text.offsets] = True
     cuts = np.flatnonzero(is_cut)
     numbers, chunks = factorize(Ragged(text.values, cuts).to_binaries())
