@@ -94,7 +94,7 @@ def _search_blocks(
     last_block = F.expr(f"(file_tokens - 1) div {block_tokens}")
     return (
         files.where("length > 0")
-        .select("path", file_tokens.alias("file_tokens"))
+        .select(F.col("_metadata.file_path").alias("path"), file_tokens.alias("file_tokens"))
         .select("path", F.explode(F.sequence(F.lit(0), last_block)).alias("block"), "file_tokens")
         .withColumn("is_last", F.col("block") == last_block)
         .repartition(task_slots(files.sparkSession), "path", "block")
@@ -143,7 +143,7 @@ def count_tokens(
 ) -> DataFrame:
     """One row per document of the token files at `path`, which is a file, a folder or a pattern.
 
-    The columns are the file's `path`, the `doc_index` in it from 0, the position of the document's
+    The columns are the file's `path` as a URI, the `doc_index` in it from 0, the document's
     `first_token`, `n_tokens` without the separator, and `terminated`. Two separators in a row hold
     an empty document, and a document may span any number of blocks. Tokens after a file's last
     separator are a document that is not terminated. Empty files and folders give no rows; a file
