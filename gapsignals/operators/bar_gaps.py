@@ -10,6 +10,7 @@ from gapsignals.functions.gaps import BAR_GAP_THRESHOLD_PCT, SIGNAL_THRESHOLD_PC
 from gapsignals.functions.numeric import pct_change, rounded
 from gapsignals.operators.bars import bar_series
 from gapsignals.operators.indicators import FRAME_BARS
+from gapsignals.operators.skew import HotSymbols
 from gapsignals.sources.schemas import BAR_KEY
 
 VIEW_COLUMNS = (
@@ -49,12 +50,12 @@ def with_rounded_gap(bars: DataFrame) -> DataFrame:
     )
 
 
-def bar_gaps(bronze: DataFrame) -> DataFrame:
+def bar_gaps(bronze: DataFrame, hot: HotSymbols | None = None) -> DataFrame:
     """Each bar once, with its New York time, its rounded gap and a 20-bar average price.
 
     The average is weighted by volume, or plain where the frame has no volume.
     """
-    segments = bar_series(bronze).segments(lookback=FRAME_BARS - 1)
+    segments = bar_series(bronze, hot).segments(lookback=FRAME_BARS - 1)
     frame = segments.trailing(FRAME_BARS)
     turnover, volume = F.expr("sum(close_price * volume)").over(frame), F.sum("volume").over(frame)
     bars = segments.with_columns(

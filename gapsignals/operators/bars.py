@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from gapsignals.functions.clock import HOUR, MINUTE, date_in, floor_time, market_clock, midnight
 from gapsignals.functions.numeric import earliest, latest
 from gapsignals.operators.series import Series
+from gapsignals.operators.skew import HotSymbols
 from gapsignals.sources.schemas import PRICES
 
 HAS_POSITIVE_PRICES = f"({' AND '.join(f'{price} > 0' for price in PRICES)})"
 
 
-def bar_series(bronze: DataFrame) -> Series:
+def bar_series(bronze: DataFrame, hot: HotSymbols | None = None) -> Series:
     """Bars in time order, where the newest load wins. Without `load_time` they must be unique."""
     # Joins add this filter to one side. Stated for all readers, it lets them share one shuffle.
     named = bronze.where("symbol IS NOT NULL")
-    return Series(named, ["bar_time"], ["load_time"] if "load_time" in bronze.columns else None)
+    version = ["load_time"] if "load_time" in bronze.columns else None
+    return Series(named, ["bar_time"], version, hot=hot)
 
 
 def latest_bars(bronze: DataFrame) -> DataFrame:

@@ -2,20 +2,16 @@
 
 A few rows are picked as landmarks by a hash of their position, and a segment starts at every n-th
 landmark. So the cuts follow the density of the rows, and come out the same when a lost task is run
-again.
-
-A segment must also see `lookback` rows before its start. Landmarks are rows themselves, so going
-back that many landmarks is always enough. For a long lookback that would take too many landmarks.
-They are then picked so thinly that `lookback` rows hold 32 on average, and the segment goes back
-128. The chance that those rows hold more than that is below 1e-35.
+again. Chance only decides how even the segments are: each borrows exactly the rows that it needs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapsignals.operators.skew import HotSymbols
@@ -23,17 +19,16 @@ from gapsignals.operators.skew import HotSymbols
 # Segments are hashed to tasks, and several small ones per task even out better than one large one.
 SEGMENTS_PER_TASK = 4
 
-# More landmarks give more even segments. At most an eighth of a segment is lent to the next.
-MIN_LANDMARKS_PER_SEGMENT = 128
-LANDMARKS_PER_LENT_ONE = 8
+# More landmarks give more even segments.
+LANDMARKS_PER_SEGMENT = 128
 
-MAX_LENT_LANDMARKS = 128
-MEAN_LANDMARKS_IN_LONG_LOOKBACK = 32
+# A segment is made at least this many times as long as what it borrows.
+ROWS_PER_BORROWED_ROW = 8
 
 
 @dataclass(frozen=True)
 class Cutter:
-    """The cuts for `hot` symbols whose rows are identified and ordered by the `order` columns."""
+    """The cuts for `hot` symbols whose rows are ordered by the `order` columns."""
 
     hot: HotSymbols
     order: Sequence[str]
@@ -41,54 +36,48 @@ class Cutter:
 
     def is_landmark(self) -> Column:
         """Whether a row is picked. All its versions are picked alike."""
-        return F.xxhash64(*self.order) / 2.0**64 + 0.5 <= self._picked_share
+        return F.xxhash64(*self.order) / 2.0**64 + 0.5 <= LANDMARKS_PER_SEGMENT / self._segment_rows
 
     def place(self, rows: DataFrame, landmarks: DataFrame) -> DataFrame:
-        """Give each row its `_home` segment, and as `_reach` the last one that looks at it."""
+        """Give each row its `_home` segment."""
         # A few cuts per task slot in all, whatever the size of the data.
-        rows = rows.join(F.broadcast(self._cuts(landmarks)), "symbol", "left")
+        rows = rows.join(F.broadcast(self._starts(landmarks)), "symbol", "left")
         rows = rows.withColumns({"_position": F.struct(*self.order), "_home": F.lit(0)})
         most_cuts = 2 * max(self.hot.row_counts.values()) // self._segment_rows
         # A binary search among the starts, unrolled so that it stays in generated code.
-        for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+        for step in (1 << bit for bit in reversed(range(most_cuts.bit_length() + 1))):
             is_beyond = f"get(_starts, _home + {step - 1}) <= _position"
             rows = rows.withColumn("_home", F.expr(f"_home | IF({is_beyond}, {step}, 0)"))
-        reach = F.expr("_home + IF(get(_lead_ins, _home) <= _position, 1, 0)")
-        return rows.withColumn("_reach", reach).drop("_starts", "_lead_ins", "_position")
+        return rows.drop("_starts", "_position")
 
-    @property
-    def _segment_rows(self) -> int:
-        return max(1, self.hot.fair_share // SEGMENTS_PER_TASK)
+    def borrowed(self, placed: DataFrame) -> DataFrame:
+        """For each `_segment`, copies of exactly the `lookback` rows before it, or all there are.
 
-    @property
-    def _lent_landmarks(self) -> int:
-        return min(self.lookback, MAX_LENT_LANDMARKS)
+        Landmarks are rows, so their number tells for certain how many segments those rows can span.
+        Each of these offers its own last rows, and the borrower keeps the latest.
+        """
+        span = math.ceil(self.lookback / LANDMARKS_PER_SEGMENT)
+        borrowers = F.expr(f"explode(sequence(_home + 1, _home + {span}))")
+        offered = self._last_rows(placed, "_home").withColumn("_segment", borrowers)
+        return offered if span == 1 else self._last_rows(offered, "_segment")
 
     @property
-    def _segment_landmarks(self) -> int:
-        return max(MIN_LANDMARKS_PER_SEGMENT, LANDMARKS_PER_LENT_ONE * self._lent_landmarks)
+    def _segment_rows(self) -> int:
+        fair = self.hot.fair_share // SEGMENTS_PER_TASK
+        return max(1, fair, ROWS_PER_BORROWED_ROW * self.lookback)
 
-    @property
-    def _picked_share(self) -> float:
-        share = self._segment_landmarks / self._segment_rows
-        if self.lookback <= MAX_LENT_LANDMARKS:
-            return share
-        return min(share, MEAN_LANDMARKS_IN_LONG_LOOKBACK / self.lookback)
-
-    def _cuts(self, landmarks: DataFrame) -> DataFrame:
-        """Per symbol, where its segments start and where the rows that they look back at start."""
+    def _last_rows(self, rows: DataFrame, segment: str) -> DataFrame:
+        latest_first = Window.partitionBy("symbol", segment).orderBy(*map(F.desc, self.order))
+        ranked = rows.withColumn("_age", F.row_number().over(latest_first))
+        return ranked.where(F.col("_age") <= self.lookback).drop("_age")
+
+    def _starts(self, landmarks: DataFrame) -> DataFrame:
+        """Per symbol, the positions at which its segments start."""
         columns = ", ".join(self.order)
         numbered = landmarks.selectExpr(
             "symbol",
-            f"struct({columns}) AS position",
-            f"row_number() OVER (PARTITION BY symbol ORDER BY {columns}) AS place",
-        )
-
-        def before_each_start(distance: int) -> Column:
-            is_chosen = f"pmod(place + {distance}, {self._segment_landmarks}) = 0"
-            return F.expr(f"sort_array(collect_list(IF({is_chosen}, position, NULL)))")
-
-        return numbered.groupBy("symbol").agg(
-            before_each_start(0).alias("_starts"),
-            before_each_start(self._lent_landmarks).alias("_lead_ins"),
+            f"struct({columns}) AS _position",
+            f"row_number() OVER (PARTITION BY symbol ORDER BY {columns}) AS _number",
         )
+        starts = numbered.where(f"_number % {LANDMARKS_PER_SEGMENT} = 0").groupBy("symbol")
+        return starts.agg(F.sort_array(F.collect_list("_position")).alias("_starts"))

@@ -2,13 +2,15 @@
 
 The recursion `ema = α·price + (1 − α)·previous` unrolls to a sum of prices, each weighted by a
 power of `1 − α`. Within a block of prices that is a running sum of weights taken at the block's
-end. What came before enters through the previous block's final sum. Blocks are so long that
-anything older still is scaled by less than 1e-43, some 27 digits below what a double resolves.
+end. What came before enters through the final sums of the earlier blocks. Where a hot symbol is cut
+into segments, each is reduced to its count and weighted sum, and these few rows are folded in order.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,37 @@ EMA_PERIODS = 20
 # A weight shrinks by e to this power over one block.
 _DECAY_PER_BLOCK = 100
 
+# This many blocks shrink the largest double to zero, in the recursion as much as in the sums.
+_BLOCKS_TO_ZERO = math.ceil((math.log(sys.float_info.max) - math.log(math.ulp(0))) / _DECAY_PER_BLOCK)
+
+
+def _decayed(value: str, decay: str, steps: str) -> str:
+    """SQL for `value` × `decay` ^ `steps`, in two halves so that the power does not vanish first."""
+    return f"{value} * pow({decay}, {steps} / 2) * pow({decay}, {steps} / 2)"
+
+
+def _averages_before(hot_rows: DataFrame, order: Sequence[str], price: str, alpha: float) -> DataFrame:
+    """Per `_segment` of the hot symbols, the average `_before` its first row."""
+    decay, last = f"{1 - alpha}D", "element_at(averages, -1)"
+    backwards = Window.partitionBy("symbol", "_home").orderBy(*map(F.desc, order))
+    parts = (
+        hot_rows.withColumn("age", F.count(price).over(backwards) - 1)
+        .groupBy("symbol", "_home")
+        .agg(
+            F.count(price).alias("prices"),
+            F.expr(f"sum({_decayed(f'{alpha}D * {price}', decay, 'age')})").alias("total"),
+            F.expr(f"max_by({price}, IF({price} IS NULL, NULL, age))").alias("opening"),
+        )
+    )
+    after = f"{_decayed(f'coalesce({last}, part.opening)', decay, 'part.prices')} + part.total"
+    fold = f"(averages, part) -> array_append(averages, IF(part.prices = 0, {last}, {after}))"
+    averages = f"aggregate(parts, array(double(NULL)), {fold})"
+    return (
+        parts.groupBy("symbol")
+        .agg(F.expr("sort_array(collect_list(struct(_home, prices, total, opening))) AS parts"))
+        .selectExpr("symbol", f"inline(arrays_zip(parts._home, {averages})) AS (_segment, _before)")
+    )
+
 
 def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments:
     """Add `ema`, which starts at a symbol's first price and stands still over null prices.
@@ -35,11 +68,20 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
     alpha = 2 / (periods + 1)
     decay = f"{1 - alpha}D"
     block = math.ceil(_DECAY_PER_BLOCK / -math.log(1 - alpha))
-    segments = series.segments(lookback=block, counted=f"{price} IS NOT NULL")
+    segments = series.segments()
+    if segments.hot_rows is None:
+        segments = segments.with_columns(_before=F.expr("double(NULL)"))
+    else:
+        carries = _averages_before(segments.hot_rows, segments.order, price, alpha)
+        segments = segments.with_carries(carries)
     so_far, in_block = segments.so_far(), segments.so_far("_block")
-    term = f"IF(_seen = 1, 1, {alpha}D) * {price} * _scale"
-    last_full_sum = F.last(F.expr(f"IF(_step = {block}, _sum, NULL)"), ignorenulls=True)
-    average = f"_sum / _scale + coalesce(_inherited, 0) * pow({decay}, _step)"
+    earlier_blocks = F.lit(0.0)
+    for back in range(_BLOCKS_TO_ZERO, 0, -1):
+        final_sum = F.expr(f"lag(_final_sum, {back}) IGNORE NULLS").over(segments.window())
+        earlier_blocks = F.zeroifnull(final_sum) + earlier_blocks * (1 - alpha) ** block
+    opens_block, closes_block = (f"_step = {step} AND {price} IS NOT NULL" for step in (1, block))
+    average = f"""zeroifnull(_sum / _scale) + zeroifnull(_inherited) * pow({decay}, _step)
+        + {_decayed("coalesce(_before, _first)", decay, "_seen")}"""
     return (
         segments.with_columns(
             sequence=segments.sequence(),
@@ -48,9 +90,11 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
         )
         .with_columns(_block=F.expr(f"_seen div {block}"), _step=F.expr(f"_seen % {block} + 1"))
         .with_columns(_scale=F.expr(f"pow({decay}, {block} - _step)"))
-        .with_columns(_sum=F.expr(f"sum({term})").over(in_block))
-        .with_columns(_inherited=last_full_sum.over(so_far))
-        .with_columns(ema=F.expr(f"IF(_seen = 1, _first, {average})"))
+        .with_columns(_sum=F.expr(f"sum({alpha}D * {price} * _scale)").over(in_block))
+        .with_columns(_final_sum=F.expr(f"IF({closes_block}, _sum, NULL)"))
+        .with_columns(_inherited=F.when(F.expr(opens_block), earlier_blocks))
+        .with_columns(_inherited=F.last("_inherited", ignorenulls=True).over(so_far))
+        .with_columns(ema=F.expr(f"IF(_seen = 1 AND _before IS NULL, _first, {average})"))
     )
 
 

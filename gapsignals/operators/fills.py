@@ -16,13 +16,16 @@ from gapsignals.functions.clock import (
     MINUTE,
     PREMARKET_OPEN,
     date_in,
+    shift_time,
     wall_time,
     with_market_clock,
 )
 from gapsignals.functions.gaps import BAR_GAP_THRESHOLD_PCT, fill_outcome, fill_ratio
 from gapsignals.functions.numeric import share_pct
+from gapsignals.operators.as_of import with_latest_fact
 from gapsignals.operators.bar_gaps import gap_direction, is_large_gap
 from gapsignals.operators.daily import chosen_with_averages
+from gapsignals.operators.skew import HotSymbols
 from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, DAY_KEY, OUTCOME_REPORT
 
 SWEEP_THRESHOLDS_PCT = (0.5, 1.0, 2.0, 5.0)
@@ -78,20 +81,32 @@ def _with_category_percentage(outcomes: DataFrame) -> DataFrame:
 
 
 def fill_results(
-    gaps: DataFrame, threshold_pct: float = BAR_GAP_THRESHOLD_PCT, hold: int = HOUR
+    gaps: DataFrame,
+    threshold_pct: float = BAR_GAP_THRESHOLD_PCT,
+    hold: int = HOUR,
+    hot: HotSymbols | None = None,
 ) -> DataFrame:
-    """Each gap's outcome, and the share of the symbol's gaps that ended the same way."""
+    """Each gap's outcome, and the share of the symbol's gaps that ended the same way.
+
+    If `hot` tells that no symbol is hot, the shares are counted where each symbol's rows already lie.
+    """
     columns = [*BAR_KEY, "gap_time", "gap_pct", "exit_price", "pct_of_gap_filled", "result"]
-    outcomes = (
-        fill_outcomes(gaps, threshold_pct, hold)
-        .withColumn("gap_time", wall_time("bar_time"))
-        .select(*columns, date_in("bar_time").alias("trading_date"))
+    outcomes = fill_outcomes(gaps, threshold_pct, hold).withColumn("gap_time", wall_time("bar_time"))
+    if hot and not hot.row_counts:
+        counts = {
+            "total": F.count("*").over(Window.partitionBy("symbol")),
+            "alike": F.count("*").over(Window.partitionBy("symbol", "result")),
+        }
+        share = share_pct("alike", "total").alias("category_percentage")
+        return outcomes.select(*columns).withColumns(counts).select(*columns, share)
+    by_day = (
+        outcomes.select(*columns, date_in("bar_time").alias("trading_date"))
         # The rows are unique already. With `distinct`, counting them needs the same columns as
         # listing them. So both read one shuffle, and the windows run only once.
         .repartition(*_SHARE_KEY)
         .distinct()
     )
-    return _with_category_percentage(outcomes).select(*columns, "category_percentage")
+    return _with_category_percentage(by_day).select(*columns, "category_percentage")
 
 
 def outcome_report(gaps: DataFrame) -> DataFrame:
@@ -181,30 +196,27 @@ def fill_sweep(
 
 
 def nearest_exit_outcomes(
-    gaps: DataFrame, threshold_pct: float = BAR_GAP_THRESHOLD_PCT, hold: int = HOUR
+    gaps: DataFrame,
+    threshold_pct: float = BAR_GAP_THRESHOLD_PCT,
+    hold: int = HOUR,
+    hot: HotSymbols | None = None,
 ) -> DataFrame:
     """Every large gap, judged by the last close known within `hold`; NO_EXIT if there is none.
 
-    Bars are searched day by day. Those early in a day are also lent to the day before.
+    Each gap asks for the latest close as of its deadline.
     """
-    width = max(DAY, hold)
-    days = f"explode(sequence(floor((micros - {hold}) / {width}), own_day))"
-    lent = (
-        gaps.withColumn("micros", F.unix_micros("bar_time"))
-        .withColumn("own_day", F.expr(f"floor(micros / {width})"))
-        .withColumn("day", F.expr(days))
-    )
-    until_deadline = (
-        Window.partitionBy("symbol", "day")
-        .orderBy("micros")
-        .rangeBetween(Window.unboundedPreceding, hold)
+    hot = hot or hot_symbols(gaps)
+    close = F.when(F.isnotnull("close_price"), F.struct("bar_time", "close_price"))
+    gap = F.struct("bar_time", "gap_pct", "open_price", "prev_candle_close")
+    asked = shift_time("bar_time", hold), F.lit(None), F.when(is_large_gap(threshold_pct), gap)
+    both = F.stack(F.lit(2), "bar_time", close, F.lit(None), *asked).alias("at", "fact", "gap")
+    events = gaps.select("symbol", both).where("fact IS NOT NULL OR gap IS NOT NULL")
+    exits = with_latest_fact(hot.reusable(events), hot).selectExpr(
+        "symbol",
+        "gap.*",
+        "IF(fact.bar_time > gap.bar_time, fact.bar_time, NULL) AS exit_time",
+        "IF(fact.bar_time > gap.bar_time, fact.close_price, NULL) AS exit_price",
     )
-    closed_at = F.expr("max(IF(close_price IS NULL, NULL, bar_time))").over(until_deadline)
-    last_close = F.last("close_price", ignorenulls=True).over(until_deadline)
-    is_later = closed_at > F.col("bar_time")
-    exits = lent.withColumns(
-        {"exit_time": F.when(is_later, closed_at), "exit_price": F.when(is_later, last_close)}
-    ).where(F.expr("day = own_day") & is_large_gap(threshold_pct))
     outcome = F.when(F.isnull("exit_time"), "NO_EXIT").otherwise(
         fill_outcome(("FULL", "PARTIAL", "FAILED"))
     )

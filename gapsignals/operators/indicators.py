@@ -10,6 +10,7 @@ from gapsignals.functions.numeric import add_known
 from gapsignals.operators.bars import bar_series
 from gapsignals.operators.daily import AVERAGE_DAYS, previous_days
 from gapsignals.operators.series import Segments, Series
+from gapsignals.operators.skew import HotSymbols
 from gapsignals.sources.schemas import BAR_KEY, DAY_KEY, SILVER
 
 FRAME_BARS = 20
@@ -38,13 +39,15 @@ def with_silver_columns(series: Series, day_zone: str = "UTC", **day_sums: Colum
     )
 
 
-def silver_indicators(bronze: DataFrame, day_zone: str = "UTC") -> DataFrame:
+def silver_indicators(
+    bronze: DataFrame, day_zone: str = "UTC", hot: HotSymbols | None = None
+) -> DataFrame:
     """The silver layer: every bar with its 20-bar means, weighted price and running daily volume.
 
     The running volume starts again at midnight in `day_zone`. Readers of silver expect the bar's
     own close in `ema_20`; the real exponential average is `ema.bar_ema`.
     """
-    return SILVER.conform(with_silver_columns(bar_series(bronze), day_zone).result())
+    return SILVER.conform(with_silver_columns(bar_series(bronze, hot), day_zone).result())
 
 
 def long_rolling_sums(bronze: DataFrame, length: int = LONG_FRAME_BARS) -> DataFrame:

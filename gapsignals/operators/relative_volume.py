@@ -2,7 +2,7 @@
 
 Looking up twenty earlier days for every bar would multiply the data by twenty. Instead the bars of
 a block of twenty days and of the block before are sorted together by clock time, with one running
-sum for each day of the block. So a bar is handled twice, and no window holds more than forty days.
+sum for each of these days. So a bar is handled twice. A hot symbol's blocks are cut by clock time.
 """
 
 from __future__ import annotations
@@ -14,25 +14,29 @@ from pyspark.sql import functions as F
 
 from gapsignals.functions.clock import with_market_clock
 from gapsignals.functions.numeric import holds
-from gapsignals.operators.bars import bars_by_day
+from gapsignals.operators.bars import bar_series
 from gapsignals.operators.daily import AVERAGE_DAYS, by_date
+from gapsignals.operators.series import Series
+from gapsignals.operators.skew import HotSymbols, hot_symbols, lookup_join
 from gapsignals.sources.schemas import BAR_KEY, DAY_KEY
 
 HIGH_VOLUME_RATIO = Fraction(6, 5)
 
 
-def _with_earlier_total(bars: DataFrame, days: int) -> DataFrame:
-    """Add `earlier_total`: what the previous days together traded up to the bar's clock time."""
+def _with_day_sums(bars: DataFrame, days: int, hot: HotSymbols) -> DataFrame:
+    """Add `day_sums`: the volume by the bar's clock time on the `days` before, and on its own."""
     own_block = f"day_number div {days}"
-    copies = bars.withColumn("block", F.expr(f"explode(array({own_block}, {own_block} + 1))"))
-    copies = copies.where(f"block <= last_day_number div {days}")
-    copies = copies.withColumn("place", F.expr(f"int(day_number - block * {days})"))
-    by_clock = Window.partitionBy("symbol", "block").orderBy("clock")
-    sums = (
-        F.expr(f"sum(IF(place >= {place - days} AND place < {place}, shares, 0))").over(by_clock)
-        for place in range(days)
+    copies = (
+        bars.withColumn("block", F.expr(f"explode(array({own_block}, {own_block} + 1))"))
+        .where(f"block <= last_day_number div {days}")
+        .withColumn("place", F.expr(f"int(day_number - (block - 1) * {days})"))
+        .selectExpr(*BAR_KEY, "day_number", "block", "clock", "place", "greatest(volume, 0) shares")
     )
-    return copies.withColumn("earlier_total", F.get(F.array(*sums), "place")).where("place >= 0")
+    sums = {f"day_{place}": F.expr(f"IF(place = {place}, shares, 0)") for place in range(2 * days)}
+    series = Series.of_events(copies, ["block", "clock", "place"], hot)
+    summed = series.segments(period={"block": F.col("block")}).with_running_sums(**sums).result()
+    day_sums = F.slice(F.array(*sums), F.col("place") - days + 1, days + 1)
+    return summed.where(f"place >= {days}").withColumn("day_sums", day_sums)
 
 
 def relative_volume(
@@ -40,8 +44,9 @@ def relative_volume(
 ) -> DataFrame:
     """For each bar, the day's volume by its clock time and the mean of that over earlier days.
 
-    Null and negative volumes count as 0. The `high_volume` test is made in whole numbers.
+    Null and negative volumes count as 0. The `high_volume` test is made in wide whole numbers.
     """
+    hot = hot_symbols(bronze)
     dates = with_market_clock(bronze).select(*DAY_KEY).distinct()
     numbered_dates = dates.withColumns(
         {
@@ -49,21 +54,21 @@ def relative_volume(
             "last_day_number": F.count("*").over(Window.partitionBy("symbol")) - 1,
         }
     )
-    so_far = Window.partitionBy(*DAY_KEY).orderBy("clock")
-    bars = (
-        bars_by_day(bronze)
-        .withColumn("shares", F.expr("greatest(volume, 0)"))
-        .withColumn("volume_so_far", F.sum("shares").over(so_far))
-        .join(numbered_dates, list(DAY_KEY), "left")
-    )
+    bars = lookup_join(with_market_clock(bar_series(bronze, hot).unique()), numbered_dates, DAY_KEY)
+    total = " + ".join(f"CAST(day_sums[{day}] AS DECIMAL(38, 0))" for day in range(days))
     is_high = (
-        f"volume_so_far * earlier_days * {high_ratio.denominator}"
+        f"CAST(volume_so_far AS DECIMAL(38, 0)) * earlier_days * {high_ratio.denominator}"
         f" > earlier_total * {high_ratio.numerator}"
     )
     return (
-        _with_earlier_total(bars, days)
-        .withColumn("earlier_days", F.expr(f"least(day_number, {days})"))
-        .withColumn("usual_volume", F.try_divide("earlier_total", "earlier_days"))
+        _with_day_sums(bars, days, hot)
+        .selectExpr(
+            *BAR_KEY,
+            f"day_sums[{days}] AS volume_so_far",
+            f"{total} AS earlier_total",
+            f"least(day_number, {days}) AS earlier_days",
+        )
+        .withColumn("usual_volume", F.expr("try_divide(double(earlier_total), earlier_days)"))
         .select(
             *BAR_KEY,
             "volume_so_far",

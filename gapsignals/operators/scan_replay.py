@@ -1,105 +1,135 @@
-"""What the scan said after each past load, from only the bars stored by then."""
+"""What the scan said after each past load, from only the bars stored by then.
 
-from __future__ import annotations
+Bars are first condensed to one row per load and date. A date's gap then changes only at a load that
+brings it a new open, a new previous date, or a new close of that date. The scan reports the newest
+date whose gap holds at the time, which is a running maximum unless a later load takes a gap back.
+"""
 
-import math
-from bisect import insort
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import date_in
+from gapsignals.functions.clock import DAY, date_in
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
 from gapsignals.functions.numeric import pct_change
 from gapsignals.operators.daily import daily_prices, prices_by_load
-from gapsignals.operators.gold import gap_sizes
+from gapsignals.operators.gold import HAS_GAP, gap_sizes
+from gapsignals.operators.series import Series
 from gapsignals.operators.signals import NO_TRADE, scan_call
+from gapsignals.operators.skew import HotSymbols, hot_symbols
 from gapsignals.sources.schemas import DAY_KEY, LOAD_KEY
-
-_BATCH_ROWS = 10_000
-_GAP_DDL = "symbol string, load bigint, date int, open double, prev_close double"
-_GAP_SCHEMA = pa.schema(
-    {
-        "symbol": pa.string(),
-        "load": pa.int64(),
-        "date": pa.int32(),
-        "open": pa.float64(),
-        "prev_close": pa.float64(),
-    }
-)
-
-
-def _load_summaries(bronze: DataFrame) -> DataFrame:
-    """`prices_by_load` with times and dates as plain numbers, which Python compares quickly."""
-    return prices_by_load(bronze).selectExpr(
-        "symbol",
-        "unix_micros(load_time) AS load",
-        "unix_date(trading_date) AS date",
-        "unix_micros(opened_at) AS open_at",
-        "pre_market_open AS open",
-        "unix_micros(closed_at) AS close_at",
-        "regular_close AS close",
-    )
+from gapsignals.sources.scratch import checkpoint
 
 
-def _gap_tracker() -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that follows sorted load summaries, holding only one symbol's dates.
+def _neighbours(parts: DataFrame) -> DataFrame:
+    """The `load_time` from which `next_date` directly follows `trading_date`, for every such pair.
 
-    It is a closure so that it travels with the job and executors need not import this package.
+    A date lands between the nearest dates that are known by then. These are nearly always the ones
+    next to it; only around late dates is a symbol's list, which the calendar bounds, searched.
     """
+    newest_known = F.max("trading_date").over(Window.partitionBy("symbol").orderBy("load_time"))
+    symbols = (
+        parts.groupBy(*DAY_KEY)
+        .agg(F.min("load_time").alias("load_time"))
+        .withColumn("is_late", newest_known > F.col("trading_date"))
+        .groupBy("symbol")
+        .agg(F.expr("sort_array(collect_list(struct(trading_date, load_time, is_late))) AS dates"))
+    )
+    is_known = "other -> other.load_time <= day.load_time"
+    before = f"""CASE
+        WHEN get(dates, n - 1).load_time <= day.load_time THEN dates[n - 1]
+        ELSE try_element_at(filter(slice(dates, 1, n), {is_known}), -1)
+    END"""
+    after = f"""CASE
+        WHEN get(dates, n + 1).load_time <= day.load_time THEN dates[n + 1]
+        WHEN day.is_late THEN filter(slice(dates, n + 2, size(dates)), {is_known})[0]
+    END"""
+    landing = f"(day, n) -> named_struct('own', day, 'before', {before}, 'after', {after})"
+    pairs = "stack(2, before.trading_date, own.trading_date, own.trading_date, after.trading_date)"
+    return (
+        symbols.selectExpr("symbol", f"inline(transform(dates, {landing}))")
+        .selectExpr("symbol", "own.load_time", f"{pairs} AS (trading_date, next_date)")
+        .dropna()
+    )
 
-    def newest_gap_after_each_load(summaries: Iterable[dict]) -> Iterator[dict]:
-        dates, opens, closes = [], {}, {}
-        for (symbol, load), parts in groupby(summaries, itemgetter("symbol", "load")):
-            for part in parts:
-                date = part["date"]
-                if date not in opens:
-                    insort(dates, date)
-                    opens[date], closes[date] = (math.inf, None), (-math.inf, None)
-                if part["open_at"] is not None and part["open_at"] <= opens[date][0]:
-                    opens[date] = part["open_at"], part["open"]
-                if part["close_at"] is not None and part["close_at"] >= closes[date][0]:
-                    closes[date] = part["close_at"], part["close"]
-            gaps = (
-                {"date": date, "open": opens[date][1], "prev_close": closes[before][1]}
-                for date, before in pairwise(reversed(dates))
-            )
-            newest = next((gap for gap in gaps if None not in gap.values()), {})
-            yield {"symbol": symbol, "load": load, **newest}
-
-    def track(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        symbols = groupby(rows, itemgetter("symbol"))
-        gaps = (gap for _, summaries in symbols for gap in newest_gap_after_each_load(summaries))
-        while chunk := list(islice(gaps, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(chunk, _GAP_SCHEMA)
-
-    return track
 
+def _as_known(events: DataFrame, hot: HotSymbols, **candidates: str) -> DataFrame:
+    """Add to each event the greatest of every candidate that its date has had up to its load."""
+    series = Series.of_events(events, ["trading_date", "load_time"], hot)
+    segments = series.segments(period={"trading_date": F.col("trading_date")})
+    return segments.with_running_maxima(**{n: F.expr(c) for n, c in candidates.items()}).result()
 
-def replay_scans(bronze: DataFrame, threshold_pct: float = SIGNAL_THRESHOLD_PCT) -> DataFrame:
-    """Per symbol and load: the scan's call right after it, and how many days old its gap was.
 
-    Bars are first condensed to one row per load and date. A late day or a nulled price can take
-    an earlier gap back, which no window frame can follow, so these rows are then read in order.
-    """
-    gaps = (
-        _load_summaries(bronze)
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "load")
-        .mapInArrow(_gap_tracker(), _GAP_DDL)
-        .select(
-            "symbol",
-            F.timestamp_micros("load").alias("load_time"),
-            F.date_from_unix_date("date").alias("trading_date"),
-            pct_change("open", "prev_close").alias("gap_percentage"),
-            F.expr("open - prev_close").alias("gap_value"),
+def _gap_versions(parts: DataFrame, hot: HotSymbols) -> DataFrame:
+    """Each date's open and previous close, from every `load_time` at which they may change."""
+    days = _as_known(
+        parts.unionByName(_neighbours(parts), allowMissingColumns=True),
+        hot,
+        opening="nvl2(opened_at, struct(-unix_micros(opened_at), load_time, pre_market_open), NULL)",
+        closing="nvl2(closed_at, struct(closed_at, load_time, regular_close), NULL)",
+        following="nvl2(next_date, struct(load_time, next_date), NULL)",
+    )
+    passed_on = "struct(trading_date, load_time, closing.regular_close)"
+    both = f"stack(2, trading_date, opening, NULL, following.next_date, NULL, {passed_on})"
+    news = days.selectExpr(*LOAD_KEY, f"{both} AS (trading_date, new_open, new_close)")
+    gaps = _as_known(news.dropna(subset="trading_date"), hot, opening="new_open", closing="new_close")
+    return gaps.selectExpr(
+        *DAY_KEY, "load_time", "opening.pre_market_open", "closing.regular_close prev_regular_close"
+    )
+
+
+def _with_lifetimes(versions: DataFrame, hot: HotSymbols) -> DataFrame:
+    """Each version's `gap`, and, if its date loses its gap at some later load, `held_until`."""
+    backwards = hot.reusable(versions.withColumn("age", -F.unix_micros("load_time")))
+    series = Series(backwards, ["trading_date", "age"], version=[], hot=hot)
+    segments = series.segments(lookback=1, period={"trading_date": F.col("trading_date")})
+    gap = "struct(trading_date, load_time, pre_market_open, prev_regular_close)"
+    return (
+        segments.with_running_maxima(is_taken_back=F.expr(f"NOT ({HAS_GAP})"))
+        .with_columns(next_load=F.lag("load_time").over(segments.window()))
+        .result()
+        .selectExpr(
+            *LOAD_KEY,
+            f"IF({HAS_GAP}, {gap}, NULL) AS gap",
+            f"IF({HAS_GAP} AND is_taken_back, next_load, NULL) AS held_until",
         )
     )
+
+
+def _day_number(instant: str) -> Column:
+    return F.expr(f"unix_micros({instant}) div {DAY}")
+
+
+def _newest_gaps(versions: DataFrame, hot: HotSymbols) -> DataFrame:
+    """Per symbol and load, the `gap` of the newest date that has one right after the load."""
+    loads = versions.groupBy(*LOAD_KEY).agg(F.expr("max(nvl2(held_until, NULL, gap)) AS brought"))
+    in_order = Series.of_events(loads, ["load_time"], hot).segments()
+    lasting = in_order.with_running_maxima(lasting=F.col("brought")).result()
+    # The few gaps that are taken back meet their loads day by day.
+    days_held = F.explode(F.sequence(_day_number("load_time"), _day_number("held_until")))
+    passing = versions.where("held_until IS NOT NULL").select(
+        F.col("symbol").alias("holder"), days_held.alias("day"), "gap", "held_until"
+    )
+    holds = F.expr("symbol = holder AND load_time >= gap.load_time AND load_time < held_until")
+    return (
+        lasting.join(passing, holds & (_day_number("load_time") == F.col("day")), "left")
+        .groupBy(*LOAD_KEY)
+        .agg(F.max(F.greatest("lasting", "gap")).alias("gap"))
+    )
+
+
+def replay_scans(bronze: DataFrame, threshold_pct: float = SIGNAL_THRESHOLD_PCT) -> DataFrame:
+    """Per symbol and load: the scan's call right after it, and how many days old its gap was."""
+    parts = checkpoint(prices_by_load(bronze))
+    hot = hot_symbols(parts)
+    versions = checkpoint(_with_lifetimes(_gap_versions(parts, hot), hot))
+    gaps = _newest_gaps(versions, hot).select(
+        *LOAD_KEY,
+        "gap.trading_date",
+        pct_change("gap.pre_market_open", "gap.prev_regular_close").alias("gap_percentage"),
+        F.expr("gap.pre_market_open - gap.prev_regular_close").alias("gap_value"),
+    )
     age = F.datediff(date_in("load_time"), "trading_date")
     call = F.when(F.isnotnull("trading_date"), scan_call(threshold_pct))
     return gaps.withColumns({"signal": call, "days_behind": age}).drop("gap_value")

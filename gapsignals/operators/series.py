@@ -12,7 +12,7 @@ its trailing frames are complete; the copies are dropped afterwards. Callers nee
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -23,6 +23,8 @@ from gapsignals.functions.numeric import add_known
 from gapsignals.operators.cuts import Cutter
 from gapsignals.operators.skew import HotSymbols, hot_symbols, newest
 
+Aggregate = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -32,6 +34,7 @@ class Segments:
     order: Sequence[str]
     period: Sequence[str]
     hot_rows: DataFrame | None = None
+    has_ties: bool = False
 
     @property
     def _partition(self) -> list[str]:
@@ -50,7 +53,7 @@ class Segments:
     def so_far(self, *within: str) -> WindowSpec:
         """The segment's rows up to the current one that agree in the `within` columns."""
         window = Window.partitionBy(*self._partition, *within).orderBy(*self.order)
-        return window.rowsBetween(Window.unboundedPreceding, 0)
+        return window if self.has_ties else window.rowsBetween(Window.unboundedPreceding, 0)
 
     def still_to_come(self, *within: str) -> WindowSpec:
         """The segment's rows after the current one that agree in the `within` columns."""
@@ -68,17 +71,15 @@ class Segments:
 
     def with_running_sums(self, **terms: Column) -> Segments:
         """Add sums of input columns from the start of the row's period, across segment borders."""
-        so_far = self.so_far(*self.period)
-        if self.hot_rows is None:
-            return self.with_columns(**{n: F.sum(term).over(so_far) for n, term in terms.items()})
-        is_home = F.expr("_segment = _home")
-        local = {name: F.sum(F.when(is_home, term)).over(so_far) for name, term in terms.items()}
-        continues = " AND ".join(f"_carried.{name} = {name}" for name in self.period) or "true"
-        totals = {n: add_known(n, f"IF({continues}, _carried.{n}, NULL)") for n in terms}
-        # At most one row per segment: only a segment's first period can have begun earlier.
-        carries = F.broadcast(self._sums_before_segment(terms))
-        rows = self.rows.join(carries, self._partition, "left")
-        return replace(self, rows=rows.withColumns(local).withColumns(totals).drop("_carried"))
+        return self._with_running(F.sum, add_known, terms)
+
+    def with_running_maxima(self, **terms: Column) -> Segments:
+        """Add maxima of input columns from the start of the row's period, across segment borders."""
+        return self._with_running(F.max, lambda own, old: F.expr(f"greatest({own}, {old})"), terms)
+
+    def with_carries(self, carries: DataFrame) -> Segments:
+        """Add the columns of `carries`, which has at most one row per hot symbol and `_segment`."""
+        return replace(self, rows=self.rows.join(F.broadcast(carries), self._partition, "left"))
 
     def result(self) -> DataFrame:
         """Each row once, with the added columns."""
@@ -86,14 +87,28 @@ class Segments:
             return self.rows
         return self.rows.where("_segment = _home").drop("_segment", "_home")
 
-    def _sums_before_segment(self, terms: Mapping[str, Column]) -> DataFrame:
+    def _with_running(
+        self, aggregate: Aggregate, merge: Callable[[str, str], Column], terms: Mapping[str, Column]
+    ) -> Segments:
+        so_far = self.so_far(*self.period)
+        if self.hot_rows is None:
+            return self.with_columns(**{n: aggregate(t).over(so_far) for n, t in terms.items()})
+        is_home = F.expr("_segment = _home")
+        local = {n: aggregate(F.when(is_home, t)).over(so_far) for n, t in terms.items()}
+        continues = " AND ".join(f"_carried.{name} = {name}" for name in self.period) or "true"
+        totals = {name: merge(name, f"IF({continues}, _carried.{name}, NULL)") for name in terms}
+        rows = self.with_carries(self._before_segment(aggregate, terms)).rows
+        return replace(self, rows=rows.withColumns(local).withColumns(totals).drop("_carried"))
+
+    def _before_segment(self, aggregate: Aggregate, terms: Mapping[str, Column]) -> DataFrame:
+        """At most one row per segment, since only its first period can have begun earlier."""
         parts = self.hot_rows.groupBy("symbol", *self.period, F.col("_home").alias("_segment"))
-        totals = parts.agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        totals = parts.agg(*(aggregate(term).alias(name) for name, term in terms.items()))
         in_order = Window.partitionBy("symbol", *self.period).orderBy("_segment")
         before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*self.period, *(F.sum(name).over(before).alias(name) for name in terms))
-        continued = F.when(F.row_number().over(in_order) > 1, carried).alias("_carried")
-        return totals.select(*self._partition, continued).where("_carried IS NOT NULL")
+        earlier = (aggregate(F.col(name)).over(before).alias(name) for name in terms)
+        continued = F.when(F.row_number().over(in_order) > 1, F.struct(*self.period, *earlier))
+        return totals.select(*self._partition, continued.alias("_carried")).dropna()
 
 
 def _with_period(rows: DataFrame, period: Mapping[str, Column] | None) -> DataFrame:
@@ -105,14 +120,21 @@ class Series:
     """Stored rows of many symbols, identified and ordered within a symbol by the `order` columns.
 
     Among rows with one identity the greatest `version` wins. An empty `version` says that such
-    rows are exact copies, and None that there are none. Hot symbols are looked for in `source`, the
-    rows from which the stored ones were picked, if these are cheaper to count.
+    rows are exact copies, and None that there are none. Unless the `hot` symbols are given, they
+    are looked for in `source`, the rows from which the stored ones were picked, or in these.
     """
 
     stored: DataFrame
     order: Sequence[str]
     version: Sequence[str] | None = None
     source: DataFrame | None = None
+    hot: HotSymbols | None = None
+    has_ties: bool = False
+
+    @classmethod
+    def of_events(cls, rows: DataFrame, order: Sequence[str], hot: HotSymbols) -> Series:
+        """Computed rows, for running sums and maxima. Rows that tie in `order` see each other."""
+        return cls(hot.reusable(rows), order, hot=hot, has_ties=True)
 
     def unique(self, **period: Column) -> DataFrame:
         """The winning row of each identity, with the `period` columns added.
@@ -125,12 +147,9 @@ class Series:
         usual = self._last_versions(stored.where(~self._is_hot), ["symbol", *period])
         return usual.unionByName(self._combined(stored.where(self._is_hot)))
 
-    def segments(
-        self, lookback: int = 0, counted: str = "true", period: Mapping[str, Column] | None = None
-    ) -> Segments:
-        """Arrange the winning rows for windows.
+    def segments(self, lookback: int = 0, period: Mapping[str, Column] | None = None) -> Segments:
+        """Arrange the winning rows for windows, so that each can see `lookback` rows before it.
 
-        Every row can see the `lookback` rows before it that meet the SQL condition `counted`.
         `period` names a column, such as the date, at whose changes running sums start again.
         """
         stored = _with_period(self.stored, period)
@@ -140,26 +159,27 @@ class Series:
                 rows = self._last_versions(stored, ["symbol", *leading])
             else:
                 rows = self._last_versions(stored, ["symbol"], leading)
-            return Segments(rows, self.order, leading)
-        hot = _with_period(self._placed_hot_rows(lookback, counted), period)
-        copies = hot.withColumn("_segment", F.expr("explode(sequence(_home, _reach))"))
-        usual = stored.where(~self._is_hot).selectExpr("*", "0 AS _home", "0 AS _segment")
-        rows = usual.unionByName(copies.drop("_reach"))
+            return Segments(rows, self.order, leading, has_ties=self.has_ties)
+        cutter = Cutter(self._hot, self.order, lookback)
+        hot = _with_period(self._placed_hot_rows(cutter), period)
+        usual = stored.where(~self._is_hot).selectExpr("*", "0 AS _home")
+        rows = usual.unionByName(hot).withColumn("_segment", F.col("_home"))
+        if lookback:
+            rows = rows.unionByName(cutter.borrowed(hot))
         rows = self._last_versions(rows, ["symbol", "_segment"], leading)
-        return Segments(rows, self.order, leading, hot)
+        return Segments(rows, self.order, leading, hot, self.has_ties)
 
     @cached_property
     def _hot(self) -> HotSymbols:
-        return hot_symbols(self.stored if self.source is None else self.source)
+        return self.hot or hot_symbols(self.stored if self.source is None else self.source)
 
     @cached_property
     def _is_hot(self) -> Column:
         return F.col("symbol").isin(list(self._hot.row_counts))
 
-    def _placed_hot_rows(self, lookback: int, counted: str) -> DataFrame:
-        rows, cutter = self.stored.where(self._is_hot), Cutter(self._hot, self.order, lookback)
-        landmarks = self._combined(rows.where(cutter.is_landmark())).where(counted)
-        return cutter.place(self._combined(rows), landmarks)
+    def _placed_hot_rows(self, cutter: Cutter) -> DataFrame:
+        rows = self.stored.where(self._is_hot)
+        return cutter.place(self._combined(rows), self._combined(rows.where(cutter.is_landmark())))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         """Remove repeats without gathering a symbol's rows."""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,11 +17,20 @@ MIN_HOT_ROWS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-class HotSymbols(NamedTuple):
-    """The symbols with more rows than one task should take, and that fair share."""
+@dataclass(frozen=True)
+class HotSymbols:
+    """The symbols with more rows than one task should take, and that fair share.
 
-    row_counts: dict[str, int]
-    fair_share: int
+    Operators find these by counting their input as soon as they are called. Those with a `hot`
+    argument skip that job if it is given; `HotSymbols()` says that no symbol is hot.
+    """
+
+    row_counts: Mapping[str, int] = field(default_factory=dict)
+    fair_share: int = MIN_HOT_ROWS
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Cutting a series reads it several times, so costly rows are stored if any will be cut."""
+        return checkpoint(rows) if self.row_counts else rows
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -30,15 +39,21 @@ def task_slots(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def hot_symbols(rows: DataFrame) -> HotSymbols:
-    """Find the hot symbols by counting one column. There are fewer of them than task slots."""
-    slots = task_slots(rows.sparkSession)
-    counts = rows.groupBy("symbol").count().where(f"symbol IS NOT NULL AND count > {MIN_HOT_ROWS}")
-    largest = counts.orderBy(F.desc("count")).take(slots)
-    fair_share = max(MIN_HOT_ROWS, rows.count() // slots) if largest else MIN_HOT_ROWS
+def hot_among(counts: DataFrame) -> HotSymbols:
+    """The hot symbols, from each one's `row_count`. There are fewer of them than task slots."""
+    slots = task_slots(counts.sparkSession)
+    large = counts.where(f"symbol IS NOT NULL AND row_count > {MIN_HOT_ROWS}")
+    largest = large.select("symbol", "row_count").orderBy(F.desc("row_count")).take(slots)
+    total = counts.agg(F.sum("row_count")).first()[0] if largest else 0
+    fair_share = max(MIN_HOT_ROWS, total // slots)
     return HotSymbols({symbol: n for symbol, n in largest if n > fair_share}, fair_share)
 
 
+def hot_symbols(rows: DataFrame) -> HotSymbols:
+    """Find the hot symbols by counting one column."""
+    return hot_among(rows.groupBy("symbol").agg(F.count("*").alias("row_count")))
+
+
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep, for each key, one whole row with the greatest `version` columns.
 
@@ -51,17 +66,19 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", weight: int = 1
 ) -> DataFrame:
     """Join `rows` to a `lookup` with one row per key, without sending a hot key to one task.
 
     The lookup is computed and counted first, and broadcast if it is small. Otherwise only its rows
     for the heaviest keys are broadcast, one per task slot, and the rest is joined by shuffle.
-    `how` is inner, left, semi or anti.
+    `how` is inner, left, semi or anti. A wide lookup row counts as `weight` usual ones.
     """
     key = list(key)
     lookup = checkpoint(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    # One task counts no further than the limit, which needs neither a shuffle nor a full pass.
+    limit = MAX_BROADCAST_ROWS // weight
+    if lookup.select().coalesce(1).limit(limit + 1).count() <= limit:
         return rows.join(F.broadcast(lookup), key, how)
     by_weight = rows.groupBy(*key).count().orderBy(F.desc("count"))
     heaviest = F.broadcast(checkpoint(by_weight.limit(task_slots(rows.sparkSession))))

@@ -1,90 +1,93 @@
 """Choosing gaps whose holding periods do not overlap.
 
 The choice is a chain: each gap taken decides which one is next. To avoid walking a symbol's whole
-history in one task, the chain is cut into days. A day depends on the past only through the time at
-which a position carried over midnight ends, so each day is first solved for every gap at which it
-could be entered. These few outcomes are then linked from day to day.
+history in one task, its gaps are numbered and cut into blocks of a fixed size. Each block is solved
+for every gap at which the chain could enter it. These outcomes are linked by pointer doubling,
+which takes a number of rounds that grows with the logarithm of the longest chain of blocks.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import DAY, HOUR
+from gapsignals.functions.clock import HOUR
 from gapsignals.functions.gaps import BAR_GAP_THRESHOLD_PCT
 from gapsignals.operators.bar_gaps import is_large_gap
+from gapsignals.operators.series import Series
+from gapsignals.operators.skew import HotSymbols, hot_symbols, lookup_join
+from gapsignals.sources.scratch import checkpoint
+
+BLOCK_GAPS = 1000
+
 
+def _blocks(gaps: DataFrame, hold: int, hot: HotSymbols) -> DataFrame:
+    """Each symbol's `gaps` from place `start` on, with their `place` and that of the `next` one.
 
-def _days_with_routes(gaps: DataFrame, hold: int) -> DataFrame:
-    """Per symbol and day: `routes`, the gaps taken from each possible entry, in time order."""
-    width = max(DAY, hold)
+    Gaps and the ends of their holding periods are sorted together. At an end, the ends so far give
+    the gap's place, and the gaps so far that of the first which is not skipped.
+    """
+    moments = f"stack(2, micros, 1, micros + {hold}, 0) AS (moment, opens)"
     timed = gaps.selectExpr("symbol", "gap_pct", "unix_micros(bar_time) AS micros")
-    timed = timed.withColumn("day", F.expr(f"floor(micros / {width})"))
-    in_day = Window.partitionBy("symbol", "day").orderBy("micros")
-    until_free = in_day.rangeBetween(Window.unboundedPreceding, hold - 1)
-    days = (
-        timed.withColumns(
-            {"place": F.row_number().over(in_day) - 1, "next": F.count("*").over(until_free)}
-        )
-        .groupBy("symbol", "day")
-        .agg(
-            F.expr("sort_array(collect_list(struct(micros, place, next, gap_pct)))").alias("gaps"),
-            F.expr(f"int(count_if(micros - day * {width} < {hold}))").alias("early_gaps"),
-        )
-    )
-    follow = """(taken, _) -> IF(
-        element_at(taken, -1).next < size(gaps),
-        array_append(taken, gaps[int(element_at(taken, -1).next)]),
-        taken)"""
-    steps = f"sequence(1, least(size(gaps), {math.ceil(width / hold)}))"
-    route = f"aggregate({steps}, array(entry), {follow})"
-    return days.selectExpr(
-        "symbol",
-        "day",
-        "size(gaps) AS gap_count",
-        f"transform(slice(gaps, 1, early_gaps + 1), entry -> {route}) AS routes",
+    return (
+        Series.of_events(timed.selectExpr("*", moments), ["moment", "opens"], hot)
+        .segments()
+        .with_running_sums(ended=1 - F.col("opens"), next=F.col("opens"))
+        .result()
+        .where("opens = 0")
+        .withColumn("place", F.col("ended") - 1)
+        .groupBy("symbol", F.expr(f"place - place % {BLOCK_GAPS}").alias("start"))
+        .agg(F.expr("sort_array(collect_list(struct(place, next, micros, gap_pct)))").alias("gaps"))
     )
 
 
+def _crossings(blocks: DataFrame, hold: int) -> DataFrame:
+    """For each `place` at which a chain can enter a block, the `target` at which it enters the next.
+
+    It comes from before the block's first gap, so it enters no later than that gap's `next`.
+    """
+    entries = "slice(gaps, 1, int(least(gaps[0].next - start + 1, size(gaps)))).place"
+    steps = f"least(size(gaps), (element_at(gaps, -1).micros - gaps[0].micros) div {hold} + 1)"
+    step = "(here, _) -> IF(here - start < size(gaps), gaps[int(here - start)].next, here)"
+    crossing = f"struct(entry AS place, aggregate(sequence(1, {steps}), entry, {step}) AS target)"
+    full_blocks = blocks.where(f"size(gaps) = {BLOCK_GAPS}")
+    return full_blocks.selectExpr("symbol", f"inline(transform({entries}, entry -> {crossing}))")
+
+
+def _entries(blocks: DataFrame, hold: int) -> DataFrame:
+    """The `place`s at which the chain from each symbol's first gap really enters a block."""
+    reached = blocks.where("start = 0").selectExpr("symbol", "start AS place")
+    jumps = checkpoint(_crossings(blocks, hold))
+    while not jumps.isEmpty():
+        landed = jumps.join(reached, ["symbol", "place"], "semi").select("symbol", "target")
+        reached = checkpoint(reached.union(landed))
+        twice = lookup_join(jumps, jumps.toDF("symbol", "target", "further"), ["symbol", "target"])
+        jumps = checkpoint(twice.selectExpr("symbol", "place", "further AS target"))
+    return reached
+
+
 def non_overlapping_gaps(
-    gaps: DataFrame, threshold_pct: float = BAR_GAP_THRESHOLD_PCT, hold: int = HOUR
+    gaps: DataFrame,
+    threshold_pct: float = BAR_GAP_THRESHOLD_PCT,
+    hold: int = HOUR,
+    hot: HotSymbols | None = None,
 ) -> DataFrame:
     """Take each symbol's first large gap, then always the first one `hold` or more later."""
-    days = _days_with_routes(gaps.where(is_large_gap(threshold_pct)), hold)
-    by_day = Window.partitionBy("symbol").orderBy("day")
-    ends = f"""transform(routes, route -> named_struct(
-        'entered', route[0].micros, 'free', element_at(route, -1).micros + {hold}))"""
-    # Linking starts afresh on every day that no position can reach into.
-    is_reached = F.lag(F.array_max("ends.free")).over(by_day) > F.expr("ends[0].entered")
-    in_run = Window.partitionBy("symbol", "run").orderBy("day")
-    earlier_in_run = in_run.rowsBetween(Window.unboundedPreceding, -1)
-    free = """aggregate(earlier_ends, CAST(NULL AS BIGINT), (free, ends) ->
-        get(filter(ends, way -> free IS NULL OR way.entered >= free), 0).free)"""
-    chosen = "get(filter(routes, route -> free IS NULL OR route[0].micros >= free), 0)"
-    taken = (
-        days.withColumn("ends", F.expr(ends))
-        .withColumn("starts_run", F.when(is_reached, 0).otherwise(1))
-        .withColumns(
-            {
-                "run": F.sum("starts_run").over(by_day),
-                "gaps_before": F.sum("gap_count").over(by_day) - F.col("gap_count"),
-                "all_gaps": F.sum("gap_count").over(Window.partitionBy("symbol")),
-            }
-        )
-        .withColumn("earlier_ends", F.collect_list("ends").over(earlier_in_run))
-        .withColumn("free", F.expr(free))
-        .selectExpr("symbol", "gaps_before", "all_gaps", f"inline({chosen})")
-    )
-    in_order = Window.partitionBy("symbol").orderBy("micros")
-    position = F.expr("gaps_before + place")
-    next_position = F.coalesce(F.lead(position).over(in_order), "all_gaps")
+    if hold <= 0:
+        raise ValueError("the holding time must be positive")
+    large = gaps.where(is_large_gap(threshold_pct))
+    blocks = checkpoint(_blocks(large, hold, hot or hot_symbols(gaps)))
+    entries = _entries(blocks, hold).withColumn("start", F.expr(f"place - place % {BLOCK_GAPS}"))
+    follow = "(taken, gap) -> IF(gap.place = taken[0].next, array_prepend(taken, gap), taken)"
+    route = f"aggregate(gaps, array(get(gaps, int(place - start))), {follow})"
+    entered = blocks.join(entries, ["symbol", "start"]).where("place - start < size(gaps)")
+    taken = entered.selectExpr("symbol", f"inline({route})")
+    # At most one gap is taken per holding time, so the calendar bounds this window.
+    in_order = Window.partitionBy("symbol").orderBy("place")
     return taken.select(
         "symbol",
         F.timestamp_micros("micros").alias("bar_time"),
         "gap_pct",
         F.row_number().over(in_order).cast("bigint").alias("entry_number"),
-        (next_position - position - 1).alias("skipped_gaps"),
+        F.expr("next - place - 1").alias("skipped_gaps"),
     )

@@ -10,10 +10,12 @@ import pytest
 
 from gapsignals.functions.clock import MARKET_ZONE
 from gapsignals.functions.gaps import FILL_LABELS
+from gapsignals.operators import skew, spacing
 from gapsignals.operators.bar_gaps import bar_gaps
 from gapsignals.operators.ema import bar_ema
 from gapsignals.operators.fills import fill_results
 from gapsignals.operators.indicators import long_rolling_sums, silver_indicators
+from gapsignals.operators.relative_volume import relative_volume
 from gapsignals.operators.spacing import non_overlapping_gaps
 from tests.compare import values
 from tests.market import FIVE_MINUTES, bar, bronze_of, ny
@@ -64,6 +66,23 @@ def test_the_exponential_average_equals_the_recursion(spark, periods):
     assert averages == pytest.approx(recursion.tolist(), rel=1e-11)
 
 
+@pytest.mark.parametrize("hot_from", [50, 10**6], ids=["split", "unsplit"])
+def test_the_exponential_average_never_forgets_a_huge_close(spark, monkeypatch, hot_from):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", hot_from)
+    closes = [None] * 1500 + [10, 1e50, *[10] * 2500, 1e300, *[0] * 13_000]
+    recursion = pd.Series(closes).ewm(span=20, adjust=False, ignore_na=True).mean().tolist()
+    averages = values(bar_ema(series_of(spark, closes)), "ema_20")
+    assert averages[:1500] == [None] * 1500
+    assert averages[1500:] == pytest.approx(recursion[1500:], rel=1e-9, abs=0)
+
+
+def test_huge_volumes_are_compared_exactly(spark):
+    volumes = 5 * 10**18, 5 * 10**18, 6 * 10**18, 64 * 10**17 + 1
+    days = (bar(f"2026-01-0{5 + n} 10:00", 1, volume=volume) for n, volume in enumerate(volumes))
+    relative = relative_volume(bronze_of(spark, *days))
+    assert values(relative, "high_volume") == [False, False, False, True]
+
+
 @pytest.mark.usefixtures("large_scale")
 def test_a_long_frame_forgets_a_spike_completely(spark):
     closes = [1e18 if n % 700 == 0 else 0.1 * (n % 7) for n in range(3000)]
@@ -88,7 +107,8 @@ def test_the_repeated_hour_of_a_clock_change_is_an_hour_of_its_own(spark):
     assert values(fill_results(bar_gaps(bronze_of(spark, *hours))), "exit_price") == [110, 120]
 
 
-def test_a_position_held_over_midnight_blocks_the_next_day(spark):
+def test_a_position_held_over_midnight_blocks_the_next_day(spark, monkeypatch):
+    monkeypatch.setattr(spacing, "BLOCK_GAPS", 111)
     taken = non_overlapping_gaps(bar_gaps(series_of(spark, [10, 11] * 500, "2026-01-05 18:20")))
     entries = [ny("2026-01-05 18:25") + dt.timedelta(hours=n) for n in range(84)]
     assert values(taken, "bar_time", "skipped_gaps") == list(zip(entries, [11] * 83 + [2]))
