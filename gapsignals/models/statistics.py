@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import date_in
-from gapsignals.operators.ingest import high_water_marks
+from gapsignals.functions.clock import IN_REGULAR_HOURS, with_market_clock
 from gapsignals.operators.reversion import time_to_fill
 from gapsignals.operators.signals import signal_days
+from gapsignals.operators.skew import task_slots
 
 MAX_FITTED_GAP_PCT = 10
 MIN_FITTED_DAYS = 3
@@ -41,7 +41,8 @@ def win_rate_interval(
     """The signals' win rate with a bootstrap interval, for each side and for ALL.
 
     Symbols move together, so whole dates are drawn, not single signals. Resampling therefore works
-    on one tally per date, however many symbols there are. Draws are hashes, and so repeatable.
+    on one tally per date, however many symbols there are. The resamples are dealt to all tasks.
+    Draws are hashes, and so repeatable.
     """
     dates = (
         signal_days(gold)
@@ -56,13 +57,15 @@ def win_rate_interval(
         F.expr("sort_array(collect_list(struct(trading_date, signals, wins)))").alias("dates"),
     )
     side = ["signal", "signal_count", "date_count", "win_rate"]
-    tail = (1 - confidence) / 2
+    tail, parts = (1 - confidence) / 2, min(resamples, task_slots(gold.sparkSession))
     drawn = f"dates[int(pmod(xxhash64({seed}, resample, draw), date_count))]"
     return (
-        sides.withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
+        sides.withColumn("part", F.expr(f"explode(sequence(1, {parts}))"))
+        .repartition(parts, "signal", "part")
+        .withColumn("resample", F.expr(f"explode(sequence(part, {resamples}, {parts}))"))
         .withColumn("draw", F.expr("explode(sequence(1, size(dates)))"))
         .withColumn("drawn", F.expr(drawn))
-        .groupBy(*side, "resample")
+        .groupBy(*side, "part", "resample")
         .agg(F.expr("sum(drawn.wins) / sum(drawn.signals)").alias("rate"))
         .groupBy(*side)
         .agg(
@@ -75,16 +78,20 @@ def win_rate_interval(
 def fill_curve(bronze: DataFrame) -> DataFrame:
     """Per side, the share of signals whose gap has filled within each number of calendar days.
 
-    This is the Kaplan-Meier estimate: a gap that is still open counts only for the days that its
-    symbol has been seen since, so recent gaps and delisted symbols do not pull the curve down.
+    This is the Kaplan-Meier estimate, so recent gaps and delisted symbols do not pull the curve
+    down. A gap can fill only in regular hours. One that is still open is therefore watched until
+    its symbol's last date with such bars, and one that opens after that date is left out.
     """
-    age = F.datediff(date_in("high_water_mark"), "trading_date")
+    regular = with_market_clock(bronze).where(IN_REGULAR_HOURS)
+    watched = regular.groupBy("symbol").agg(F.max("trading_date").alias("watched_until"))
+    age = F.datediff("watched_until", "trading_date")
     gaps = time_to_fill(bronze).withColumn(
         "gap_percentage", F.expr("try_divide(gap_value, prev_regular_close) * 100")
     )
     steps = (
         signal_days(gaps)
-        .join(high_water_marks(bronze), "symbol")
+        .join(watched, "symbol")
+        .where(age >= 0)
         .groupBy("signal", F.coalesce("days_to_fill", age).alias("days"))
         .agg(F.count("*").alias("ended"), F.count("days_to_fill").alias("filled_gaps"))
     )

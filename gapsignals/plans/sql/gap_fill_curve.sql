@@ -1,10 +1,11 @@
 -- uses: gap_time_to_fill, signal_days
 WITH RECURSIVE watched AS (
-    SELECT signal, days_to_fill, coalesce(
-        days_to_fill,
-        (SELECT max(trading_date) FROM daily_summary WHERE symbol = g.symbol) - trading_date
-    )::INT AS age
-    FROM gap_time_to_fill g JOIN signal_days USING (symbol, trading_date)
+    SELECT signal, days_to_fill, coalesce(days_to_fill, last_session - trading_date)::INT AS age
+    FROM gap_time_to_fill JOIN signal_days USING (symbol, trading_date) JOIN (
+        SELECT symbol, max(trading_date) AS last_session FROM bars
+        WHERE clock BETWEEN '09:30' AND '16:00' GROUP BY symbol
+    ) USING (symbol)
+    WHERE trading_date <= last_session
 ), steps AS (
     SELECT signal, days, count(*) AS open_gaps,
         count(*) FILTER (days_to_fill = days) AS filled_gaps,
