@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame
 
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
 from gapsignals.jobs.daily_run import DailyRun
+from gapsignals.jobs.gap_views import publish_gap_views
+from gapsignals.jobs.indexed import IndexedTable
 from gapsignals.jobs.layers import IncrementalGold, IncrementalSilver, merge_feed
+from gapsignals.jobs.stored_reports import write_reports
 from gapsignals.jobs.warehouse_sync import sync_silver
 from gapsignals.operators.signals import scan_signals
 from gapsignals.plans.registry import QUERIES
@@ -42,12 +45,17 @@ LAYOUTS = {v.name: v for v in vars(schemas).values() if isinstance(v, schemas.La
 
 
 def _existing(folder: Tables, layout: schemas.Layout) -> Table:
-    table = folder.table(layout)
+    table = folder.table(layout, read_only=True)
     if not table.exists():
         raise FileNotFoundError(f"{folder.path} holds no table {layout.name}")
     return table
 
 
+def _is_kept_by_refreshes(folder: Tables) -> bool:
+    layouts = schemas.SILVER, schemas.DAILY
+    return any(IndexedTable.stored_in(folder, layout, True).exists() for layout in layouts)
+
+
 def _take_over(history: str | None, bronze: Table) -> None:
     if history:
         bronze.append(read_files(bronze.spark, history, schemas.BRONZE), "history")
@@ -74,7 +82,7 @@ def query(options: argparse.Namespace) -> None:
 def daily_run(options: argparse.Namespace) -> None:
     """Append a feed's new bars to bronze, rebuild silver and gold, and scan for signals."""
     folder = Tables(current_session(), options.tables)
-    if any(folder.table(layout).exists() for layout in (schemas.DAY_INDEX, schemas.DAILY)):
+    if _is_kept_by_refreshes(folder):
         raise SystemExit(f"{folder.path} is kept by refreshes; use refresh or another folder")
     bronze, silver, gold = map(folder.table, (schemas.BRONZE, schemas.SILVER, schemas.GOLD))
     _take_over(options.history, bronze)
@@ -94,7 +102,7 @@ def refresh(options: argparse.Namespace) -> None:
     folder = Tables(current_session(), options.tables)
     feed = read_files(folder.spark, options.feed, schemas.FEED)
     silver, gold = IncrementalSilver.stored_in(folder), IncrementalGold.stored_in(folder)
-    if not all(table.exists() for table in (silver.index, gold.daily, gold.gold)):
+    if not all(table.exists() for table in (silver.silver, gold.daily, gold.gold)):
         _take_over(options.history, gold.bronze)
         silver.rebuild(gold.bronze.read())
         gold.rebuild()
@@ -122,10 +130,16 @@ def read(options: argparse.Namespace) -> None:
     _deliver(table.read(), options)
 
 
-def compact(options: argparse.Namespace) -> None:
-    """Rewrite a stored table as one plain Parquet folder, and print that folder."""
-    table = _existing(Tables(current_session(), options.tables), LAYOUTS[options.table])
-    print(table.snapshot_folder())
+def report(options: argparse.Namespace) -> None:
+    """Write the analyst's reports from stored silver and gold, and sum them up per symbol."""
+    reports = Tables(current_session(), options.reports)
+    _deliver(write_reports(options.silver, options.gold, reports, dict(options.rename)), options)
+
+
+def publish_views(options: argparse.Namespace) -> None:
+    """Keep views of bronze, its gaps and their fills in the catalog. They follow later loads."""
+    bronze = _existing(Tables(current_session(), options.tables), schemas.BRONZE)
+    publish_gap_views(bronze, options.namespace)
 
 
 def sync_warehouse(options: argparse.Namespace) -> None:
@@ -174,8 +188,17 @@ def _parser() -> argparse.ArgumentParser:
     option("--inbox", required=True, help="the folder in which the files arrive")
     option("--interval", help="such as '1 minute'; without it, handle what is there and stop")
 
-    for option in (command("read", read, stores, delivers), command("compact", compact, stores)):
-        option("table", choices=LAYOUTS, metavar="TABLE", help="a folder name within --tables")
+    option = command("read", read, stores, delivers)
+    option("table", choices=LAYOUTS, metavar="TABLE", help="a folder name within --tables")
+
+    option = command("report", report, delivers)
+    option("--silver", required=True, help="the Parquet folder of the silver table")
+    option("--gold", required=True, help="the Parquet folder of the gold table")
+    option("--reports", required=True, help="the folder in which the reports are replaced")
+    option("--rename", nargs=2, action="append", default=[], metavar=("STORED", "DECLARED"))
+
+    option = command("publish-views", publish_views, stores)
+    option("--namespace", required=True, help="where in the catalog the views are kept")
 
     option = command("sync-warehouse", sync_warehouse)
     option("--url", required=True, help="the JDBC URL")
@@ -193,5 +216,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
-    except (AnalysisException, FileNotFoundError, schemas.SchemaError) as mistake:
+    except (AnalysisException, BlockingIOError, FileNotFoundError, schemas.SchemaError) as mistake:
         raise SystemExit(f"gapsignals: {mistake}") from mistake

@@ -26,6 +26,9 @@ REGULAR_CLOSE = 16 * HOUR
 IN_PREMARKET = f"(clock >= {PREMARKET_OPEN} AND clock < {REGULAR_OPEN})"
 IN_REGULAR_HOURS = f"(clock >= {REGULAR_OPEN} AND clock <= {REGULAR_CLOSE})"
 
+# The trading session at a `clock` time.
+DAY_PHASE = f"IF(clock < {REGULAR_OPEN}, 'PRE', IF(clock <= {REGULAR_CLOSE}, 'REGULAR', 'POST'))"
+
 # Whole-number division rounds toward zero, so times before 1970 are first moved this far ahead.
 _DAYS_AHEAD = 1_000_000
 
@@ -42,10 +45,15 @@ def date_in(instant: str, zone: str = MARKET_ZONE) -> Column:
     return F.expr(f"date_from_unix_date(int({days}))")
 
 
+def wall_time_sql(instant: str, zone: str = MARKET_ZONE) -> str:
+    """`wall_time` as SQL text, for stored views."""
+    micros = _wall_micros(instant, zone)
+    return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
 def wall_time(instant: str, zone: str = MARKET_ZONE) -> Column:
     """What a wall clock in the zone shows at an instant, as a timestamp without time zone."""
-    micros = _wall_micros(instant, zone)
-    return F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    return F.expr(wall_time_sql(instant, zone))
 
 
 def market_clock(instant: str) -> Column:

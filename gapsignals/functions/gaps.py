@@ -11,6 +11,8 @@ BAR_GAP_THRESHOLD_PCT = 0.5
 # Labels of a full, a partial and a failed fill, as the reports show them.
 FILL_LABELS = ("✅ FULL FILL", "📈 PARTIAL FILL", "❌ FAILED (Trend Continued)")
 
+FILL_RATIO = "try_divide(open_price - exit_price, open_price - double(prev_candle_close))"
+
 
 def is_signal(threshold_pct: float = SIGNAL_THRESHOLD_PCT) -> Column:
     """Whether an opening gap is large enough to trade."""
@@ -29,7 +31,7 @@ def reaches(low: str, high: str, target: str = "prev_regular_close", gap: str =
 
 def fill_ratio() -> Column:
     """The part of a bar gap that is closed at `exit_price`: 1 at the previous close."""
-    return F.expr("try_divide(open_price - exit_price, open_price - double(prev_candle_close))")
+    return F.expr(FILL_RATIO)
 
 
 def fill_outcome(labels: tuple[str, str, str] = FILL_LABELS) -> Column:

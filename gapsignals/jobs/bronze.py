@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from gapsignals.operators import ingest
 from gapsignals.operators.skew import lookup_join
 from gapsignals.sources import vendor_csv
-from gapsignals.sources.inputs import TimeSpan
-from gapsignals.sources.schemas import BRONZE, FEED, FETCH_KEY
+from gapsignals.sources.schemas import BRONZE, BRONZE_MARKS, FEED, FETCH_KEY
 from gapsignals.sources.scratch import checkpoint
 from gapsignals.sources.table import Table
 
@@ -19,22 +18,46 @@ def stamped(bars: DataFrame) -> DataFrame:
     return bars.withColumn("load_time", F.current_timestamp())
 
 
+def _marks_table(bronze: Table) -> Table:
+    return Table(bronze.spark, f"{bronze.path}/_summary/{BRONZE_MARKS.name}", BRONZE_MARKS)
+
+
+def _marks_of(bars: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    parts = bars.selectExpr("symbol", "bar_time AS high_water_mark", "1L AS row_count")
+    return (
+        (parts if earlier is None else parts.unionByName(earlier))
+        .groupBy("symbol")
+        .agg(F.max("high_water_mark").alias("high_water_mark"), F.sum("row_count").alias("row_count"))
+    )
+
+
+def stored_marks(bronze: Table) -> DataFrame:
+    """Each symbol's `high_water_mark` and `row_count`.
+
+    A load stores these with the table. The bars are scanned only if anything else has written to
+    the table since, or if that load stopped before it was done.
+    """
+    marks = _marks_table(bronze)
+    is_current = marks.has_write(f"revision-{bronze.revision()}")
+    return marks.read() if is_current else checkpoint(_marks_of(bronze.read()))
+
+
 def load_feed(feed: DataFrame, bronze: Table, label: str = "") -> DataFrame:
     """Append the feed's bars beyond each symbol's high-water mark, and return them as read back.
 
     A missing table has no marks and is created. Any other read error ends the job: taking it for
     an empty table would load 60 days a second time. Nothing is written if no bar is new.
     """
-    marks = ingest.high_water_marks(bronze.read())
-    new_bars = checkpoint(ingest.bars_beyond_marks(feed, marks))
-    if new_bars.isEmpty() and not bronze.has_write(label):
-        return bronze.layout.empty(bronze.spark)
-    return bronze.append(stamped(new_bars), label)
+    marks, revision = stored_marks(bronze), bronze.revision()
+    appended = bronze.append(stamped(ingest.bars_beyond_marks(feed, marks)), label)
+    if bronze.revision() > revision:
+        _marks_table(bronze).replace(_marks_of(appended, marks), f"revision-{revision + 1}")
+    return appended
 
 
 def pending_changes(feed: DataFrame, bronze: Table) -> DataFrame:
     """The stamped bars that merging the feed would insert or update, with their `change_kind`."""
-    changes = ingest.feed_changes(feed, bronze.read(TimeSpan.of(feed, "bar_time")))
+    changes = ingest.feed_changes(feed, bronze.read(bronze.days_of(feed)))
     return checkpoint(stamped(changes).select(*BRONZE.columns, "change_kind"))
 
 
@@ -50,16 +73,16 @@ def catch_up(feed: DataFrame, bronze: Table, log: Table) -> DataFrame:
     between finds its fetches logged, and only adds the bars that are still missing.
     """
     feed = FEED.conform(feed)
-    stored_marks = checkpoint(ingest.high_water_marks(bronze.read()))
-    _log_new_fetches(feed, stored_marks, log)
-    due = lookup_join(ingest.bars_of_fetches(feed, log.read()), stored_marks, ["symbol"], "left")
+    marks = stored_marks(bronze).drop("row_count")
+    _log_new_fetches(feed, marks, log)
+    due = lookup_join(ingest.bars_of_fetches(feed, log.read()), marks, ["symbol"], "left")
     bronze.append(stamped(due.where("high_water_mark IS NULL OR bar_time > high_water_mark")))
     return log.read()
 
 
-def _log_new_fetches(feed: DataFrame, stored_marks: DataFrame, log: Table) -> None:
+def _log_new_fetches(feed: DataFrame, marks: DataFrame, log: Table) -> None:
     logged = log.read()
-    known = logged.select("symbol", "mark_after").union(stored_marks).toDF("symbol", "bar_time")
+    known = logged.select("symbol", "mark_after").union(marks).toDF("symbol", "bar_time")
     waiting = lookup_join(feed, logged.select(*FETCH_KEY), FETCH_KEY, "anti")
     fetches = checkpoint(ingest.moving_marks(waiting, ingest.high_water_marks(known)))
     added = ingest.bars_of_fetches(feed, fetches).groupBy(*FETCH_KEY)

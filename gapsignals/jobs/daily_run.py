@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
-from gapsignals.jobs.bronze import load_feed
+from gapsignals.jobs.bronze import load_feed, stored_marks
 from gapsignals.jobs.layers import rebuild_gold, rebuild_silver
 from gapsignals.operators.signals import scan_signals
+from gapsignals.operators.skew import hot_among
 from gapsignals.sources.scratch import checkpoint
 from gapsignals.sources.table import Table
 
@@ -43,11 +44,14 @@ class DailyRun:
     def run(self, feed: DataFrame) -> DataFrame:
         """Run the four stages. Return, per symbol, the row counts, the mark and the scan's call."""
         appended = self._stage("load", lambda: load_feed(feed, self.bronze, f"run-{self.run_id}"))
-        silver = self._stage("silver", lambda: rebuild_silver(self.bronze.read(), self.silver))
+        silver = self._stage("silver", self._rebuild_silver)
         gold = self._stage("gold", lambda: rebuild_gold(silver, self.gold))
         calls = self._stage("scan", lambda: checkpoint(scan_signals(gold, self.threshold_pct)))
         return _summary(appended, silver, gold, calls)
 
+    def _rebuild_silver(self) -> DataFrame:
+        return rebuild_silver(self.bronze.read(), self.silver, hot_among(stored_marks(self.bronze)))
+
     def _stage(self, name: str, work: Callable[[], DataFrame]) -> DataFrame:
         logger.info("run %s: stage %s", self.run_id, name)
         for _ in range(self.retries):
@@ -65,24 +69,15 @@ class DailyRun:
 def _summary(
     appended: DataFrame, silver: DataFrame, gold: DataFrame, calls: DataFrame
 ) -> DataFrame:
-    def row_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("symbol").agg(F.count("*").alias(name))
-
-    return (
-        silver.groupBy("symbol")
-        .agg(F.count("*").alias("silver_rows"), F.max("bar_time").alias("high_water_mark"))
-        .join(row_counts(appended, "appended_bars"), "symbol", "left")
-        .join(row_counts(gold, "gold_rows"), "symbol", "left")
-        .join(calls, "symbol", "left")
-        .fillna(0, ["appended_bars", "gold_rows"])
-        .select(
-            "symbol",
-            "appended_bars",
-            "silver_rows",
-            "gold_rows",
-            "high_water_mark",
-            "trading_date",
-            "gap_percentage",
-            "signal",
-        )
+    rows = (
+        silver.select("symbol", "bar_time")
+        .unionByName(appended.selectExpr("symbol", "true AS appended"), allowMissingColumns=True)
+        .unionByName(gold.selectExpr("symbol", "true AS gold"), allowMissingColumns=True)
+    )
+    counts = rows.groupBy("symbol").agg(
+        F.count("appended").alias("appended_bars"),
+        F.count("bar_time").alias("silver_rows"),
+        F.count("gold").alias("gold_rows"),
+        F.max("bar_time").alias("high_water_mark"),
     )
+    return counts.join(calls.drop("gap_value", "message"), "symbol", "left")

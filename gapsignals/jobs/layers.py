@@ -11,18 +11,17 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from gapsignals.functions.clock import DAY, HOUR, date_in, midnight
+from gapsignals.functions.clock import DAY, date_in
 from gapsignals.jobs.bronze import pending_changes, stamped
+from gapsignals.jobs.indexed import IndexedTable
 from gapsignals.operators import refresh
 from gapsignals.operators.bars import latest_bars
-from gapsignals.operators.daily import daily_summary
-from gapsignals.operators.day_index import day_index, days_around, on_days
+from gapsignals.operators.daily import AVERAGE_DAYS, daily_summary
 from gapsignals.operators.gold import HAS_GAP, opening_gaps
 from gapsignals.operators.indicators import FRAME_BARS, silver_indicators
-from gapsignals.operators.skew import lookup_join
+from gapsignals.operators.skew import HotSymbols, lookup_join
 from gapsignals.operators.trades import resample
-from gapsignals.sources.inputs import TimeSpan
-from gapsignals.sources.schemas import BARS, BRONZE, DAILY, DAY_INDEX, DAY_KEY, GOLD, SILVER
+from gapsignals.sources.schemas import BARS, BRONZE, DAILY, DAY_KEY, GOLD, SILVER
 from gapsignals.sources.scratch import checkpoint
 from gapsignals.sources.table import Table, Tables
 
@@ -30,9 +29,9 @@ from gapsignals.sources.table import Table, Tables
 TRADE_PRICE_TOLERANCE = 1e-12
 
 
-def rebuild_silver(bronze: DataFrame, silver: Table) -> DataFrame:
+def rebuild_silver(bronze: DataFrame, silver: Table, hot: HotSymbols | None = None) -> DataFrame:
     """Replace silver with the indicators over all of bronze."""
-    return silver.replace(silver_indicators(BRONZE.conform(bronze)))
+    return silver.replace(silver_indicators(BRONZE.conform(bronze), hot=hot))
 
 
 def rebuild_gold(silver: DataFrame, gold: Table) -> DataFrame:
@@ -48,37 +47,25 @@ def rebuild_gold_from_trades(ticks: DataFrame, bronze: Table, gold: Table) -> Da
 
 @dataclass(frozen=True)
 class IncrementalSilver:
-    """Silver with an index of its days, so that a refresh reads only the days around its changes.
+    """Silver stored by date, so that a refresh reads and rewrites only the days near its changes."""
 
-    The two tables belong together: write to silver only through this class.
-    """
-
-    silver: Table
-    index: Table
+    silver: IndexedTable
 
     @classmethod
     def stored_in(cls, folder: Tables) -> Self:
-        """The two tables in one folder."""
-        return cls(folder.table(SILVER), folder.table(DAY_INDEX))
+        """The table and its index in one folder."""
+        return cls(IndexedTable.stored_in(folder, SILVER.partitioned_by("bar_time")))
 
-    def rebuild(self, bronze: DataFrame) -> DataFrame:
-        """Replace silver and its index from all of bronze."""
-        rows = rebuild_silver(bronze, self.silver)
-        self.index.replace(day_index(rows))
-        return rows
+    def rebuild(self, bronze: DataFrame, label: str = "") -> DataFrame:
+        """Replace silver from all of bronze."""
+        return self.silver.replace(silver_indicators(BRONZE.conform(bronze)), label)
 
     def refresh(self, changed: DataFrame, label: str = "") -> DataFrame:
         """Merge into silver the rows that the changed bars influence, and return these rows."""
-        changed_days = checkpoint(day_index(changed))
-        if self.silver.exists():
-            days = checkpoint(days_around(self.index.read(), changed_days, FRAME_BARS - 1))
-            stored = self.silver.read(TimeSpan.of(days, midnight("day", "UTC"), margin=DAY))
-            context = checkpoint(on_days(BARS.conform(stored), days))
-            affected = self.silver.merge(refresh.affected_silver(context, changed), label)
-        else:
-            affected = self.silver.replace(silver_indicators(BRONZE.conform(changed)), label)
-        self.index.append(changed_days, label)
-        return affected
+        if not self.silver.exists():
+            return self.rebuild(changed, label)
+        context = BARS.conform(self.silver.around(changed, FRAME_BARS - 1))
+        return self.silver.merge(refresh.affected_silver(context, changed), label)
 
 
 @dataclass(frozen=True)
@@ -86,13 +73,14 @@ class IncrementalGold:
     """Gold with the daily summaries beneath it, so a refresh reads only the changed days' bars."""
 
     bronze: Table
-    daily: Table
+    daily: IndexedTable
     gold: Table
 
     @classmethod
     def stored_in(cls, folder: Tables, base: DataFrame | None = None) -> Self:
-        """The three tables in one folder. `base` holds the rows that bronze starts with."""
-        return cls(folder.table(BRONZE, base), folder.table(DAILY), folder.table(GOLD))
+        """All tables in one folder. `base` holds the rows that bronze starts with."""
+        gold = folder.table(GOLD.partitioned_by("trading_date"))
+        return cls(folder.table(BRONZE, base), IndexedTable.stored_in(folder, DAILY), gold)
 
     def rebuild(self) -> DataFrame:
         """Replace the summaries and gold from all of bronze."""
@@ -104,13 +92,21 @@ class IncrementalGold:
 
         A day whose open or previous close has become null is deleted from gold.
         """
-        stored = self.bronze.read(TimeSpan.of(changed, "bar_time", margin=DAY + HOUR))
+        bars = refresh.overlay(self._stored_on_days_of(changed), changed).unique()
+        changed_days = checkpoint(daily_summary(bars))
+        self.daily.merge(changed_days, label)
+        days = self.daily.around(changed_days, AVERAGE_DAYS)
+        affected = refresh.affected_gold(days, changed_days)
+        return self.gold.merge(affected, label, delete_if=f"NOT ({HAS_GAP})")
+
+    def _stored_on_days_of(self, changed: DataFrame) -> DataFrame:
         dates = changed.select("symbol", date_in("bar_time").alias("trading_date")).distinct()
+        # A New York date reaches into the next UTC date.
+        start = f"unix_date(trading_date) * {DAY}"
+        both = f"explode(array(timestamp_micros({start}), timestamp_micros({start} + {DAY})))"
+        stored = self.bronze.read(self.bronze.days_of(dates.selectExpr(f"{both} AS bar_time")))
         dated = stored.withColumn("trading_date", date_in("bar_time"))
-        bars = refresh.overlay(lookup_join(dated, dates, DAY_KEY, "semi"), changed).unique()
-        changed_days = self.daily.merge(daily_summary(bars), label)
-        affected = refresh.affected_gold(self.daily.read(), changed_days)
-        return self.gold.merge(affected, label, delete_if=f"NOT ({HAS_GAP})")
+        return lookup_join(dated, dates, DAY_KEY, "semi")
 
 
 def merge_feed(

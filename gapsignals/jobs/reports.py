@@ -11,7 +11,7 @@ from gapsignals.operators.bars import latest_bars
 from gapsignals.operators.fills import outcome_report
 from gapsignals.operators.quality import assert_none
 from gapsignals.operators.ranking import number_rows
-from gapsignals.sources.csv_export import CsvTable
+from gapsignals.sources.csv_export import CsvExport
 from gapsignals.sources.inputs import TimeSpan
 from gapsignals.sources.table import Table
 
@@ -28,7 +28,7 @@ def publish_outcome_report(bronze: DataFrame, report: Table) -> DataFrame:
     return report.replace(outcome_report(bar_gaps(bronze)), check=labels_fit)
 
 
-def export_recent_bars(bronze: DataFrame, export: CsvTable, period: int = 60 * DAY) -> DataFrame:
+def export_recent_bars(bronze: DataFrame, export: CsvExport, period: int = 60 * DAY) -> DataFrame:
     """Replace the export with the bars within `period` of the newest, numbered newest first."""
     newest = TimeSpan.of(bronze, "bar_time").last
     bars = latest_bars(bronze.where(TimeSpan(newest - period, newest).contains("bar_time")))

@@ -24,6 +24,7 @@ CANDIDATE_THRESHOLDS_PCT = (0.5, 1.0, 2.0, 5.0)
 TARGETS = {"FULL": "prev_regular_close", "HALF": "(pre_market_open + prev_regular_close) / 2"}
 
 _IS_TRADABLE = "pre_market_open > 0 AND prev_regular_close > 0"
+_EXIT_COLUMNS = ("exit_time", "exit_price", "target_hit")
 
 
 def _exit(rule: str, target: str = "double(NULL)", usable: str = "true") -> Column:
@@ -38,12 +39,14 @@ def _exit(rule: str, target: str = "double(NULL)", usable: str = "true") -> Colu
     )
 
 
-def reversion_exits(bronze: DataFrame, time_limit: int = HOUR) -> DataFrame:
+def reversion_positions(bronze: DataFrame, time_limit: int = HOUR) -> DataFrame:
     """Each signal's return from the open to full reversion, to half reversion, or to a time limit.
 
-    A position whose target is not reached is closed with the last bar of regular hours.
+    A position is entered at `opened_at`. If its target is not reached, it is closed with the last
+    bar of regular hours.
     """
-    position = [*DAY_KEY, "signal", "gap_value", "pre_market_open", "prev_regular_close"]
+    position = [*DAY_KEY, "signal", "opened_at", "gap_value"]
+    position += ["pre_market_open", "prev_regular_close"]
     signals = signal_days(gap_sizes(daily_prices(bronze)).where(_IS_TRADABLE))
     in_time = f"unix_micros(bar_time) - unix_micros(opened_at) <= {time_limit}"
     exits = [_exit(rule, target) for rule, target in TARGETS.items()]
@@ -58,10 +61,15 @@ def reversion_exits(bronze: DataFrame, time_limit: int = HOUR) -> DataFrame:
         .agg(F.array(*exits, _exit("TIME", usable=in_time)).alias("exits"))
         .selectExpr(*position, "inline(exits)")
         .where("exit_time IS NOT NULL")
-        .select(*DAY_KEY, "exit_rule", "signal", "exit_time", "exit_price", "target_hit", gain)
+        .select(*DAY_KEY, "exit_rule", "signal", "opened_at", *_EXIT_COLUMNS, gain)
     )
 
 
+def reversion_exits(bronze: DataFrame, time_limit: int = HOUR) -> DataFrame:
+    """How each of the `reversion_positions` ends."""
+    return reversion_positions(bronze, time_limit).drop("opened_at")
+
+
 def _max_drawdown(exits: DataFrame, key: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy(*key).orderBy("trading_date")
     return (

@@ -3,6 +3,9 @@
 An index has one row per symbol and day. Each bar sets one of the 64 bits of `slots` by its
 five-minute slot. The set bits are a lower bound on the day's bars that repeated rows cannot
 inflate, so the index is built without removing them. Counting too few only selects more days.
+
+For storage it is packed into one row per symbol, a map of `days` that the calendar bounds. Twenty
+years of it take about as much room as a single day of the symbol's bars.
 """
 
 from __future__ import annotations
@@ -32,13 +35,35 @@ def last_days(index: DataFrame, bars: int) -> DataFrame:
     return counted.where(f"coalesce(later_bars, 0) < {bars}").select("symbol", "day")
 
 
+def packed_index(index: DataFrame) -> DataFrame:
+    """An index with one row per symbol."""
+    days = F.map_from_entries(F.collect_list(F.struct("day", "slots")))
+    return index.groupBy("symbol").agg(days.alias("days"))
+
+
+def _with_changes(index: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+    both = "map_zip_with(days, changes, (_, old, new) -> coalesce(old | new, old, new))"
+    joined = index.join(changes.withColumnRenamed("days", "changes"), "symbol", how)
+    return joined.withColumn("days", F.expr(f"coalesce({both}, days, changes)"))
+
+
+def merged_index(index: DataFrame, changes: DataFrame) -> DataFrame:
+    """Two packed indexes as one."""
+    return _with_changes(index, changes, "full").drop("changes")
+
+
 def days_around(index: DataFrame, changes: DataFrame, bars: int) -> DataFrame:
-    """The days of the index `changes`, and enough of `index` for `bars` bars on either side."""
+    """The days in `changes`, and enough of `index` for `bars` bars on either side. Both are packed.
+
+    Every day holds a bar, so only as many days before the first change need to be unpacked.
+    """
+    first_change = "int(array_position(entries.key, array_min(map_keys(changes))))"
+    recent = f"slice(entries, greatest({first_change} - {bars}, 1), size(entries))"
+    counted = "entry -> struct(entry.key, bit_count(entry.value), changes[entry.key] IS NOT NULL)"
     days = (
-        index.withColumn("changed", F.lit(False))
-        .unionByName(changes.withColumn("changed", F.lit(True)))
-        .groupBy("symbol", "day")
-        .agg(F.bit_count(F.bit_or("slots")).alias("bars"), F.max("changed").alias("changed"))
+        _with_changes(index, changes, "right")
+        .withColumn("entries", F.sort_array(F.map_entries("days")))
+        .selectExpr("symbol", f"inline(transform({recent}, {counted})) AS (day, bars, changed)")
     )
     for side, order in (("since_change", F.asc("day")), ("until_change", F.desc("day"))):
         walk = Window.partitionBy("symbol").orderBy(order)

@@ -48,9 +48,10 @@ def bars_beyond_marks(
     """The bars after the mark or, without a mark, within `history` of the symbol's first fetch."""
     starts = (
         FEED.conform(feed)
+        .select(*FETCH_KEY)
+        .unionByName(marks.select("symbol", "high_water_mark"), allowMissingColumns=True)
         .groupBy("symbol")
-        .agg(F.min("fetched_at").alias("fetched_at"))
-        .join(marks, "symbol", "left")
+        .agg(*(F.min(time).alias(time) for time in ("fetched_at", "high_water_mark")))
         .select("symbol", _first_admitted("high_water_mark", history).alias("start"))
     )
     admitted = lookup_join(clean_feed(feed), starts, ["symbol"]).where("bar_time >= start")
@@ -162,12 +163,13 @@ def moving_marks(feed: DataFrame, marks: DataFrame, history: int = VENDOR_HISTOR
     can_start = F.isnotnull("high_water_mark") | (
         F.col("last_bar") >= shift_time("fetched_at", -history)
     )
-    delivered = F.max(F.when(can_start, F.col("last_bar"))).over(in_order)
+    delivered = F.expr("max(IF(has_started, last_bar, NULL))").over(in_order)
     mark_before = F.coalesce(F.lag("mark_after").over(in_order), "high_water_mark")
     return (
         feed.groupBy(*FETCH_KEY)
         .agg(F.count_distinct("row_id").alias("received_rows"), F.max("bar_time").alias("last_bar"))
         .join(marks, "symbol", "left")
+        .withColumn("has_started", F.max(can_start).over(in_order))
         .withColumn("mark_after", F.greatest("high_water_mark", delivered))
         .withColumn("mark_before", mark_before)
         .select(*FETCH_KEY, "received_rows", "mark_before", "mark_after")

@@ -33,8 +33,11 @@ def affected_silver(context: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def affected_gold(days: DataFrame, changed_days: DataFrame) -> DataFrame:
-    """The changed days and the 20 after each, with gold columns, whether or not they have a gap."""
+    """The changed days and the 20 after each, with gold columns, whether or not they have a gap.
+
+    `days` holds the changed days as they now stand, and at least 20 on either side of each.
+    """
     changes = changed_days.selectExpr(*DAY_KEY, "true AS changed")
-    flagged = days.join(changes, "symbol", "semi").join(changes, list(DAY_KEY), "left")
+    flagged = days.join(changes, list(DAY_KEY), "left")
     affected = F.max("changed").over(by_date().rowsBetween(-AVERAGE_DAYS, 0))
     return with_gold_columns(flagged.withColumn("affected", affected)).where("affected")

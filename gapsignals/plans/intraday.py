@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gapsignals.functions.clock import MINUTE
 from gapsignals.jobs.reports import publish_outcome_report
 from gapsignals.operators import bar_gaps as gaps
-from gapsignals.operators import candidates, fills, spacing, trades
+from gapsignals.operators import candidates, costs, fills, spacing, trades
+from gapsignals.operators.skew import HotSymbols, hot_symbols
 from gapsignals.plans.layers import read_bar_gaps, read_bronze
 from gapsignals.sources.inputs import publish_view, read_input
-from gapsignals.sources.schemas import OUTCOME_REPORT, TICKS
+from gapsignals.sources.schemas import OUTCOME_REPORT, QUOTES, TICKS
 from gapsignals.sources.table import Table
 
 
+def _gaps_and_hot_symbols(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HotSymbols]:
+    bronze = read_bronze(spark, data_dir)
+    hot = hot_symbols(bronze)
+    return gaps.bar_gaps(bronze, hot).select(*gaps.VIEW_COLUMNS), hot
+
+
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view `bar_gaps`: each bar's rounded gap to the last, upward as negative."""
     return publish_view(read_bar_gaps(spark, data_dir).select(*gaps.VIEW_COLUMNS), "bar_gaps")
@@ -26,12 +33,15 @@ def premarket_open_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_fill_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view `gap_fill_results`: how far each large gap had filled one hour later."""
-    return publish_view(fills.fill_results(bar_gaps(spark, data_dir)), "gap_fill_results")
+    rows, hot = _gaps_and_hot_symbols(spark, data_dir)
+    results = fills.fill_results(publish_view(rows, "bar_gaps"), hot=hot)
+    return publish_view(results, "gap_fill_results")
 
 
 def gap_fill_30m(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each large gap had filled after half an hour."""
-    return fills.fill_results(read_bar_gaps(spark, data_dir), hold=30 * MINUTE)
+    rows, hot = _gaps_and_hot_symbols(spark, data_dir)
+    return fills.fill_results(rows, hold=30 * MINUTE, hot=hot)
 
 
 def typed_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +67,14 @@ def gap_fill_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_fill_nearest_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every large gap judged by the last price within the hour, which keeps thin symbols in."""
-    return fills.nearest_exit_outcomes(read_bar_gaps(spark, data_dir))
+    rows, hot = _gaps_and_hot_symbols(spark, data_dir)
+    return fills.nearest_exit_outcomes(rows, hot=hot)
 
 
 def non_overlapping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps that one position at a time, held for an hour, would have traded."""
-    return spacing.non_overlapping_gaps(read_bar_gaps(spark, data_dir))
+    rows, hot = _gaps_and_hot_symbols(spark, data_dir)
+    return spacing.non_overlapping_gaps(rows, hot=hot)
 
 
 def gap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +105,12 @@ def approx_gapping_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.market_breadth(read_bar_gaps(spark, data_dir))
 
 
+def effective_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trades really paid against the quote then in force, per symbol, day and session."""
+    ticks, quotes = read_input(spark, data_dir, TICKS), read_input(spark, data_dir, QUOTES)
+    return costs.effective_spreads(ticks, quotes)
+
+
 def intraday_pause_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price jumps across pauses of five minutes or more in regular-hours trading."""
     return trades.pause_gaps(read_input(spark, data_dir, TICKS))

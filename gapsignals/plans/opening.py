@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapsignals.operators import backtest, gap_context, gold, reversion, screens, sessions, signals
+from gapsignals.operators import (
+    backtest,
+    costs,
+    gap_context,
+    gold,
+    reversion,
+    screens,
+    sessions,
+    signals,
+)
 from gapsignals.operators.scan_replay import replay_scans, revised_scans
 from gapsignals.plans.layers import (
     read_bars,
@@ -125,6 +134,15 @@ def exit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.exit_performance(reversion_exits(spark, data_dir))
 
 
+def net_exit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and risk of each exit rule after paying the spread and the fee for borrowing."""
+    return costs.net_exit_performance(
+        backtest.reversion_positions(read_bronze(spark, data_dir)),
+        read_input(spark, data_dir, schemas.QUOTES),
+        read_input(spark, data_dir, schemas.BORROW_FEES),
+    )
+
+
 def threshold_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's best threshold from earlier months, and how it did in the next."""
     return backtest.threshold_walk_forward(read_gap_sizes(spark, data_dir))

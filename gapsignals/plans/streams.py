@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapsignals.jobs.indexed import IndexedTable
 from gapsignals.plans.layers import read_bronze, read_daily_prices
 from gapsignals.sources.inputs import read_input
-from gapsignals.sources.schemas import BRONZE, DAILY_CLOSES, FEED, GAP_ALERTS, TICKS
+from gapsignals.sources.schemas import BRONZE, DAILY_CLOSES, FEED, TICKS
 from gapsignals.sources.table import Tables
 from gapsignals.streaming.bars import GapExits, RunningEma
 from gapsignals.streaming.layers import BronzeIngest, GoldRefresh, SilverRefresh
@@ -27,6 +28,7 @@ def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute bars closed from the trade stream, where trades get ten minutes to arrive."""
     job = TradeBars.stored_in(Tables.scratch(spark))
     _replay_trades(job, spark, data_dir)
+    job.finish()
     return job.bars.read()
 
 
@@ -40,7 +42,7 @@ def stream_session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by first trades that lie more than one percent from the last close."""
     folder = Tables.scratch(spark)
-    job = GapAlerts(folder.table(DAILY_CLOSES), folder.table(GAP_ALERTS))
+    job = GapAlerts.stored_in(folder, IndexedTable.stored_in(folder, DAILY_CLOSES))
     job.days.replace(read_daily_prices(spark, data_dir))
     _replay_trades(job, spark, data_dir)
     return job.alerts.read()

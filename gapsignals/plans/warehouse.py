@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapsignals.jobs import gap_views
 from gapsignals.jobs import layers as jobs
+from gapsignals.jobs.bronze import load_feed
 from gapsignals.jobs.daily_run import DailyRun
 from gapsignals.jobs.reports import export_recent_bars
+from gapsignals.jobs.stored_reports import write_reports
 from gapsignals.operators import indicators
 from gapsignals.plans.layers import read_bronze, working_bronze
-from gapsignals.sources.csv_export import CsvTable
+from gapsignals.sources.csv_export import CsvExport
 from gapsignals.sources.inputs import publish_view, read_input, read_named
 from gapsignals.sources.schemas import BAR_EXPORT, BRONZE, FEED, GOLD, SILVER, TICKS
 from gapsignals.sources.table import Table, Tables
 
+VIEWS_NAMESPACE = "gapsignals_views"
+
 
 def silver_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver: every bar with its 20-bar means, weighted price and running daily volume."""
@@ -29,16 +34,19 @@ def gold_gap_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rebuild_gold(read_named(spark, SILVER.name, SILVER), Table.scratch(spark, GOLD))
 
 
-def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole run from the feed to the signals, summed up per symbol."""
-    run = DailyRun(
+def _daily_run(spark: SparkSession, data_dir: str) -> DailyRun:
+    return DailyRun(
         run_id="on-demand",
         bronze=working_bronze(spark, data_dir),
         silver=Table.scratch(spark, SILVER),
         gold=Table.scratch(spark, GOLD),
         retry_delay_seconds=0,
     )
-    return run.run(read_input(spark, data_dir, FEED))
+
+
+def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run from the feed to the signals, summed up per symbol."""
+    return _daily_run(spark, data_dir).run(read_input(spark, data_dir, FEED))
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +77,22 @@ def recent_bars_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `line_number` orders the rows across all files. No digit, null or odd symbol is lost.
     """
-    return export_recent_bars(read_bronze(spark, data_dir), CsvTable.scratch(spark, BAR_EXPORT))
+    export = CsvExport(Tables.scratch(spark), BAR_EXPORT)
+    return export_recent_bars(read_bronze(spark, data_dir), export)
+
+
+def stored_layer_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the daily run, write four reports from stored silver and gold, and digest them."""
+    run = _daily_run(spark, data_dir)
+    run.run(read_input(spark, data_dir, FEED))
+    return write_reports(run.silver.path, run.gold.path, Tables.scratch(spark))
+
+
+def lasting_gap_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the gap views in the catalog, load the feed, and count what another session sees."""
+    folder = Tables.scratch(spark)
+    bronze = folder.table(BRONZE)
+    bronze.replace(read_bronze(spark, data_dir))
+    gap_views.publish_gap_views(bronze, VIEWS_NAMESPACE, folder.path)
+    load_feed(read_input(spark, data_dir, FEED), bronze)
+    return gap_views.daily_gap_counts(spark.newSession(), VIEWS_NAMESPACE)

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The default, 100, is too few for one streaming batch, so every batch would be compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a year of date folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Lets the longest frame, 1,560 bars, be picked before a shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

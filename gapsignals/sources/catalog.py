@@ -21,21 +21,29 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}{place}")
 
 
+def qualified(namespace: str, name: str) -> str:
+    """A catalog name as SQL needs it."""
+    return f"{_identifier(namespace)}.{_identifier(name)}"
+
+
+def create_view(spark: SparkSession, namespace: str, name: str, query: str) -> None:
+    """Store a query under a name that lasts as long as the catalog, replacing an earlier view."""
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(namespace, name)} AS {query}")
+
+
 def register(table: Table, namespace: str, name: str) -> DataFrame:
-    """Point a catalog name at a table's present rows, replacing what it named before.
+    """Point a catalog name at a table, replacing what it named before.
 
-    The name is a view on the files, so replacing or dropping it never deletes data.
+    The name is a view on the folder. So it sees every later write, and dropping it deletes no data.
     """
-    qualified = f"{_identifier(namespace)}.{_identifier(name)}"
-    files = f"{table.file_format}.{_identifier(table.snapshot_folder())}"
-    query = f"SELECT {', '.join(table.layout.columns)} FROM {files}"
-    if table.read().isEmpty():
-        # There may be no file from which Spark could learn the columns.
-        query = table.layout.empty_query
-    table.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
-    return table.spark.table(qualified)
+    if table.has_base or not table.exists():
+        # A view needs files of the table's own, if only to learn the columns from them.
+        table.replace(table.read())
+    query = f"SELECT {', '.join(table.layout.columns)} FROM parquet.{_identifier(table.path)}"
+    create_view(table.spark, namespace, name, query)
+    return table.spark.table(qualified(namespace, name))
 
 
 def unregister(spark: SparkSession, namespace: str, name: str) -> None:
     """Take a name out of the catalog, if it is there."""
-    spark.sql(f"DROP VIEW IF EXISTS {_identifier(namespace)}.{_identifier(name)}")
+    spark.sql(f"DROP VIEW IF EXISTS {qualified(namespace, name)}")

@@ -1,29 +1,57 @@
-"""A table stored as CSV files that read back without loss."""
+"""A folder of CSV files that any reader can take as it is, and that reads back without loss."""
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from gapsignals.sources.table import Table
+from gapsignals.sources.files import Folder
+from gapsignals.sources.schemas import Layout
+from gapsignals.sources.table import Tables
+
+CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
+@dataclass(frozen=True)
+class CsvExport:
+    """CSV files with headers, in the subfolder of `parent` that is named like their layout."""
 
-class CsvTable(Table):
-    """CSV files with headers. A malformed line or a changed header fails the read."""
+    parent: Tables
+    layout: Layout
 
-    file_format = "csv"
-    file_options = {
-        "header": "true",
-        "enforceSchema": "false",
-        "mode": "FAILFAST",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timeZone": "UTC",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
+    @property
+    def path(self) -> str:
+        return f"{self.parent.path}/{self.layout.name}"
 
-    def _kept(self, rows: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The exported rows. A malformed line or a changed header fails the read."""
+        rows = self.parent.spark.read.schema(self.layout.ddl).options(**CSV_OPTIONS).csv(self.path)
         # Spark reads an empty text as null, but no key is null.
-        return super()._kept(rows).fillna("", list(self.layout.key))
+        return rows.fillna("", list(self.layout.key))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Export the rows and read them back. Once they are safe, an earlier export makes way.
+
+        It is moved out of the export's folder, to `_replaced` in the parent.
+        """
+        parent = Folder(*self.parent)
+        with parent.staging() as staged:
+            writer = self.layout.conform(rows).write.options(**CSV_OPTIONS)
+            writer.csv(f"{parent.path}/{staged}/files")
+            if parent.exists(self.layout.name):
+                parent.rename(self.layout.name, f"_replaced/{self.layout.name}-{uuid.uuid4().hex}")
+            parent.rename(f"{staged}/files", self.layout.name)
+        return self.read()

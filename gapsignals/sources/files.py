@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,11 +18,23 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def find(self, pattern: str) -> list[str]:
-        """Full paths below the folder that match a glob pattern; none if the folder is missing."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
-        return [status.getPath().toString() for status in matches or []]
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds an entry with this relative path."""
+        return self._fs.exists(self._hadoop_path(f"{self.path}/{name}"))
+
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern; 0 if the folder is missing."""
+        return len(self._matches(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """What the first part with a wildcard stands for, in each path that matches a pattern."""
+        parts = pattern.split("/")
+        place = next(at for at, part in enumerate(parts) if "*" in part) - len(parts)
+        return [status.getPath().toString().split("/")[place] for status in self._matches(pattern)]
+
+    def values(self, pattern: str) -> list[str]:
+        """The partition values in `names`, which have the form `column=value`."""
+        return [name.partition("=")[2] for name in self.names(pattern)]
 
     def create(self, name: str = "") -> str:
         """Create the folder, or one below it, and return its path."""
@@ -29,18 +44,29 @@ class Folder:
 
     def create_temporary(self, name: str) -> str:
         """Create a new folder below this one that lasts until the application ends."""
-        if self.find(name):
+        if self.exists(name):
             raise FileExistsError(f"{self.path}/{name}")
         path = self.create(name)
         self._fs.deleteOnExit(self._hadoop_path(path))
         return path
 
-    def touch(self, name: str) -> None:
-        """Create an empty file that must not exist yet."""
-        self._fs.create(self._hadoop_path(f"{self.path}/{name}"), False).close()
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new folder below this one. It is removed again unless it was renamed."""
+        name = f"_staged-{uuid.uuid4().hex}"
+        created = self._hadoop_path(self.create(name))
+        try:
+            yield name
+        finally:
+            self._fs.delete(created, True)
 
     def rename(self, old: str, new: str) -> None:
-        """Rename an entry within the folder."""
+        """Move an entry to an unused place within the folder."""
         source, target = (self._hadoop_path(f"{self.path}/{name}") for name in (old, new))
-        if not self._fs.rename(source, target):
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
             raise OSError(f"cannot rename {old} to {new} in {self.path}")
+
+    def _matches(self, pattern: str) -> Sequence:
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []

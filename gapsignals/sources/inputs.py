@@ -2,22 +2,62 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapsignals.sources.schemas import Layout
+from gapsignals.sources.schemas import VENDOR_COLUMNS, Layout
+
+# Other usual names of the bar columns, in upper case.
+_ALIASES = {**VENDOR_COLUMNS, "TIMESTAMP": "bar_time", "TICKER": "symbol"}
+
+# The types that are cast to each declared type on reading.
+_WIDENED = {
+    "double": r"float|decimal\(\d+,\d+\)|(tiny|small|big)?int",
+    "bigint": r"decimal\(\d+,0\)|(tiny|small)?int",
+    "int": r"(tiny|small)int",
+}
+
+
+def adapt(rows: DataFrame, layout: Layout, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Bring rows that another tool stored into a layout. Raise if a column is missing or unfit.
+
+    A missing column is taken from one that the caller `renames` to it, that differs only in case,
+    or that has a usual other name such as CLOSE. Numbers of other types are cast, and timestamps
+    without a zone are read as UTC.
+    """
+    rows = rows.withColumnsRenamed(dict(renames)) if renames else rows
+    missing = {column.upper(): column for column in layout.columns if column not in rows.columns}
+    missing |= {alias: column for alias, column in _ALIASES.items() if column.upper() in missing}
+    if missing:
+        rows = rows.toDF(*(missing.get(column.upper(), column) for column in rows.columns))
+    casts = {}
+    for column, found in rows.dtypes:
+        declared = layout.types.get(column)
+        if declared in _WIDENED and re.fullmatch(_WIDENED[declared], found):
+            casts[column] = F.col(column).cast(declared)
+        elif (found, declared) == ("timestamp_ntz", "timestamp"):
+            micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {column})"
+            casts[column] = F.expr(f"timestamp_micros({micros})")
+    return layout.conform(rows.withColumns(casts) if casts else rows)
 
 
 def read_files(
-    spark: SparkSession, path: str, layout: Layout, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    file_format: str = "parquet",
+    renames: Mapping[str, str] | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read files of any Spark format. Text formats carry no types and are parsed as declared."""
     reader = spark.read.format(file_format)
     if file_format in ("csv", "json"):
         reader = reader.schema(layout.ddl).options(mode="FAILFAST", enforceSchema="false")
-    return layout.conform(reader.options(**options).load(path))
+    return adapt(reader.options(**options).load(path), layout, renames)
 
 
 def input_path(data_dir: str, layout: Layout) -> str:
@@ -32,7 +72,7 @@ def read_input(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 def read_named(spark: SparkSession, name: str, layout: Layout) -> DataFrame:
     """Read a table or view of the catalog."""
-    return layout.conform(spark.table(name))
+    return adapt(spark.table(name), layout)
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gapsignals.functions.clock import date_in
 
 
 class SchemaError(ValueError):
@@ -34,6 +37,15 @@ class Layout:
         """The same layout under another name, with any further columns."""
         return replace(self, name=name, types={**self.types, **types})
 
+    def partitioned_by(self, time_column: str | None) -> Layout:
+        """The same table, stored by the date of another column or, with None, all in one piece."""
+        return replace(self, time_column=time_column)
+
+    def day(self) -> Column:
+        """A row's partition: its time column if that is a date, or else that instant's UTC date."""
+        is_date = self.types[self.time_column] == "date"
+        return F.col(self.time_column) if is_date else date_in(self.time_column, "UTC")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly the declared columns, in order. Raise if one is missing or mistyped."""
         found = dict(rows.dtypes)
@@ -69,6 +81,16 @@ DAY_KEY = ("symbol", "trading_date")
 FETCH_KEY = ("symbol", "fetched_at")
 LOAD_KEY = ("symbol", "load_time")
 
+# The vendor's column names, in upper case, and the bar columns that they feed.
+VENDOR_COLUMNS = {
+    "DATETIME": "bar_time",
+    "OPEN": "open_price",
+    "HIGH": "high_price",
+    "LOW": "low_price",
+    "CLOSE": "close_price",
+    "VOLUME": "volume",
+}
+
 # Averages and running sums hardly ever repeat, so Parquet need not build dictionaries for them.
 RARELY_REPEATED = ("sma_20", "vol_ma_20", "vwap_20", "daily_cumulative_vol")
 
@@ -111,6 +133,20 @@ CORPORATE_ACTIONS = Layout(
         "published_at": "timestamp",
     },
 )
+QUOTES = Layout(
+    "quotes",
+    {
+        "quote_id": "bigint",
+        "symbol": "string",
+        "quote_time": "timestamp",
+        "bid": "double",
+        "ask": "double",
+    },
+)
+BORROW_FEES = Layout(
+    "borrow_fees",
+    {"fee_id": "bigint", "symbol": "string", "fee_date": "date", "daily_fee_pct": "double"},
+)
 WATCHLIST = Layout("watchlist", {"symbol": "string", "sector": "string", "delisted_on": "date"})
 TRADING_DAYS = Layout(
     "trading_days", {"trading_date": "date", "opens_at": "timestamp", "closes_at": "timestamp"}
@@ -134,10 +170,15 @@ REPAIRED_BRONZE = BRONZE.extended("repaired_bars", removed_rows="bigint")
 MERGED_BRONZE = BRONZE.extended("merged_bars", change_kind="string")
 MIGRATED_BRONZE = BRONZE.extended("migrated_bars", origin="string")
 
+# How far each symbol's bars in a bronze table reach, and how many rows they take.
+BRONZE_MARKS = Layout(
+    "bronze_marks", {"symbol": "string", "high_water_mark": "timestamp", "row_count": "bigint"}
+)
+
 # Logs and rows that were set aside.
 
 QUARANTINED_BARS = BRONZE.extended("quarantined_bars", broken_rules="array<string>")
-QUARANTINED_FEED = FEED.extended("quarantined_feed")
+QUARANTINED_FEED = FEED.extended("quarantined_feed").partitioned_by("fetched_at")
 LATE_TRADES = Layout("late_trades", TICKS.types, ("trade_id",), "reported_at")
 QUARANTINED_LINES = Layout(
     "quarantined_lines", {"file_id": "bigint", "line_number": "int", "line": "string"}
@@ -155,7 +196,7 @@ LOAD_LOG = Layout(
     FETCH_KEY,
 )
 
-# Derived layers.
+# Derived layers. Silver and gold are partitioned by date only where refreshes rewrite parts of them.
 
 SILVER = BARS.extended(
     "silver_bars",
@@ -164,9 +205,11 @@ SILVER = BARS.extended(
     vwap_20="double",
     daily_cumulative_vol="bigint",
     ema_20="double",
+).partitioned_by(None)
+DAY_INDEX = Layout("day_index", {"symbol": "string", "days": "map<date,bigint>"}, ("symbol",))
+DAILY_CLOSES = Layout(
+    "daily_closes", {**_DAY_ID, "regular_close": "double"}, DAY_KEY, "trading_date"
 )
-DAY_INDEX = Layout("day_index", {"symbol": "string", "day": "date", "slots": "bigint"})
-DAILY_CLOSES = Layout("daily_closes", {**_DAY_ID, "regular_close": "double"}, DAY_KEY)
 DAILY = Layout(
     "daily_summary",
     {
@@ -180,6 +223,7 @@ DAILY = Layout(
         "rth_low": "double",
     },
     DAY_KEY,
+    "trading_date",
 )
 GOLD = Layout(
     "gold_gap_signals",
@@ -236,12 +280,14 @@ BAR_EXPORT = Layout("bar_export", {**_BAR_ID, "line_number": "bigint", **BARS.ty
 # Outputs and state of the streaming jobs.
 
 TICK_BARS = BARS.extended("tick_bars", trade_count="bigint")
+PENDING_TRADES = TICKS.extended("pending_trades", closed_until="timestamp")
 BAR_EMA = Layout(
     "bar_ema",
     {**_BAR_ID, "bar_number": "bigint", "close_price": "double", "ema_20": "double"},
     BAR_KEY,
+    "bar_time",
 )
-LAST_EMA = BAR_EMA.extended("last_ema")
+LAST_EMA = BAR_EMA.extended("last_ema").partitioned_by(None)
 GAP_EXITS = Layout(
     "gap_exits",
     {
@@ -252,6 +298,7 @@ GAP_EXITS = Layout(
         "result": "string",
     },
     BAR_KEY,
+    "bar_time",
 )
 RECENT_BARS = Layout(
     "recent_bars",
@@ -270,7 +317,9 @@ GAP_ALERTS = Layout(
         "signal": "string",
     },
     DAY_KEY,
+    "trading_date",
 )
+DECIDED_DAYS = Layout("decided_days", _DAY_ID, DAY_KEY, "trading_date")
 SESSION_BOARD = Layout(
     "session_board",
     {
@@ -285,6 +334,7 @@ SESSION_BOARD = Layout(
         "last_trade": "struct<trade_time:timestamp,trade_id:bigint>",
     },
     (*DAY_KEY, "day_phase"),
+    "trading_date",
 )
 RECENT_TRADES = Layout("recent_trades", {"trade_id": "bigint", "reported_at": "timestamp"})
 

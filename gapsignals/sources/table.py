@@ -1,62 +1,55 @@
-"""Parquet tables whose writes take effect completely or not at all.
+"""Plain Parquet folders, partitioned by date, whose writes take effect completely or not at all.
 
-In a plain Parquet folder, an overwrite that fails has already removed the old rows, and an append
-that is retried doubles the new ones. So every write goes to a folder of its own, `version=N`, and
-counts only once a marker file stands in it. Nothing is changed in place or deleted. A table takes
-one writer at a time.
+An overwrite that fails has already removed the old rows, and an append that is retried doubles the
+new ones. So Spark writes to a staging folder, and the write counts once that is renamed to
+`_pending`. Its `day=…` folders are then moved into place, after a crash by the next job that opens
+the table. What they replace is set aside under `_done`, not deleted.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Mapping
-from typing import ClassVar, NamedTuple
-from urllib.parse import quote, unquote
+import uuid
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapsignals.functions.clock import date_in
 from gapsignals.sources.files import Folder
-from gapsignals.sources.inputs import TimeSpan
 from gapsignals.sources.schemas import RARELY_REPEATED, Layout
-from gapsignals.sources.scratch import scratch_folder
+from gapsignals.sources.scratch import checkpoint, scratch_folder
 
 Check = Callable[[DataFrame], None]
 
-_MARKER = re.compile(r"version=(\d+)/_DONE\.(replace|append|merge)\.([^/]*)$")
+# The one partition of a table without a time column.
+_UNDATED = "all"
 
+_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in RARELY_REPEATED}
 
-class _Write(NamedTuple):
-    version: int
-    kind: str
-    label: str
 
-
-def _month(instant: str) -> Column:
-    return F.trunc(date_in(instant, "UTC"), "month")
+def _write_id(label: str) -> str:
+    return (uuid.uuid5(uuid.NAMESPACE_URL, label) if label else uuid.uuid4()).hex
 
 
 class Table:
-    """A table with a declared layout, stored under `path`.
+    """A table with a declared layout, stored under `path` and written by one job at a time.
 
     `base` holds rows that the table starts with. They are read where they lie and never touched,
-    which gives a working copy of a large table without copying it.
-
-    A write with a `label` happens once: repeating it returns the rows written the first time.
+    which gives a working copy of a large table without copying it. Other jobs open a table
+    `read_only`. A write with a `label` happens once, however often it is repeated.
     """
 
-    file_format: ClassVar[str] = "parquet"
-    file_options: ClassVar[Mapping[str, str]] = {
-        f"parquet.enable.dictionary#{column}": "false" for column in RARELY_REPEATED
-    }
-
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, base: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        base: DataFrame | None = None,
+        read_only: bool = False,
     ):
-        self.spark = spark
-        self.layout = layout
+        self.spark, self.layout, self._read_only = spark, layout, read_only
         self._folder = Folder(spark, path)
+        self.path, self.has_base = self._folder.path, base is not None
         self._base = None if base is None else layout.conform(base)
 
     @classmethod
@@ -65,117 +58,116 @@ class Table:
         return cls(spark, scratch_folder(spark, layout.name), layout, base)
 
     def exists(self) -> bool:
-        """Whether the table has a base or a completed write, even one without rows."""
-        return self._base is not None or bool(self._writes())
+        """Whether the table has a base or a completed write."""
+        return self.has_base or self._published().exists("_done")
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
-        return bool(self._labelled(label))
-
-    def read(self, span: TimeSpan | None = None) -> DataFrame:
-        """The current rows, or those within `span`. A table that does not exist has none."""
-        live = self._live()
-        rows = self._scan(live, span)
-        if self._base is not None and all(write.kind != "replace" for write in live):
-            base = self._base.where(span.contains(self.layout.time_column)) if span else self._base
-            rows = rows.unionByName(base.selectExpr("*", "false AS deleted", "0 AS version"))
-        if merges := [write for write in live if write.kind == "merge"]:
-            same_key = " AND ".join(f"old.{column} = new.{column}" for column in self.layout.key)
-            is_replaced = F.expr(f"{same_key} AND old.version < new.version")
-            changes = self._scan(merges, span).alias("new")
-            rows = rows.alias("old").join(changes, is_replaced, "anti")
-        return self._kept(rows)
+        return self._published().exists(f"_done/{_write_id(label)}")
+
+    def revision(self) -> int:
+        """The number of completed writes."""
+        return self._published().count("_done/*")
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The dates of the partitions in which some rows belong. The calendar bounds their number."""
+        return [str(day) for (day,) in rows.select(self.layout.day()).dropna().distinct().collect()]
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some dates. The result is valid until these are written again."""
+        stored = self._published().values("day=*")
+        rows = self._scan([f"day={day}" for day in stored if days is None or day in days])
+        if self._base is None:
+            return rows
+        day = self.layout.day().cast("string")
+        base = self._base.where(~day.isin(self._folder.values("day=*/write=whole-*")))
+        return rows.unionByName(base if days is None else base.where(day.isin(list(days))))
 
     def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
         """Replace all rows and return them as read back. If `check` raises, the old rows stay."""
-        return self._write("replace", self.layout.conform(rows), label, check)
+        in_base = [] if self._base is None else self.days_of(self._base)
+        days = {*self._published().values("day=*"), *in_base}
+        self._write("whole", _write_id(label), rows, days, check)
+        return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows and return them as read back."""
-        return self._write("append", self.layout.conform(rows), label)
+        """Add rows and return them as read back. No rows leave a dated table as it is."""
+        write = _write_id(label)
+        self._write("added", write, rows)
+        days = self._folder.values(f"_done/{write}/new/day=*")
+        added = (f"day={day}/write=added-{write}" for day in days)
+        return self._scan(list(filter(self._folder.exists, added)))
 
     def merge(self, rows: DataFrame, label: str = "", delete_if: str = "false") -> DataFrame:
-        """Insert, replace or delete one row per key. Return the kept ones as read back."""
-        marked = rows.withColumn("deleted", F.expr(delete_if))
-        changes = self.layout.extended(self.layout.name, deleted="boolean").conform(marked)
-        return self._write("merge", changes, label)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one version, so that readers have no merges to apply."""
-        self.replace(self.read())
+        """Insert, replace or delete one row per key, by rewriting just the dates of these rows.
+
+        Returns the inserted and replaced rows as read back.
+        """
+        key = list(self.layout.key)
+        changes = checkpoint(rows.selectExpr(*self.layout.columns, f"({delete_if}) IS TRUE AS gone"))
+        days, kept = self.days_of(changes), changes.where("NOT gone").drop("gone")
+        if days:
+            merged = self.read(days).join(changes, key, "anti").unionByName(kept)
+            self._write("whole", _write_id(label), merged, days)
+        return self.layout.conform(self.read(days).join(kept, key, "semi"))
 
     def truncate(self) -> None:
-        """Leave the table without rows."""
+        """Leave the table without rows, but with a file from which any reader learns its columns."""
         self.replace(self.layout.empty(self.spark))
 
-    def snapshot_folder(self) -> str:
-        """One folder with all current rows, for readers that know nothing of versions."""
-        if [write.kind for write in self._live()] != ["replace"]:
-            self.compact()
-        return self.current_folders()[0]
-
-    def current_folders(self) -> list[str]:
-        """The folders that readers use. Older ones are history, left to a retention policy."""
-        return [self._path(write) for write in self._live()]
-
-    def _path(self, write: _Write) -> str:
-        return f"{self._folder.path}/version={write.version}"
-
-    def _writes(self) -> list[_Write]:
-        markers = (_MARKER.search(path) for path in self._folder.find("version=*/_DONE.*"))
-        return sorted(_Write(int(m[1]), m[2], unquote(m[3])) for m in markers if m)
-
-    def _labelled(self, label: str) -> list[_Write]:
-        return [write for write in self._writes() if write.label == label] if label else []
-
-    def _live(self) -> list[_Write]:
-        writes = self._writes()
-        start = max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0)
-        return writes[start:]
-
-    def _scan(self, writes: list[_Write], span: TimeSpan | None = None) -> DataFrame:
-        """The rows of some writes, with their `version` and whether they mark a `deleted` key."""
-        stored = self.layout.extended(self.layout.name, deleted="boolean", version="int")
-        if not writes:
-            return stored.empty(self.spark)
-        has_merge = any(write.kind == "merge" for write in writes)
-        schema = stored.ddl if has_merge else f"{self.layout.ddl}, version int"
-        rows = self.spark.read.load(
-            [self._path(write) for write in writes],
-            self.file_format,
-            f"{schema}, month date" if self.layout.time_column else schema,
-            basePath=self._folder.path,
-            **self.file_options,
-        )
-        if span:
-            months = (_month(f"timestamp_micros({bound})") for bound in (span.first, span.last))
-            rows = rows.where(F.col("month").between(*months))
-            rows = rows.where(span.contains(self.layout.time_column))
-        deleted = "deleted IS TRUE" if has_merge else "false"
-        return rows.selectExpr(*self.layout.columns, f"{deleted} AS deleted", "version")
-
-    def _kept(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT deleted").drop("deleted", "version")
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.layout.empty(self.spark)
+        reader = self.spark.read.schema(self.layout.ddl).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(
-        self, kind: str, rows: DataFrame, label: str, check: Check | None = None
-    ) -> DataFrame:
-        if earlier := self._labelled(label):
-            return self._kept(self._scan(earlier))
-        # Folders of failed attempts count too, so that no write lands in a used folder.
-        taken = [int(path.rpartition("=")[2]) for path in self._folder.find("version=*")]
-        write = _Write(max(taken, default=0) + 1, kind, label)
-        if self.layout.time_column:
-            writer = rows.withColumn("month", _month(self.layout.time_column)).write
-            writer = writer.partitionBy("month")
-        else:
-            writer = rows.write
-        writer.format(self.file_format).options(**self.file_options).save(self._path(write))
-        written = self._kept(self._scan([write]))
-        if check:
-            check(written)
-        self._folder.touch(f"version={write.version}/_DONE.{kind}.{quote(label, safe='')}")
-        return written
+        self,
+        kind: str,
+        write: str,
+        rows: DataFrame,
+        emptied: Collection[str] = (),
+        check: Check | None = None,
+    ) -> None:
+        """Store rows that are `added` to their dates, or are the `whole` of these and `emptied`."""
+        if self._read_only:
+            raise PermissionError(f"{self.path} was opened for reading only")
+        if self._published().exists(f"_done/{write}"):
+            return
+        rows, name = self.layout.conform(rows), f"{kind}-{write}"
+        with self._folder.staging() as staged:
+            new = Folder(self.spark, f"{self.path}/{staged}/new")
+            if self.layout.time_column:
+                placed = rows.withColumn("day", self.layout.day()).hint("rebalance", "day")
+                writer = placed.withColumn("write", F.lit(name)).write.partitionBy("day", "write")
+                writer.options(**_OPTIONS).parquet(new.path)
+                if kind == "added" and not new.count("day=*"):
+                    return
+                rows = self.layout.empty(self.spark)
+            if not new.count("day=*"):
+                rows.write.options(**_OPTIONS).parquet(f"{new.path}/day={_UNDATED}/write={name}")
+            if check:
+                check(self._scan([f"{staged}/new"]))
+            for day in set(emptied) - set(new.values("day=*")):
+                new.create(f"day={day}/write={name}")
+            self._folder.rename(staged, f"_pending/{name}")
+        self._published()
+
+    def _published(self) -> Folder:
+        """The table's folder with a pending write moved into place. Each step can be repeated."""
+        folder = self._folder
+        for name in folder.names("_pending/*"):
+            if self._read_only:
+                raise BlockingIOError(f"{self.path} is being written; try again, or restart its job")
+            pending, (kind, write) = f"_pending/{name}", name.split("-")
+            for day in folder.names(f"{pending}/new/day=*"):
+                part = day if kind == "whole" else f"{day}/write={name}"
+                if folder.exists(f"{pending}/new/{part}"):
+                    if folder.exists(part):
+                        folder.rename(part, f"{pending}/old/{part}")
+                    folder.rename(f"{pending}/new/{part}", part)
+            folder.rename(pending, f"_done/{write}")
+        return folder
 
 
 class Tables(NamedTuple):
@@ -189,6 +181,6 @@ class Tables(NamedTuple):
         """A new folder that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "tables"))
 
-    def table(self, layout: Layout, base: DataFrame | None = None) -> Table:
+    def table(self, layout: Layout, base: DataFrame | None = None, read_only: bool = False) -> Table:
         """The folder's table with this layout, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.path}/{layout.name}", layout, base)
+        return Table(self.spark, f"{self.path}/{layout.name}", layout, base, read_only)

@@ -10,17 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsignals.operators.skew import newest
-from gapsignals.sources.schemas import BAR_VALUES, BARS, SchemaError
-
-# The vendor's column names, after `normalize_name`, and the bar columns that they feed.
-VENDOR_COLUMNS = {
-    "DATETIME": "bar_time",
-    "OPEN": "open_price",
-    "HIGH": "high_price",
-    "LOW": "low_price",
-    "CLOSE": "close_price",
-    "VOLUME": "volume",
-}
+from gapsignals.sources.schemas import BAR_VALUES, BARS, VENDOR_COLUMNS, SchemaError
 
 # How a value of each type must be written.
 FIELD_PATTERNS = {

@@ -16,7 +16,6 @@ from gapsignals.jobs.bronze import stamped
 from gapsignals.jobs.layers import IncrementalGold, IncrementalSilver
 from gapsignals.operators.day_index import on_days_of
 from gapsignals.operators.ingest import clean_feed
-from gapsignals.sources.inputs import TimeSpan
 from gapsignals.sources.schemas import QUARANTINED_FEED, STREAMED_BRONZE
 from gapsignals.sources.table import Table, Tables
 from gapsignals.streaming.runner import Runner
@@ -42,7 +41,7 @@ class BronzeIngest:
         key = ["bar_time", "symbol"]
         arrival = F.row_number().over(Window.partitionBy(*key).orderBy("fetched_at", "row_id"))
         first_arrivals = clean_feed(feed).withColumn("arrival", arrival).where("arrival = 1")
-        stored = on_days_of(self.bronze.read(TimeSpan.of(feed, "bar_time")), feed)
+        stored = on_days_of(self.bronze.read(self.bronze.days_of(feed)), feed)
         new_bars = first_arrivals.join(stored.select(*key).distinct(), key, "anti")
         self.bronze.append(stamped(new_bars), label)
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapsignals.sources.files import Folder
 from gapsignals.sources.schemas import Layout
-from gapsignals.sources.scratch import checkpoint, scratch_folder
+from gapsignals.sources.scratch import scratch_folder
 
 # A replay comes in at least this many deliveries. A job's state may have to hold a whole delivery
 # in memory, so a large replay comes in as many more as the cluster's size calls for.
@@ -53,8 +53,8 @@ def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None
 class Runner:
     """Where a job keeps its progress, and how often it looks for new rows.
 
-    Without an `interval`, such as "1 minute", a job handles what has arrived and stops. Spark never
-    coalesces the `partitions` of a stream's state; by default they are the session's.
+    Without an `interval`, such as "1 minute", a job handles what has arrived and stops. Batches are
+    small, so a job may shuffle into fewer `partitions` than the session does.
     """
 
     progress_dir: str
@@ -81,11 +81,6 @@ class Runner:
             )
 
 
-def consumed(batch: DataFrame) -> DataFrame:
-    """Compute a batch of a stateful stream once. That saves its state, even if no write follows."""
-    return checkpoint(batch)
-
-
 class StreamJob(Protocol):
     """What all streaming jobs have in common."""
 
@@ -128,6 +123,6 @@ def replay(job: StreamJob, rows: DataFrame, layout: Layout, arrival: str) -> Non
     deliveries = _write_deliveries(layout.conform(rows), arrival, f"{folder.path}/waiting", cores)
     stream = read_stream(spark, folder.create("inbox"), layout)
     for number in range(deliveries):
-        if folder.find(f"waiting/delivery={number}"):
+        if folder.exists(f"waiting/delivery={number}"):
             folder.rename(f"waiting/delivery={number}", f"inbox/{number}")
             run(job, stream, Runner(f"{folder.path}/progress", partitions=cores))

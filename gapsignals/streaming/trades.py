@@ -2,87 +2,104 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapsignals.functions.clock import (
     BAR,
+    DAY_PHASE,
     MINUTE,
     PREMARKET_OPEN,
-    REGULAR_CLOSE,
-    REGULAR_OPEN,
     elapsed_between,
     floor_time,
     with_market_clock,
 )
 from gapsignals.functions.gaps import SIGNAL_THRESHOLD_PCT
 from gapsignals.functions.numeric import pct_change, weighted_mean
+from gapsignals.jobs.indexed import IndexedTable
 from gapsignals.operators.signals import signal_days
 from gapsignals.operators.trades import IS_USABLE, TRADE_COLUMNS, TRADE_ORDER, bar_measures
 from gapsignals.sources import schemas
 from gapsignals.sources.inputs import TimeSpan
-from gapsignals.sources.schemas import BAR_KEY, DAY_KEY
+from gapsignals.sources.schemas import DAY_KEY
 from gapsignals.sources.scratch import checkpoint
 from gapsignals.sources.table import Table, Tables
-from gapsignals.streaming.runner import Runner, consumed
+from gapsignals.streaming.runner import Runner
+
+
+def _latest_micros(rows: DataFrame, *instants: str) -> Row:
+    return rows.agg(*(F.max(F.unix_micros(instant)) for instant in instants)).first()
 
 
 @dataclass(frozen=True)
 class TradeBars:
     """Builds five-minute bars, and appends each once its trades have had time to arrive.
 
-    A trade reported more than `grace_bars` intervals after it took place goes to `late_trades`. So
-    does one dated that far after its report, which would close every bar up to its false time.
+    A trade reported more than `grace` after it took place goes to `late_trades`. A bar is closed
+    once a counted trade took place `grace` after its end. It is appended when the reports have got
+    that far too, since only then can no counted trade follow, whatever the clocks of the venues say.
+    A watermark follows only one of these two times, so the open bars' trades wait in `pending`.
+
+    Every usable trade is in a bar, pending or late. One that reaches the job out of order, after
+    its bar was appended, is late too.
     """
 
     bars: Table
     late_trades: Table
-    grace_bars: int = 2
+    pending: Table
+    grace: int = 10 * MINUTE
 
     @classmethod
     def stored_in(cls, folder: Tables) -> TradeBars:
         """The job with its tables in one folder."""
-        return cls(folder.table(schemas.TICK_BARS), folder.table(schemas.LATE_TRADES))
+        layouts = schemas.TICK_BARS, schemas.LATE_TRADES, schemas.PENDING_TRADES
+        return cls(*map(folder.table, layouts))
 
     def start(self, ticks: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        grace = self.grace_bars * BAR
-        trades = ticks.where(IS_USABLE)
-        is_on_time = F.abs(elapsed_between("trade_time", "reported_at")) <= grace
-        closed_trades = (
-            trades.where(is_on_time)
-            .withColumn("bar_time", floor_time("trade_time"))
-            # The watermark follows the intervals' starts, so it trails by one more than the grace.
-            .withWatermark("bar_time", f"{(grace + BAR) // MINUTE} minutes")
-            # Unlike dropDuplicates, grouping combines a trade's copies before they are shuffled.
-            .groupBy("bar_time", *TRADE_COLUMNS)
-            .count()
-        )
-        return [
-            runner.start("bars", closed_trades, self._append_bars),
-            runner.start("late_trades", trades.where(~is_on_time), self._keep_late),
-        ]
-
-    def _append_bars(self, trades: DataFrame, label: str) -> None:
-        self.bars.append(consumed(trades.groupBy(*BAR_KEY).agg(*bar_measures())), label)
-
-    def _keep_late(self, trades: DataFrame, label: str) -> None:
-        seen = self.late_trades.read(TimeSpan.of(trades, "reported_at"))
-        self.late_trades.append(trades.distinct().join(seen, "trade_id", "anti"), label)
+        return [runner.start("bars", ticks, self.advance)]
+
+    def advance(self, ticks: DataFrame, label: str) -> None:
+        """Take in one batch. `pending` is written last, so a repeated batch starts out the same."""
+        trades, waiting = ticks.where(IS_USABLE), self.pending.read()
+        arrivals = ticks.unionByName(waiting, allowMissingColumns=True)
+        reported, closed_until = _latest_micros(arrivals, "reported_at", "closed_until")
+        is_late = elapsed_between("trade_time", "reported_at") > self.grace
+        if closed_until is not None:
+            is_late |= F.unix_micros("trade_time") < closed_until
+        late = trades.where(is_late)
+        if days := self.late_trades.days_of(late):
+            unseen = late.distinct().join(self.late_trades.read(days), "trade_id", "anti")
+            self.late_trades.append(unseen, label)
+        counted = trades.where(~is_late).unionByName(waiting.drop("closed_until"))
+        self._close(checkpoint(counted.distinct()), reported, closed_until, label)
+
+    def finish(self) -> None:
+        """At the end of a bounded stream, append the closed bars that still wait for reports."""
+        waiting = checkpoint(self.pending.read())
+        self._close(waiting, math.inf, None, f"finish-{self.pending.revision()}")
+
+    def _close(self, trades: DataFrame, reported: float, closed_until: int | None, label: str) -> None:
+        [traded] = _latest_micros(trades, "trade_time")
+        if traded is None:
+            return
+        due = (min(traded, reported) - self.grace) // BAR * BAR
+        frontier = F.timestamp_micros(F.greatest(F.lit(due), F.lit(closed_until)))
+        closed = trades.where(F.col("trade_time") < frontier)
+        bars = closed.groupBy("symbol", floor_time("trade_time").alias("bar_time"))
+        self.bars.append(bars.agg(*bar_measures()), label)
+        still_open = trades.where(F.col("trade_time") >= frontier)
+        self.pending.replace(still_open.withColumn("closed_until", frontier), label)
 
 
 def _one_trade_sessions(trades: DataFrame) -> DataFrame:
     """Each trade as a row of the board, as if it were alone in its session."""
-    phase = f"""CASE
-        WHEN clock < {REGULAR_OPEN} THEN 'PRE'
-        WHEN clock <= {REGULAR_CLOSE} THEN 'REGULAR'
-        ELSE 'POST'
-    END"""
     return with_market_clock(trades, "trade_time").selectExpr(
         *DAY_KEY,
-        f"{phase} AS day_phase",
+        f"{DAY_PHASE} AS day_phase",
         "1L AS trade_count",
         "shares AS volume",
         *(f"price AS {name}" for name in ("vwap", "high_price", "low_price", "last_price")),
@@ -121,15 +138,15 @@ class SessionBoard:
         return cls(folder.table(schemas.SESSION_BOARD), folder.table(schemas.RECENT_TRADES))
 
     def start(self, ticks: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        return [runner.start("board", ticks.where(IS_USABLE), self._update)]
+        return [runner.start("board", ticks, self.advance)]
 
-    def _update(self, ticks: DataFrame, label: str) -> None:
-        seen = self.recent_trades.read()
+    def advance(self, ticks: DataFrame, label: str) -> None:
+        """Take in one batch, rewriting only the dates of its trades."""
+        ticks, seen = ticks.where(IS_USABLE), self.recent_trades.read()
         trades = ticks.select(*TRADE_COLUMNS).distinct().join(seen, "trade_id", "anti")
         added = checkpoint(_combined_sessions(_one_trade_sessions(trades)))
-        first_date = added.agg(F.min("trading_date")).first()[0]
-        recent = self.board.read().where(F.col("trading_date") >= first_date)
-        stored = recent.join(added, list(self.board.layout.key), "semi")
+        same_days = self.board.read(self.board.days_of(added))
+        stored = same_days.join(added, list(self.board.layout.key), "semi")
         self.board.merge(_combined_sessions(added.unionByName(stored)), label)
         ids = seen.union(ticks.select(*seen.columns))
         newest = TimeSpan.of(ids, "reported_at").last
@@ -141,42 +158,44 @@ class SessionBoard:
 class GapAlerts:
     """Raises an alert when the first trade to arrive from 04:00 shows a gap to the last close.
 
-    `days` has each day's `regular_close`. It is read anew for every batch, so another job can keep
-    it current.
+    `days` has each day's `regular_close`. A batch looks up just the closes that it needs, so another
+    job can keep them current. A trade may be reported any time later, so the symbols and dates that
+    are `decided` are a table, of which a batch reads only the dates of its own trades.
     """
 
-    days: Table
+    days: IndexedTable
     alerts: Table
+    decided: Table
     threshold_pct: float = SIGNAL_THRESHOLD_PCT
 
     @classmethod
-    def stored_in(cls, folder: Tables) -> GapAlerts:
-        """The job in the folder in which the gold refresh keeps its daily summaries."""
-        return cls(folder.table(schemas.DAILY), folder.table(schemas.GAP_ALERTS))
+    def stored_in(cls, folder: Tables, days: IndexedTable | None = None) -> GapAlerts:
+        """The job in a folder. By default it reads the daily summaries of a gold refresh there."""
+        days = days or IndexedTable.stored_in(folder, schemas.DAILY, read_only=True)
+        return cls(days, folder.table(schemas.GAP_ALERTS), folder.table(schemas.DECIDED_DAYS))
 
     def start(self, ticks: DataFrame, runner: Runner) -> list[StreamingQuery]:
         if not self.days.exists():
-            raise FileNotFoundError(f"no {self.days.layout.name} table to take the closes from")
-        first_arrivals = (
+            raise FileNotFoundError(f"no table {self.days.rows.path} to take the closes from")
+        return [runner.start("alerts", ticks, self.advance)]
+
+    def advance(self, ticks: DataFrame, label: str) -> None:
+        """Take in one batch. `decided` is written last, so a repeated batch decides the same."""
+        first_arrivals = checkpoint(
             with_market_clock(ticks.where(IS_USABLE), "trade_time")
             .where(f"clock >= {PREMARKET_OPEN}")
-            # In a stream, the current time is that of the batch, also when it is repeated.
-            .withColumn("batch_time", F.current_timestamp())
             .groupBy(*DAY_KEY)
-            .agg(
-                F.expr("min(struct(reported_at, trade_id, trade_time, price))").alias("trade"),
-                F.expr("min(batch_time) = max(batch_time)").alias("is_new_day"),
-            )
-            .where("is_new_day")
+            .agg(F.expr("min(struct(reported_at, trade_id, trade_time, price))").alias("trade"))
             .select(*DAY_KEY, "trade.trade_id", "trade.trade_time", "trade.price")
         )
-        return [runner.start("alerts", first_arrivals, self._raise_alerts, "update")]
-
-    def _raise_alerts(self, batch: DataFrame, label: str) -> None:
-        trades = consumed(batch)
-        if trades.isEmpty():
-            return
-        closes = self.days.read().selectExpr(*DAY_KEY, "struct(regular_close) AS day")
+        known = self.decided.read(self.decided.days_of(first_arrivals))
+        deciding = checkpoint(first_arrivals.join(known, list(DAY_KEY), "anti"))
+        if not deciding.isEmpty():
+            self.alerts.append(self._alerts_for(deciding), label)
+            self.decided.append(deciding, label)
+
+    def _alerts_for(self, trades: DataFrame) -> DataFrame:
+        closes = self.days.around(trades, 1).selectExpr(*DAY_KEY, "struct(regular_close) AS day")
         # A trade sorts ahead of its own date's summary, so it sees only earlier dates.
         in_order = Window.partitionBy("symbol").orderBy("trading_date", F.isnotnull("day"))
         last_close = F.last("day", ignorenulls=True).over(in_order)["regular_close"]
@@ -190,5 +209,4 @@ class GapAlerts:
                 }
             )
         )
-        due = signal_days(gaps, self.threshold_pct)
-        self.alerts.append(due.join(self.alerts.read(), list(DAY_KEY), "anti"), label)
+        return signal_days(gaps, self.threshold_pct)

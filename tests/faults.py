@@ -16,14 +16,29 @@ class Crash(RuntimeError):
 @contextmanager
 def crashing(table: str, *, after_commit: bool = False, times: int = 1000) -> Iterator[None]:
     """Make writes to a table fail once their files are written, just before or after they count."""
-    touch, crashes_left = Folder.touch, iter(range(times))
+    rename, crashes_left = Folder.rename, iter(range(times))
 
-    def unreliable_touch(folder: Folder, name: str) -> None:
-        crashes = folder.path.endswith(f"/{table}") and next(crashes_left, None) is not None
+    def unreliable_rename(folder: Folder, old: str, new: str) -> None:
+        commits = folder.path.endswith(f"/{table}") and old.startswith("_staged")
+        crashes = commits and next(crashes_left, None) is not None
         if after_commit or not crashes:
-            touch(folder, name)
+            rename(folder, old, new)
         if crashes:
             raise Crash(f"crash while writing {table}")
 
-    with mock.patch.object(Folder, "touch", unreliable_touch):
+    with mock.patch.object(Folder, "rename", unreliable_rename):
+        yield
+
+
+@contextmanager
+def crashing_after_moves(count: int) -> Iterator[None]:
+    """Let so many folders be moved, and fail at the next."""
+    rename, moves_left = Folder.rename, iter(range(count))
+
+    def unreliable_rename(folder: Folder, old: str, new: str) -> None:
+        if next(moves_left, None) is None:
+            raise Crash(f"crash before moving {old}")
+        rename(folder, old, new)
+
+    with mock.patch.object(Folder, "rename", unreliable_rename):
         yield

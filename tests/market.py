@@ -30,6 +30,8 @@ INPUTS = (
     schemas.WATCHLIST,
     schemas.TRADING_DAYS,
     schemas.GAP_RULES,
+    schemas.QUOTES,
+    schemas.BORROW_FEES,
 )
 
 _ARROW_TYPES = {
@@ -182,6 +184,23 @@ class _OddMarket:
         self.random.shuffle(trades)
         return self.with_copies([(n, *trade) for n, trade in enumerate(trades)])
 
+    def quotes(self) -> list[tuple]:
+        quotes = []
+        for symbol, activity in _ACTIVITY.items():
+            for time in self.times(activity / 2, "2025-10-20", _LAST_STORED):
+                for _ in range(self.random.choice([1, 1, 2])):
+                    bid = round(self.price(time), 2)
+                    sides = self.spoiled(bid, None, 0.0), self.spoiled(bid + 0.25, None, bid, 1.0)
+                    quotes.append((self.spoiled(symbol, None), self.spoiled(time, None), *sides))
+        self.random.shuffle(quotes)
+        return self.with_copies([(n, *quote) for n, quote in enumerate(quotes)])
+
+    def fees(self) -> Iterator[tuple]:
+        for number in range(60):
+            date = dt.date.fromisoformat(_FIRST_DAY) + dt.timedelta(self.random.randrange(5, 25))
+            fee = self.random.choice([None, -1.0, 0.0, 0.004, 0.2])
+            yield number, self.random.choice(list(_ACTIVITY)[:4]), date, fee
+
     def notices(self) -> Iterator[tuple]:
         for number in range(120):
             yield (
@@ -213,6 +232,8 @@ def write_odd_market(folder: Path, seed: int = 1) -> str:
         feed_files=[(n, "ABC", ny(_LAST_DAY), text) for n, text in enumerate(_FILES * 2)],
         trade_ticks=market.ticks(),
         corporate_actions=list(market.notices()),
+        quotes=market.quotes(),
+        borrow_fees=list(market.fees()),
         watchlist=[
             ("HOT", " Énergie ", None),
             ("abc", "énergie", dt.date(2025, 11, 1)),

@@ -35,9 +35,15 @@ def test_the_daily_run_leaves_tables_to_scan_and_to_share(spark, odd_dir, tmp_pa
     main(["scan", tables, f"--output={tmp_path}/calls"])
     calls = defined_rows("scan_signals_over_loaded_bronze", odd_dir)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/calls"), calls)
-    main(["compact", "bronze_bars", tables])
-    shared = spark.read.parquet(capsys.readouterr().out.strip())
+    shared = spark.read.parquet(f"{tmp_path}/tables/bronze_bars")
     assert shared.count() == defined_rows("loaded_bronze", odd_dir).num_rows
+    main(["publish-views", tables, "--namespace=daily"])
+    gaps = spark.newSession().table("daily.bar_gaps")
+    assert_same_rows(gaps, defined_rows("bar_gaps_over_loaded_bronze", odd_dir))
+    layers = f"--silver={tmp_path}/tables/silver_bars", f"--gold={tmp_path}/tables/gold_gap_signals"
+    main(["report", *layers, f"--reports={tmp_path}/reports", f"--output={tmp_path}/digest"])
+    candidates = spark.read.parquet(f"{tmp_path}/reports/gap_candidates").drop("day", "write")
+    assert_same_rows(candidates, defined_rows("gap_candidates_over_loaded_bronze", odd_dir))
 
 
 def test_a_refresh_takes_in_corrections_and_keeps_its_folder_to_itself(spark, odd_dir, tmp_path):

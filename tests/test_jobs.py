@@ -38,17 +38,18 @@ def feed_of(spark, *bars):
     return frame(spark, FEED, [(number, *row) for number, row in enumerate(bars)])
 
 
-def test_loading_a_feed_again_writes_nothing(feed, bronze):
+def test_loading_a_feed_again_writes_nothing(feed, bronze, tmp_path):
     assert not loads.load_feed(feed, bronze).isEmpty()
-    written = bronze.current_folders()
+    written = set(tmp_path.rglob("*"))
     assert loads.load_feed(feed, bronze).isEmpty()
-    assert bronze.current_folders() == written
+    assert set(tmp_path.rglob("*")) == written
 
 
 def test_an_unreadable_table_is_not_taken_for_an_empty_one(feed, folder, tmp_path):
     loads.load_feed(feed, folder.table(BRONZE))
     # The damage is made up for the test.
-    next(tmp_path.rglob("*.parquet")).write_text("not Parquet")
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_text("not Parquet")
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         loads.load_feed(feed, folder.table(BRONZE))
 
@@ -80,6 +81,19 @@ def test_catching_up_after_a_stop_applies_each_fetch_once(
     assert bronze.read().count() == stored_rows + sum(values(log.read(), "appended_bars"))
 
 
+def test_the_age_limit_ends_once_a_new_symbol_has_a_bar(spark, folder):
+    feed = feed_of(
+        spark,
+        bar("2026-01-23 10:00", 1, loaded="2026-03-23 04:00"),
+        bar("2026-01-23 10:05", 2, loaded="2026-03-26 04:00"),
+        bar("2026-01-23 10:05", 3, loaded="2026-03-27 04:00"),
+    )
+    log = loads.catch_up(feed, folder.table(BRONZE), folder.table(schemas.LOAD_LOG))
+    first, second = ny("2026-01-23 10:00"), ny("2026-01-23 10:05")
+    assert values(log, "appended_bars", "mark_after") == [(1, first), (1, second), (0, second)]
+    assert values(folder.table(BRONZE).read(), "close_price") == [1, 2]
+
+
 def test_bad_lines_are_quarantined_with_their_place(spark, folder):
     # A damaged vendor file, made up for the test.
     text = "Datetime,Close\n\n2026-01-05 09:30:00-05:00,1\n2026-01-05 09:35:00-05:00,n/a"
@@ -119,7 +133,7 @@ class TestRefresh:
     def test_silver_equals_a_rebuild_after_a_stop(self, odd_dir, feed, folder, bronze):
         tables = IncrementalSilver.stored_in(folder)
         tables.rebuild(bronze.read())
-        with crashing(schemas.DAY_INDEX.name), pytest.raises(Crash):
+        with crashing(tables.silver.index.layout.name), pytest.raises(Crash):
             merge_feed(feed, bronze, tables)
         merge_feed(feed, bronze, tables)
         [affected_again] = merge_feed(feed, bronze, tables)

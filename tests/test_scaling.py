@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gapsignals.operators.cuts import Cutter
+from gapsignals.operators import cuts, spacing
+from gapsignals.operators.bar_gaps import bar_gaps
 from gapsignals.operators.indicators import silver_indicators
 from gapsignals.operators.ranking import number_rows, summarize_with_median
 from gapsignals.operators.series import Series
-from gapsignals.operators.skew import hot_symbols, lookup_join
+from gapsignals.operators.skew import HotSymbols, hot_symbols, lookup_join
 from gapsignals.plans.layers import read_bronze, read_gap_sizes, read_gold
 from gapsignals.plans.registry import QUERIES
-from tests.compare import assert_same_rows, values
+from tests.compare import assert_same_rows, defined_rows, values
+from tests.market import bar, ny, write_tables
 
 ROWS = 60_000
 
@@ -52,17 +55,41 @@ class TestHotKeys:
         assert max(sizes) < ROWS / 16
         assert sum(sizes) < 1.1 * skewed.distinct().count()
 
-    def test_a_long_lookback_is_met_with_few_landmarks(self, skewed):
-        rows = Series(skewed, ["time"], version=[]).segments(200, "size IS NOT NULL").rows
-        segments = rows.groupBy("symbol", "_segment").agg(
-            F.expr("count_if(_home = _segment) AS own"),
-            F.expr("count_if(_home < _segment AND size IS NOT NULL) AS lent"),
+    @pytest.mark.parametrize(("lookback", "fair_share"), [(19, 7500), (1559, 7500), (700, 600)])
+    def test_each_segment_borrows_exactly_the_rows_before_it(
+        self, skewed, monkeypatch, lookback, fair_share
+    ):
+        monkeypatch.setattr(cuts, "ROWS_PER_BORROWED_ROW", 0)
+        hot = HotSymbols({"HOT": ROWS // 3}, fair_share)
+        rows = Series(skewed, ["time"], version=[], hot=hot).segments(lookback).rows
+        numbered = rows.where("symbol = 'HOT'").withColumn("n", F.expr("bigint(sqrt(time) / 3)"))
+        segments = numbered.groupBy("_segment").agg(
+            F.expr("min(IF(_home = _segment, n, NULL)) AS start"),
+            F.expr("sort_array(collect_list(IF(_home < _segment, n, NULL))) AS borrowed"),
         )
-        lent = values(segments.where("_segment > 0 AND own > 0"), "lent")
-        assert len(lent) >= 2
-        assert min(lent) >= 200
-        landmarks = skewed.where(Cutter(hot_symbols(skewed), ["time"], 1559).is_landmark())
-        assert landmarks.distinct().count() < ROWS / 50
+        found = values(segments.dropna(), "start", "borrowed")
+        assert len(found) > 5
+        assert all(rows == list(range(max(0, start - lookback), start)) for start, rows in found)
+
+    @pytest.mark.parametrize(
+        "name", ["relative_volume", "gap_fill_nearest_exit", "non_overlapping_gaps"]
+    )
+    def test_a_day_with_most_rows_at_distinct_times_is_cut(self, spark, tmp_path, monkeypatch, name):
+        start, step = ny("2026-01-06 10:00"), dt.timedelta(seconds=4.7)
+        dense = [bar(start + n * step, 10 + n % 3, volume=n) for n in range(1800)]
+        sparse = [bar(start + dt.timedelta(hours=n / 2 + 0.1), 10 + n % 2) for n in range(-60, 60)]
+        data_dir = write_tables(tmp_path, bronze_bars=dense + sparse)
+        arrange, largest = Series.segments, []
+
+        def measured(series, *arguments, **named):
+            segments = arrange(series, *arguments, **named)
+            largest.append(max(values(segments.rows.groupBy("symbol", "_segment").count(), "count")))
+            return segments
+
+        monkeypatch.setattr(Series, "segments", measured)
+        monkeypatch.setattr(spacing, "BLOCK_GAPS", 50)
+        assert_same_rows(QUERIES[name](spark, data_dir), defined_rows(name, data_dir))
+        assert max(largest) < len(dense) / 4
 
     def test_windows_over_segments_equal_plain_windows(self, skewed):
         era = F.expr("time div 1000000000")
@@ -116,6 +143,19 @@ def test_silver_takes_one_shuffle_and_one_sort(spark, sample_dir, capsys):
     assert plan.count(" Sort [") == 1
 
 
+def test_fill_results_take_one_shuffle(spark, sample_dir, capsys):
+    plan = executed_plan(QUERIES["gap_fill_results"](spark, sample_dir), capsys)
+    assert shuffles(plan) == ["hashpartitioning(symbol, 8)"]
+
+
+def test_with_known_hot_symbols_no_job_runs_while_a_plan_is_built(spark, sample_dir):
+    bronze, scheduler = read_bronze(spark, sample_dir), spark._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    bar_gaps(bronze, HotSymbols())
+    silver_indicators(bronze, hot=HotSymbols({"A": 10**9}))
+    assert scheduler.numTotalJobs() == jobs_before
+
+
 def test_gold_takes_one_shuffle(spark, sample_dir, capsys):
     assert len(shuffles(executed_plan(read_gold(spark, sample_dir), capsys))) == 1
 
@@ -139,6 +179,6 @@ def test_relative_volume_removes_repeated_bars_once(spark, sample_dir, capsys):
     assert plan.count("Window [lead(bar_time") == 1
 
 
-@pytest.mark.parametrize("name", ["rolling_20_days", "gap_time_to_fill", "gap_fill_results"])
+@pytest.mark.parametrize("name", ["rolling_20_days", "gap_time_to_fill"])
 def test_bars_that_are_read_twice_are_shuffled_once(spark, sample_dir, capsys, name):
     assert "ReusedExchange" in executed_plan(QUERIES[name](spark, sample_dir), capsys)

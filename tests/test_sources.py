@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from gapsignals.jobs.reports import export_recent_bars
 from gapsignals.operators.quality import DataQualityError, assert_unique
 from gapsignals.sources import catalog
-from gapsignals.sources.csv_export import CsvTable
-from gapsignals.sources.inputs import TimeSpan, read_files
+from gapsignals.sources.csv_export import CsvExport
+from gapsignals.sources.inputs import read_files
 from gapsignals.sources.schemas import BAR_EXPORT, BARS, BRONZE, SchemaError
 from gapsignals.sources.scratch import shared_folder
-from gapsignals.sources.table import Table
+from gapsignals.sources.table import Table, Tables
 from gapsignals.sources.vendor_csv import bars_from_vendor_frame
 from tests.compare import assert_same_rows, values
-from tests.faults import Crash, crashing
+from tests.faults import Crash, crashing, crashing_after_moves
 from tests.market import bar, bronze_of, ny
 
 
@@ -72,19 +72,34 @@ def test_merges_insert_replace_and_delete_on_top_of_a_base(spark, tmp_path):
     table.append(closes(spark, E=5))
     table.merge(closes(spark, C=30, E=50))
     assert stored(table) == {"A": 10, "C": 30, "D": 4, "E": 50}
-    table.compact()
-    assert stored(table) == {"A": 10, "C": 30, "D": 4, "E": 50}
-    assert len(table.current_folders()) == 1
+    assert dict(values(spark.read.parquet(table.path), "symbol", "close_price")) == stored(table)
     table.truncate()
     assert stored(table) == {}
 
 
-def test_a_time_span_prunes_months(spark, table, capsys):
-    table.append(bronze_of(spark, *(bar(f"2026-0{month}-15", month) for month in (1, 2, 3))))
-    february = table.read(TimeSpan.of(bronze_of(spark, bar("2026-02-15", 0)), "bar_time"))
-    assert values(february, "close_price") == [2]
-    february.explain()
-    assert "PartitionFilters: [isnotnull(month" in capsys.readouterr().out
+def test_reading_some_dates_opens_only_their_files(spark, table):
+    table.append(bronze_of(spark, *(bar(f"2026-01-0{day}", day) for day in (5, 6, 7))))
+    middle = table.read(table.days_of(bronze_of(spark, bar("2026-01-06 15:00", 0))))
+    assert values(middle, "close_price") == [6]
+    assert len(middle.inputFiles()) == 1
+
+
+def test_a_merge_that_stops_between_any_two_moves_is_finished_by_the_next_job(spark, table):
+    def two_days(close):
+        return bronze_of(spark, bar("2026-01-05", close), bar("2026-01-06", close))
+
+    table.replace(two_days(0))
+    visitor = Table(spark, table.path, BRONZE, read_only=True)
+    for moves in range(6):
+        with crashing_after_moves(moves), pytest.raises(Crash):
+            table.merge(two_days(moves))
+        if moves:
+            with pytest.raises(BlockingIOError):
+                visitor.read()
+        assert values(table.read(), "close_price") == [moves, moves]
+    assert visitor.read().count() == 2
+    with pytest.raises(PermissionError):
+        visitor.truncate()
 
 
 def test_a_catalog_name_can_be_dropped_without_losing_rows(spark, table):
@@ -119,7 +134,7 @@ def test_the_export_reads_back_without_loss(spark, tmp_path):
     symbols = ["", " padded ", "#1", 'a,"b"', "back\\slash", "null", "two\nlines", "Ünï"]
     newest = [bar("2026-03-09 10:00:00.000001", 0.1 + 0.2, symbol=s, low=None) for s in symbols]
     oldest, too_old = bar("2026-01-08 09:00:00.000001", 1e-300), bar("2026-01-08 09:00", 1)
-    export = CsvTable(spark, str(tmp_path), BAR_EXPORT)
+    export = CsvExport(Tables(spark, str(tmp_path)), BAR_EXPORT)
     export_recent_bars(bronze_of(spark, too_old), export)
     export_recent_bars(bronze_of(spark, too_old, oldest, *newest, *newest), export)
     assert values(export.read(), "line_number", *BARS.columns, by="line_number") == [
@@ -127,12 +142,14 @@ def test_the_export_reads_back_without_loss(spark, tmp_path):
     ]
 
 
-def test_export_files_are_in_order_and_a_malformed_line_fails(spark, tmp_path):
-    export = CsvTable(spark, str(tmp_path), BAR_EXPORT)
+def test_a_plain_reader_finds_only_the_latest_export_and_damage_fails(spark, tmp_path):
+    export = CsvExport(Tables(spark, str(tmp_path)), BAR_EXPORT)
+    export_recent_bars(closes(spark, X=1, Y=2), export)
     export_recent_bars(closes(spark, C=1, A=2, B=3), export)
-    folder = Path(export.current_folders()[0])
-    lines = next(folder.glob("*.csv")).read_text().splitlines()
-    assert [line["line_number"] for line in csv.DictReader(lines)] == ["1", "2", "3"]
+    folder = Path(export.path)
+    lines = [line for file in folder.rglob("*.csv") for line in file.read_text().splitlines()]
+    numbered = [(line["line_number"], line["symbol"]) for line in csv.DictReader(lines)]
+    assert numbered == [("1", "A"), ("2", "B"), ("3", "C")]
     # A damaged file, made up for the test.
     (folder / "damaged.csv").write_text(f"{lines[0]}\nD,noon\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):

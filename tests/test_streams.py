@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,22 +35,29 @@ def folder(spark, tmp_path):
 
 @pytest.fixture
 def deliver(spark, odd_dir, tmp_path):
-    """Stream a table in batches that are cut between two copies of a row, with a crash in each."""
+    """Stream a table in three batches that are cut between two copies of a row.
+
+    The first two crash after writing a table. `after_each` gets a data folder of the rows so far.
+    """
     inbox, progress = tmp_path / "inbox", runner.Runner(f"{tmp_path}/progress")
     inbox.mkdir()
 
-    def run(job, layout, *crash_in):
+    def run(job, layout, *crash_in, after_each=None):
         rows = pq.read_table(input_path(odd_dir, layout))
         rows = rows.sort_by([(column, "ascending") for column in ARRIVAL[layout.name]])
         copies = [at for at, (a, b) in enumerate(pairwise(rows.to_pylist()), start=1) if a == b]
-        cuts = [0, copies[len(copies) // 2], rows.num_rows]
+        thirds = (min(at for at in copies if at > rows.num_rows * part / 3) for part in (1, 2))
         stream = runner.read_stream(spark, str(inbox), layout)
-        for (start, end), table in zip(pairwise(cuts), crash_in, strict=True):
+        for (start, end), table in zip_longest(pairwise([0, *thirds, rows.num_rows]), crash_in):
             pq.write_table(rows[start:end], inbox / f"{start}.parquet")
-            with crashing(table.layout.name, after_commit=True):
-                with pytest.raises(StreamingQueryException, match="crash while writing"):
-                    runner.run(job, stream, progress)
+            if table:
+                with crashing(table.layout.name, after_commit=True):
+                    with pytest.raises(StreamingQueryException, match="crash while writing"):
+                        runner.run(job, stream, progress)
             runner.run(job, stream, progress)
+            if after_each:
+                pq.write_table(rows[:end], input_path(tmp_path, layout))
+                after_each(str(tmp_path))
 
     return run
 
@@ -58,20 +65,51 @@ def deliver(spark, odd_dir, tmp_path):
 def test_trade_bars(odd_dir, folder, deliver):
     job = TradeBars.stored_in(folder)
     deliver(job, TICKS, job.late_trades, job.bars)
+    job.finish()
     assert_same_rows(job.bars.read(), defined_rows("stream_tick_bars", odd_dir))
     late = """SELECT DISTINCT * FROM trade_ticks WHERE symbol IS NOT NULL AND price > 0
         AND shares > 0 AND reported_at > trade_time + INTERVAL 10 MINUTE"""
     assert_same_rows(job.late_trades.read(), run_sql(late, odd_dir))
 
 
-def test_a_trade_dated_in_the_future_closes_no_bars(spark, folder):
-    times = [ny(f"2026-01-05 {hour}:00") for hour in range(10, 16)]
-    rows = [(n, "A", time, 1.0, 1, "X", time) for n, time in enumerate(times)]
-    misdated = (9, "A", ny("2062-01-05 10:00"), 1.0, 1, "X", times[0])
+def trades_of(spark, *numbered_times):
+    rows = [
+        (number, "A", ny(f"2026-01-05 {traded}"), 1.0, 1, "X", ny(f"2026-01-05 {reported}"))
+        for number, (traded, reported) in numbered_times
+    ]
+    return frame(spark, TICKS, rows)
+
+
+@pytest.mark.parametrize("cuts", [[0, 6], [0, 2, 3, 6], range(7)], ids=["one", "three", "per row"])
+def test_venue_clocks_that_run_ahead_lose_no_trade(spark, folder, cuts):
+    times = [
+        ("09:52", "09:52"),
+        ("10:05:01", "10:04:59"),
+        ("10:04:59", "10:04:59.2"),
+        ("09:54:59.9", "10:04:59.5"),
+        ("10:45", "10:30"),
+        ("12:00", "12:00"),
+    ]
+    job = TradeBars.stored_in(folder)
+    for start, end in pairwise(cuts):
+        job.advance(trades_of(spark, *list(enumerate(times))[start:end]), f"from {start}")
+    counts = {"09:50": 2, "10:00": 1, "10:05": 1, "10:45": 1}
+    expected = [(ny(f"2026-01-05 {start}"), count) for start, count in counts.items()]
+    assert values(job.bars.read(), "bar_time", "trade_count") == expected
+    assert values(job.pending.read(), "trade_id") == [5]
+    assert job.late_trades.read().isEmpty()
+
+
+def test_a_trade_dated_far_ahead_closes_bars_only_when_the_stream_ends(spark, folder):
     job = TradeBars.stored_in(folder)
-    runner.replay(job, frame(spark, TICKS, [misdated, *rows]), TICKS, "reported_at")
-    assert values(job.bars.read(), "bar_time") == times[:-1]
-    assert values(job.late_trades.read(), "trade_id") == [9]
+    job.advance(trades_of(spark, (1, ("10:00", "10:00")), (2, ("23:00", "10:01"))), "first")
+    job.advance(trades_of(spark, (3, ("10:04", "10:14")), (4, ("10:03", "10:14"))), "second")
+    assert job.bars.read().isEmpty()
+    job.finish()
+    job.advance(trades_of(spark, (5, ("10:04:30", "10:14:10"))), "after the end")
+    job.finish()
+    assert values(job.bars.read(), "trade_count") == [2]
+    assert values(job.late_trades.read(), "trade_id") == [4, 5]
 
 
 def test_session_board(odd_dir, folder, deliver):
@@ -84,7 +122,7 @@ def test_session_board(odd_dir, folder, deliver):
 def test_gap_alerts(spark, odd_dir, folder, deliver):
     job = GapAlerts.stored_in(folder)
     job.days.replace(read_days(spark, odd_dir))
-    deliver(job, TICKS, job.alerts, job.alerts)
+    deliver(job, TICKS, job.alerts, job.decided)
     assert_same_rows(job.alerts.read(), defined_rows("stream_gap_alerts", odd_dir))
 
 
@@ -98,16 +136,22 @@ def test_bronze_ingest(spark, odd_dir, folder, deliver):
     assert_same_rows(job.quarantine.read().select("row_id"), untimed.select("row_id"))
 
 
-def test_silver_refresh(odd_dir, folder, deliver):
+def test_silver_equals_a_rebuild_after_each_batch(folder, deliver):
     job = SilverRefresh.stored_in(folder)
-    deliver(job, BRONZE, job.silver, job.index)
-    assert_same_rows(job.silver.read(), defined_rows("silver_indicators", odd_dir))
 
+    def check(so_far):
+        assert_same_rows(job.silver.read(), defined_rows("silver_indicators", so_far))
 
-def test_gold_refresh(odd_dir, folder, deliver):
+    deliver(job, BRONZE, job.silver.index, job.silver.rows, after_each=check)
+
+
+def test_gold_equals_a_rebuild_after_each_batch(folder, deliver):
     job = GoldRefresh.stored_in(folder)
-    deliver(job, BRONZE, job.bronze, job.daily)
-    assert_same_rows(job.gold.read(), defined_rows(schemas.GOLD.name, odd_dir))
+
+    def check(so_far):
+        assert_same_rows(job.gold.read(), defined_rows(schemas.GOLD.name, so_far))
+
+    deliver(job, BRONZE, job.bronze, job.daily.rows, after_each=check)
 
 
 def test_running_ema(odd_dir, folder, deliver):
