@@ -114,7 +114,10 @@ def mix_sources(
         "rate": F.col(plan)["rate"],
         "n_copies": F.col(plan)["fewest"] + steps_below,
     }
-    counted = lookup_join(keyed, plans, [key]).withColumns(drawn).drop(key, plan)
-    copies = _replicate(counted, spread=not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty())
+    top_rate = rates.agg(F.max("rate")).first()[0] or 0
+    # A plan is as wide as this many usual lookup rows, which lowers the limit for a broadcast.
+    width = 10 + 5 * math.ceil(math.sqrt(top_rate))
+    counted = lookup_join(keyed, plans, [key], weight=width).withColumns(drawn).drop(key, plan)
+    copies = _replicate(counted, spread=top_rate > COPIES_PER_RUN)
     shuffled = copies.withColumn("shuffle_key", F.xxhash64(ticket, "copy_index")).drop(ticket)
     return shuffled.orderBy("shuffle_key")
