@@ -71,7 +71,8 @@ def _verdicts(docs: DataFrame, normalise: Rewrite, digest: Rewrite) -> DataFrame
     if shared.isEmpty():
         return _members(digests, groups, "digest")
     colliding = store(contents.join(shared, "digest", "semi"), "digest-collisions")
-    by_content = _members(colliding, _combine(colliding.withColumn("salted", F.lit(True))), "content")
+    told_apart = _combine(colliding.withColumn("salted", F.lit(True)))
+    by_content = _members(colliding, told_apart, "content")
     return _members(digests, groups.join(shared, "digest", "anti"), "digest").union(by_content)
 
 

@@ -48,7 +48,10 @@ _NOTICES = {
             this file except in compliance with the License. You may obtain a copy of the
             License""",
     },
-    ("BSD", "BSD-2-Clause"): {"mention": "under the BSD 2-Clause License", "grant": _BSD_CONDITIONS},
+    ("BSD", "BSD-2-Clause"): {
+        "mention": "under the BSD 2-Clause License",
+        "grant": _BSD_CONDITIONS,
+    },
     ("BSD", "BSD-3-Clause"): {
         "mention": "under the BSD 3-Clause License",
         "grant": f"""{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of
@@ -78,7 +81,8 @@ def _gnu_templates() -> list[Template]:
     for name, (title, versions) in _GNU.items():
         for version in versions:
             grant = f"""you can redistribute it and/or modify it under the terms of the {title} as
-                published by the Free Software Foundation, either version {version} of the License"""
+                published by the Free Software Foundation, either version {version} of the
+                License"""
             forms = {"mention": f"{title}, version {version}", "grant": grant}
             license_id = f"{name}-{float(version)}"
             templates += [Template("GNU", license_id, *form) for form in forms.items()]
@@ -96,7 +100,7 @@ def _creative_commons_templates() -> list[Template]:
 
 
 def standard_templates() -> list[Template]:
-    """Mentions, grant paragraphs and SPDX tags of common licences, and the reservation of rights."""
+    """Mentions, grant paragraphs and SPDX tags of common licences, and "all rights reserved"."""
     worded = [Template(*key, *form) for key, forms in _NOTICES.items() for form in forms.items()]
     worded += _gnu_templates()
     tags = [

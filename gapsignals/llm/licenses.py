@@ -86,7 +86,8 @@ def _index(spark: SparkSession, templates: Sequence[Template], settings: ScanSet
         raise ValueError("too many templates to broadcast; scan for them in several parts")
     listed = json.dumps([template._asdict() for template in templates])
     fields = ", ".join(f"{name} string" for name in Template._fields)
-    rows = spark.range(1).select(F.posexplode(F.from_json(F.lit(listed), f"array<struct<{fields}>>")))
+    parsed = F.from_json(F.lit(listed), f"array<struct<{fields}>>")
+    rows = spark.range(1).select(F.posexplode(parsed))
     template = F.struct(F.col("pos").alias("number"), "col.family", "col.license", "col.form")
     texts = rows.select(template.alias("template"), "col.text")
     index = _shingles(texts, "template", settings.shingle_words).groupBy("template").agg(
@@ -141,7 +142,8 @@ def find_licenses(
     place = ["identity", "stride", "window"]
     # Signing is heavy for these few bytes, so the partition count is fixed.
     windows = windows.repartition(task_slots(docs.sparkSession), *place)
-    retrieved = windows.select(*place, band).join(F.broadcast(bands), "band").drop("band").distinct()
+    collisions = windows.select(*place, band).join(F.broadcast(bands), "band")
+    retrieved = collisions.drop("band").distinct()
     wanted = index.select("template.*", F.col("shingles").alias("wanted"))
     candidates = retrieved.join(windows, place).join(F.broadcast(wanted), "number")
 

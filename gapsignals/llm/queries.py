@@ -13,7 +13,7 @@ from gapsignals.llm.language_id import fit_language_models, identify_languages
 from gapsignals.llm.licenses import find_licenses, licenses_by_document
 from gapsignals.llm.mixing import mix_sources, tempered_weights
 from gapsignals.llm.simhash import find_near_copies
-from gapsignals.sources.inputs import read_input
+from gapsignals.sources.inputs import input_path
 from gapsignals.sources.schemas import Layout
 
 DOCUMENTS = Layout(
@@ -49,8 +49,11 @@ WINDOW copies AS (PARTITION BY content)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `documents` table of a data folder."""
-    return read_input(spark, data_dir, DOCUMENTS)
+    """The `documents` table of a data folder. All but `doc_id` and `text` may be missing."""
+    stored = spark.read.parquet(input_path(data_dir, DOCUMENTS))
+    missing = {"lang", "source", "n_chars"} - set(stored.columns)
+    complete = stored.withColumns(dict.fromkeys(missing, F.lit(None)))
+    return complete.select(*(F.col(name).cast(kind) for name, kind in DOCUMENTS.types.items()))
 
 
 def _is_held_out(folds: int) -> Column:

@@ -90,7 +90,7 @@ def _search_blocks(
                 yield batch.slice(row, 1).append_column("ends", ends)
 
     torn = F.raise_error(F.concat("path", F.lit(" ends in the middle of a token")))
-    file_tokens = F.when(F.col("length") % width == 0, F.expr(f"length div {width}")).otherwise(torn)
+    file_tokens = F.when(F.col("length") % width > 0, torn).otherwise(F.expr(f"length div {width}"))
     last_block = F.expr(f"(file_tokens - 1) div {block_tokens}")
     return (
         files.where("length > 0")

@@ -1,4 +1,4 @@
-"""Lists of small numbers as compact binaries, for tables and shuffles that hold a number per token."""
+"""Lists of small numbers as compact binaries, for tables and shuffles with a number per token."""
 
 from __future__ import annotations
 

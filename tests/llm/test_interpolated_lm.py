@@ -36,7 +36,8 @@ def histories(text, order):
 class PlainModel:
     def __init__(self, texts, order):
         self.order = order
-        self.counts = Counter(g[k:] for t in texts for g in histories(t, order) for k in range(order))
+        grams = [gram for text in texts for gram in histories(text, order)]
+        self.counts = Counter(gram[start:] for gram in grams for start in range(order))
         self.contexts = Counter()
         for gram, count in self.counts.items():
             self.contexts[gram[:-1]] += count

@@ -102,4 +102,5 @@ def test_odd_rows_and_columns_pass_through(spark, models):
     corpus.assert_own_columns_pass(predicted, "score")
     nothing = numbered(spark, [])
     assert identify_languages(nothing, models).isEmpty()
-    assert values(identify_languages(docs, fit_language_models(nothing)), "lang_pred") == ["und"] * 3
+    unlearnt = fit_language_models(nothing)
+    assert values(identify_languages(docs, unlearnt), "lang_pred") == ["und"] * 3

@@ -42,7 +42,8 @@ def test_bands_find_all_that_a_full_comparison_finds(spark):
         for template in templates
         if (share := best_containment(shingles, template)) >= 0.8
     }
-    found = values(find_licenses(numbered(spark, texts)), "doc_id", "license", "form", "containment")
+    matches = find_licenses(numbered(spark, texts))
+    found = values(matches, "doc_id", "license", "form", "containment")
     assert sorted(found) == sorted(expected)
     assert any(share < 1 for *_, share in found)
 

@@ -70,6 +70,12 @@ def test_rates_follow_the_bytes_of_each_source(spark):
     assert rates == [pytest.approx(row) for row in expected]
 
 
+def test_the_query_draws_about_one_epoch_of_whole_documents(spark, sample_dir, sample_docs):
+    mixed = values(poisson_mix(spark, sample_dir), "doc_id", "text")
+    assert len(mixed) == pytest.approx(len(sample_docs), rel=0.1)
+    assert set(mixed) < {(doc["doc_id"], doc["text"]) for doc in sample_docs}
+
+
 def test_odd_rows_and_columns_pass_through(spark):
     docs = documents(spark, [(None, None), (1, ""), (2, PROSE * 2000), (3, "twin"), (3, "twin")])
     mixed = mix_sources(corpus.with_clashing_columns(docs), tempered_weights(1), 20, F.lit(1))

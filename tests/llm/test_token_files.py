@@ -48,7 +48,8 @@ def test_documents_are_stitched_across_any_blocks(
     for name, ids in files.items():
         np.array(ids, f"<u{token_bytes}").tofile(tmp_path / name)
     counts = count_tokens(spark, str(tmp_path), end, token_bytes, block_tokens)
-    assert values(counts, *COLUMNS) == [d for ids in files.values() for d in plain_documents(ids, end)]
+    expected = [document for ids in files.values() for document in plain_documents(ids, end)]
+    assert values(counts, *COLUMNS) == expected
 
 
 def test_written_files_hold_the_ids_of_every_row(spark, tmp_path):

@@ -19,7 +19,8 @@ def instant(number, microseconds=0):
 
 
 def entries_of(spark, *rows):
-    return spark.createDataFrame(rows, "rule string, action string, category string, listed_on date")
+    columns = "rule string, action string, category string, listed_on date"
+    return spark.createDataFrame(rows, columns)
 
 
 def captures_of(spark, *rows):
@@ -89,7 +90,8 @@ def test_verdicts_equal_replaying_the_log_for_each_capture(spark):
 
     def replay(host, path, fetched):
         active = {}
-        for domain, folder, action, listed in sorted(log, key=lambda e: (e[3], ACTIONS.index(e[2]))):
+        in_order = sorted(log, key=lambda entry: (entry[3], ACTIONS.index(entry[2])))
+        for domain, folder, action, listed in in_order:
             covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{folder}/")
             if covers and listed <= fetched:
                 active[len(domain), len(folder), domain + folder] = action
