@@ -1,7 +1,7 @@
 """From raw documents to a shuffled, tokenised training mix.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Its result
-is written as Parquet to the shared folder and read again, so a lost executor costs one stage's task.
+is written as Parquet to the shared folder and read again, so a lost executor costs only its tasks.
 Null and empty texts leave at the first stage and repeated rows at the second. Columns other than
 those of `documents` are dropped, and an empty table gives an empty result.
 """
