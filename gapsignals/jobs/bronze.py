@@ -27,7 +27,7 @@ def _marks_of(bars: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     return (
         (parts if earlier is None else parts.unionByName(earlier))
         .groupBy("symbol")
-        .agg(F.max("high_water_mark").alias("high_water_mark"), F.sum("row_count").alias("row_count"))
+        .agg(F.expr("max(high_water_mark) high_water_mark"), F.sum("row_count").alias("row_count"))
     )
 
 

@@ -2,7 +2,7 @@
 
 A stored view is fixed SQL and cannot look for hot symbols first. So its windows are built to stay
 small for any data. Bars are windowed per second, then per day, then per symbol. Each step settles
-the bars whose frame lies within its stretch of time, and passes on only the stretch's first and last
+the bars whose frame lies within its stretch of time, and passes on only a stretch's first and last
 bars, which are all that a longer stretch still needs.
 """
 

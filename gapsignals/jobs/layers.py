@@ -47,7 +47,7 @@ def rebuild_gold_from_trades(ticks: DataFrame, bronze: Table, gold: Table) -> Da
 
 @dataclass(frozen=True)
 class IncrementalSilver:
-    """Silver stored by date, so that a refresh reads and rewrites only the days near its changes."""
+    """Silver stored by date, so a refresh reads and rewrites only the days near its changes."""
 
     silver: IndexedTable
 

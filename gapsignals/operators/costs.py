@@ -21,13 +21,16 @@ def _with_quotes(rows: DataFrame, quotes: DataFrame) -> DataFrame:
     """The rows, and each valid quote as a `fact` at its time."""
     valid = quotes.where("symbol IS NOT NULL AND quote_time IS NOT NULL AND bid > 0 AND bid <= ask")
     facts = valid.selectExpr(
-        "symbol", "quote_time AS at", "quote_id AS id", "struct(quote_time, quote_id, bid, ask) fact"
+        "symbol",
+        "quote_time AS at",
+        "quote_id AS id",
+        "struct(quote_time, quote_id, bid, ask) AS fact",
     )
     return rows.unionByName(facts, allowMissingColumns=True)
 
 
 def effective_spreads(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per symbol, date and session: the quoted spread at each trade, and what the trade really paid.
+    """Per symbol, date and session: the quoted spread at each trade, and what the trade paid.
 
     A trade meets the latest valid quote of its own date. The effective spread is twice its distance
     from that quote's middle. Both spreads are in percent of the middle and weighted by shares.
@@ -91,7 +94,7 @@ def net_exit_performance(positions: DataFrame, quotes: DataFrame, fees: DataFram
     costs = costed.groupBy(*_STRATEGY).agg(
         F.count("*").alias("signal_count"),
         F.count_if(F.isnull("net")).alias("unpriced_count"),
-        *(F.expr(f"avg(nvl2(net, {part}, NULL)) AS mean_{name}_pct") for name, part in means.items()),
+        *(F.expr(f"avg(nvl2(net, {part}, NULL)) mean_{name}_pct") for name, part in means.items()),
     )
     priced = costed.where("net IS NOT NULL").withColumn("return_pct", F.col("net"))
     return costs.join(exit_performance(priced).drop("signal_count"), _STRATEGY, "left")

@@ -3,7 +3,7 @@
 The recursion `ema = α·price + (1 − α)·previous` unrolls to a sum of prices, each weighted by a
 power of `1 − α`. Within a block of prices that is a running sum of weights taken at the block's
 end. What came before enters through the final sums of the earlier blocks. Where a hot symbol is cut
-into segments, each is reduced to its count and weighted sum, and these few rows are folded in order.
+into segments, each is reduced to its count and weighted sum, and these few rows are folded in turn.
 """
 
 from __future__ import annotations
@@ -27,15 +27,18 @@ EMA_PERIODS = 20
 _DECAY_PER_BLOCK = 100
 
 # This many blocks shrink the largest double to zero, in the recursion as much as in the sums.
-_BLOCKS_TO_ZERO = math.ceil((math.log(sys.float_info.max) - math.log(math.ulp(0))) / _DECAY_PER_BLOCK)
+_DOUBLE_RANGE = math.log(sys.float_info.max) - math.log(math.ulp(0))
+_BLOCKS_TO_ZERO = math.ceil(_DOUBLE_RANGE / _DECAY_PER_BLOCK)
 
 
 def _decayed(value: str, decay: str, steps: str) -> str:
-    """SQL for `value` × `decay` ^ `steps`, in two halves so that the power does not vanish first."""
+    """SQL for `value` × `decay` ^ `steps`, in two halves lest the power vanish first."""
     return f"{value} * pow({decay}, {steps} / 2) * pow({decay}, {steps} / 2)"
 
 
-def _averages_before(hot_rows: DataFrame, order: Sequence[str], price: str, alpha: float) -> DataFrame:
+def _averages_before(
+    hot_rows: DataFrame, order: Sequence[str], price: str, alpha: float
+) -> DataFrame:
     """Per `_segment` of the hot symbols, the average `_before` its first row."""
     decay, last = f"{1 - alpha}D", "element_at(averages, -1)"
     backwards = Window.partitionBy("symbol", "_home").orderBy(*map(F.desc, order))

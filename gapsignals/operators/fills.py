@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapsignals.functions.clock import (
-    DAY,
     HOUR,
     IN_REGULAR_HOURS,
     MINUTE,
@@ -25,7 +24,7 @@ from gapsignals.functions.numeric import share_pct
 from gapsignals.operators.as_of import with_latest_fact
 from gapsignals.operators.bar_gaps import gap_direction, is_large_gap
 from gapsignals.operators.daily import chosen_with_averages
-from gapsignals.operators.skew import HotSymbols
+from gapsignals.operators.skew import HotSymbols, hot_symbols
 from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, DAY_KEY, OUTCOME_REPORT
 
 SWEEP_THRESHOLDS_PCT = (0.5, 1.0, 2.0, 5.0)
@@ -88,10 +87,11 @@ def fill_results(
 ) -> DataFrame:
     """Each gap's outcome, and the share of the symbol's gaps that ended the same way.
 
-    If `hot` tells that no symbol is hot, the shares are counted where each symbol's rows already lie.
+    If `hot` tells that no symbol is hot, the shares are counted where a symbol's rows already lie.
     """
     columns = [*BAR_KEY, "gap_time", "gap_pct", "exit_price", "pct_of_gap_filled", "result"]
-    outcomes = fill_outcomes(gaps, threshold_pct, hold).withColumn("gap_time", wall_time("bar_time"))
+    outcomes = fill_outcomes(gaps, threshold_pct, hold)
+    outcomes = outcomes.withColumn("gap_time", wall_time("bar_time"))
     if hot and not hot.row_counts:
         counts = {
             "total": F.count("*").over(Window.partitionBy("symbol")),

@@ -21,6 +21,9 @@ from gapsignals.operators.skew import HotSymbols, hot_symbols
 from gapsignals.sources.schemas import DAY_KEY, LOAD_KEY
 from gapsignals.sources.scratch import checkpoint
 
+# The earlier a bar, the better its claim to open the day.
+_EARLINESS = "-unix_micros(opened_at)"
+
 
 def _neighbours(parts: DataFrame) -> DataFrame:
     """The `load_time` from which `next_date` directly follows `trading_date`, for every such pair.
@@ -66,14 +69,15 @@ def _gap_versions(parts: DataFrame, hot: HotSymbols) -> DataFrame:
     days = _as_known(
         parts.unionByName(_neighbours(parts), allowMissingColumns=True),
         hot,
-        opening="nvl2(opened_at, struct(-unix_micros(opened_at), load_time, pre_market_open), NULL)",
+        opening=f"nvl2(opened_at, struct({_EARLINESS}, load_time, pre_market_open), NULL)",
         closing="nvl2(closed_at, struct(closed_at, load_time, regular_close), NULL)",
         following="nvl2(next_date, struct(load_time, next_date), NULL)",
     )
     passed_on = "struct(trading_date, load_time, closing.regular_close)"
     both = f"stack(2, trading_date, opening, NULL, following.next_date, NULL, {passed_on})"
     news = days.selectExpr(*LOAD_KEY, f"{both} AS (trading_date, new_open, new_close)")
-    gaps = _as_known(news.dropna(subset="trading_date"), hot, opening="new_open", closing="new_close")
+    dated = news.dropna(subset="trading_date")
+    gaps = _as_known(dated, hot, opening="new_open", closing="new_close")
     return gaps.selectExpr(
         *DAY_KEY, "load_time", "opening.pre_market_open", "closing.regular_close prev_regular_close"
     )

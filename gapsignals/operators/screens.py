@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gapsignals.operators.daily import daily_summary, previous_days
 from gapsignals.operators.gold import opening_gaps, premarket_volume
+from gapsignals.operators.skew import fits_broadcast, task_slots
 from gapsignals.sources.schemas import DAY_KEY
+from gapsignals.sources.scratch import checkpoint
 
 # Rules and gaps meet in bands of one percent. Larger gaps than this share the outermost bands.
 OUTERMOST_BAND = 25
@@ -67,15 +69,25 @@ def _band(gap_pct: str) -> str:
     return f"floor(least(greatest({gap_pct}, -{OUTERMOST_BAND}), {OUTERMOST_BAND}))"
 
 
+def _meet_in_bands(gaps: DataFrame, rules: DataFrame) -> DataFrame:
+    """Most gaps lie in two bands. So few rules are broadcast, and many are dealt to salted gaps."""
+    rules = checkpoint(rules)
+    if fits_broadcast(rules):
+        return gaps.join(F.broadcast(rules), "band")
+    salts = task_slots(gaps.sparkSession)
+    salted = gaps.withColumn("salt", F.pmod(F.xxhash64(*DAY_KEY), F.lit(salts)))
+    copies = salted.select("band", "salt").distinct().join(rules, "band")
+    return salted.join(copies, ["band", "salt"])
+
+
 def score_rules(gold: DataFrame, rules: DataFrame) -> DataFrame:
     """For each row of a rule table, how many gap days it matches and how often they filled."""
     lowest = _band(f"coalesce(min_gap_pct, -{OUTERMOST_BAND})")
     highest = _band(f"coalesce(max_gap_pct, {OUTERMOST_BAND})")
     banded_rules = rules.withColumn("band", F.expr(f"explode(sequence({lowest}, {highest}))"))
+    gaps = gold.where("gap_percentage IS NOT NULL")
     scores = (
-        gold.where("gap_percentage IS NOT NULL")
-        .withColumn("band", F.expr(_band("gap_percentage")))
-        .join(banded_rules, "band")
+        _meet_in_bands(gaps.withColumn("band", F.expr(_band("gap_percentage"))), banded_rules)
         .where(_meets_rule("daily_total_volume", "prev_daily_vol_ma_20"))
         .groupBy("rule_id")
         .agg(

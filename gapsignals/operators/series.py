@@ -74,7 +74,7 @@ class Segments:
         return self._with_running(F.sum, add_known, terms)
 
     def with_running_maxima(self, **terms: Column) -> Segments:
-        """Add maxima of input columns from the start of the row's period, across segment borders."""
+        """Add maxima of input columns, in the same way as `with_running_sums`."""
         return self._with_running(F.max, lambda own, old: F.expr(f"greatest({own}, {old})"), terms)
 
     def with_carries(self, carries: DataFrame) -> Segments:

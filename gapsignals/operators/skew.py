@@ -65,6 +65,13 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def fits_broadcast(stored: DataFrame, weight: int = 1) -> bool:
+    """Whether rows are few enough to broadcast, if each counts as `weight` usual lookup rows."""
+    limit = MAX_BROADCAST_ROWS // weight
+    # One task counts no further than the limit, which needs neither a shuffle nor a full pass.
+    return stored.select().coalesce(1).limit(limit + 1).count() <= limit
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", weight: int = 1
 ) -> DataFrame:
@@ -76,9 +83,7 @@ def lookup_join(
     """
     key = list(key)
     lookup = checkpoint(lookup)
-    # One task counts no further than the limit, which needs neither a shuffle nor a full pass.
-    limit = MAX_BROADCAST_ROWS // weight
-    if lookup.select().coalesce(1).limit(limit + 1).count() <= limit:
+    if fits_broadcast(lookup, weight):
         return rows.join(F.broadcast(lookup), key, how)
     by_weight = rows.groupBy(*key).count().orderBy(F.desc("count"))
     heaviest = F.broadcast(checkpoint(by_weight.limit(task_slots(rows.sparkSession))))

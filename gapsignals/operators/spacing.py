@@ -42,7 +42,7 @@ def _blocks(gaps: DataFrame, hold: int, hot: HotSymbols) -> DataFrame:
 
 
 def _crossings(blocks: DataFrame, hold: int) -> DataFrame:
-    """For each `place` at which a chain can enter a block, the `target` at which it enters the next.
+    """For each `place` at which a chain can enter a block, the `target` at which it enters another.
 
     It comes from before the block's first gap, so it enters no later than that gap's `next`.
     """

@@ -196,7 +196,7 @@ LOAD_LOG = Layout(
     FETCH_KEY,
 )
 
-# Derived layers. Silver and gold are partitioned by date only where refreshes rewrite parts of them.
+# Derived layers. Silver and gold are partitioned by date only where refreshes rewrite their parts.
 
 SILVER = BARS.extended(
     "silver_bars",

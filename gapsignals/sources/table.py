@@ -70,7 +70,7 @@ class Table:
         return self._published().count("_done/*")
 
     def days_of(self, rows: DataFrame) -> list[str]:
-        """The dates of the partitions in which some rows belong. The calendar bounds their number."""
+        """The dates of the partitions in which some rows belong. The calendar bounds them."""
         return [str(day) for (day,) in rows.select(self.layout.day()).dropna().distinct().collect()]
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ class Table:
         Returns the inserted and replaced rows as read back.
         """
         key = list(self.layout.key)
-        changes = checkpoint(rows.selectExpr(*self.layout.columns, f"({delete_if}) IS TRUE AS gone"))
+        changes = checkpoint(rows.selectExpr(*self.layout.columns, f"({delete_if}) IS TRUE gone"))
         days, kept = self.days_of(changes), changes.where("NOT gone").drop("gone")
         if days:
             merged = self.read(days).join(changes, key, "anti").unionByName(kept)
@@ -112,7 +112,7 @@ class Table:
         return self.layout.conform(self.read(days).join(kept, key, "semi"))
 
     def truncate(self) -> None:
-        """Leave the table without rows, but with a file from which any reader learns its columns."""
+        """Leave the table without rows, but with a file from which readers learn its columns."""
         self.replace(self.layout.empty(self.spark))
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -158,7 +158,7 @@ class Table:
         folder = self._folder
         for name in folder.names("_pending/*"):
             if self._read_only:
-                raise BlockingIOError(f"{self.path} is being written; try again, or restart its job")
+                raise BlockingIOError(f"{self.path} is being written; wait, or restart its job")
             pending, (kind, write) = f"_pending/{name}", name.split("-")
             for day in folder.names(f"{pending}/new/day=*"):
                 part = day if kind == "whole" else f"{day}/write={name}"
@@ -181,6 +181,8 @@ class Tables(NamedTuple):
         """A new folder that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "tables"))
 
-    def table(self, layout: Layout, base: DataFrame | None = None, read_only: bool = False) -> Table:
+    def table(
+        self, layout: Layout, base: DataFrame | None = None, read_only: bool = False
+    ) -> Table:
         """The folder's table with this layout, whether or not it has been written yet."""
         return Table(self.spark, f"{self.path}/{layout.name}", layout, base, read_only)

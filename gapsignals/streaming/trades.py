@@ -41,7 +41,7 @@ class TradeBars:
 
     A trade reported more than `grace` after it took place goes to `late_trades`. A bar is closed
     once a counted trade took place `grace` after its end. It is appended when the reports have got
-    that far too, since only then can no counted trade follow, whatever the clocks of the venues say.
+    that far too, since only then can no counted trade follow, whatever the venues' clocks say.
     A watermark follows only one of these two times, so the open bars' trades wait in `pending`.
 
     Every usable trade is in a bar, pending or late. One that reaches the job out of order, after
@@ -82,7 +82,9 @@ class TradeBars:
         waiting = checkpoint(self.pending.read())
         self._close(waiting, math.inf, None, f"finish-{self.pending.revision()}")
 
-    def _close(self, trades: DataFrame, reported: float, closed_until: int | None, label: str) -> None:
+    def _close(
+        self, trades: DataFrame, reported: float, closed_until: int | None, label: str
+    ) -> None:
         [traded] = _latest_micros(trades, "trade_time")
         if traded is None:
             return
@@ -158,7 +160,7 @@ class SessionBoard:
 class GapAlerts:
     """Raises an alert when the first trade to arrive from 04:00 shows a gap to the last close.
 
-    `days` has each day's `regular_close`. A batch looks up just the closes that it needs, so another
+    `days` has each day's `regular_close`. A batch looks up just the closes it needs, so another
     job can keep them current. A trade may be reported any time later, so the symbols and dates that
     are `decided` are a table, of which a batch reads only the dates of its own trades.
     """

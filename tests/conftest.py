@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         # On small tables, compiling takes longer than running. These two settings shorten it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Hadoop starts a process for each local file and its checksum. These two make that cheaper.
+        "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -55,7 +55,8 @@ def test_reports_need_only_silver_and_gold_and_replace_earlier_ones(spark, tmp_p
     silver = silver_indicators(bronze_of(spark, *rows, bar("2026-01-05", None, symbol="B")))
     gold = folder.table(GOLD)
     rebuild_gold(silver, gold)
-    foreign = silver.selectExpr("* EXCEPT (close_price, volume)", "float(close_price) AS px", "int(volume)")
+    recast = "float(close_price) AS px", "int(volume)"
+    foreign = silver.selectExpr("* EXCEPT (close_price, volume)", *recast)
     foreign.write.parquet(f"{tmp_path}/silver")
     for _ in range(2):
         digest = write_reports(f"{tmp_path}/silver", gold.path, reports, {"px": "close_price"})

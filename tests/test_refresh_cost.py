@@ -1,8 +1,10 @@
-"""What a batch reads and rewrites depends on what it changes, and not on how long the history is."""
+"""What a batch reads and rewrites depends on what it changes, not on how long the history is."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -31,39 +33,53 @@ def trades_on(spark, *days):
 @contextmanager
 def counting_stored_rows():
     """Collect, per table, the rows in all the files that are opened for reading."""
-    scan, rows = Table._scan, {}
+    scan, rows = Table._scan, Counter()
 
     def counted_scan(table, folders):
         files = (file for name in folders for file in Path(table.path, name).rglob("*.parquet"))
         found = sum(pq.read_metadata(file).num_rows for file in files)
-        rows[table.layout.name] = rows.get(table.layout.name, 0) + found
+        rows[Path(table.path)] += found
         return scan(table, folders)
 
     with mock.patch.object(Table, "_scan", counted_scan):
         yield rows
 
 
+def next_batch_after(spark, path, days):
+    """Store so many days. The returned batch brings today's bar and corrects the very first."""
+    folder = Tables(spark, str(path))
+    silver, gold = IncrementalSilver.stored_in(folder), IncrementalGold.stored_in(folder)
+    streams = SessionBoard.stored_in(folder), GapAlerts.stored_in(folder)
+    history = range(days, 0, -1)
+    silver.rebuild(gold.bronze.replace(bronze_of(spark, *(bar(ago(n), 10) for n in history))))
+    gold.rebuild()
+    for job in streams:
+        job.advance(trades_on(spark, *history), "history")
+
+    def batch():
+        feed = frame(spark, FEED, [(1, *bar(TODAY, 11)), (2, *bar(ago(days), 12))])
+        merge_feed(feed, gold.bronze, silver, gold)
+        for job in streams:
+            job.advance(trades_on(spark, 0), "today")
+
+    return batch
+
+
 @pytest.fixture(scope="module")
 def costs(spark, tmp_path_factory):
-    """The same batch, with a bar for today and a correction of the very first, on two histories."""
-
-    def cost_after(days):
-        folder = Tables(spark, str(tmp_path_factory.mktemp("tables")))
-        silver, gold = IncrementalSilver.stored_in(folder), IncrementalGold.stored_in(folder)
-        board, alerts = SessionBoard.stored_in(folder), GapAlerts.stored_in(folder)
-        history = range(days, 0, -1)
-        silver.rebuild(gold.bronze.replace(bronze_of(spark, *(bar(ago(n), 10) for n in history))))
-        gold.rebuild()
-        for job in (board, alerts):
-            job.advance(trades_on(spark, *history), "history")
-        feed = frame(spark, FEED, [(1, *bar(TODAY, 11)), (2, *bar(ago(days), 12))])
+    """For a short and a long history: the rows read per table, and the silver dates rewritten."""
+    paths = [tmp_path_factory.mktemp("tables") for _ in range(2)]
+    with ThreadPoolExecutor() as pool:
+        batches = list(pool.map(next_batch_after, [spark] * 2, paths, [44, 64]))
         with counting_stored_rows() as rows:
-            merge_feed(feed, gold.bronze, silver, gold)
-            for job in (board, alerts):
-                job.advance(trades_on(spark, 0), "today")
-        return rows, len(list(Path(folder.path).glob("silver_bars/_done/*/old/day=*")))
-
-    return cost_after(44), cost_after(64)
+            list(pool.map(lambda batch: batch(), batches))
+    return [
+        (
+            {table.name: count for table, count in rows.items() if table.parent == path},
+            len(list(path.glob("silver_bars/_done/*/old/day=*"))),
+        )
+        for path in paths
+    ]
 
 
 def test_a_longer_history_costs_no_more_reading(costs):
@@ -80,11 +96,12 @@ def test_a_load_reads_the_marks_of_the_last_one_unless_bronze_has_changed(spark,
     bronze = Tables(spark, str(tmp_path)).table(BRONZE)
 
     def load(*days):
-        return load_feed(frame(spark, FEED, [(n, *bar(ago(n), 1)[:-1], TODAY) for n in days]), bronze)
+        rows = [(day, *bar(ago(day), 1)[:-1], TODAY) for day in days]
+        return load_feed(frame(spark, FEED, rows), bronze)
 
     load(9, 8, 7, 6)
     with counting_stored_rows() as rows:
         assert load(6, 5).count() == 1
-    assert rows[BRONZE.name] == 1
+    assert rows[Path(bronze.path)] == 1
     bronze.merge(bronze_of(spark, bar(ago(3), 1)))
     assert load(4, 3, 2).count() == 1

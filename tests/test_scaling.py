@@ -74,7 +74,7 @@ class TestHotKeys:
     @pytest.mark.parametrize(
         "name", ["relative_volume", "gap_fill_nearest_exit", "non_overlapping_gaps"]
     )
-    def test_a_day_with_most_rows_at_distinct_times_is_cut(self, spark, tmp_path, monkeypatch, name):
+    def test_a_day_of_very_many_distinct_times_is_cut(self, spark, tmp_path, monkeypatch, name):
         start, step = ny("2026-01-06 10:00"), dt.timedelta(seconds=4.7)
         dense = [bar(start + n * step, 10 + n % 3, volume=n) for n in range(1800)]
         sparse = [bar(start + dt.timedelta(hours=n / 2 + 0.1), 10 + n % 2) for n in range(-60, 60)]
@@ -83,7 +83,8 @@ class TestHotKeys:
 
         def measured(series, *arguments, **named):
             segments = arrange(series, *arguments, **named)
-            largest.append(max(values(segments.rows.groupBy("symbol", "_segment").count(), "count")))
+            sizes = segments.rows.groupBy("symbol", "_segment").count()
+            largest.append(max(values(sizes, "count")))
             return segments
 
         monkeypatch.setattr(Series, "segments", measured)

@@ -121,7 +121,7 @@ def test_session_board(odd_dir, folder, deliver):
 
 def test_gap_alerts(spark, odd_dir, folder, deliver):
     job = GapAlerts.stored_in(folder)
-    job.days.replace(read_days(spark, odd_dir))
+    GoldRefresh.stored_in(folder).daily.replace(read_days(spark, odd_dir))
     deliver(job, TICKS, job.alerts, job.decided)
     assert_same_rows(job.alerts.read(), defined_rows("stream_gap_alerts", odd_dir))
 

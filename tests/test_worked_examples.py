@@ -30,7 +30,7 @@ def near(*rows):
 
 
 def gap_day(symbol, opening, *later):
-    """A close of 100, and a next day that opens at 04:00. `later` bars are (time, close, fields)."""
+    """A close of 100, and a next day that opens at 04:00 and has `later` (time, close, fields)."""
     return [
         bar("2026-01-05 16:00", 100, symbol=symbol),
         bar("2026-01-06 04:00", opening, symbol=symbol),
@@ -102,16 +102,16 @@ def test_the_premarket_screen_ignores_volume_from_the_open_on(query):
 def test_a_spike_lies_beyond_both_neighbours(query):
     extremes = [(100, {}), (120, {"high": 220, "low": 80}), (200, {"high": 999}), (None, {})]
     start = ny("2026-01-05 10:00")
-    rows = [bar(start + n * FIVE_MINUTES, close, **more) for n, (close, more) in enumerate(extremes)]
+    rows = [bar(start + n * FIVE_MINUTES, c, **more) for n, (c, more) in enumerate(extremes)]
     spikes = query("price_spikes", bronze_bars=rows)
     assert values(spikes, "price_column", "price", "spike_pct") == [("low_price", 80, -20)]
 
 
 def test_load_history_tells_new_late_corrected_and_unchanged_bars_apart(query):
-    def load(day, **closes):
-        return [bar(f"2026-01-05 {at[1:]}:00", c, loaded=f"2026-01-0{day}") for at, c in closes.items()]
+    def load(day, closes):
+        return [bar(f"{jan(5)} {hour}:00", c, loaded=str(jan(day))) for hour, c in closes.items()]
 
-    first, second = load(6, _10=1, _12=None, _13=3), load(7, _10=9, _11=2, _12=None, _14=4)
+    first, second = load(6, {10: 1, 12: None, 13: 3}), load(7, {10: 9, 11: 2, 12: None, 14: 4})
     history = query("bronze_load_history", bronze_bars=first + first[:1] * 2 + second)
     assert values(history, *history.columns[2:]) == [(3, 0, 0, 0, 2), (1, 1, 1, 1, 0)]
 
@@ -119,7 +119,10 @@ def test_load_history_tells_new_late_corrected_and_unchanged_bars_apart(query):
 def test_report_delays_count_each_trade_once_and_strictly(query):
     time = ny("2026-01-05 23:59")
     delays = [(1, None), (600, None), (601, None), (-2, "X")]
-    rows = [(n, "A", time, 1.0, 1, v, time + dt.timedelta(seconds=s)) for n, (s, v) in enumerate(delays)]
+    rows = [
+        (number, "A", time, 1.0, 1, venue, time + dt.timedelta(seconds=delay))
+        for number, (delay, venue) in enumerate(delays)
+    ]
     report = query("trade_report_delays", trade_ticks=rows * 2)
     assert values(report, *report.columns) == [
         ("X", jan(5), 1, 0, 0, 0, 0, -2),
@@ -230,7 +233,8 @@ def test_costs_use_the_quote_and_fee_in_force(query):
         (4, "A", ny("2026-01-06 12:00"), 101.0, 99.0),
         (5, "B", ny("2026-01-06 04:00:01"), 99.0, 101.0),
     ]
-    fees = [(1, "A", jan(2), 9.0), (2, "A", jan(2), 0.5), (3, "A", jan(6), -1.0), (4, "A", jan(7), 9.0)]
+    dated_fees = [(2, 9.0), (2, 0.5), (6, -1.0), (7, 9.0)]
+    fees = [(number, "A", jan(day), fee) for number, (day, fee) in enumerate(dated_fees)]
     bars = SHORT_DAY + gap_day("B", 90, ("10:00", 100, {}))
     net = query("net_exit_performance", bronze_bars=bars, quotes=quotes * 2, borrow_fees=fees)
     columns = "unpriced_count", "mean_spread_pct", "mean_borrow_pct", "mean_return_pct"
@@ -245,8 +249,8 @@ def test_a_trade_meets_the_latest_quote_of_its_own_date(query):
         return number, "A", ny(f"2026-01-06 {time}"), price, shares, "X", ny("2026-01-07")
 
     trades = [trade(1, "09:29", 1.0, 1), trade(2, "09:30", 101.0, 3), trade(3, "16:00", 97.0, 1)]
-    quotes = [(1, "A", ny("2026-01-05 23:59"), 1.0, 2.0), (2, "A", ny("2026-01-06 09:30"), 1.0, 2.0)]
-    quotes += [(3, "A", ny("2026-01-06 09:30"), 99.0, 101.0), (4, "A", ny("2026-01-06 12:00"), 0.0, 2.0)]
+    sides = [("05 23:59", 1, 2), ("06 09:30", 1, 2), ("06 09:30", 99, 101), ("06 12:00", 0, 2)]
+    quotes = [(n, "A", ny(f"2026-01-{time}"), bid, ask) for n, (time, bid, ask) in enumerate(sides)]
     spreads = query("effective_spreads", trade_ticks=trades * 2, quotes=quotes)
     assert values(spreads, *spreads.columns[2:], by="day_phase") == [
         ("PRE", 1, 0, 0, None, None),
@@ -257,8 +261,10 @@ def test_a_trade_meets_the_latest_quote_of_its_own_date(query):
 def test_a_missing_hour_may_span_a_weekend(query):
     calendar = [(jan(d), ny(f"{jan(d)} 09:30"), ny(f"{jan(d)} 16:00")) for d in (9, 12)]
     times = "2026-01-09 14:25", "2026-01-09 15:25", "2026-01-12 09:45:01", "2026-01-12 10:00"
-    runs = query("missing_bar_runs", bronze_bars=[bar(t, None) for t in times], trading_days=calendar)
-    assert values(runs, *runs.columns[1:]) == [(ny("2026-01-09 15:30"), ny("2026-01-12 09:55"), 12, 2)]
+    bars = [bar(time, None) for time in times]
+    runs = query("missing_bar_runs", bronze_bars=bars, trading_days=calendar)
+    first, last = ny("2026-01-09 15:30"), ny("2026-01-12 09:55")
+    assert values(runs, *runs.columns[1:]) == [(first, last, 12, 2)]
 
 
 def test_rules_have_inclusive_gap_bounds_and_a_strict_volume_bound(query):
