@@ -73,7 +73,8 @@ def _fill_results_query(gaps: str) -> str:
                 PARTITION BY symbol, pmod(unix_micros(bar_time), {HOUR})
                 ORDER BY unix_micros(bar_time) RANGE BETWEEN {HOUR} FOLLOWING AND {HOUR} FOLLOWING)
         ), outcomes AS (
-            SELECT *, unix_micros(bar_time) div {DAY} AS day, {FILL_RATIO} * 100 AS pct_of_gap_filled,
+            SELECT *, unix_micros(bar_time) div {DAY} AS day,
+                {FILL_RATIO} * 100 AS pct_of_gap_filled,
                 CASE WHEN {FILL_RATIO} >= 1 THEN '{full}' WHEN {FILL_RATIO} > 0 THEN '{partial}'
                     ELSE '{failed}' END AS result
             FROM exits
@@ -85,8 +86,8 @@ def _fill_results_query(gaps: str) -> str:
             FROM outcomes
             GROUP BY symbol, day, result
         )
-        SELECT symbol, bar_time, ny_time AS gap_time, gap_pct, exit_price, pct_of_gap_filled, result,
-            CAST(share AS DECIMAL(18, 2)) AS category_percentage
+        SELECT symbol, bar_time, ny_time AS gap_time, gap_pct, exit_price, pct_of_gap_filled,
+            result, CAST(share AS DECIMAL(18, 2)) AS category_percentage
         FROM outcomes LEFT JOIN shares USING (symbol, day, result)"""
 
 

@@ -64,6 +64,8 @@ class TradeBars:
 
     def advance(self, ticks: DataFrame, label: str) -> None:
         """Take in one batch. `pending` is written last, so a repeated batch starts out the same."""
+        if self.pending.has_write(label):
+            return
         trades, waiting = ticks.where(IS_USABLE), self.pending.read()
         arrivals = ticks.unionByName(waiting, allowMissingColumns=True)
         reported, closed_until = _latest_micros(arrivals, "reported_at", "closed_until")

@@ -112,6 +112,13 @@ def test_a_trade_dated_far_ahead_closes_bars_only_when_the_stream_ends(spark, fo
     assert values(job.late_trades.read(), "trade_id") == [4, 5]
 
 
+def test_a_repeated_batch_does_not_take_its_own_closed_trades_for_late_ones(spark, folder):
+    job = TradeBars.stored_in(folder)
+    for _ in range(2):
+        job.advance(trades_of(spark, (1, ("10:00", "10:00")), (2, ("11:00", "11:00"))), "only")
+    assert (job.bars.read().count(), job.late_trades.read().count()) == (1, 0)
+
+
 def test_session_board(odd_dir, folder, deliver):
     job = SessionBoard.stored_in(folder)
     deliver(job, TICKS, job.recent_trades, job.board)
