@@ -3,7 +3,7 @@
 The choice is a chain: each gap taken decides which one is next. To avoid walking a symbol's whole
 history in one task, its gaps are numbered and cut into blocks of a fixed size. Each block is solved
 for every gap at which the chain could enter it. These outcomes are linked by pointer doubling,
-which takes a number of rounds that grows with the logarithm of the longest chain of blocks.
+which takes a number of passes that grows with the logarithm of the longest chain of blocks.
 """
 
 from __future__ import annotations
