@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
 Links are rewired towards the smallest node until every component is a star. That takes a number of
-rounds that grows with the logarithm of a component's size. A star's centre is a hot key, so its
-neighbours are salted, and each round is stored to cut the lineage.
+passes that grows with the logarithm of a component's size. A star's centre is a hot key, so its
+neighbours are salted, and each pass is stored to cut the lineage.
 """
 
 from __future__ import annotations

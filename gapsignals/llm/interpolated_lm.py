@@ -33,7 +33,7 @@ _SCORES = pa.schema(
 class InterpolatedModel:
     """The counts, and per bucket the weights of the uniform floor and of each order.
 
-    `likelihoods` holds the held-out log-likelihood per token before each round of learning.
+    `likelihoods` holds the held-out log-likelihood per token before each pass of learning.
     """
 
     corpus: CountedCorpus
@@ -76,8 +76,8 @@ def _held_out_events(corpus: CountedCorpus) -> DataFrame:
     return store(corpus.map_blocks(events, pa.schema(columns), tuning_only=True), "held-out-counts")
 
 
-def _learn_weights(corpus: CountedCorpus, max_rounds: int, tolerance: float) -> InterpolatedModel:
-    """Each round is one aggregation over all held-out events that returns a row per bucket.
+def _learn_weights(corpus: CountedCorpus, max_passes: int, tolerance: float) -> InterpolatedModel:
+    """Each pass is one aggregation over all held-out events that returns a row per bucket.
 
     Every usable component gets one extra count, so a bucket without events mixes them equally.
     """
@@ -86,7 +86,7 @@ def _learn_weights(corpus: CountedCorpus, max_rounds: int, tolerance: float) ->
     events = _held_out_events(corpus).withColumn("estimate_0", floor)
     usable = np.repeat(np.tri(len(orders)), BUCKETS_PER_ORDER, axis=0)
     weights, likelihoods = usable / usable.sum(axis=1, keepdims=True), []
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         tables = (", ".join(f"{weight!r}D" for weight in column) for column in weights.T.tolist())
         parts = [F.expr(f"array({table})[bucket] * estimate_{k}") for k, table in enumerate(tables)]
         weighted = events.withColumns({f"part_{k}": part for k, part in enumerate(parts)})
@@ -109,13 +109,13 @@ def fit_interpolation(
     held_out: Column | None = None,
     order: int = 3,
     tuning: Column | None = None,
-    max_rounds: int = 30,
+    max_passes: int = 30,
     tolerance: float = 1e-3,
 ) -> InterpolatedModel:
     """Count all documents that are not `held_out`, and learn the weights on a part of these.
 
     That part is chosen by `tuning`, by default a tenth by the hash of `doc_id`. Learning ends when
-    a round gains less than `tolerance` nats per token. A null condition counts as false.
+    a pass gains less than `tolerance` nats per token. A null condition counts as false.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -127,7 +127,7 @@ def fit_interpolation(
         counted.alias("counted"),
         (counted & tuning.eqNullSafe(True)).alias("tuning"),
     )
-    return _learn_weights(count_ngrams(texts, order), max_rounds, tolerance)
+    return _learn_weights(count_ngrams(texts, order), max_passes, tolerance)
 
 
 def score_documents(model: InterpolatedModel) -> DataFrame:

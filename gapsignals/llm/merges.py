@@ -10,7 +10,7 @@ import pandas as pd
 
 from gapsignals.llm.batches import Ragged, offsets_of
 
-# Rounds over all words cost a word's length squared, so longer words are merged with a heap.
+# Passes over all words cost a word's length squared, so longer words are merged with a heap.
 LONG_WORD_BYTES = 64
 
 
@@ -127,7 +127,7 @@ class MergeTable:
         return apart
 
     def merge_together(self, words: Ragged) -> Ragged:
-        """Exact merging in rounds, each of which applies every word's best merge."""
+        """Exact merging in passes, each of which applies every word's best merge."""
         tokens, word = self.byte_tokens[words.values], words.row_numbers()
         is_alive = np.ones(len(tokens), bool)
         active, ranks = np.arange(len(tokens)), np.full(len(tokens), self.no_merge)

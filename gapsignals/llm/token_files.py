@@ -7,6 +7,7 @@ own, and a prefix scan over the blocks tells each one how many documents ended b
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -83,7 +84,7 @@ def _search_blocks(
             for row, block in enumerate(batch.to_pylist()):
                 start = block["block"] * block_tokens
                 size = min(block_tokens, block["file_tokens"] - start)
-                file_system, path = FileSystem.from_uri(block["path"])
+                file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", block["path"]))
                 with file_system.open_input_file(path) as file:
                     ids = np.frombuffer(file.read_at(size * width, start * width), id_type)
                 ends = pa.array([start + np.flatnonzero(ids == separator)], pa.list_(pa.int64()))

@@ -59,7 +59,7 @@ class PlainModel:
 @pytest.fixture(scope="module", params=[1, 3])
 def fitted(request, spark):
     docs, held_out = numbered(spark, TEXTS), F.col("doc_id") % 4 == 2
-    model = fit_interpolation(docs, held_out, request.param, F.lit(True), max_rounds=3, tolerance=0)
+    model = fit_interpolation(docs, held_out, request.param, F.lit(True), max_passes=3, tolerance=0)
     training = [text for number, text in enumerate(TEXTS) if number % 4 != 2]
     return model, PlainModel(training, request.param), training
 
