@@ -4,8 +4,9 @@ Fingerprints within d bits are cut into d // 2 + 1 segments, so that one segment
 one bit. Each segment is indexed once per bit with that bit as a wildcard. Near fingerprints then
 share a variant, an equality join finds them, and their full distance verifies them. None is missed.
 
-Copies share a fingerprint and are indexed once. A variant that very many fingerprints share is cut
-into tiles, which are verified in separate tasks and give only enough links to connect their members.
+Copies share a fingerprint and are indexed once. A variant that very many fingerprints share is
+divided by the bits outside its segment, and then cut into tiles. These are verified in separate
+tasks, and give only enough links to connect their members.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from gapsignals.llm.batches import Columns, prepare_workers, with_computed_colum
 from gapsignals.llm.components import component_roots
 from gapsignals.llm.tables import (
     apply_verdicts,
+    never_broadcast,
     row_identity,
     salt_of,
     salted_join,
@@ -112,6 +114,29 @@ def _spanning_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> n
     return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
 
 
+def _divided(variants: DataFrame, segments: list[range], max_distance: int) -> DataFrame:
+    """Divide the largest variants, as billions of fingerprints produce them, and `count` anew.
+
+    Of d + 1 parts of the bits outside the segment, near fingerprints agree in a whole one. At
+    distance 4 that leaves one in eighty of the chance pairs to be verified.
+    """
+    n_parts = max_distance + 1
+
+    def masks(segment: range) -> str:
+        outside = [bit for bit in range(BITS) if bit not in segment]
+        return f"array({', '.join(_mask(set(outside[part::n_parts])) for part in range(n_parts))})"
+
+    cases = " ".join(f"WHEN wildcard <= {bits[-1]} THEN {masks(bits)}" for bits in segments)
+    parts = f"posexplode(CASE WHEN count <= {n_parts * TILE} THEN array(0L) {cases} END)"
+    divided = variants.selectExpr("*", f"{parts} AS (part, mask)").selectExpr(
+        f"wildcard * {n_parts} + part AS wildcard",
+        "variant | (fingerprint & mask) AS variant",
+        "fingerprint",
+    )
+    divided = store(divided, "crowded-fingerprints")
+    return lookup_join(divided, divided.groupBy(*_VARIANT).count(), _VARIANT)
+
+
 def _crowded_links(variants: DataFrame, max_distance: int) -> DataFrame:
     """Links within variants that have `count` fingerprints each, however many that is."""
 
@@ -130,8 +155,9 @@ def _crowded_links(variants: DataFrame, max_distance: int) -> DataFrame:
     left = tiles.select(*_VARIANT, "tile", F.explode(later), "f")
     right = tiles.select(*_VARIANT, F.explode(earlier), "tile", "f")
     cell, slots = [*_VARIANT, "row", "column"], task_slots(variants.sparkSession)
-    left, right = left.toDF(*cell, "members"), right.toDF(*cell, "others")
-    cells = left.repartition(slots, *cell).join(right.repartition(slots, *cell), cell)
+    left = left.toDF(*cell, "members").repartition(slots, *cell)
+    right = right.toDF(*cell, "others").repartition(slots, *cell)
+    cells = left.join(never_broadcast(right), cell)
     return cells.select("members", "others").mapInArrow(verify, "a bigint, b bigint")
 
 
@@ -143,16 +169,19 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     prepare_workers(spark)
     segments = _segments(max_distance)
     # A fixed partition count, since these few bytes are about to grow 64-fold.
-    distinct = prints.select("fingerprint").distinct().repartition(task_slots(spark), "fingerprint")
+    distinct = prints.select("fingerprint").repartition(task_slots(spark), "fingerprint").distinct()
     variants = _variants(distinct, segments)
     sizes = variants.groupBy(*_VARIANT).count()
     crowded = store(sizes.where(F.col("count") > CROWDED), "crowded-variants")
     sparse = lookup_join(variants, crowded, _VARIANT, "anti")
     left, right = (sparse.withColumnRenamed("fingerprint", side) for side in "ab")
     is_near = F.expr(f"a < b AND bit_count(a ^ b) <= {max_distance}")
-    pairs = left.join(right.hint("shuffle_hash"), _VARIANT)
+    pairs = left.join(never_broadcast(right), _VARIANT)
     links = pairs.where(is_near & _is_first_shared_variant(segments)).select("a", "b")
-    return links.union(_crowded_links(lookup_join(variants, crowded, _VARIANT), max_distance))
+    if crowded.isEmpty():
+        return links
+    crowds = _divided(lookup_join(variants, crowded, _VARIANT), segments, max_distance)
+    return links.union(_crowded_links(crowds, max_distance))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -38,6 +38,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join shuffle both its sides. Spark's size guesses miss how far exploded rows grow."""
+    return rows.hint("merge")
+
+
 def salt_of(rows: DataFrame, *spread_by: str | Column) -> Column:
     """One of as many numbers as there are task slots. A retried task draws the same again."""
     return F.pmod(F.xxhash64(*spread_by), F.lit(task_slots(rows.sparkSession)))
@@ -52,8 +57,8 @@ def salted_join(
     """
     name = unused_name(rows, "salt")
     salted = rows.withColumn(name, salt)
-    copies = salted.select(*key, name).distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, name], how).drop(name)
+    copies = salted.select(*key, name).distinct().join(never_broadcast(lookup), list(key))
+    return salted.join(never_broadcast(copies), [*key, name], how).drop(name)
 
 
 def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -62,7 +67,7 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     salted = rows.withColumn(salt, salt_of(rows, value))
     per_salt = salted.groupBy(key, salt).agg(F.min(value).alias(name))
     per_key = per_salt.withColumn(name, F.min(name).over(Window.partitionBy(key)))
-    return salted.join(per_key, [key, salt]).drop(salt)
+    return salted.join(never_broadcast(per_key), [key, salt]).drop(salt)
 
 
 def row_identity() -> Column:

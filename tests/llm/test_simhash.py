@@ -51,7 +51,8 @@ def flipped(fingerprint, bits):
 
 def links_among(spark, prints, max_distance):
     signed = np.array(prints, np.uint64).view(np.int64)
-    found = link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": signed})), max_distance)
+    rows = spark.createDataFrame(pa.table({"fingerprint": signed}))
+    found = link_fingerprints(rows, max_distance)
     place = {fingerprint: number for number, fingerprint in enumerate(signed.tolist())}
     return [sorted([place[a], place[b]]) for a, b in found.collect()]
 
@@ -83,13 +84,18 @@ def test_every_near_pair_is_found_once_wherever_its_bits_differ(spark, max_dista
 
 
 @pytest.mark.usefixtures("large_scale")
-def test_crowds_are_connected_through_tiles_without_losing_a_link(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "TILE", 150)
+@pytest.mark.parametrize("tile", [150, 40], ids=["whole variants", "divided variants"])
+def test_crowds_are_connected_through_tiles_without_losing_a_link(spark, monkeypatch, tile):
+    monkeypatch.setattr(simhash, "TILE", tile)
     draw = random.Random(0)
     centre = draw.getrandbits(64)
     dense = {flipped(centre, draw.sample(range(64), draw.randint(0, 5))) for _ in range(400)}
     # These agree in a whole segment, yet most of them are far apart.
     loose = {draw.getrandbits(22) << 42 for _ in range(400)}
+    # These differ from one of them twice in each other segment, so only a crowd can find the link.
+    segments = range(21, 42), range(42, 64)
+    for fingerprint in sorted(loose)[:99]:
+        loose.add(flipped(fingerprint, [bit for bits in segments for bit in draw.sample(bits, 2)]))
     prints = sorted(dense | loose)
     nodes, pairs = range(len(prints)), near_pairs(prints, 4).tolist()
     links = links_among(spark, prints, 4)
