@@ -10,36 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsignals.llm.tables import store, with_group_minimum
+from gapsignals.llm.tables import group_minima, store, with_group_minimum
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(ends: DataFrame, minima: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of itself and its neighbours."""
-    around = with_group_minimum(_both_ways(links), "node", "neighbour", "smallest")
-    larger = around.where("neighbour > node")
-    return larger.selectExpr("neighbour AS high", "least(node, smallest) AS low").distinct()
+    larger = ends.where("neighbour > node")
+    around = with_group_minimum(larger, "node", "neighbour", "smallest", minima)
+    return around.selectExpr("neighbour AS high", "least(node, smallest) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     around = with_group_minimum(links, "high", "low", "smallest")
-    return around.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    is_inner = F.bool_or(F.col("neighbour") < F.col("node")) & (F.count("*") > 1)
-    return _both_ways(links).groupBy("node").agg(is_inner.alias("open")).where("open").isEmpty()
+    return around.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From links between nodes `a` and `b`: the smallest `root` that each other `node` reaches."""
     links = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = store(links.distinct(), "links")
-    while not _are_stars(links):
-        links = store(_small_star(store(_large_star(links), "links")), "links")
-    return links.selectExpr("high AS node", "low AS root")
+    while True:
+        links = store(links.distinct(), "links")
+        ends = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+        minima = store(group_minima(ends, "node", "neighbour"), "nearest")
+        # In a star, a node with a smaller neighbour has no other.
+        if minima.where("minimum < node AND size > 1").isEmpty():
+            return links.selectExpr("high AS node", "low AS root")
+        links = _small_star(store(_large_star(ends, minima), "links"))

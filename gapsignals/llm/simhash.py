@@ -168,9 +168,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     spark = prints.sparkSession
     prepare_workers(spark)
     segments = _segments(max_distance)
-    # A fixed partition count, since these few bytes are about to grow 64-fold.
-    distinct = prints.select("fingerprint").repartition(task_slots(spark), "fingerprint").distinct()
-    variants = _variants(distinct, segments)
+    # These few bytes are about to grow 64-fold, so they are dealt anew to a fixed number of tasks.
+    distinct = prints.select("fingerprint").distinct()
+    variants = _variants(distinct.repartition(task_slots(spark), F.hash("fingerprint")), segments)
     sizes = variants.groupBy(*_VARIANT).count()
     crowded = store(sizes.where(F.col("count") > CROWDED), "crowded-variants")
     sparse = lookup_join(variants, crowded, _VARIANT, "anti")

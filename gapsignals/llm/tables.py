@@ -57,17 +57,29 @@ def salted_join(
     """
     name = unused_name(rows, "salt")
     salted = rows.withColumn(name, salt)
-    copies = salted.select(*key, name).distinct().join(never_broadcast(lookup), list(key))
+    salts = salted.groupBy(*key).agg(F.collect_set(name).alias(name))
+    copies = salts.join(never_broadcast(lookup), list(key)).withColumn(name, F.explode(name))
     return salted.join(never_broadcast(copies), [*key, name], how).drop(name)
 
 
-def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Add the least `value` of each row's `key`, which is found per salt and then across salts."""
+def group_minima(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per `key`: the `minimum` of `value`, the `size`, and the `salts` that its values hash to."""
+    return rows.groupBy(key).agg(
+        F.min(value).alias("minimum"),
+        F.count("*").alias("size"),
+        F.collect_set(salt_of(rows, value)).alias("salts"),
+    )
+
+
+def with_group_minimum(
+    rows: DataFrame, key: str, value: str, name: str, minima: DataFrame | None = None
+) -> DataFrame:
+    """Add the least `value` of each row's `key`, by a salted join to the `group_minima`."""
     salt = unused_name(rows, "salt")
+    minima = group_minima(rows, key, value) if minima is None else minima
+    copies = minima.select(key, F.explode("salts").alias(salt), F.col("minimum").alias(name))
     salted = rows.withColumn(salt, salt_of(rows, value))
-    per_salt = salted.groupBy(key, salt).agg(F.min(value).alias(name))
-    per_key = per_salt.withColumn(name, F.min(name).over(Window.partitionBy(key)))
-    return salted.join(never_broadcast(per_key), [key, salt]).drop(salt)
+    return salted.join(never_broadcast(copies), [key, salt]).drop(salt)
 
 
 def row_identity() -> Column:
