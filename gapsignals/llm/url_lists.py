@@ -1,6 +1,6 @@
 """Filtering captured URLs by a block list as it stood when each was fetched. Built-ins only.
 
-The list is a log of dated entries: `rule`, `action`, `category` and `listed_on`. A rule is a domain,
+The list is a log of dated entries (`rule`, `action`, `category`, `listed_on`). A rule is a domain,
 which covers its subdomains, with an optional path, which covers everything below it. The action is
 `block`, `allow` (an exception to a wider block) or `remove`. Days start at midnight UTC.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapsignals.llm.tables import salt_of, salted_join, store, unused_name
+from gapsignals.operators.skew import lookup_join, task_slots
 
 # If a rule has several entries on one day, the action named last here wins.
 ACTIONS = ("remove", "allow", "block")
@@ -44,10 +45,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """The days on which each block or allow entry holds: from `valid_from` until before `valid_to`.
 
     An entry holds until the next one for its rule, and the last has a null `valid_to`. Rules are
-    read like URLs, so scheme, port, query and the host's case do not matter. Entries without a host,
-    a date or a known action are ignored. Ties are settled by `ACTIONS`, then by the last category.
-    That leaves a rule at most one entry a day, so the calendar bounds each rule's window.
+    read like URLs, so scheme, port, query and the host's case do not matter. Entries with no host,
+    no date or no known action are ignored. Ties are settled by `ACTIONS`, then by the last
+    category. That leaves a rule at most one entry a day, so the calendar bounds its window.
     """
+    if dict(entries.dtypes).get("listed_on") != "date":
+        raise ValueError("list entries need a column listed_on of type date")
     action = F.lower(F.trim("action"))
     parsed = entries.select(
         _labels("rule").alias("labels"),
@@ -76,7 +79,8 @@ def _covering_rules(probe: Column) -> Column:
 
     def on_domain(n_labels: Column) -> Column:
         depths = F.sequence(F.lit(0), F.size(segments))
-        return F.transform(depths, lambda n: _rule(_last(labels, n_labels), F.slice(segments, 1, n)))
+        domain = _last(labels, n_labels)
+        return F.transform(depths, lambda depth: _rule(domain, F.slice(segments, 1, depth)))
 
     return F.flatten(F.transform(labels, lambda _, index: on_domain(index + 1)))
 
@@ -104,7 +108,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     capture if the list is empty. Each input row, repeated or not, gives one output row.
 
     Captures are first reduced to distinct addresses and days, cut to the depth of the deepest rule.
-    Both joins back are salted, so a host with most of the captures is spread over all tasks.
+    Only those under a rule that was ever listed go on. Both joins back are salted, so a host with
+    most of the captures is spread over all tasks.
     """
     intervals = store(validity_intervals(entries), "list-intervals")
     n_labels, n_segments = intervals.agg(F.max("n_labels"), F.max("n_segments")).first()
@@ -116,9 +121,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         day.alias("day"),
     )
     probes = store(captures.select(address.alias(probe)).distinct(), "addresses")
-    asked = probes.select(
-        probe, f"{probe}.day", F.explode(_covering_rules(F.col(probe))).alias("rule")
-    )
+    covering = F.explode(_covering_rules(F.col(probe))).alias("rule")
+    spread = probes.repartition(task_slots(captures.sparkSession), probe)
+    listed = intervals.select("rule").distinct()
+    asked = lookup_join(spread.select(probe, f"{probe}.day", covering), listed, ["rule"], "semi")
+    asked = store(asked, "listed-addresses")
     active = _as_of(asked.select("rule", "day").distinct(), intervals)
     matches = salted_join(asked, active, ["rule", "day"], salt_of(asked, probe))
     verdicts = matches.groupBy(probe).agg(
