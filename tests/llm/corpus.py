@@ -32,8 +32,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two  WORDS ",
-    "ÄÖÜ İstanbul ǅ no-break em\u0085next\x1cseparator\x00nul",
-    "汉字没有空格。🙂🙂 é",
+    "ÄÖÜ İstanbul ǅ\u00a0no-break\u2003em\u0085next\x1cseparator\x00nul",
+    "汉字没有空格。🙂🙂 e\u0301",
     "a b c a b c a b\nline\n\nline\n \n \nline\r\n#*$%&|<>",
     "it's 'll 're x'd  '' 3.14 <|endoftext|> <|endoftext|><|endoftext|>x",
 ]

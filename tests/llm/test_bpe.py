@@ -22,7 +22,7 @@ from tests.compare import values
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, PROSE, documents, numbered
 
-FRAGMENTS = [*" \n\t 　\x1c'sa1!é", "ll", "  ", "<|endoftext|>", "<|", "🙂"]
+FRAGMENTS = [*" \n\t\u00a0\u3000\x1c'sa1!é", "ll", "  ", "<|endoftext|>", "<|", "🙂"]
 
 
 @pytest.fixture(scope="module")
@@ -120,7 +120,7 @@ def test_odd_rows_and_columns_pass_through(spark):
     assert encode_and_decode(numbered(spark, [])).isEmpty()
     # Bytes that are not UTF-8, made up for the test.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text")
-    assert encode_and_decode(broken).select("decoded_text").first()[0] == "a�"
+    assert encode_and_decode(broken).select("decoded_text").first()[0] == "a\ufffd"
 
 
 def test_other_kinds_of_vocabulary_are_refused():
