@@ -8,6 +8,8 @@ those of `documents` are dropped, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapsignals.llm import queries
@@ -17,6 +19,7 @@ from gapsignals.llm.fertility import judge_quality
 from gapsignals.llm.mixing import mix_sources, tempered_weights
 from gapsignals.llm.simhash import drop_near_copies
 from gapsignals.llm.tables import store
+from gapsignals.session import current_session
 
 COLUMNS = queries.DOCUMENTS.columns
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in earlier:
         docs = store(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run all stages, and write the tokenised mix as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the result")
+    options = parser.parse_args()
+    run(current_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
