@@ -1,3 +1,3 @@
 """Opening-gap analytics on five-minute bars and trades, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -121,7 +121,10 @@ def stream(options: argparse.Namespace) -> None:
     folder = Tables(current_session(), options.tables)
     layout, job_in = STREAMS[options.job]
     arrivals = runner.read_stream(folder.spark, options.inbox, layout)
-    runner.run(job_in(folder), arrivals, runner.Runner(f"{folder.path}/progress", options.interval))
+    job = job_in(folder)
+    runner.run(job, arrivals, runner.Runner(f"{folder.path}/progress", options.interval))
+    if options.finish and isinstance(job, trades.TradeBars):
+        job.finish()
 
 
 def read(options: argparse.Namespace) -> None:
@@ -187,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMS)
     option("--inbox", required=True, help="the folder in which the files arrive")
     option("--interval", help="such as '1 minute'; without it, handle what is there and stop")
+    option("--finish", action="store_true", help="no trades will follow: append all closed bars")
 
     option = command("read", read, stores, delivers)
     option("table", choices=LAYOUTS, metavar="TABLE", help="a folder name within --tables")

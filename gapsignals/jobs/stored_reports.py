@@ -13,7 +13,7 @@ from gapsignals.operators.skew import newest
 from gapsignals.operators.snapshots import sma_deviation
 from gapsignals.sources.inputs import read_files
 from gapsignals.sources.schemas import GOLD, SILVER, Layout
-from gapsignals.sources.table import Tables
+from gapsignals.sources.table import Table, Tables
 
 
 def write_reports(
@@ -22,15 +22,18 @@ def write_reports(
     """Replace the four reports in a folder, and return a digest of them with a row per symbol.
 
     Silver and gold are Parquet folders, such as those of the daily run. Their columns are renamed
-    and cast as `inputs.adapt` does, with the caller's `renames`. A missing folder or column is an
-    error before anything is written.
+    and cast as `inputs.adapt` does, with the caller's `renames`. A missing folder or column, or a
+    table in the middle of a write, is an error before anything is written.
     """
-    silver = read_files(reports.spark, silver_path, SILVER, renames=renames)
-    gold = read_files(reports.spark, gold_path, GOLD, renames=renames)
+
+    def stored(path: str, layout: Layout) -> DataFrame:
+        folder = Table(reports.spark, path, layout, read_only=True).settled()
+        return read_files(reports.spark, folder.path, layout, renames=renames)
 
     def written(name: str, rows: DataFrame) -> DataFrame:
         return reports.table(Layout(name, dict(rows.dtypes))).replace(rows)
 
+    silver, gold = stored(silver_path, SILVER), stored(gold_path, GOLD)
     # Silver holds each bar once, just as a single load would.
     one_load = silver.withColumn("load_time", F.timestamp_micros(F.lit(0)))
     return _digest(

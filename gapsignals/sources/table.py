@@ -59,15 +59,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has a base or a completed write."""
-        return self.has_base or self._published().exists("_done")
+        return self.has_base or self.settled().exists("_done")
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
-        return self._published().exists(f"_done/{_write_id(label)}")
+        return self.settled().exists(f"_done/{_write_id(label)}")
 
     def revision(self) -> int:
         """The number of completed writes."""
-        return self._published().count("_done/*")
+        return self.settled().count("_done/*")
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The dates of the partitions in which some rows belong. The calendar bounds them."""
@@ -75,7 +75,7 @@ class Table:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some dates. The result is valid until these are written again."""
-        stored = self._published().values("day=*")
+        stored = self.settled().values("day=*")
         rows = self._scan([f"day={day}" for day in stored if days is None or day in days])
         if self._base is None:
             return rows
@@ -86,7 +86,7 @@ class Table:
     def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
         """Replace all rows and return them as read back. If `check` raises, the old rows stay."""
         in_base = [] if self._base is None else self.days_of(self._base)
-        days = {*self._published().values("day=*"), *in_base}
+        days = {*self.settled().values("day=*"), *in_base}
         self._write("whole", _write_id(label), rows, days, check)
         return self.read()
 
@@ -115,6 +115,22 @@ class Table:
         """Leave the table without rows, but with a file from which readers learn its columns."""
         self.replace(self.layout.empty(self.spark))
 
+    def settled(self) -> Folder:
+        """The table's folder with a pending write moved into place. Each step can be repeated."""
+        folder = self._folder
+        for name in folder.names("_pending/*"):
+            if self._read_only:
+                raise BlockingIOError(f"{self.path} is being written; wait, or restart its job")
+            pending, (kind, write) = f"_pending/{name}", name.split("-")
+            for day in folder.names(f"{pending}/new/day=*"):
+                part = day if kind == "whole" else f"{day}/write={name}"
+                if folder.exists(f"{pending}/new/{part}"):
+                    if folder.exists(part):
+                        folder.rename(part, f"{pending}/old/{part}")
+                    folder.rename(f"{pending}/new/{part}", part)
+            folder.rename(pending, f"_done/{write}")
+        return folder
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.layout.empty(self.spark)
@@ -132,7 +148,7 @@ class Table:
         """Store rows that are `added` to their dates, or are the `whole` of these and `emptied`."""
         if self._read_only:
             raise PermissionError(f"{self.path} was opened for reading only")
-        if self._published().exists(f"_done/{write}"):
+        if self.settled().exists(f"_done/{write}"):
             return
         rows, name = self.layout.conform(rows), f"{kind}-{write}"
         with self._folder.staging() as staged:
@@ -151,23 +167,7 @@ class Table:
             for day in set(emptied) - set(new.values("day=*")):
                 new.create(f"day={day}/write={name}")
             self._folder.rename(staged, f"_pending/{name}")
-        self._published()
-
-    def _published(self) -> Folder:
-        """The table's folder with a pending write moved into place. Each step can be repeated."""
-        folder = self._folder
-        for name in folder.names("_pending/*"):
-            if self._read_only:
-                raise BlockingIOError(f"{self.path} is being written; wait, or restart its job")
-            pending, (kind, write) = f"_pending/{name}", name.split("-")
-            for day in folder.names(f"{pending}/new/day=*"):
-                part = day if kind == "whole" else f"{day}/write={name}"
-                if folder.exists(f"{pending}/new/{part}"):
-                    if folder.exists(part):
-                        folder.rename(part, f"{pending}/old/{part}")
-                    folder.rename(f"{pending}/new/{part}", part)
-            folder.rename(pending, f"_done/{write}")
-        return folder
+        self.settled()
 
 
 class Tables(NamedTuple):
