@@ -8,7 +8,6 @@ neighbours are salted, and each pass is stored to cut the lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gapsignals.llm.tables import group_minima, store, with_group_minimum
 
