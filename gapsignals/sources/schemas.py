@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -46,6 +46,14 @@ class Layout:
         is_date = self.types[self.time_column] == "date"
         return F.col(self.time_column) if is_date else date_in(self.time_column, "UTC")
 
+    def is_on(self, days: Collection[str]) -> Column:
+        """Whether a row belongs to one of some dates, in a form by which a scan can skip files."""
+        if not days:
+            return F.lit(False)
+        time, kind = self.time_column, self.types[self.time_column]
+        bounds = f"{kind}('{min(days)} 00:00:00Z') AND {kind}('{max(days)} 23:59:59.999999Z')"
+        return F.expr(f"{time} BETWEEN {bounds}") & self.day().cast("string").isin(list(days))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly the declared columns, in order. Raise if one is missing or mistyped."""
         found = dict(rows.dtypes)

@@ -9,7 +9,7 @@ the table. What they replace is set aside under `_done`, not deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,13 +75,13 @@ class Table:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some dates. The result is valid until these are written again."""
-        stored = self.settled().values("day=*")
-        rows = self._scan([f"day={day}" for day in stored if days is None or day in days])
+        folder = self.settled()
+        rows = self._scan(folder.names("day=*") if days is None else (f"day={d}" for d in days))
         if self._base is None:
             return rows
-        day = self.layout.day().cast("string")
-        base = self._base.where(~day.isin(self._folder.values("day=*/write=whole-*")))
-        return rows.unionByName(base if days is None else base.where(day.isin(list(days))))
+        rewritten = set(folder.values("day=*/write=whole-*")) - {_UNDATED}
+        base = self._base.where(~self.layout.is_on(rewritten))
+        return rows.unionByName(base if days is None else base.where(self.layout.is_on(days)))
 
     def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
         """Replace all rows and return them as read back. If `check` raises, the old rows stay."""
@@ -95,8 +95,7 @@ class Table:
         write = _write_id(label)
         self._write("added", write, rows)
         days = self._folder.values(f"_done/{write}/new/day=*")
-        added = (f"day={day}/write=added-{write}" for day in days)
-        return self._scan(list(filter(self._folder.exists, added)))
+        return self._scan(f"day={day}/write=added-{write}" for day in days)
 
     def merge(self, rows: DataFrame, label: str = "", delete_if: str = "false") -> DataFrame:
         """Insert, replace or delete one row per key, by rewriting just the dates of these rows.
@@ -131,11 +130,12 @@ class Table:
             folder.rename(pending, f"_done/{write}")
         return folder
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in folders if self._folder.exists(name)]
+        if not paths:
             return self.layout.empty(self.spark)
         reader = self.spark.read.schema(self.layout.ddl).option("recursiveFileLookup", "true")
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        return reader.parquet(*paths)
 
     def _write(
         self,

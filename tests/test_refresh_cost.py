@@ -36,6 +36,7 @@ def counting_stored_rows():
     scan, rows = Table._scan, Counter()
 
     def counted_scan(table, folders):
+        folders = list(folders)
         files = (file for name in folders for file in Path(table.path, name).rglob("*.parquet"))
         found = sum(pq.read_metadata(file).num_rows for file in files)
         rows[Path(table.path)] += found

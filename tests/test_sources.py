@@ -84,6 +84,14 @@ def test_reading_some_dates_opens_only_their_files(spark, table):
     assert len(middle.inputFiles()) == 1
 
 
+def test_dates_are_pushed_into_the_scan_of_a_base(spark, odd_dir, tmp_path, capsys):
+    base = read_files(spark, f"{odd_dir}/bronze_bars.parquet", BRONZE)
+    rows = Table(spark, str(tmp_path), BRONZE, base).read(["2025-10-20", "2025-10-22"])
+    assert {time.day for time in values(rows, "bar_time")} == {20, 22}
+    rows.explain("formatted")
+    assert "GreaterThanOrEqual(bar_time" in capsys.readouterr().out
+
+
 def test_a_merge_that_stops_between_any_two_moves_is_finished_by_the_next_job(spark, table):
     def two_days(close):
         return bronze_of(spark, bar("2026-01-05", close), bar("2026-01-06", close))
