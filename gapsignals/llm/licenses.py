@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsignals.llm.license_templates import Template, standard_templates
-from gapsignals.llm.tables import row_identity, store
+from gapsignals.llm.tables import never_broadcast, row_identity, store
 from gapsignals.operators.skew import task_slots
 
 # Templates are broadcast with their shingles and bands, so their number and size are checked.
@@ -145,7 +145,8 @@ def find_licenses(
     collisions = windows.select(*place, band).join(F.broadcast(bands), "band")
     retrieved = collisions.drop("band").distinct()
     wanted = index.select("template.*", F.col("shingles").alias("wanted"))
-    candidates = retrieved.join(windows, place).join(F.broadcast(wanted), "number")
+    candidates = retrieved.join(never_broadcast(windows), place)
+    candidates = candidates.join(F.broadcast(wanted), "number")
 
     n_shared = F.size(F.array_intersect("shingles", "wanted"))
     positions = F.filter("hits", lambda hit: F.array_contains("wanted", hit.shingle))["position"]
@@ -171,16 +172,24 @@ def find_licenses(
 def licenses_by_document(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per distinct `doc_id`, with what `find_licenses` found in it.
 
-    Of each family only the best match counts: by containment, then by shared shingles, then the
-    last by name. `licenses` lists these by name, `n_licenses` counts them, and `license` and
-    `containment` describe the best of all, or are null. Rows without an id count as one document.
+    `notices` holds all its matches, in the order of the text. Of each family only the best match
+    counts: by containment, then by shared shingles, then the last by name. `licenses` lists these
+    by name, `n_licenses` counts them, and `license` and `containment` describe the best of all, or
+    are null. Rows without an id count as one document.
     """
-    match = F.struct("containment", "n_shared", "license")
-    per_family = matches.groupBy("doc_id", "family").agg(F.max(match).alias("best"))
+    notice = F.struct("first_word", "last_word", "license", "form", "containment")
+    # Texts that share an id give one notice per template, so the templates bound each list.
+    per_family = (
+        matches.groupBy("doc_id", "family", "license", "form")
+        .agg(F.expr("max(struct(containment, n_shared, license)) best"), F.min(notice).alias("one"))
+        .groupBy("doc_id", "family")
+        .agg(F.max("best").alias("best"), F.collect_list("one").alias("notices"))
+    )
     everything = per_family.unionByName(docs.select("doc_id"), allowMissingColumns=True)
     return everything.groupBy("doc_id").agg(
         F.count("best").alias("n_licenses"),
         F.sort_array(F.collect_list("best.license")).alias("licenses"),
         F.max("best")["license"].alias("license"),
         F.max("best")["containment"].alias("containment"),
+        F.sort_array(F.flatten(F.collect_list("notices"))).alias("notices"),
     )

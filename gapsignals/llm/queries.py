@@ -114,7 +114,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences whose notices each document holds, separated by commas."""
+    """The licences whose notices each document holds, separated by commas, and where in JSON."""
     docs = read_documents(spark, data_dir)
     found = licenses_by_document(docs, find_licenses(docs))
-    return found.withColumn("licenses", F.array_join("licenses", ","))
+    flat = {"licenses": F.array_join("licenses", ","), "notices": F.to_json("notices")}
+    return found.withColumns(flat)

@@ -75,7 +75,9 @@ def test_each_family_is_reported_by_its_best_match(spark):
     [bsd] = [t.text for t in standard_templates() if t[1:3] == ("BSD-3-Clause", "grant")]
     rows = [(None, "CC BY-SA 3.0"), (1, f"All rights reserved. {bsd}"), (2, None), (3, PROSE)]
     docs = corpus.with_clashing_columns(documents(spark, rows + rows))
-    assert values(licenses_by_document(docs, find_licenses(docs)), "licenses", "license") == [
+    found = licenses_by_document(docs, find_licenses(docs))
+    assert list(map(len, values(found, "notices"))) == [1, 3, 0, 0]
+    assert values(found, "licenses", "license") == [
         (["CC-BY-SA-3.0"], "CC-BY-SA-3.0"),
         (["All-Rights-Reserved", "BSD-3-Clause"], "BSD-3-Clause"),
         ([], None),
