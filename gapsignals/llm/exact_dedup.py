@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsignals.llm.tables import apply_verdicts, row_identity, salt_of, salted_join, store
+from gapsignals.operators.skew import task_slots
 
 # So many digests at most are salted, and broadcast. Any other holds under 1 in 20,000 rows.
 SALTED_DIGESTS = 20_000
@@ -37,10 +38,14 @@ def sha256(text: Column) -> Column:
 def _combine(contents: DataFrame) -> DataFrame:
     """One row per distinct text. Its `content` is carried on only where the digest is `salted`."""
     salted = F.col("salted")
-    # Spark runs this aggregate inside each partition before the shuffle, and again after it.
-    winners = contents.groupBy(
-        "digest", "content", salted, F.when(salted, salt_of(contents, "doc_id")).alias("salt")
-    ).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Spark runs this aggregate inside each partition before the shuffle, and again after it. All
+    # rows of a partition have one salt, also in a retried task, so each text leaves it only once.
+    salt = F.when(salted, F.spark_partition_id() % task_slots(contents.sparkSession))
+    winners = (
+        contents.withColumn("salt", salt)
+        .groupBy("digest", "content", "salted", "salt")
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    )
     return winners.groupBy("digest", F.when(salted, F.col("content")).alias("content")).agg(
         F.max("keep_id").alias("keep_id"),
         F.sum("group_size").alias("group_size"),
