@@ -103,6 +103,9 @@ def refresh(options: argparse.Namespace) -> None:
     feed = read_files(folder.spark, options.feed, schemas.FEED)
     silver, gold = IncrementalSilver.stored_in(folder), IncrementalGold.stored_in(folder)
     if not all(table.exists() for table in (silver.silver, gold.daily, gold.gold)):
+        if gold.bronze.exists():
+            # The daily run keeps bronze in one piece, and merges need it by date.
+            gold.bronze.replace(gold.bronze.read())
         _take_over(options.history, gold.bronze)
         silver.rebuild(gold.bronze.read())
         gold.rebuild()

@@ -21,7 +21,7 @@ from gapsignals.operators.gold import HAS_GAP, opening_gaps
 from gapsignals.operators.indicators import FRAME_BARS, silver_indicators
 from gapsignals.operators.skew import HotSymbols, lookup_join
 from gapsignals.operators.trades import resample
-from gapsignals.sources.schemas import BARS, BRONZE, DAILY, DAY_KEY, GOLD, SILVER
+from gapsignals.sources.schemas import BARS, BRONZE, DAILY, DATED_BRONZE, DAY_KEY, GOLD, SILVER
 from gapsignals.sources.scratch import checkpoint
 from gapsignals.sources.table import Table, Tables
 
@@ -80,7 +80,7 @@ class IncrementalGold:
     def stored_in(cls, folder: Tables, base: DataFrame | None = None) -> Self:
         """All tables in one folder. `base` holds the rows that bronze starts with."""
         gold = folder.table(GOLD.partitioned_by("trading_date"))
-        return cls(folder.table(BRONZE, base), IndexedTable.stored_in(folder, DAILY), gold)
+        return cls(folder.table(DATED_BRONZE, base), IndexedTable.stored_in(folder, DAILY), gold)
 
     def rebuild(self) -> DataFrame:
         """Replace the summaries and gold from all of bronze."""

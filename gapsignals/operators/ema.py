@@ -78,10 +78,12 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
         carries = _averages_before(segments.hot_rows, segments.order, price, alpha)
         segments = segments.with_carries(carries)
     so_far, in_block = segments.so_far(), segments.so_far("_block")
-    earlier_blocks = F.lit(0.0)
+    # The order in which the sums within blocks leave the rows, so that no further sort is needed.
+    by_block, earlier_blocks = segments.window("_block"), F.lit(0.0)
     for back in range(_BLOCKS_TO_ZERO, 0, -1):
-        final_sum = F.expr(f"lag(_final_sum, {back}) IGNORE NULLS").over(segments.window())
+        final_sum = F.expr(f"lag(_final_sum, {back}) IGNORE NULLS").over(by_block)
         earlier_blocks = F.zeroifnull(final_sum) + earlier_blocks * (1 - alpha) ** block
+    inherited = F.last("_inherited", True).over(by_block.rowsBetween(Window.unboundedPreceding, 0))
     opens_block, closes_block = (f"_step = {step} AND {price} IS NOT NULL" for step in (1, block))
     average = f"""zeroifnull(_sum / _scale) + zeroifnull(_inherited) * pow({decay}, _step)
         + {_decayed("coalesce(_before, _first)", decay, "_seen")}"""
@@ -96,7 +98,7 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
         .with_columns(_sum=F.expr(f"sum({alpha}D * {price} * _scale)").over(in_block))
         .with_columns(_final_sum=F.expr(f"IF({closes_block}, _sum, NULL)"))
         .with_columns(_inherited=F.when(F.expr(opens_block), earlier_blocks))
-        .with_columns(_inherited=F.last("_inherited", ignorenulls=True).over(so_far))
+        .with_columns(_inherited=inherited)
         .with_columns(ema=F.expr(f"IF(_seen = 1 AND _before IS NULL, _first, {average})"))
     )
 

@@ -14,7 +14,7 @@ from gapsignals.operators import indicators
 from gapsignals.plans.layers import read_bronze, working_bronze
 from gapsignals.sources.csv_export import CsvExport
 from gapsignals.sources.inputs import publish_view, read_input, read_named
-from gapsignals.sources.schemas import BAR_EXPORT, BRONZE, FEED, GOLD, SILVER, TICKS
+from gapsignals.sources.schemas import BAR_EXPORT, BRONZE, DATED_BRONZE, FEED, GOLD, SILVER, TICKS
 from gapsignals.sources.table import Table, Tables
 
 VIEWS_NAMESPACE = "gapsignals_views"
@@ -51,7 +51,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, merge the feed, and return the silver rows that had to be written again."""
-    bronze = working_bronze(spark, data_dir)
+    bronze = Table.scratch(spark, DATED_BRONZE, base=read_bronze(spark, data_dir))
     tables = jobs.IncrementalSilver.stored_in(Tables.scratch(spark))
     tables.rebuild(bronze.read())
     [affected] = jobs.merge_feed(read_input(spark, data_dir, FEED), bronze, tables)

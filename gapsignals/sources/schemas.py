@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from gapsignals.functions.clock import date_in
 
+# The one partition of a table without a time column.
+UNDATED = "all"
+
 
 class SchemaError(ValueError):
     """Rows lack a declared column or hold it with another type."""
@@ -18,7 +21,11 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns with their SQL types, its key, and the time that it is partitioned by."""
+    """A table's columns with their SQL types, its key, and the time that it is partitioned by.
+
+    Only tables that are merged into, read by date or fed by a stream need partitions. The others
+    are better off with few large files.
+    """
 
     name: str
     types: Mapping[str, str]
@@ -48,8 +55,8 @@ class Layout:
 
     def is_on(self, days: Collection[str]) -> Column:
         """Whether a row belongs to one of some dates, in a form by which a scan can skip files."""
-        if not days:
-            return F.lit(False)
+        if not (days and self.time_column):
+            return F.lit(UNDATED in days)
         time, kind = self.time_column, self.types[self.time_column]
         bounds = f"{kind}('{min(days)} 00:00:00Z') AND {kind}('{max(days)} 23:59:59.999999Z')"
         return F.expr(f"{time} BETWEEN {bounds}") & self.day().cast("string").isin(list(days))
@@ -105,9 +112,7 @@ RARELY_REPEATED = ("sma_20", "vol_ma_20", "vwap_20", "daily_cumulative_vol")
 _BAR_ID = {"symbol": "string", "bar_time": "timestamp"}
 _DAY_ID = {"symbol": "string", "trading_date": "date"}
 
-BARS = Layout(
-    "bars", {**_BAR_ID, **dict.fromkeys(PRICES, "double"), "volume": "bigint"}, BAR_KEY, "bar_time"
-)
+BARS = Layout("bars", {**_BAR_ID, **dict.fromkeys(PRICES, "double"), "volume": "bigint"}, BAR_KEY)
 
 # Inputs.
 
@@ -170,12 +175,13 @@ GAP_RULES = Layout(
     },
 )
 
-# Bronze tables that also tell where each bar came from.
+# Bronze as it is stored for merges, and bronze tables that also tell where each bar came from.
 
+DATED_BRONZE = BRONZE.partitioned_by("bar_time")
 FILE_BRONZE = BRONZE.extended("file_bars", file_id="bigint")
-STREAMED_BRONZE = BRONZE.extended("streamed_bars", fetched_at="timestamp")
+STREAMED_BRONZE = DATED_BRONZE.extended("streamed_bars", fetched_at="timestamp")
 REPAIRED_BRONZE = BRONZE.extended("repaired_bars", removed_rows="bigint")
-MERGED_BRONZE = BRONZE.extended("merged_bars", change_kind="string")
+MERGED_BRONZE = DATED_BRONZE.extended("merged_bars", change_kind="string")
 MIGRATED_BRONZE = BRONZE.extended("migrated_bars", origin="string")
 
 # How far each symbol's bars in a bronze table reach, and how many rows they take.
@@ -204,7 +210,7 @@ LOAD_LOG = Layout(
     FETCH_KEY,
 )
 
-# Derived layers. Silver and gold are partitioned by date only where refreshes rewrite their parts.
+# Derived layers.
 
 SILVER = BARS.extended(
     "silver_bars",
@@ -213,7 +219,7 @@ SILVER = BARS.extended(
     vwap_20="double",
     daily_cumulative_vol="bigint",
     ema_20="double",
-).partitioned_by(None)
+)
 DAY_INDEX = Layout("day_index", {"symbol": "string", "days": "map<date,bigint>"}, ("symbol",))
 DAILY_CLOSES = Layout(
     "daily_closes", {**_DAY_ID, "regular_close": "double"}, DAY_KEY, "trading_date"
@@ -287,7 +293,7 @@ BAR_EXPORT = Layout("bar_export", {**_BAR_ID, "line_number": "bigint", **BARS.ty
 
 # Outputs and state of the streaming jobs.
 
-TICK_BARS = BARS.extended("tick_bars", trade_count="bigint")
+TICK_BARS = BARS.extended("tick_bars", trade_count="bigint").partitioned_by("bar_time")
 PENDING_TRADES = TICKS.extended("pending_trades", closed_until="timestamp")
 BAR_EMA = Layout(
     "bar_ema",

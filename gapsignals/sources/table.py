@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsignals.sources.files import Folder
-from gapsignals.sources.schemas import RARELY_REPEATED, Layout
+from gapsignals.sources.schemas import RARELY_REPEATED, UNDATED, Layout, SchemaError
 from gapsignals.sources.scratch import checkpoint, scratch_folder
 
 Check = Callable[[DataFrame], None]
 
-# The one partition of a table without a time column.
-_UNDATED = "all"
+# Where a dated table without rows keeps a file from which readers learn its columns.
+_NO_DAY = "none"
 
 _OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in RARELY_REPEATED}
 
@@ -71,15 +71,20 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The dates of the partitions in which some rows belong. The calendar bounds them."""
+        if not self.layout.time_column:
+            return [UNDATED, *self.settled().values("day=*")]
         return [str(day) for (day,) in rows.select(self.layout.day()).dropna().distinct().collect()]
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some dates. The result is valid until these are written again."""
         folder = self.settled()
+        if days is not None and self.layout.time_column and folder.count(f"day={UNDATED}/*/part-*"):
+            raise SchemaError(f"{self.path} is not stored by date; replace it with its own rows")
+        days = days if self.layout.time_column else None
         rows = self._scan(folder.names("day=*") if days is None else (f"day={d}" for d in days))
         if self._base is None:
             return rows
-        rewritten = set(folder.values("day=*/write=whole-*")) - {_UNDATED}
+        rewritten = set(folder.values("day=*/write=whole-*")) - {_NO_DAY}
         base = self._base.where(~self.layout.is_on(rewritten))
         return rows.unionByName(base if days is None else base.where(self.layout.is_on(days)))
 
@@ -91,7 +96,7 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows and return them as read back. No rows leave a dated table as it is."""
+        """Add rows and return them as read back. No rows leave the table as it is."""
         write = _write_id(label)
         self._write("added", write, rows)
         days = self._folder.values(f"_done/{write}/new/day=*")
@@ -111,7 +116,7 @@ class Table:
         return self.layout.conform(self.read(days).join(kept, key, "semi"))
 
     def truncate(self) -> None:
-        """Leave the table without rows, but with a file from which readers learn its columns."""
+        """Leave the table without rows."""
         self.replace(self.layout.empty(self.spark))
 
     def settled(self) -> Folder:
@@ -157,13 +162,14 @@ class Table:
                 placed = rows.withColumn("day", self.layout.day()).hint("rebalance", "day")
                 writer = placed.withColumn("write", F.lit(name)).write.partitionBy("day", "write")
                 writer.options(**_OPTIONS).parquet(new.path)
-                if kind == "added" and not new.count("day=*"):
-                    return
-                rows = self.layout.empty(self.spark)
-            if not new.count("day=*"):
-                rows.write.options(**_OPTIONS).parquet(f"{new.path}/day={_UNDATED}/write={name}")
+            else:
+                rows.write.options(**_OPTIONS).parquet(f"{new.path}/day={UNDATED}/write={name}")
             if check:
                 check(self._scan([f"{staged}/new"]))
+            if kind == "added" and self._scan([f"{staged}/new"]).isEmpty():
+                return
+            if not new.count("day=*"):
+                rows.limit(0).write.parquet(f"{new.path}/day={_NO_DAY}/write={name}")
             for day in set(emptied) - set(new.values("day=*")):
                 new.create(f"day={day}/write={name}")
             self._folder.rename(staged, f"_pending/{name}")

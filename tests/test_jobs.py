@@ -56,7 +56,7 @@ def test_an_unreadable_table_is_not_taken_for_an_empty_one(feed, folder, tmp_pat
 
 def test_an_upsert_stamps_only_what_it_changes(spark, folder):
     same, corrected = (bar(f"2026-01-0{day}", 1, loaded="2026-01-07") for day in (5, 6))
-    bronze = folder.table(BRONZE, base=bronze_of(spark, same, corrected))
+    bronze = folder.table(schemas.DATED_BRONZE, base=bronze_of(spark, same, corrected))
     feed = feed_of(spark, same, bar("2026-01-06", None), bar("2026-01-07", 3))
     with crashing(BRONZE.name), pytest.raises(Crash):
         loads.upsert_feed(feed, bronze)

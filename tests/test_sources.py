@@ -15,7 +15,7 @@ from gapsignals.operators.quality import DataQualityError, assert_unique
 from gapsignals.sources import catalog
 from gapsignals.sources.csv_export import CsvExport
 from gapsignals.sources.inputs import read_files
-from gapsignals.sources.schemas import BAR_EXPORT, BARS, BRONZE, SchemaError
+from gapsignals.sources.schemas import BAR_EXPORT, BARS, BRONZE, DATED_BRONZE, SchemaError
 from gapsignals.sources.scratch import shared_folder
 from gapsignals.sources.table import Table, Tables
 from gapsignals.sources.vendor_csv import bars_from_vendor_frame
@@ -26,7 +26,7 @@ from tests.market import bar, bronze_of, ny
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, f"{tmp_path}/bars", BRONZE)
+    return Table(spark, f"{tmp_path}/bars", DATED_BRONZE)
 
 
 def closes(spark, **by_symbol):
@@ -66,8 +66,18 @@ def test_a_labelled_write_happens_once(spark, table):
     assert values(again, "symbol") == values(table.read(), "symbol") == ["A"]
 
 
-def test_merges_insert_replace_and_delete_on_top_of_a_base(spark, tmp_path):
-    table = Table(spark, str(tmp_path), BRONZE, base=closes(spark, A=1, B=2, C=3))
+def test_a_table_in_one_piece_must_be_rewritten_before_it_is_read_by_date(spark, table):
+    Table(spark, table.path, BRONZE).append(closes(spark, A=1))
+    with pytest.raises(SchemaError, match="not stored by date"):
+        table.merge(closes(spark, B=2))
+    table.replace(table.read())
+    table.merge(closes(spark, B=2))
+    assert stored(table) == {"A": 1, "B": 2}
+
+
+@pytest.mark.parametrize("layout", [BRONZE, DATED_BRONZE], ids=["in one piece", "by date"])
+def test_merges_insert_replace_and_delete_on_top_of_a_base(spark, tmp_path, layout):
+    table = Table(spark, str(tmp_path), layout, base=closes(spark, A=1, B=2, C=3))
     table.merge(closes(spark, A=10, B=0, C=0, D=4), delete_if="close_price = 0")
     table.append(closes(spark, E=5))
     table.merge(closes(spark, C=30, E=50))
@@ -86,7 +96,7 @@ def test_reading_some_dates_opens_only_their_files(spark, table):
 
 def test_dates_are_pushed_into_the_scan_of_a_base(spark, odd_dir, tmp_path, capsys):
     base = read_files(spark, f"{odd_dir}/bronze_bars.parquet", BRONZE)
-    rows = Table(spark, str(tmp_path), BRONZE, base).read(["2025-10-20", "2025-10-22"])
+    rows = Table(spark, str(tmp_path), DATED_BRONZE, base).read(["2025-10-20", "2025-10-22"])
     assert {time.day for time in values(rows, "bar_time")} == {20, 22}
     rows.explain("formatted")
     assert "GreaterThanOrEqual(bar_time" in capsys.readouterr().out
