@@ -12,7 +12,7 @@ import math
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapsignals.functions.clock import floor_time
@@ -61,6 +61,15 @@ def _averages_before(
     )
 
 
+def _over_earlier_blocks(column: str, backs: range, factor: float, window: WindowSpec) -> Column:
+    """The sum of a column that only blocks' last rows have, scaled by `factor` per step back."""
+    total = F.lit(0.0)
+    for back in reversed(backs):
+        earlier = F.expr(f"lag({column}, {back}) IGNORE NULLS").over(window)
+        total = F.zeroifnull(earlier) + total * factor
+    return total
+
+
 def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments:
     """Add `ema`, which starts at a symbol's first price and stands still over null prices.
 
@@ -79,12 +88,11 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
         segments = segments.with_carries(carries)
     so_far, in_block = segments.so_far(), segments.so_far("_block")
     # The order in which the sums within blocks leave the rows, so that no further sort is needed.
-    by_block, earlier_blocks = segments.window("_block"), F.lit(0.0)
-    for back in range(_BLOCKS_TO_ZERO, 0, -1):
-        final_sum = F.expr(f"lag(_final_sum, {back}) IGNORE NULLS").over(by_block)
-        earlier_blocks = F.zeroifnull(final_sum) + earlier_blocks * (1 - alpha) ** block
-    inherited = F.last("_inherited", True).over(by_block.rowsBetween(Window.unboundedPreceding, 0))
-    opens_block, closes_block = (f"_step = {step} AND {price} IS NOT NULL" for step in (1, block))
+    by_block, shrink = segments.window("_block"), (1 - alpha) ** block
+    # Adding up runs of blocks first needs far fewer looks back than one for each block.
+    run = math.isqrt(_BLOCKS_TO_ZERO) + 1
+    rest_of_run = shrink * _over_earlier_blocks("_block_sum", range(1, run), shrink, by_block)
+    backs = range(1, _BLOCKS_TO_ZERO + 1, run)
     average = f"""zeroifnull(_sum / _scale) + zeroifnull(_inherited) * pow({decay}, _step)
         + {_decayed("coalesce(_before, _first)", decay, "_seen")}"""
     return (
@@ -93,12 +101,13 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
             _seen=F.count(price).over(so_far),
             _first=F.first(price, ignorenulls=True).over(so_far),
         )
-        .with_columns(_block=F.expr(f"_seen div {block}"), _step=F.expr(f"_seen % {block} + 1"))
+        .with_columns(_block=F.expr(f"(_seen - int({price} IS NOT NULL)) div {block}"))
+        .with_columns(_step=F.expr(f"_seen - _block * {block}"))
         .with_columns(_scale=F.expr(f"pow({decay}, {block} - _step)"))
         .with_columns(_sum=F.expr(f"sum({alpha}D * {price} * _scale)").over(in_block))
-        .with_columns(_final_sum=F.expr(f"IF({closes_block}, _sum, NULL)"))
-        .with_columns(_inherited=F.when(F.expr(opens_block), earlier_blocks))
-        .with_columns(_inherited=inherited)
+        .with_columns(_block_sum=F.expr(f"IF(_step = {block}, _sum, NULL)"))
+        .with_columns(_run_sum=F.col("_block_sum") + rest_of_run)
+        .with_columns(_inherited=_over_earlier_blocks("_run_sum", backs, shrink**run, by_block))
         .with_columns(ema=F.expr(f"IF(_seen = 1 AND _before IS NULL, _first, {average})"))
     )
 

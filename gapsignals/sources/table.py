@@ -1,10 +1,4 @@
-"""Plain Parquet folders, partitioned by date, whose writes take effect completely or not at all.
-
-An overwrite that fails has already removed the old rows, and an append that is retried doubles the
-new ones. So Spark writes to a staging folder, and the write counts once that is renamed to
-`_pending`. Its `day=…` folders are then moved into place, after a crash by the next job that opens
-the table. What they replace is set aside under `_done`, not deleted.
-"""
+"""Tables as plain Parquet folders, of which a merge rewrites only the dates that it touches."""
 
 from __future__ import annotations
 
@@ -16,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsignals.sources.files import Folder
+from gapsignals.sources.publishing import ADDED, WHOLE, finish_pending, publish
 from gapsignals.sources.schemas import RARELY_REPEATED, UNDATED, Layout, SchemaError
 from gapsignals.sources.scratch import checkpoint, scratch_folder
 
@@ -84,7 +79,7 @@ class Table:
         rows = self._scan(folder.names("day=*") if days is None else (f"day={d}" for d in days))
         if self._base is None:
             return rows
-        rewritten = set(folder.values("day=*/write=whole-*")) - {_NO_DAY}
+        rewritten = set(folder.values(f"day=*/write={WHOLE}-*")) - {_NO_DAY}
         base = self._base.where(~self.layout.is_on(rewritten))
         return rows.unionByName(base if days is None else base.where(self.layout.is_on(days)))
 
@@ -92,15 +87,15 @@ class Table:
         """Replace all rows and return them as read back. If `check` raises, the old rows stay."""
         in_base = [] if self._base is None else self.days_of(self._base)
         days = {*self.settled().values("day=*"), *in_base}
-        self._write("whole", _write_id(label), rows, days, check)
+        self._write(WHOLE, _write_id(label), rows, days, check)
         return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows and return them as read back. No rows leave the table as it is."""
         write = _write_id(label)
-        self._write("added", write, rows)
+        self._write(ADDED, write, rows)
         days = self._folder.values(f"_done/{write}/new/day=*")
-        return self._scan(f"day={day}/write=added-{write}" for day in days)
+        return self._scan(f"day={day}/write={ADDED}-{write}" for day in days)
 
     def merge(self, rows: DataFrame, label: str = "", delete_if: str = "false") -> DataFrame:
         """Insert, replace or delete one row per key, by rewriting just the dates of these rows.
@@ -112,7 +107,7 @@ class Table:
         days, kept = self.days_of(changes), changes.where("NOT gone").drop("gone")
         if days:
             merged = self.read(days).join(changes, key, "anti").unionByName(kept)
-            self._write("whole", _write_id(label), merged, days)
+            self._write(WHOLE, _write_id(label), merged, days)
         return self.layout.conform(self.read(days).join(kept, key, "semi"))
 
     def truncate(self) -> None:
@@ -120,20 +115,12 @@ class Table:
         self.replace(self.layout.empty(self.spark))
 
     def settled(self) -> Folder:
-        """The table's folder with a pending write moved into place. Each step can be repeated."""
-        folder = self._folder
-        for name in folder.names("_pending/*"):
-            if self._read_only:
-                raise BlockingIOError(f"{self.path} is being written; wait, or restart its job")
-            pending, (kind, write) = f"_pending/{name}", name.split("-")
-            for day in folder.names(f"{pending}/new/day=*"):
-                part = day if kind == "whole" else f"{day}/write={name}"
-                if folder.exists(f"{pending}/new/{part}"):
-                    if folder.exists(part):
-                        folder.rename(part, f"{pending}/old/{part}")
-                    folder.rename(f"{pending}/new/{part}", part)
-            folder.rename(pending, f"_done/{write}")
-        return folder
+        """The table's folder, once a write that a crash left half published has been finished."""
+        if not self._read_only:
+            finish_pending(self._folder)
+        elif self._folder.count("_pending/*"):
+            raise BlockingIOError(f"{self.path} is being written; wait, or restart its job")
+        return self._folder
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in folders if self._folder.exists(name)]
@@ -150,7 +137,7 @@ class Table:
         emptied: Collection[str] = (),
         check: Check | None = None,
     ) -> None:
-        """Store rows that are `added` to their dates, or are the `whole` of these and `emptied`."""
+        """Stage and publish rows. The `emptied` dates lose their old rows even without new ones."""
         if self._read_only:
             raise PermissionError(f"{self.path} was opened for reading only")
         if self.settled().exists(f"_done/{write}"):
@@ -166,14 +153,13 @@ class Table:
                 rows.write.options(**_OPTIONS).parquet(f"{new.path}/day={UNDATED}/write={name}")
             if check:
                 check(self._scan([f"{staged}/new"]))
-            if kind == "added" and self._scan([f"{staged}/new"]).isEmpty():
+            if kind == ADDED and self._scan([f"{staged}/new"]).isEmpty():
                 return
             if not new.count("day=*"):
                 rows.limit(0).write.parquet(f"{new.path}/day={_NO_DAY}/write={name}")
             for day in set(emptied) - set(new.values("day=*")):
                 new.create(f"day={day}/write={name}")
-            self._folder.rename(staged, f"_pending/{name}")
-        self.settled()
+            publish(self._folder, staged, name)
 
 
 class Tables(NamedTuple):
