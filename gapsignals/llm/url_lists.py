@@ -37,10 +37,6 @@ def _last(items: Column, count: Column) -> Column:
     return F.reverse(F.slice(F.reverse(items), 1, count))
 
 
-def _rule(labels: Column, segments: Column) -> Column:
-    return F.concat_ws("/", F.array_join(labels, "."), segments)
-
-
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """The days on which each block or allow entry holds: from `valid_from` until before `valid_to`.
 
@@ -63,26 +59,27 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         ).alias("entry"),
     ).where("size(labels) > 0 AND valid_from IS NOT NULL AND entry.precedence > 0")
     daily = parsed.groupBy(
-        _rule(F.col("labels"), F.col("segments")).alias("rule"),
+        F.array_join("labels", ".").alias("domain"),
+        F.concat_ws("/", F.array_join("labels", "."), "segments").alias("rule"),
         F.size("labels").alias("n_labels"),
         F.size("segments").alias("n_segments"),
         "valid_from",
     ).agg(F.max("entry").alias("entry"))
     valid_to = F.lead("valid_from").over(Window.partitionBy("rule").orderBy("valid_from"))
     closed = daily.select("*", "entry.action", "entry.category", valid_to.alias("valid_to"))
-    return closed.where("action != 'remove'").select(*_ENTRY, "n_labels", "n_segments")
-
-
-def _covering_rules(probe: Column) -> Column:
-    """Every rule that would cover an address: each parent domain with each leading part of path."""
-    labels, segments = probe["labels"], probe["segments"]
+    return closed.where("action != 'remove'").select(*_ENTRY, "domain", "n_labels", "n_segments")
 
-    def on_domain(n_labels: Column) -> Column:
-        depths = F.sequence(F.lit(0), F.size(segments))
-        domain = _last(labels, n_labels)
-        return F.transform(depths, lambda depth: _rule(domain, F.slice(segments, 1, depth)))
 
-    return F.flatten(F.transform(labels, lambda _, index: on_domain(index + 1)))
+def _covering_rules(probes: DataFrame, probe: str, intervals: DataFrame) -> DataFrame:
+    """Each `rule` that could cover an address: a listed domain with a leading part of the path."""
+    labels, segments = F.col(probe)["labels"], F.col(probe)["segments"]
+    parents = F.transform(labels, lambda _, index: F.array_join(_last(labels, index + 1), "."))
+    spread = probes.repartition(task_slots(probes.sparkSession), F.hash(probe))
+    on_domains = spread.withColumn("domain", F.explode(parents))
+    listed = lookup_join(on_domains, intervals.select("domain").distinct(), ["domain"], "semi")
+    rule = F.concat_ws("/", "domain", F.slice(segments, 1, F.col("depth")))
+    at_depths = listed.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(segments))))
+    return at_depths.select(probe, f"{probe}.day", rule.alias("rule"))
 
 
 def _as_of(wanted: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -108,7 +105,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     capture if the list is empty. Each input row, repeated or not, gives one output row.
 
     Captures are first reduced to distinct addresses and days, cut to the depth of the deepest rule.
-    Only those under a rule that was ever listed go on. Both joins back are salted, so a host with
+    Only those under a domain that was ever listed go on. Both joins back are salted, so a host with
     most of the captures is spread over all tasks.
     """
     intervals = store(validity_intervals(entries), "list-intervals")
@@ -120,12 +117,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         F.slice(_segments("url"), 1, n_segments or 0).alias("segments"),
         day.alias("day"),
     )
-    probes = store(captures.select(address.alias(probe)).distinct(), "addresses")
-    covering = F.explode(_covering_rules(F.col(probe))).alias("rule")
-    spread = probes.repartition(task_slots(captures.sparkSession), probe)
-    listed = intervals.select("rule").distinct()
-    asked = lookup_join(spread.select(probe, f"{probe}.day", covering), listed, ["rule"], "semi")
-    asked = store(asked, "listed-addresses")
+    probes = captures.select(address.alias(probe)).distinct()
+    asked = store(_covering_rules(probes, probe, intervals), "listed-addresses")
     active = _as_of(asked.select("rule", "day").distinct(), intervals)
     matches = salted_join(asked, active, ["rule", "day"], salt_of(asked, probe))
     verdicts = matches.groupBy(probe).agg(
