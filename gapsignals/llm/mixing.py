@@ -89,6 +89,13 @@ def _replicate(docs: DataFrame, spread: bool) -> DataFrame:
     return runs.withColumn("copy_index", F.explode(copies)).drop(run)
 
 
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    """Sort all rows by `shuffle_key`. It is uniform, so its ranges need no sampling pass."""
+    parts = task_slots(rows.sparkSession)
+    part = F.shiftright((F.shiftright("shuffle_key", 32) + 2**31) * parts, 32).cast("int")
+    return rows.repartitionById(parts, part).sortWithinPartitions("shuffle_key")
+
+
 def mix_sources(
     docs: DataFrame, weights: Column, epochs: float = 1.0, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
@@ -120,4 +127,4 @@ def mix_sources(
     counted = lookup_join(keyed, plans, [key], weight=width).withColumns(drawn).drop(key, plan)
     copies = _replicate(counted, spread=top_rate > COPIES_PER_RUN)
     shuffled = copies.withColumn("shuffle_key", F.xxhash64(ticket, "copy_index")).drop(ticket)
-    return shuffled.orderBy("shuffle_key")
+    return _in_key_order(shuffled)
