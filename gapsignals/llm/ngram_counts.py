@@ -3,8 +3,9 @@
 Documents are packed into blocks of a few megabytes. Each block adds up its own n-grams and sends
 every distinct one, with that count, to the shard that owns its hash. A shard adds up what it gets
 and answers each block in the order of asking, so that the answers need no keys. A frequent n-gram
-thus costs one entry per block, and a frequent context is spread over all shards. The number of
-shards grows with the corpus; nothing is pruned, broadcast or collected.
+thus costs one entry per block, and a frequent context is spread over all shards. A shard streams
+its questions twice and holds only its distinct n-grams. The number of shards grows with the corpus;
+nothing is pruned, broadcast or collected.
 
 N-grams are told apart by 64-bit hashes. Among ten trillion distinct ones, about one in two million
 would share its count with another.
@@ -12,11 +13,14 @@ would share its count with another.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -28,7 +32,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gapsignals.llm.batches import (
     Columns,
     Ragged,
-    factorize,
     offsets_of,
     prepare_workers,
     scramble,
@@ -124,20 +127,48 @@ def _questions(row: pa.Table, order: int, n_shards: int) -> pa.RecordBatch:
     owners = ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
     cuts = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
     key = [pa.repeat(row[name][0], len(cuts) - 1) for name in _BLOCK_KEY]
-    lists = [Ragged(hashes.view(np.uint8), 8 * cuts).to_binaries(), to_varints(Ragged(counts, cuts))]
+    asked = Ragged(hashes.view(np.uint8), 8 * cuts)
+    lists = [asked.to_binaries(), to_varints(Ragged(counts, cuts))]
     return pa.record_batch([*key, owners[cuts[:-1]], *lists], _QUESTIONS.names).cast(_QUESTIONS)
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """One shard's totals for each block. The first row also tells its number of counted n-grams."""
+def _add_up(questions: Iterable[pa.RecordBatch]) -> pd.Series:
+    """A shard's total count by hash. What has piled up is condensed before it outgrows a shard."""
+    parts: list[pd.Series] = []
+    for batch in questions:
+        if sum(map(len, parts[1:])) > TOKENS_PER_SHARD:
+            parts = [pd.concat(parts).groupby(level=0, sort=False).sum()]
+        hashes = Ragged.of_bytes(batch["hashes"]).values.view(np.uint64)
+        parts.append(pd.Series(from_varints(batch["counts"]), hashes))
+    return pd.concat(parts).groupby(level=0, sort=False).sum()
+
+
+def _answers(questions: pa.RecordBatch, totals: pd.Series, is_first: bool) -> pa.RecordBatch:
+    """The totals that each block asked for. A shard's first row tells how many exceed 0."""
     asked = Ragged.of_bytes(questions["hashes"])
-    which, _ = factorize(asked.values.view(np.uint64))
-    totals = np.bincount(which, from_varints(questions["counts"])).astype(np.int64)
+    found = totals.to_numpy()[totals.index.get_indexer(asked.values.view(np.uint64))]
     n_distinct = np.zeros(len(questions), np.int64)
-    n_distinct[0] = np.count_nonzero(totals)
-    counts = to_varints(Ragged(totals[which], asked.offsets // 8))
+    n_distinct[0] = np.count_nonzero(totals) if is_first else 0
     address = questions.select([*_BLOCK_KEY, "shard"]).columns
-    return pa.table([*address, counts, n_distinct], _ANSWERS.names).cast(_ANSWERS)
+    columns = [*address, to_varints(Ragged(found, asked.offsets // 8)), n_distinct]
+    return pa.record_batch(columns, _ANSWERS.names).cast(_ANSWERS)
+
+
+def _turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
+    """Batches cut wherever a shard's questions end, and wherever their repetition does."""
+    for batch in batches:
+        is_repeated = np.asarray(batch["is_repeated"])
+        cuts = np.flatnonzero(np.diff(is_repeated.astype(int), prepend=-1, append=-1))
+        yield from ((is_repeated[start], batch[start:end]) for start, end in pairwise(cuts))
+
+
+def _answer_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for is_repeated, turn in groupby(_turns(batches), itemgetter(0)):
+        questions = map(itemgetter(1), turn)
+        if not is_repeated:
+            totals = _add_up(questions)
+        else:
+            yield from (_answers(batch, totals, n == 0) for n, batch in enumerate(questions))
 
 
 def _count_order(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
@@ -146,8 +177,13 @@ def _count_order(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
             for row in range(len(batch)):
                 yield _questions(pa.table(batch.slice(row, 1)), order, n_shards)
 
-    shards = blocks.mapInArrow(ask, from_arrow_schema(_QUESTIONS)).groupBy("shard")
-    answers = shards.applyInArrow(_answers, from_arrow_schema(_ANSWERS))
+    answers = (
+        blocks.mapInArrow(ask, from_arrow_schema(_QUESTIONS))
+        .repartition("shard")
+        .withColumn("is_repeated", F.explode(F.lit([False, True])))
+        .sortWithinPartitions("shard", "is_repeated")
+        .mapInArrow(_answer_shards, from_arrow_schema(_ANSWERS))
+    )
     return store(answers, "ngram-counts").withColumn("order", F.lit(order))
 
 
