@@ -41,7 +41,9 @@ from gapsignals.llm.tables import store
 from gapsignals.llm.varints import from_varints, to_varints
 from gapsignals.operators.skew import task_slots
 
+# Every block writes to every shard, so their number follows the corpus and not the cluster.
 TOKENS_PER_SHARD = 1_000_000
+MIN_SHARDS = 64
 
 # Words are never empty, so the empty word can stand for the end of a text.
 _END = b""
@@ -179,7 +181,7 @@ def _count_order(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
 
     answers = (
         blocks.mapInArrow(ask, from_arrow_schema(_QUESTIONS))
-        .repartition("shard")
+        .repartitionById(min(n_shards, task_slots(blocks.sparkSession)), F.col("shard").cast("int"))
         .withColumn("is_repeated", F.explode(F.lit([False, True])))
         .sortWithinPartitions("shard", "is_repeated")
         .mapInArrow(_answer_shards, from_arrow_schema(_ANSWERS))
@@ -233,7 +235,7 @@ def count_ngrams(docs: DataFrame, order: int) -> CountedCorpus:
     blocks = store(docs.mapInArrow(_pack_blocks, from_arrow_schema(_BLOCKS)), "token-blocks")
     sums = blocks.groupBy().sum("n_tokens", "counted_docs", "counted_tokens").first()
     all_tokens, n_docs, n_tokens = (total or 0 for total in sums)
-    n_shards = max(4 * task_slots(spark), all_tokens // TOKENS_PER_SHARD)
+    n_shards = max(MIN_SHARDS, all_tokens // TOKENS_PER_SHARD)
     answers = [_count_order(blocks, length, n_shards) for length in range(order, 0, -1)]
     n_distinct = answers[-1].agg(F.sum("n_distinct")).first()[0] or 0
     all_answers = reduce(DataFrame.union, answers)

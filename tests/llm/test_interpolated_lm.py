@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gapsignals.llm import batches, ngram_counts
 from gapsignals.llm.batches import Ragged, offsets_of
 from gapsignals.llm.interpolated_lm import BUCKETS_PER_ORDER, fit_interpolation, score_documents
 from gapsignals.llm.queries import interpolated_lm_scores
@@ -64,13 +65,16 @@ def fitted(request, spark):
     return model, PlainModel(training, request.param), training
 
 
+def plain_scores(plain, weights):
+    def score(text):
+        return sum(math.log10(plain.probability(g, weights)) for g in histories(text, plain.order))
+
+    return pytest.approx(list(map(score, TEXTS)), rel=1e-9)
+
+
 def test_scores_equal_those_of_plain_counts(fitted):
     model, plain, _ = fitted
-    expected = [
-        sum(math.log10(plain.probability(g, model.weights)) for g in histories(text, plain.order))
-        for text in TEXTS
-    ]
-    assert values(score_documents(model), "score") == pytest.approx(expected, rel=1e-9)
+    assert values(score_documents(model), "score") == plain_scores(plain, model.weights)
 
 
 def test_weights_are_learnt_on_documents_deleted_from_the_counts(fitted):
@@ -111,6 +115,15 @@ def test_the_query_learns_from_six_sevenths_and_beats_add_one(spark, sample_dir,
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
+def test_shards_that_arrive_in_many_batches_give_the_same_counts(spark, monkeypatch):
+    monkeypatch.setattr(batches, "BATCH_BYTES", 2000)
+    monkeypatch.setattr(ngram_counts, "MIN_SHARDS", 3)
+    model = fit_interpolation(numbered(spark, TEXTS), order=2, max_passes=0)
+    plain = PlainModel(TEXTS, 2)
+    assert model.corpus.n_distinct_tokens == len(plain.vocabulary)
+    assert values(score_documents(model), "score") == plain_scores(plain, model.weights)
+
+
 def test_null_ids_and_repeated_rows_are_counted_and_scored(spark):
     docs = documents(spark, [(None, "a b"), (1, "A"), (1, "A"), (2, None)])
     model = fit_interpolation(corpus.with_clashing_columns(docs), F.col("doc_id") == 2, order=2)
