@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gapsignals.sources.files import Folder
@@ -149,11 +149,15 @@ class Table:
                 placed = rows.withColumn("day", self.layout.day()).hint("rebalance", "day")
                 writer = placed.withColumn("write", F.lit(name)).write.partitionBy("day", "write")
                 writer.options(**_OPTIONS).parquet(new.path)
+                adds_nothing = kind == ADDED and new.count("day=*") == 0
             else:
-                rows.write.options(**_OPTIONS).parquet(f"{new.path}/day={UNDATED}/write={name}")
+                written = Observation()
+                writer = rows.observe(written, F.count("*").alias("rows")).write
+                writer.options(**_OPTIONS).parquet(f"{new.path}/day={UNDATED}/write={name}")
+                adds_nothing = kind == ADDED and written.get["rows"] == 0
             if check:
                 check(self._scan([f"{staged}/new"]))
-            if kind == ADDED and self._scan([f"{staged}/new"]).isEmpty():
+            if adds_nothing:
                 return
             if not new.count("day=*"):
                 rows.limit(0).write.parquet(f"{new.path}/day={_NO_DAY}/write={name}")
