@@ -101,19 +101,26 @@ class LanguageModels:
 
 
 def _training_sample(docs: DataFrame, max_bytes: int) -> DataFrame:
-    """Whole documents in the order of a hash, until each language has its share of `max_bytes`."""
+    """Whole documents in the order of a hash, until each language has its share of `max_bytes`.
+
+    A document that exceeds the share by itself would crowd out all others. It is only taken if its
+    language has no shorter one.
+    """
     texts = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select(
         "lang",
         "text",
         F.octet_length("text").alias("size"),
         (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2.0**53).alias("draw"),
     )
-    sizes = [F.sum("size").alias("total"), F.min("draw").alias("first_draw")]
-    languages = store(texts.groupBy("lang").agg(*sizes), "language-sizes")
-    share = max_bytes / max(languages.count(), 1)
+    sizes = store(texts.drop("text"), "text-sizes")
+    shortest = sizes.groupBy("lang").agg(F.min("size").alias("shortest"))
+    share = max_bytes / max(shortest.count(), 1)
+    fits = F.col("size") <= F.greatest("shortest", F.lit(share))
+    fitting = lookup_join(sizes, shortest, ["lang"]).where(fits).groupBy("lang", "shortest")
+    languages = fitting.agg(F.sum("size").alias("total"), F.min("draw").alias("first_draw"))
     # Thinning first leaves the exact cut only about two shares per language to sort.
     thinned = lookup_join(texts, languages, ["lang"]).where(
-        F.col("draw") <= F.col("first_draw") + 2 * share / F.col("total")
+        fits & (F.col("draw") <= F.col("first_draw") + 2 * share / F.col("total"))
     )
     so_far = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     placed = thinned.distinct().withColumn("start", F.sum("size").over(so_far) - F.col("size"))
@@ -121,13 +128,18 @@ def _training_sample(docs: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def fit_language_models(
-    docs: DataFrame, order: int = 4, max_training_bytes: int = 8 << 20
+    docs: DataFrame,
+    order: int = 4,
+    max_training_bytes: int = 8 << 20,
+    max_entries: int = 10_000_000,
 ) -> LanguageModels:
     """Count the byte contexts of each `lang`, up to `order` bytes long, in a bounded sample.
 
     The languages share `max_training_bytes` equally, and each finishes the document that crosses
-    its share. A byte adds at most one entry per order, which bounds the model that is broadcast.
-    Rows with a null `lang` or without text teach nothing, and repeated rows count once.
+    its share. Rows with a null `lang` or without text teach nothing, and repeated rows count once.
+
+    The trees are broadcast, at 16 to 48 bytes per context and following byte. These entries are
+    counted before they are fetched, and more than `max_entries` of them are an error.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -149,6 +161,9 @@ def fit_language_models(
         .groupBy("lang", "order", F.expr("gram & mask").alias("gram"))
         .agg(F.sum("n").alias("n"))
     )
+    counts = store(counts, "context-counts")
+    if (n_entries := counts.count()) > max_entries:
+        raise ValueError(f"{n_entries} entries are too many; lower order or max_training_bytes")
     trees: dict[str, list[_Level]] = {}
     for (lang, length), rows in counts.toArrow().to_pandas().groupby(["lang", "order"]):
         tree = trees.setdefault(lang, [])

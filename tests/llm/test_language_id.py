@@ -86,6 +86,21 @@ def test_the_sample_is_bounded_and_holds_every_language(spark):
     assert 10_000 <= trees["en"][0].counts.sum() < 11_000
 
 
+def test_overlong_documents_teach_only_a_language_that_has_no_others(spark):
+    rows = [(number, "z" * (30_000 + number), "en") for number in range(50)] + [(50, PROSE, "en")]
+    rows += [(51, GERMAN * 400, "de"), (52, GERMAN * 300, "de")]
+    trees = fit_language_models(documents(spark, rows), 0, max_training_bytes=20_000).trees
+    assert trees["en"][0].counts.sum() == len(PROSE)
+    assert trees["de"][0].counts.sum() == 300 * len(GERMAN.encode())
+
+
+def test_trees_too_large_to_broadcast_are_refused(spark):
+    docs = documents(spark, [(1, "abc", "en")])
+    assert len(fit_language_models(docs, 0, max_entries=3).trees["en"][0].grams) == 3
+    with pytest.raises(ValueError, match="3 entries are too many"):
+        fit_language_models(docs, 0, max_entries=2)
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir, sample_docs):
     rows = ppm_languages(spark, sample_dir).orderBy("doc_id").collect()
     folds = [zlib.crc32(str(doc["doc_id"]).encode()) % 4 for doc in sample_docs]
