@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -18,9 +18,12 @@ from pyspark.sql.types import StructType
 
 from gapsignals.llm.tables import unused_name
 
-# A batch needs some thirty times its size in working memory. A longer text is never cut.
+# What Spark hands to a Python worker at once. A longer text is never cut.
 BATCH_BYTES = 4 << 20
 
+# Texts need some thirty times their size in working memory, so a batch is computed in portions.
+PORTION_BYTES = 1_500_000
+
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 
@@ -128,19 +131,31 @@ def prepare_workers(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 
+def _portions(values: pa.Array) -> Iterator[pa.Array]:
+    """Halve a batch until each part is within `PORTION_BYTES`, or is one whole value."""
+    if values.nbytes <= PORTION_BYTES or len(values) == 1:
+        yield values
+    else:
+        yield from _portions(values[: len(values) // 2])
+        yield from _portions(values[len(values) // 2 :])
+
+
 def with_computed_columns(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], ddl: str
 ) -> DataFrame:
-    """Add the columns declared in `ddl`, which `compute` derives from each batch of `source`."""
+    """Add the columns declared in `ddl`, which `compute` derives from portions of `source`."""
     prepare_workers(rows.sparkSession)
     declared = StructType.fromDDL(ddl)
     fields = list(to_arrow_schema(declared))
 
-    def evaluate(values: pa.Array) -> pa.Array:
+    def as_structs(values: pa.Array) -> pa.Array:
         columns = pa.record_batch(dict(compute(values)))
         arrays = [columns[field.name].cast(field.type) for field in fields]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
+    def evaluate(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays([as_structs(portion) for portion in _portions(values)])
+
     # Unless marked like this, a later filter on the result would compute it a second time.
     once = F.arrow_udf(evaluate, declared).asNondeterministic()
     result = unused_name(rows, "computed")
