@@ -11,6 +11,7 @@ from gapsignals.operators.bars import latest_bars
 from gapsignals.operators.fills import outcome_report
 from gapsignals.operators.quality import assert_none
 from gapsignals.operators.ranking import number_rows
+from gapsignals.operators.skew import hot_symbols
 from gapsignals.sources.csv_export import CsvExport
 from gapsignals.sources.inputs import TimeSpan
 from gapsignals.sources.table import Table
@@ -25,7 +26,8 @@ def publish_outcome_report(bronze: DataFrame, report: Table) -> DataFrame:
         too_long = written.select("result").where(F.length("result") > MAX_RESULT_LENGTH)
         assert_none(too_long, f"result is longer than {MAX_RESULT_LENGTH} characters")
 
-    return report.replace(outcome_report(bar_gaps(bronze)), check=labels_fit)
+    hot = hot_symbols(bronze)
+    return report.replace(outcome_report(bar_gaps(bronze, hot), hot), check=labels_fit)
 
 
 def export_recent_bars(bronze: DataFrame, export: CsvExport, period: int = 60 * DAY) -> DataFrame:

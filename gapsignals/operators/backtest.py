@@ -15,6 +15,7 @@ from gapsignals.operators.daily import daily_prices
 from gapsignals.operators.gold import gap_sizes
 from gapsignals.operators.ranking import summarize_with_median
 from gapsignals.operators.signals import signal_days
+from gapsignals.operators.skew import hot_symbols
 from gapsignals.sources.schemas import DAY_KEY
 from gapsignals.sources.scratch import checkpoint
 
@@ -52,10 +53,10 @@ def reversion_positions(bronze: DataFrame, time_limit: int = HOUR) -> DataFrame:
     exits = [_exit(rule, target) for rule, target in TARGETS.items()]
     change = pct_change("exit_price", "pre_market_open")
     gain = F.when(F.col("signal") == "SHORT", 0 - change).otherwise(change).alias("return_pct")
+    hot = hot_symbols(bronze)
+    bars = bars_by_day(bronze, hot).where(f"{HAS_POSITIVE_PRICES} AND clock <= {REGULAR_CLOSE}")
     return (
-        bars_by_day(bronze)
-        .where(f"{HAS_POSITIVE_PRICES} AND clock <= {REGULAR_CLOSE}")
-        .join(signals, list(DAY_KEY))
+        hot.join_days(bars, signals)
         .where("bar_time > opened_at")
         .groupBy(*position)
         .agg(F.array(*exits, _exit("TIME", usable=in_time)).alias("exits"))

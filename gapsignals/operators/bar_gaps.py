@@ -33,9 +33,9 @@ QUANTILE_ACCURACY = 2_000
 SKETCH_BITS = 14
 
 
-def with_previous_close(bronze: DataFrame) -> DataFrame:
+def with_previous_close(bronze: DataFrame, hot: HotSymbols | None = None) -> DataFrame:
     """Each bar once, with the close of the symbol's bar before it as `prev_close`."""
-    segments = bar_series(bronze).segments(lookback=1)
+    segments = bar_series(bronze, hot).segments(lookback=1)
     return segments.with_columns(prev_close=F.lag("close_price").over(segments.window())).result()
 
 

@@ -27,9 +27,9 @@ def latest_bars(bronze: DataFrame) -> DataFrame:
     return bar_series(bronze).unique()
 
 
-def bars_by_day(bronze: DataFrame) -> DataFrame:
+def bars_by_day(bronze: DataFrame, hot: HotSymbols | None = None) -> DataFrame:
     """`latest_bars` with their `trading_date` and `clock`, laid out for joins with daily rows."""
-    bars = bar_series(bronze).unique(trading_date=date_in("bar_time"))
+    bars = bar_series(bronze, hot).unique(trading_date=date_in("bar_time"))
     return bars.withColumn("clock", market_clock("bar_time"))
 
 

@@ -11,14 +11,17 @@ from gapsignals.functions.clock import PREMARKET_OPEN, date_in, market_clock, wa
 from gapsignals.functions.numeric import holds, pct_change, rounded
 from gapsignals.operators.bar_gaps import with_previous_close
 from gapsignals.operators.daily import chosen_with_averages
+from gapsignals.operators.skew import hot_symbols
 from gapsignals.sources.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 
 def gap_candidates(bronze: DataFrame, min_pct: float = 1.0, max_pct: float = 10.0) -> DataFrame:
     """The candidate bars, unrounded, with `gap_pct` and the averages of the days before."""
-    gaps = with_previous_close(bronze).withColumn("gap_pct", pct_change("open_price", "prev_close"))
+    hot = hot_symbols(bronze)
+    bars = with_previous_close(bronze, hot)
+    gaps = bars.withColumn("gap_pct", pct_change("open_price", "prev_close"))
     in_range = F.col("gap_pct").between(min_pct, max_pct)
-    rising = chosen_with_averages(gaps, in_range, ["bar_time", *BAR_VALUES, "gap_pct"])
+    rising = chosen_with_averages(gaps, in_range, ["bar_time", *BAR_VALUES, "gap_pct"], hot)
     return rising.where("close_price > sma_20_daily")
 
 

@@ -18,6 +18,7 @@ from gapsignals.functions.clock import (
     with_market_clock,
 )
 from gapsignals.functions.numeric import earliest, latest, pct_change, weighted_mean
+from gapsignals.operators.skew import HotSymbols
 from gapsignals.sources.schemas import DAY_KEY
 from gapsignals.sources.scratch import checkpoint
 
@@ -121,7 +122,9 @@ def moving_averages(days: DataFrame) -> DataFrame:
     )
 
 
-def chosen_with_averages(bars: DataFrame, is_chosen: Column, columns: Sequence[str]) -> DataFrame:
+def chosen_with_averages(
+    bars: DataFrame, is_chosen: Column, columns: Sequence[str], hot: HotSymbols
+) -> DataFrame:
     """Some `columns` of the chosen bars, with the mean close and volume of the 20 days before.
 
     The bars are read once: that pass keeps the chosen ones and condenses the rest of each day.
@@ -141,7 +144,7 @@ def chosen_with_averages(bars: DataFrame, is_chosen: Column, columns: Sequence[s
         F.avg(F.sum("volume")).over(previous_days()).alias("vol_ma_20_daily"),
     )
     chosen = parts.where("chosen IS NOT NULL").select(*DAY_KEY, "chosen.*")
-    return chosen.join(averages, list(DAY_KEY), "left")
+    return hot.join_days(chosen, averages, "left")
 
 
 def daily_vwap(bars: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def fill_outcomes(
     return with_fill(_with_exit(gaps, hold).where(F.col("has_exit") & is_large_gap(threshold_pct)))
 
 
-def _with_category_percentage(outcomes: DataFrame) -> DataFrame:
+def _with_category_percentage(outcomes: DataFrame, hot: HotSymbols) -> DataFrame:
     """The shares are a symbol's, but they are joined day by day so that no key is hot."""
     symbol, category = Window.partitionBy("symbol"), Window.partitionBy("symbol", "result")
     shares = (
@@ -76,7 +76,7 @@ def _with_category_percentage(outcomes: DataFrame) -> DataFrame:
         .withColumn("alike", F.sum("count").over(category))
         .select(*_SHARE_KEY, share_pct("alike", "total").alias("category_percentage"))
     )
-    return outcomes.join(shares, list(_SHARE_KEY), "left")
+    return hot.join_days(outcomes, shares, "left", _SHARE_KEY)
 
 
 def fill_results(
@@ -87,36 +87,33 @@ def fill_results(
 ) -> DataFrame:
     """Each gap's outcome, and the share of the symbol's gaps that ended the same way.
 
-    If `hot` tells that no symbol is hot, the shares are counted where a symbol's rows already lie.
+    If no symbol is hot, the shares are counted where a symbol's rows already lie.
     """
+    hot = hot or hot_symbols(gaps)
     columns = [*BAR_KEY, "gap_time", "gap_pct", "exit_price", "pct_of_gap_filled", "result"]
     outcomes = fill_outcomes(gaps, threshold_pct, hold)
     outcomes = outcomes.withColumn("gap_time", wall_time("bar_time"))
-    if hot and not hot.row_counts:
+    if not hot.row_counts:
         counts = {
             "total": F.count("*").over(Window.partitionBy("symbol")),
             "alike": F.count("*").over(Window.partitionBy("symbol", "result")),
         }
         share = share_pct("alike", "total").alias("category_percentage")
         return outcomes.select(*columns).withColumns(counts).select(*columns, share)
-    by_day = (
-        outcomes.select(*columns, date_in("bar_time").alias("trading_date"))
-        # The rows are unique already. With `distinct`, counting them needs the same columns as
-        # listing them. So both read one shuffle, and the windows run only once.
-        .repartition(*_SHARE_KEY)
-        .distinct()
-    )
-    return _with_category_percentage(by_day).select(*columns, "category_percentage")
+    dated = hot.reusable(outcomes.select(*columns, date_in("bar_time").alias("trading_date")))
+    return _with_category_percentage(dated, hot).select(*columns, "category_percentage")
 
 
-def outcome_report(gaps: DataFrame) -> DataFrame:
+def outcome_report(gaps: DataFrame, hot: HotSymbols | None = None) -> DataFrame:
     """Outcomes with their bars and daily averages, each number rounded to its reporting type."""
+    hot = hot or hot_symbols(gaps)
     outcomes = chosen_with_averages(
         _with_exit(gaps, HOUR),
         F.col("has_exit") & is_large_gap(),
         ["bar_time", *BAR_VALUES, "gap_pct", "prev_candle_close", "exit_price"],
+        hot,
     )
-    return _with_category_percentage(with_fill(outcomes)).selectExpr(
+    return _with_category_percentage(with_fill(outcomes), hot).selectExpr(
         *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in OUTCOME_REPORT.types.items())
     )
 

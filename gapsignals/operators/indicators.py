@@ -10,7 +10,7 @@ from gapsignals.functions.numeric import add_known
 from gapsignals.operators.bars import bar_series
 from gapsignals.operators.daily import AVERAGE_DAYS, previous_days
 from gapsignals.operators.series import Segments, Series
-from gapsignals.operators.skew import HotSymbols
+from gapsignals.operators.skew import HotSymbols, hot_symbols
 from gapsignals.sources.schemas import BAR_KEY, DAY_KEY, SILVER
 
 FRAME_BARS = 20
@@ -97,7 +97,8 @@ def rolling_days(bronze: DataFrame, days: int = AVERAGE_DAYS) -> DataFrame:
         "turnover": F.expr(f"coalesce(close_price * {_TRADED_VOLUME}, 0)"),
         "traded": F.expr(f"coalesce({_TRADED_VOLUME}, 0)"),
     }
-    segments = bar_series(bronze).segments(period={"trading_date": date_in("bar_time")})
+    hot = hot_symbols(bronze)
+    segments = bar_series(bronze, hot).segments(period={"trading_date": date_in("bar_time")})
     before = previous_days(days - 1)
     earlier_days = (
         segments.result()
@@ -110,7 +111,7 @@ def rolling_days(bronze: DataFrame, days: int = AVERAGE_DAYS) -> DataFrame:
         )
     )
     day_so_far = segments.with_running_sums(**terms).result()
-    return day_so_far.join(earlier_days, list(DAY_KEY), "left").selectExpr(
+    return hot.join_days(day_so_far, earlier_days, "left").selectExpr(
         *BAR_KEY,
         "coalesce(first_date, trading_date) AS frame_start",
         "earlier_bars + bars AS frame_bars",

@@ -19,7 +19,7 @@ from gapsignals.functions.numeric import earliest, latest, pct_change, weighted_
 from gapsignals.operators.bars import HAS_POSITIVE_PRICES, bars_by_day
 from gapsignals.operators.daily import daily_prices, daily_summary
 from gapsignals.operators.gold import opening_gaps, with_gap
-from gapsignals.operators.skew import lookup_join
+from gapsignals.operators.skew import hot_symbols, lookup_join
 from gapsignals.operators.trades import TRADE_ORDER, usable_trades
 from gapsignals.sources.schemas import DAY_KEY
 
@@ -105,15 +105,18 @@ def _fill_dates(days: DataFrame) -> DataFrame:
 
 def time_to_fill(bronze: DataFrame) -> DataFrame:
     """The regular-hours bar that first fills each gap, however much later; null if none does."""
-    bars = bars_by_day(bronze.where(market_clock("bar_time").between(REGULAR_OPEN, REGULAR_CLOSE)))
+    regular = bronze.where(market_clock("bar_time").between(REGULAR_OPEN, REGULAR_CLOSE))
+    hot = hot_symbols(regular)
+    bars = bars_by_day(regular, hot)
     ranges = bars.groupBy(*DAY_KEY).agg(
         F.min("low_price").alias("rth_low"), F.max("high_price").alias("rth_high")
     )
     gap = [*DAY_KEY, "gap_value", "prev_regular_close"]
     first_fill = f"min(IF({reaches('low_price', 'high_price')}, bar_time, NULL))"
+    gaps = _fill_dates(daily_prices(bronze).join(ranges, list(DAY_KEY), "left"))
+    filling = bars.withColumnRenamed("trading_date", "fill_date")
     return (
-        _fill_dates(daily_prices(bronze).join(ranges, list(DAY_KEY), "left"))
-        .join(bars.withColumnRenamed("trading_date", "fill_date"), ["symbol", "fill_date"], "left")
+        hot.join_days(filling, gaps, "right", ["symbol", "fill_date"])
         .groupBy(*gap, "fill_date")
         .agg(F.expr(first_fill).alias("fill_time"))
         .selectExpr(*gap, "fill_time", "datediff(fill_date, trading_date) AS days_to_fill")

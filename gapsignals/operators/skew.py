@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gapsignals.sources.schemas import DAY_KEY
 from gapsignals.sources.scratch import checkpoint
 
 # One task sorts this many rows faster than they can be split.
@@ -32,6 +33,24 @@ class HotSymbols:
         """Cutting a series reads it several times, so costly rows are stored if any will be cut."""
         return checkpoint(rows) if self.row_counts else rows
 
+    def join_days(
+        self, bars: DataFrame, days: DataFrame, how: str = "inner", key: Sequence[str] = DAY_KEY
+    ) -> DataFrame:
+        """Join distinct bars to daily rows, even if all of a hot symbol's bars lie on one day.
+
+        Such bars are dealt by `bar_time` to one salt per fair share, and only their daily rows are
+        copied to each salt. In a right join, every copy that meets no bar gives a row.
+        """
+        if not self.row_counts:
+            return bars.join(days, list(key), how)
+        symbols = list(self.row_counts)
+        shares = [1 + n // self.fair_share for n in self.row_counts.values()]
+        own_shares = F.map_from_arrays(F.lit(symbols), F.lit(shares))[F.col("symbol")]
+        salts = F.when(F.col("symbol").isin(symbols), own_shares).otherwise(1)
+        dealt = bars.withColumn("_salt", F.pmod(F.hash("bar_time"), salts))
+        copies = days.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copies, [*key, "_salt"], how).drop("_salt")
+
 
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can be spread over."""

@@ -115,6 +115,21 @@ class TestHotKeys:
         assert_same_rows(joined, rows.join(lookup, "symbol", how))
 
 
+def test_a_hot_day_meets_its_daily_row_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    bars = session.range(ROWS).selectExpr(
+        "IF(id % 3 = 0, 'HOT', string(id % 301)) AS symbol",
+        "DATE'2026-01-05' AS trading_date",
+        "timestamp_micros(id) AS bar_time",
+    )
+    days = bars.where("symbol <> '7'").groupBy("symbol", "trading_date").count().hint("merge")
+    joined = HotSymbols({"HOT": ROWS // 3}, ROWS // 64).join_days(bars, days, "left")
+    assert_same_rows(joined, bars.join(days, ["symbol", "trading_date"], "left"))
+    tasks = joined.groupBy(F.spark_partition_id().alias("task")).count()
+    assert max(values(tasks, "count")) < ROWS / 4
+
+
 def test_the_bracketed_median_is_exact(skewed):
     medians = summarize_with_median(skewed, ["symbol"], "time").select("symbol", "median")
     assert_same_rows(medians, skewed.groupBy("symbol").agg(F.median("time").alias("median")))
