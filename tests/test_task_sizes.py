@@ -41,3 +41,7 @@ def assert_right_and_spread(spark, name, data_dir):
 
 def test_rollups_take_as_many_tasks_as_their_bars_need(spark, many_symbols):
     assert_right_and_spread(spark, "bar_rollups", many_symbols)
+
+
+def test_long_frames_take_as_many_tasks_as_their_bars_need(spark, many_symbols):
+    assert_right_and_spread(spark, "rolling_long", many_symbols)
