@@ -17,12 +17,30 @@ from gapsignals.functions.numeric import holds
 from gapsignals.operators.bars import bar_series
 from gapsignals.operators.daily import AVERAGE_DAYS, by_date
 from gapsignals.operators.series import Series
-from gapsignals.operators.skew import HotSymbols, hot_symbols, lookup_join
+from gapsignals.operators.skew import HotSymbols, hot_symbols
 from gapsignals.sources.schemas import BAR_KEY, DAY_KEY
 
 HIGH_VOLUME_RATIO = Fraction(6, 5)
 
 
+def _with_day_numbers(rows: DataFrame) -> DataFrame:
+    numbered = rows.withColumn("day_number", F.dense_rank().over(by_date()) - 1)
+    last = F.max("day_number").over(Window.partitionBy("symbol"))
+    return numbered.withColumn("last_day_number", last).where("trading_date IS NOT NULL")
+
+
+def _numbered_bars(bronze: DataFrame, hot: HotSymbols) -> DataFrame:
+    """Each bar once, with the `day_number` of its date and its symbol's `last_day_number`.
+
+    If no symbol is hot, the dates are numbered where a symbol's bars already lie.
+    """
+    bars = with_market_clock(bar_series(bronze, hot).unique())
+    if not hot.row_counts:
+        return _with_day_numbers(bars)
+    dates = with_market_clock(bronze).select(*DAY_KEY).distinct()
+    return hot.join_days(bars, _with_day_numbers(dates))
+
+
 def _with_day_sums(bars: DataFrame, days: int, hot: HotSymbols) -> DataFrame:
     """Add `day_sums`: the volume by the bar's clock time on the `days` before, and on its own."""
     own_block = f"day_number div {days}"
@@ -47,14 +65,7 @@ def relative_volume(
     Null and negative volumes count as 0. The `high_volume` test is made in wide whole numbers.
     """
     hot = hot_symbols(bronze)
-    dates = with_market_clock(bronze).select(*DAY_KEY).distinct()
-    numbered_dates = dates.withColumns(
-        {
-            "day_number": F.row_number().over(by_date()) - 1,
-            "last_day_number": F.count("*").over(Window.partitionBy("symbol")) - 1,
-        }
-    )
-    bars = lookup_join(with_market_clock(bar_series(bronze, hot).unique()), numbered_dates, DAY_KEY)
+    bars = _numbered_bars(bronze, hot)
     total = " + ".join(f"CAST(day_sums[{day}] AS DECIMAL(38, 0))" for day in range(days))
     is_high = (
         f"CAST(volume_so_far AS DECIMAL(38, 0)) * earlier_days * {high_ratio.denominator}"

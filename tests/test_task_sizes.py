@@ -11,6 +11,7 @@ from gapsignals.operators import skew
 from gapsignals.plans.registry import QUERIES
 from tests.compare import assert_same_rows, defined_rows, values
 from tests.market import bar, ny, write_tables
+from tests.test_scaling import executed_plan, shuffles
 
 TASK_ROWS = 200
 
@@ -45,3 +46,12 @@ def test_rollups_take_as_many_tasks_as_their_bars_need(spark, many_symbols):
 
 def test_long_frames_take_as_many_tasks_as_their_bars_need(spark, many_symbols):
     assert_right_and_spread(spark, "rolling_long", many_symbols)
+
+
+def test_relative_volume_takes_one_shuffle_however_many_days_there_are(
+    spark, many_symbols, monkeypatch, capsys
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    plan = executed_plan(QUERIES["relative_volume"](spark, many_symbols), capsys)
+    assert shuffles(plan) == ["hashpartitioning(symbol, 40)"]
+    assert_right_and_spread(spark, "relative_volume", many_symbols)
