@@ -84,7 +84,8 @@ def with_ema(series: Series, price: str, periods: int = EMA_PERIODS) -> Segments
     if segments.hot_rows is None:
         segments = segments.with_columns(_before=F.expr("double(NULL)"))
     else:
-        carries = _averages_before(segments.hot_rows, segments.order, price, alpha)
+        hot_rows = series.spread(segments.hot_rows, "symbol", "_home")
+        carries = _averages_before(hot_rows, segments.order, price, alpha)
         segments = segments.with_carries(carries)
     so_far, in_block = segments.so_far(), segments.so_far("_block")
     # The order in which the sums within blocks leave the rows, so that no further sort is needed.
@@ -120,8 +121,9 @@ def bar_ema(bronze: DataFrame, periods: int = EMA_PERIODS) -> DataFrame:
 
 def trade_ema(ticks: DataFrame, periods: int = EMA_PERIODS) -> DataFrame:
     """The exponential average over every trade, read off at the end of each five minutes."""
+    series = trade_series(ticks)
     intervals = (
-        with_ema(trade_series(ticks), "price", periods)
+        with_ema(series, "price", periods)
         .result()
         .groupBy("symbol", floor_time("trade_time").alias("bar_time"))
         .agg(
@@ -131,5 +133,6 @@ def trade_ema(ticks: DataFrame, periods: int = EMA_PERIODS) -> DataFrame:
         )
     )
     # The calendar bounds a symbol's intervals, however many trades they hold.
+    intervals = series.spread(intervals, "symbol")
     so_far = F.sum("trades").over(Window.partitionBy("symbol").orderBy("bar_time"))
     return intervals.select(*BAR_KEY, so_far.alias("trades_so_far"), "last_price", f"ema_{periods}")

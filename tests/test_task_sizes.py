@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapsignals.operators import skew
+from gapsignals.operators.trades import trade_series
 from gapsignals.plans.registry import QUERIES
+from gapsignals.sources.inputs import read_input
+from gapsignals.sources.schemas import TICKS
 from tests.compare import assert_same_rows, defined_rows, values
 from tests.market import bar, ny, write_tables
 from tests.test_scaling import executed_plan, shuffles
@@ -55,3 +58,16 @@ def test_relative_volume_takes_one_shuffle_however_many_days_there_are(
     plan = executed_plan(QUERIES["relative_volume"](spark, many_symbols), capsys)
     assert shuffles(plan) == ["hashpartitioning(symbol, 40)"]
     assert_right_and_spread(spark, "relative_volume", many_symbols)
+
+
+def test_a_series_too_long_for_a_task_is_cut_however_small_its_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 50)
+    times = (ny("2026-03-02 10:00") + dt.timedelta(seconds=n) for n in range(8000))
+    trades = [
+        (n, f"S{n % 999}" if n % 10 else "BUSY", time, 10.0 + n % 7, 1, "X", time)
+        for n, time in enumerate(times)
+    ]
+    data_dir = write_tables(tmp_path, trade_ticks=trades)
+    assert_right_and_spread(spark, "tick_ema", data_dir)
+    segments = trade_series(read_input(spark, data_dir, TICKS)).segments()
+    assert max(values(segments.rows.groupBy("symbol", "_segment").count(), "count")) <= TASK_ROWS
