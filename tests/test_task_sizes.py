@@ -71,3 +71,9 @@ def test_a_series_too_long_for_a_task_is_cut_however_small_its_share(spark, tmp_
     assert_right_and_spread(spark, "tick_ema", data_dir)
     segments = trade_series(read_input(spark, data_dir, TICKS)).segments()
     assert max(values(segments.rows.groupBy("symbol", "_segment").count(), "count")) <= TASK_ROWS
+
+
+def test_nearest_exits_are_found_in_the_same_small_tasks_as_their_gaps(spark, many_symbols, capsys):
+    plan = executed_plan(QUERIES["gap_fill_nearest_exit"](spark, many_symbols), capsys)
+    assert shuffles(plan) == ["hashpartitioning(symbol, 40)"]
+    assert_right_and_spread(spark, "gap_fill_nearest_exit", many_symbols)
