@@ -36,6 +36,11 @@ class Folder:
         """The partition values in `names`, which have the form `column=value`."""
         return [name.partition("=")[2] for name in self.names(pattern)]
 
+    def mean_file_bytes(self, pattern: str) -> float:
+        """The mean size of the files that match a glob pattern; 0 if there are none."""
+        sizes = [status.getLen() for status in self._matches(pattern)]
+        return sum(sizes) / max(1, len(sizes))
+
     def create(self, name: str = "") -> str:
         """Create the folder, or one below it, and return its path."""
         path = f"{self.path}/{name}".rstrip("/")

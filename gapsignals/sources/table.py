@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gapsignals.sources.files import Folder
+from gapsignals.sources.footprint import Footprint
 from gapsignals.sources.publishing import ADDED, WHOLE, finish_pending, publish
 from gapsignals.sources.schemas import RARELY_REPEATED, UNDATED, Layout, SchemaError
 from gapsignals.sources.scratch import checkpoint, scratch_folder
@@ -19,6 +20,9 @@ Check = Callable[[DataFrame], None]
 # Where a dated table without rows keeps a file from which readers learn its columns.
 _NO_DAY = "none"
 
+# A merge gathers the rows of a date anew if its files are on average smaller than this.
+SMALL_FILE_BYTES = 2_000_000
+
 _OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in RARELY_REPEATED}
 
 
@@ -105,10 +109,13 @@ class Table:
         key = list(self.layout.key)
         changes = checkpoint(rows.selectExpr(*self.layout.columns, f"({delete_if}) IS TRUE gone"))
         days, kept = self.days_of(changes), changes.where("NOT gone").drop("gone")
+        footprint = Footprint.of(changes, self.layout)
         if days:
-            merged = self.read(days).join(changes, key, "anti").unionByName(kept)
-            self._write(WHOLE, _write_id(label), merged, days)
-        return self.layout.conform(self.read(days).join(kept, key, "semi"))
+            scattered, gathered = self._read_by_file_size(days)
+            spared = footprint.inside(scattered.unionByName(gathered)).join(changes, key, "anti")
+            merged = footprint.outside(scattered).unionByName(spared).unionByName(kept)
+            self._write(WHOLE, _write_id(label), merged, days, gathered=footprint.outside(gathered))
+        return self.layout.conform(footprint.inside(self.read(days)).join(kept, key, "semi"))
 
     def truncate(self) -> None:
         """Leave the table without rows."""
@@ -122,6 +129,14 @@ class Table:
             raise BlockingIOError(f"{self.path} is being written; wait, or restart its job")
         return self._folder
 
+    def _read_by_file_size(self, days: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of dates that are scattered, and of those that have large files of their own."""
+        if self.has_base or not self.layout.time_column:
+            return self.read(days), self.layout.empty(self.spark)
+        file_bytes = self.settled().mean_file_bytes
+        large = {day for day in days if file_bytes(f"day={day}/*/part-*") >= SMALL_FILE_BYTES}
+        return self.read(sorted(set(days) - large)), self.read(sorted(large))
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in folders if self._folder.exists(name)]
         if not paths:
@@ -136,8 +151,12 @@ class Table:
         rows: DataFrame,
         emptied: Collection[str] = (),
         check: Check | None = None,
+        gathered: DataFrame | None = None,
     ) -> None:
-        """Stage and publish rows. The `emptied` dates lose their old rows even without new ones."""
+        """Stage and publish rows. The `emptied` dates lose their old rows even without new ones.
+
+        A dated table also takes `gathered` rows, which already lie by date and need no shuffle.
+        """
         if self._read_only:
             raise PermissionError(f"{self.path} was opened for reading only")
         if self.settled().exists(f"_done/{write}"):
@@ -147,6 +166,8 @@ class Table:
             new = Folder(self.spark, f"{self.path}/{staged}/new")
             if self.layout.time_column:
                 placed = rows.withColumn("day", self.layout.day()).hint("rebalance", "day")
+                if gathered is not None:
+                    placed = placed.unionByName(gathered.withColumn("day", self.layout.day()))
                 writer = placed.withColumn("write", F.lit(name)).write.partitionBy("day", "write")
                 writer.options(**_OPTIONS).parquet(new.path)
                 adds_nothing = kind == ADDED and new.count("day=*") == 0
