@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapsignals.operators import skew
+from gapsignals.operators.series import Series
 from gapsignals.operators.trades import trade_series
 from gapsignals.plans.registry import QUERIES
 from gapsignals.sources.inputs import read_input
@@ -77,3 +78,52 @@ def test_nearest_exits_are_found_in_the_same_small_tasks_as_their_gaps(spark, ma
     plan = executed_plan(QUERIES["gap_fill_nearest_exit"](spark, many_symbols), capsys)
     assert shuffles(plan) == ["hashpartitioning(symbol, 40)"]
     assert_right_and_spread(spark, "gap_fill_nearest_exit", many_symbols)
+
+
+def test_a_hot_symbols_bars_and_exits_take_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 50)
+    times = [ny("2026-01-05 10:00") + dt.timedelta(minutes=5 * n) for n in range(6000)]
+    bars = [bar(time, 10 + n // 4 % 3 if n % 50 else None) for n, time in enumerate(times)]
+    bars += [bar(time, 9, loaded="2026-06-02") for time in times[::40]] * 2
+    bars += [bar(time, 10 + n % 2, symbol="THIN") for n, time in enumerate(times[::200])]
+    data_dir = write_tables(tmp_path, bronze_bars=bars)
+    arrange, largest = Series.segments, []
+
+    def measured(series, *arguments, **named):
+        segments = arrange(series, *arguments, **named)
+        sizes = segments.hot_rows.groupBy(F.spark_partition_id().alias("task")).count()
+        largest.append(max(values(sizes, "count")))
+        return segments
+
+    monkeypatch.setattr(Series, "segments", measured)
+    name = "gap_fill_nearest_exit"
+    assert_same_rows(QUERIES[name](spark, data_dir), defined_rows(name, data_dir))
+    assert max(largest) < 2 * TASK_ROWS
+
+
+def with_largest_shuffle_read(rows, group):
+    """The computed rows, and the most rows that one task read from shuffles on the way."""
+    spark = rows.sparkSession
+    spark.sparkContext.setJobGroup(group, "task sizes")
+    try:
+        table = rows.toArrow()
+    finally:
+        spark._jsc.clearJobGroup()
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [context.statusStore().taskList(s, 0, 1000) for job in jobs for s in job.stageIds]
+    metrics = (tasks.apply(n).taskMetrics().get() for tasks in stages for n in range(tasks.size()))
+    return table, max(task.shuffleReadMetrics().recordsRead() for task in metrics)
+
+
+@pytest.mark.parametrize("version", [[], ["load"]], ids=["copies", "versions"])
+def test_neither_a_long_series_nor_one_rows_repeats_meet_in_a_task(spark, monkeypatch, version):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 50)
+    stored = spark.range(0, 8000, numPartitions=40).selectExpr(
+        "'HOT' AS symbol", "IF(id % 4 = 0, NULL, id) AS time", f"{'id' if version else 0} AS load"
+    )
+    unique = Series(stored, ["time"], version).unique()
+    rows, largest = with_largest_shuffle_read(unique, f"unique by {version}")
+    assert_same_rows(rows, stored.groupBy("symbol", "time").agg(F.max("load").alias("load")))
+    assert largest < 3 * TASK_ROWS
