lasting_gap_views: shuffle usual symbols once per view

Symptom: Reading the two gap views shuffled about 15 times the size of the input.
Evidence: Every bar crossed five shuffles (repeats, second, day, symbol, exit), though only very long series need the steps, and carried a struct that Spark could not prune. On 3.4 million bars that wrote 760 MB and read 923 MB.
Fix: The gap view finds its hot symbols (at most 20,000 names are broadcast) and keeps the steps for them; all others remove repeats and get their frames in one shuffle. Each shuffle carries only the values that its reader needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1459 -> 805 s, shuffle 7.66 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.84 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 369 -> 537 MB; at 6 GB of input CPU 5929 -> 2710 s, shuffle 47.78 -> 8.77 GB, spill 5.36 -> 0.00 GB, read 5.64 -> 5.06 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 1548 -> 850 s, shuffle 7.60 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.83 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 369 -> 537 MB.

@@ -1,9 +1,10 @@
 """The bar gaps and their fills as catalog views, which outlast the session and follow every load.
 
-A stored view is fixed SQL and cannot look for hot symbols first. So its windows are built to stay
-small for any data. Bars are windowed per second, then per day, then per symbol. Each step settles
-the bars whose frame lies within its stretch of time, and passes on only a stretch's first and last
-bars, which are all that a longer stretch still needs.
+For a usual symbol, one shuffle and one sort both remove repeats and feed the windows. The view
+counts each symbol's rows whenever it is read, and gives hot symbols windows that stay small for any
+data: per second, then per day, then per symbol. Each step settles the bars whose frame lies within
+its stretch of time, and passes on only a stretch's first and last bars, which are all that a longer
+stretch still needs.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gapsignals.functions.clock import DAY, HOUR, SECOND, date_in, wall_time_sql
 from gapsignals.functions.gaps import BAR_GAP_THRESHOLD_PCT, FILL_LABELS, FILL_RATIO
+from gapsignals.operators import skew
 from gapsignals.operators.bar_gaps import is_large_gap
 from gapsignals.operators.indicators import FRAME_BARS
 from gapsignals.sources import catalog
@@ -21,56 +23,111 @@ from gapsignals.sources.table import Table
 
 GAPS_VIEW, FILLS_VIEW = "bar_gaps", "gap_fill_results"
 
-_BAR = "symbol, bar_time, micros, open_price, close_price, volume"
+_BAR = "symbol, bar_time, open_price, close_price, volume"
+
+_PREV_CLOSE = "lag(close_price) OVER in_order"
+_AVERAGE = """coalesce(
+    try_divide(sum(close_price * volume) OVER recent, sum(volume) OVER recent),
+    avg(close_price) OVER recent)"""
+
+
+def _windows(partition: str) -> str:
+    in_order = f"PARTITION BY {partition} ORDER BY bar_time"
+    recent = f"{in_order} ROWS {FRAME_BARS - 1} PRECEDING"
+    return f"WINDOW in_order AS ({in_order}), recent AS ({recent})"
 
 
 def _step(bars: str, stretch: int | None) -> str:
-    """Settle the `frame` of further `bars`, and `park` by their second those that no bar needs."""
-    partition = f"symbol, parked, micros div {stretch}" if stretch else "symbol, parked"
-    in_order = f"PARTITION BY {partition} ORDER BY micros"
+    """Settle the frame of further `bars`, and `park` by their second those that no bar needs."""
+    micros = "unix_micros(bar_time)"
+    partition = f"symbol, parked, {micros} div {stretch}" if stretch else "symbol, parked"
     is_complete = f"row_number() OVER in_order >= {FRAME_BARS}" if stretch else "true"
-    is_inner = f"{is_complete} AND lead(micros, {FRAME_BARS - 1}) OVER in_order IS NOT NULL"
+    is_inner = f"{is_complete} AND lead(bar_time, {FRAME_BARS - 1}) OVER in_order IS NOT NULL"
     return f"""
         SELECT {_BAR},
-            coalesce(frame, IF({is_complete}, named_struct(
-                'prev_close', lag(close_price) OVER in_order,
-                'average', coalesce(
-                    try_divide(sum(close_price * volume) OVER recent, sum(volume) OVER recent),
-                    avg(close_price) OVER recent)), NULL)) AS frame,
-            coalesce(parked, IF({is_inner}, micros div {SECOND}, NULL)) AS parked
+            CASE WHEN settled THEN prev_close WHEN {is_complete} THEN {_PREV_CLOSE} END prev_close,
+            CASE WHEN settled THEN average WHEN {is_complete} THEN {_AVERAGE} END average,
+            settled OR {is_complete} AS settled,
+            coalesce(parked, IF({is_inner}, {micros} div {SECOND}, NULL)) AS parked
         FROM {bars}
-        WINDOW in_order AS ({in_order}), recent AS ({in_order} ROWS {FRAME_BARS - 1} PRECEDING)"""
+        {_windows(partition)}"""
 
 
-def _bar_gaps_query(bronze: str) -> str:
+def _hot_frames_query(stored: str) -> str:
+    """Each bar once, with `prev_close` and `average`, however many rows its symbol has."""
     return f"""
         WITH versions AS (
-            SELECT *, unix_micros(bar_time) AS micros,
-                row_number() OVER (PARTITION BY symbol, bar_time ORDER BY load_time DESC) AS age
-            FROM {bronze}
+            SELECT *, row_number() OVER (PARTITION BY symbol, bar_time ORDER BY load_time DESC) age
+            FROM {stored}
         ), bars AS (
-            SELECT {_BAR}, NULL AS frame, bigint(NULL) AS parked FROM versions WHERE age = 1
+            SELECT {_BAR}, double(NULL) AS prev_close, double(NULL) AS average,
+                false AS settled, bigint(NULL) AS parked
+            FROM versions WHERE age = 1
         ), by_second AS ({_step("bars", SECOND)}
         ), by_day AS ({_step("by_second", DAY)}
         ), by_symbol AS ({_step("by_day", None)})
+        SELECT {_BAR}, prev_close, average FROM by_symbol"""
+
+
+def _usual_frames_query(stored: str) -> str:
+    """The same rows from a single shuffle, for symbols that each fit into one task."""
+    return f"""
+        WITH versions AS (
+            SELECT *,
+                row_number() OVER loads > 1 AND lag(bar_time) OVER loads <=> bar_time AS repeats
+            FROM {stored}
+            WINDOW loads AS (PARTITION BY symbol ORDER BY bar_time, load_time DESC)
+        )
+        SELECT {_BAR}, {_PREV_CLOSE} AS prev_close, {_AVERAGE} AS average
+        FROM versions WHERE NOT repeats
+        {_windows("symbol")}"""
+
+
+def _bar_gaps_query(bronze: str) -> str:
+    """The limit bounds the broadcast. A symbol beyond it has less than one task's share of rows."""
+    return f"""
+        WITH hot AS (
+            SELECT symbol AS hot_symbol, count(*) AS row_count FROM {bronze}
+            GROUP BY symbol HAVING row_count > {skew.MIN_HOT_ROWS}
+            ORDER BY row_count DESC, hot_symbol LIMIT {skew.MAX_TASKS}
+        ), usual_rows AS (
+            SELECT /*+ BROADCAST(hot) */ * FROM {bronze} ANTI JOIN hot ON symbol <=> hot_symbol
+        ), hot_rows AS (
+            SELECT /*+ BROADCAST(hot) */ * FROM {bronze} SEMI JOIN hot ON symbol <=> hot_symbol
+        ), frames AS (
+            ({_usual_frames_query("usual_rows")}) UNION ALL ({_hot_frames_query("hot_rows")})
+        )
         SELECT symbol, bar_time, {wall_time_sql("bar_time")} AS ny_time, open_price, close_price,
-            try_cast(frame.prev_close AS DECIMAL(18, 2)) AS prev_candle_close,
-            try_cast(frame.average AS DECIMAL(18, 2)) AS hybrid_vma_20,
-            try_cast(frame.prev_close - open_price AS DECIMAL(18, 2)) AS gap_size,
-            try_cast(try_divide(frame.prev_close - open_price, frame.prev_close) * 100
-                AS DECIMAL(18, 2)) AS gap_pct
-        FROM by_symbol"""
+            try_cast(prev_close AS DECIMAL(18, 2)) AS prev_candle_close,
+            try_cast(average AS DECIMAL(18, 2)) AS hybrid_vma_20,
+            try_cast(prev_close - open_price AS DECIMAL(18, 2)) AS gap_size,
+            try_cast(try_divide(prev_close - open_price, prev_close) * 100 AS DECIMAL(18, 2))
+                AS gap_pct
+        FROM frames"""
 
 
 def _fill_results_query(gaps: str) -> str:
-    """Bars an hour apart share a window, which the calendar bounds. Shares are joined by day."""
+    """Bars an hour apart share a window, which the calendar bounds. Shares are joined by day.
+
+    The bars are dealt anew for that window, or one task would hold its sort beside that of the
+    gaps. A bar without a large gap can only serve as an exit, so it takes along no other prices.
+    """
     full, partial, failed = FILL_LABELS
+    is_large = f"abs(gap_pct) > {BAR_GAP_THRESHOLD_PCT}"
+    hours_apart = f"symbol, pmod(unix_micros(bar_time), {HOUR})"
     return f"""
-        WITH exits AS (
-            SELECT *, count(*) OVER later > 0 AS has_exit, max(close_price) OVER later AS exit_price
+        WITH bars AS (
+            SELECT symbol, bar_time, ny_time, close_price,
+                IF({is_large}, gap_pct, NULL) AS gap_pct,
+                IF({is_large}, open_price, NULL) AS open_price,
+                IF({is_large}, prev_candle_close, NULL) AS prev_candle_close
             FROM {gaps}
+            DISTRIBUTE BY {hours_apart}
+        ), exits AS (
+            SELECT *, count(*) OVER later > 0 AS has_exit, max(close_price) OVER later AS exit_price
+            FROM bars
             WINDOW later AS (
-                PARTITION BY symbol, pmod(unix_micros(bar_time), {HOUR})
+                PARTITION BY {hours_apart}
                 ORDER BY unix_micros(bar_time) RANGE BETWEEN {HOUR} FOLLOWING AND {HOUR} FOLLOWING)
         ), outcomes AS (
             SELECT *, unix_micros(bar_time) div {DAY} AS day,
@@ -78,7 +135,7 @@ def _fill_results_query(gaps: str) -> str:
                 CASE WHEN {FILL_RATIO} >= 1 THEN '{full}' WHEN {FILL_RATIO} > 0 THEN '{partial}'
                     ELSE '{failed}' END AS result
             FROM exits
-            WHERE has_exit AND abs(gap_pct) > {BAR_GAP_THRESHOLD_PCT}
+            WHERE has_exit AND {is_large}
         ), shares AS (
             SELECT symbol, day, result,
                 CAST(sum(count(*)) OVER (PARTITION BY symbol, result) AS DECIMAL(18, 0)) * 100
