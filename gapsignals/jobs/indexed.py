@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gapsignals.operators.day_index import day_index, days_around, merged_index, packed_index
 from gapsignals.operators.skew import lookup_join
@@ -37,26 +38,43 @@ class IndexedTable:
         """All rows."""
         return self.rows.read()
 
-    def around(self, changed: DataFrame, count: int) -> DataFrame:
+    def entries_of(self, rows: DataFrame) -> DataFrame:
+        """What new or changed rows add to the index; for bars, with each symbol's `row_count`.
+
+        The methods below need no pass over rows to find these `entries` if they are given.
+        """
+        return checkpoint(self._index_of(rows.where("symbol IS NOT NULL")))
+
+    def around(self, changed: DataFrame, count: int, entries: DataFrame | None = None) -> DataFrame:
         """The rows on the `changed` rows' symbols and dates, and `count` or more on either side."""
-        days = checkpoint(days_around(self.index.read(), self._index_of(changed), count))
+        entries = self._index_of(changed) if entries is None else entries
+        days = checkpoint(days_around(self.index.read(), entries, count))
         stored = self.rows.read([str(day) for (day,) in days.select("day").distinct().collect()])
         dated = stored.withColumn("day", self.rows.layout.day())
         return lookup_join(dated, days, ["symbol", "day"], "semi").drop("day")
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(
+        self, rows: DataFrame, label: str = "", entries: DataFrame | None = None
+    ) -> DataFrame:
         """Replace all rows and return them as read back."""
         written = self.rows.replace(rows, label)
-        self.index.replace(self._index_of(written), label)
+        self.index.replace(self._index_of(written) if entries is None else entries, label)
         return written
 
-    def merge(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Insert or replace one row per key, and return these rows as read back."""
-        written = self.rows.merge(rows, label)
-        self.index.replace(merged_index(self.index.read(), self._index_of(written)), label)
+    def merge(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        entries: DataFrame | None = None,
+        nearby: DataFrame | None = None,
+    ) -> DataFrame:
+        """Insert or replace one row per key as `Table.merge` does, and return them as read back."""
+        written = self.rows.merge(rows, label, nearby=nearby)
+        entries = self._index_of(written) if entries is None else entries
+        self.index.replace(merged_index(self.index.read(), entries), label)
         return written
 
     def _index_of(self, rows: DataFrame) -> DataFrame:
         if self.rows.layout.time_column == "bar_time":
-            return packed_index(day_index(rows))
+            return packed_index(day_index(rows), F.sum("row_count").alias("row_count"))
         return packed_index(rows.selectExpr("symbol", "trading_date AS day", "1L AS slots"))

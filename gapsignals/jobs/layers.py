@@ -19,7 +19,7 @@ from gapsignals.operators.bars import latest_bars
 from gapsignals.operators.daily import AVERAGE_DAYS, daily_summary
 from gapsignals.operators.gold import HAS_GAP, opening_gaps
 from gapsignals.operators.indicators import FRAME_BARS, silver_indicators
-from gapsignals.operators.skew import HotSymbols, lookup_join
+from gapsignals.operators.skew import HotSymbols, hot_among, lookup_join
 from gapsignals.operators.trades import resample
 from gapsignals.sources.schemas import BARS, BRONZE, DAILY, DATED_BRONZE, DAY_KEY, GOLD, SILVER
 from gapsignals.sources.scratch import checkpoint
@@ -58,14 +58,19 @@ class IncrementalSilver:
 
     def rebuild(self, bronze: DataFrame, label: str = "") -> DataFrame:
         """Replace silver from all of bronze."""
-        return self.silver.replace(silver_indicators(BRONZE.conform(bronze)), label)
+        bars = BRONZE.conform(bronze)
+        entries = self.silver.entries_of(bars)
+        return self.silver.replace(silver_indicators(bars, hot=hot_among(entries)), label, entries)
 
     def refresh(self, changed: DataFrame, label: str = "") -> DataFrame:
         """Merge into silver the rows that the changed bars influence, and return these rows."""
         if not self.silver.exists():
             return self.rebuild(changed, label)
-        context = BARS.conform(self.silver.around(changed, FRAME_BARS - 1))
-        return self.silver.merge(refresh.affected_silver(context, changed), label)
+        # An affected row is a changed bar or one of those nearby, which the index already has.
+        entries = self.silver.entries_of(changed)
+        nearby = checkpoint(self.silver.around(changed, FRAME_BARS - 1, entries))
+        affected = refresh.affected_silver(BARS.conform(nearby), changed)
+        return self.silver.merge(affected, label, entries, nearby)
 
 
 @dataclass(frozen=True)

@@ -22,9 +22,10 @@ def _utc_day() -> Column:
 
 
 def day_index(bars: DataFrame) -> DataFrame:
-    """The index of bars, which may come in several versions."""
+    """The index of bars, which may come in several versions. `row_count` counts all of these."""
     slot = f"int(pmod(unix_micros(bar_time) div {BAR}, 64))"
-    return bars.groupBy("symbol", _utc_day()).agg(F.expr(f"bit_or(shiftleft(1L, {slot})) AS slots"))
+    slots = F.expr(f"bit_or(shiftleft(1L, {slot})) AS slots")
+    return bars.groupBy("symbol", _utc_day()).agg(slots, F.count("*").alias("row_count"))
 
 
 def last_days(index: DataFrame, bars: int) -> DataFrame:
@@ -35,10 +36,10 @@ def last_days(index: DataFrame, bars: int) -> DataFrame:
     return counted.where(f"coalesce(later_bars, 0) < {bars}").select("symbol", "day")
 
 
-def packed_index(index: DataFrame) -> DataFrame:
-    """An index with one row per symbol."""
+def packed_index(index: DataFrame, *totals: Column) -> DataFrame:
+    """An index with one row per symbol, and any further `totals` over the symbol's days."""
     days = F.map_from_entries(F.collect_list(F.struct("day", "slots")))
-    return index.groupBy("symbol").agg(days.alias("days"))
+    return index.groupBy("symbol").agg(days.alias("days"), *totals)
 
 
 def _with_changes(index: DataFrame, changes: DataFrame, how: str) -> DataFrame:

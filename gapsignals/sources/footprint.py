@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsignals.sources.schemas import Layout
+from gapsignals.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64_000_000
 
@@ -31,7 +32,8 @@ class Footprint:
         """Where changes lie, if the key fixes symbol and date, and these fit into a broadcast."""
         if not {"symbol", layout.time_column} <= set(layout.key):
             return cls(layout)
-        dates = changes.groupBy("symbol").agg(F.collect_set(layout.day())).toDF("_symbol", "_dates")
+        by_symbol = changes.groupBy("symbol").agg(F.collect_set(layout.day()))
+        dates = checkpoint(by_symbol.toDF("_symbol", "_dates"))
         size = dates.agg(F.sum(_SYMBOL_BYTES + _DATE_BYTES * F.size("_dates"))).first()[0] or 0
         return cls(layout, dates if size <= MAX_BROADCAST_BYTES else None)
 

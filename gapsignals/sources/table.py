@@ -101,10 +101,17 @@ class Table:
         days = self._folder.values(f"_done/{write}/new/day=*")
         return self._scan(f"day={day}/write={ADDED}-{write}" for day in days)
 
-    def merge(self, rows: DataFrame, label: str = "", delete_if: str = "false") -> DataFrame:
+    def merge(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        delete_if: str = "false",
+        nearby: DataFrame | None = None,
+    ) -> DataFrame:
         """Insert, replace or delete one row per key, by rewriting just the dates of these rows.
 
-        Returns the inserted and replaced rows as read back.
+        Returns the inserted and replaced rows as read back. Passing stored rows that were already
+        read as `nearby` saves a scan. They must include all rows of each changed symbol and date.
         """
         key = list(self.layout.key)
         changes = checkpoint(rows.selectExpr(*self.layout.columns, f"({delete_if}) IS TRUE gone"))
@@ -112,7 +119,9 @@ class Table:
         footprint = Footprint.of(changes, self.layout)
         if days:
             scattered, gathered = self._read_by_file_size(days)
-            spared = footprint.inside(scattered.unionByName(gathered)).join(changes, key, "anti")
+            if nearby is None or footprint.dates is None:
+                nearby = scattered.unionByName(gathered)
+            spared = footprint.inside(nearby).join(changes, key, "anti")
             merged = footprint.outside(scattered).unionByName(spared).unionByName(kept)
             self._write(WHOLE, _write_id(label), merged, days, gathered=footprint.outside(gathered))
         return self.layout.conform(footprint.inside(self.read(days)).join(kept, key, "semi"))
