@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapsignals.functions.clock import DAY, floor_time
 from gapsignals.operators import ingest
+from gapsignals.operators.day_index import on_days_of
 from gapsignals.operators.skew import lookup_join
 from gapsignals.sources import vendor_csv
-from gapsignals.sources.schemas import BRONZE, BRONZE_MARKS, FEED, FETCH_KEY
+from gapsignals.sources.schemas import BAR_KEY, BRONZE, BRONZE_MARKS, FEED, FETCH_KEY
 from gapsignals.sources.scratch import checkpoint
 from gapsignals.sources.table import Table
 
@@ -55,9 +57,19 @@ def load_feed(feed: DataFrame, bronze: Table, label: str = "") -> DataFrame:
     return appended
 
 
-def pending_changes(feed: DataFrame, bronze: Table) -> DataFrame:
-    """The stamped bars that merging the feed would insert or update, with their `change_kind`."""
-    changes = ingest.feed_changes(feed, bronze.read(bronze.days_of(feed)))
+def stored_overlap(feed: DataFrame, bronze: Table) -> DataFrame:
+    """All stored rows of the feed's symbols and days, from one scan of the feed and of bronze."""
+    days = checkpoint(feed.select("symbol", floor_time("bar_time", DAY)).toDF(*BAR_KEY).distinct())
+    return checkpoint(on_days_of(bronze.read(bronze.days_of(days)), days))
+
+
+def pending_changes(feed: DataFrame, bronze: Table, overlap: DataFrame | None = None) -> DataFrame:
+    """The stamped bars that merging the feed would insert or update, with their `change_kind`.
+
+    Bronze is not read if its `stored_overlap` with the feed is given.
+    """
+    stored = bronze.read(bronze.days_of(feed)) if overlap is None else overlap
+    changes = ingest.feed_changes(feed, stored, narrowed=overlap is not None)
     return checkpoint(stamped(changes).select(*BRONZE.columns, "change_kind"))
 
 

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from gapsignals.functions.clock import DAY, date_in
-from gapsignals.jobs.bronze import pending_changes, stamped
+from gapsignals.jobs.bronze import pending_changes, stamped, stored_overlap
 from gapsignals.jobs.indexed import IndexedTable
 from gapsignals.operators import refresh
 from gapsignals.operators.bars import latest_bars
@@ -118,7 +118,8 @@ def merge_feed(
     feed: DataFrame, bronze: Table, *layers: IncrementalSilver | IncrementalGold
 ) -> list[DataFrame]:
     """Merge a feed into bronze and refresh the layers on it. Return each layer's affected rows."""
-    changes = pending_changes(feed, bronze)
+    overlap = stored_overlap(feed, bronze)
+    changes = pending_changes(feed, bronze, overlap)
     affected = [layer.refresh(changes) for layer in layers]
-    bronze.merge(changes)
+    bronze.merge(changes, nearby=overlap)
     return affected

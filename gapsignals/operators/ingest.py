@@ -62,13 +62,15 @@ def _first_admitted(mark: str, history: int) -> Column:
     return F.coalesce(shift_time(mark, 1), shift_time("fetched_at", -history))
 
 
-def feed_changes(feed: DataFrame, bronze: DataFrame) -> DataFrame:
+def feed_changes(feed: DataFrame, bronze: DataFrame, narrowed: bool = False) -> DataFrame:
     """The feed's bars that bronze lacks (INSERTED) or holds with other values (UPDATED).
 
-    The `stored` column has the values and load time of the bar that is being corrected.
+    The `stored` column has the values and load time of the bar that is being corrected. `narrowed`
+    says that bronze is already reduced to the feed's symbols and days.
     """
     values = ", ".join(BAR_VALUES)
-    stored = newest(on_days_of(bronze, feed), ["bar_time", "symbol"], ["load_time"]).selectExpr(
+    overlap = bronze if narrowed else on_days_of(bronze, feed)
+    stored = newest(overlap, ["bar_time", "symbol"], ["load_time"]).selectExpr(
         *BAR_KEY, f"struct({values}, load_time) AS stored"
     )
     unchanged = " AND ".join(f"{value} <=> stored.{value}" for value in BAR_VALUES)

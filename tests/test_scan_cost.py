@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 import pytest
 
-from gapsignals.jobs.layers import IncrementalSilver
+from gapsignals.jobs.layers import IncrementalSilver, merge_feed
 from gapsignals.operators.day_index import day_index
 from gapsignals.sources import footprint
 from gapsignals.sources import table as storage
-from gapsignals.sources.schemas import BRONZE
+from gapsignals.sources.schemas import BRONZE, DATED_BRONZE, FEED
 from gapsignals.sources.table import Tables
 from tests.compare import assert_same_rows, defined_rows, values
-from tests.market import FIVE_MINUTES, bar, bronze_of, ny, write_tables
+from tests.market import FIVE_MINUTES, bar, bronze_of, frame, ny, write_tables
 
 START = ny("2026-01-05 04:00")
 STORED = [bar(START + n * FIVE_MINUTES, n, symbol=f"S{s}") for s in range(20) for n in range(100)]
@@ -73,3 +74,25 @@ def test_odd_batches_leave_rows_and_index_whole(
     assert_same_rows(named, defined_rows("silver_indicators", data_dir))
     index = tables.silver.index.read().selectExpr("symbol", "explode(days) AS (day, slots)")
     assert_same_rows(index, day_index(named).select(index.columns))
+
+
+def feed_of(spark, *bars):
+    return frame(spark, FEED, [(number, *row) for number, row in enumerate(bars)])
+
+
+def test_merging_a_feed_scans_it_and_bronze_twice_each(spark, folder):
+    bronze = folder.table(DATED_BRONZE)
+    bronze.replace(bronze_of(spark, *STORED))
+    feed = folder.table(FEED).replace(feed_of(spark, *STORED, bar(START, 7, symbol="S0")))
+    assert rows_read(spark, lambda: merge_feed(feed, bronze)) // len(STORED) == 4
+
+
+def test_an_odd_feed_replaces_only_the_bars_that_it_changes(spark, folder):
+    corrected = [bar(START, 1, loaded="2026-05-01"), bar(START, 2)]
+    unchanged = [bar("2026-01-05 18:55", 3), bar("2026-01-05 19:00", 4)]
+    base = bronze_of(spark, *[*corrected, *unchanged, bar(START, 5, symbol=None)] * 2)
+    bronze = folder.table(DATED_BRONZE, base)
+    odd = bar(START, 6), bar(START, 7, symbol=None), bar(None, 8), *unchanged
+    merge_feed(feed_of(spark, *odd * 2), bronze)
+    merge_feed(feed_of(spark), bronze)
+    assert Counter(values(bronze.read(), "close_price")) == {3: 2, 4: 2, 5: 2, 6: 1, 7: 1}
